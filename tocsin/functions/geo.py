@@ -69,20 +69,19 @@ def point_box() -> list[Column]:
     return [F.col(axis).alias(face) for face, axis, _ in _BOX_FACES]
 
 
-def _length(side: str) -> Column:
-    squares = (f"pow({side.format(axis)}, 2)" for axis in AXES)
-    return F.expr(f"sqrt({' + '.join(squares)})")
+def _sum_of_squares(side: str) -> Column:
+    return F.expr(" + ".join(f"pow({side.format(axis)}, 2)" for axis in AXES))
 
 
-def box_nearest_km() -> Column:
-    """The straight-line distance from the row's position to the nearest point of its box."""
-    return _length("greatest({0}_low - {0}, {0} - {0}_high, 0d)")
+def squared_to_box() -> Column:
+    """The squared straight-line distance from the row's position to its box."""
+    return _sum_of_squares("greatest({0}_low - {0}, {0} - {0}_high, 0d)")
 
 
-def box_farthest_km() -> Column:
-    """The straight-line distance from the row's position to the farthest corner of its box."""
-    return _length("greatest({0} - {0}_low, {0}_high - {0})")
+def squared_to_box_corner() -> Column:
+    """The squared straight-line distance from the row's position to its box's farthest corner."""
+    return _sum_of_squares("greatest({0} - {0}_low, {0}_high - {0})")
 
 
-def box_diagonal_km() -> Column:
-    return _length("{0}_high - {0}_low")
+def squared_box_diagonal() -> Column:
+    return _sum_of_squares("{0}_high - {0}_low")

@@ -2,17 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tocsin.operators.text_index import summary_postings
+from tocsin.operators.text_index import TermIndex, index_size, summary_postings
 from tocsin.sources.tables import save_table
 
 
-def build_index(documents: DataFrame, stop_words: Sequence[str], location: str) -> DataFrame:
-    """Write the summaries' postings as a new table, and return them as read back.
+def build_index(documents: DataFrame, stop_words: Sequence[str], location: str) -> TermIndex:
+    """Write a new index of the summaries, and return it as read back.
 
     Files are split by document, so a very common term burdens none of them. Inside a file the
     postings are sorted by term, so a lookup skips most of it by Parquet's statistics.
     """
-    postings = summary_postings(documents, stop_words)
-    return save_table(postings.sortWithinPartitions("term", "eventid"), location)
+    by_term = summary_postings(documents, stop_words).sortWithinPartitions("term")
+    postings = save_table(by_term, f"{location}/postings")
+    return TermIndex(postings, save_table(index_size(postings), f"{location}/size"))
+
+
+def open_index(spark: SparkSession, location: str) -> TermIndex:
+    return TermIndex(*[spark.read.parquet(f"{location}/{part}") for part in TermIndex._fields])

@@ -18,6 +18,7 @@ from tocsin.models.training import SUGGESTION_SCHEMA, split_examples
 from tocsin.operators.ranking import top_per_group
 from tocsin.operators.skew import lookup_join, with_group_totals
 from tocsin.scratch import materialize
+from tocsin.session import shuffle_partitions
 
 HELD_OUT_MONTHS = (6, 12)
 
@@ -72,7 +73,9 @@ def _contenders(seen: DataFrame) -> DataFrame:
         for step in range(-_NEARBY_PERIODS, _NEARBY_PERIODS + 1)
     ] + [credit(setting, 1.0) for setting in _settings(period)[1:]]
     weights = (
-        seen.select("gname", F.inline(F.array(*credits)))
+        seen.groupBy("gname", "region_txt", "country_txt", "period")
+        .agg(F.sum("count").alias("count"))
+        .select("gname", F.inline(F.array(*credits)))
         .groupBy("setting", "gname")
         .agg(F.round(F.sum("weight"), 3).alias("weight"))
     )
@@ -117,7 +120,9 @@ def _suggestions(profiles: DataFrame, contenders: DataFrame, tastes: DataFrame)
     known = lookup_join(
         profiles.select("*", settings), contenders.select("setting").distinct(), ["setting"]
     )
-    narrowest = top_per_group(known, _PROFILE, ["breadth"], 1)
+    # The profiles are few but each meets many groups, so they are spread over all tasks.
+    spread = known.repartition(shuffle_partitions(profiles.sparkSession), *_PROFILE)
+    narrowest = top_per_group(spread, _PROFILE, ["breadth"], 1)
     scored = lookup_join(narrowest, contenders, ["setting"]).withColumn("score", F.col("weight"))
     for trait in _TRAITS:
         of_trait = tastes.where(F.col("trait") == trait)

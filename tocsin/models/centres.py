@@ -37,7 +37,7 @@ def _grid_summary(points: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
         cells = (
             points.groupBy(geo.cube(side).alias("cube"))
             .agg(F.count("*").alias("n"), *[F.avg(a).alias(a) for a in geo.AXES], *geo.box_aggregates())
-            .select("cube", "n", *geo.AXES, geo.box_diagonal_km().alias("extent"))
+            .select("cube", "n", *geo.AXES, F.sqrt(geo.squared_box_diagonal()).alias("extent"))
             .toArrow()
             .flatten()
             .sort_by([(f"cube.{axis}", "ascending") for axis in geo.AXES])

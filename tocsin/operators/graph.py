@@ -1,40 +1,52 @@
 """Connected components.
 
-Follows Kiveris, Lattanzi, Mirrokni, Rastogi and Vassilvitskii, "Connected Components in MapReduce
-and Beyond" (2014): alternating large-star and small-star steps turn every component into a star
-around its smallest node, in a number of passes that grows with the logarithm of its size.
+Each task first connects what it can see among its own edges. What remains, the links between the
+tasks' pieces, is solved as in Kiveris, Lattanzi, Mirrokni, Rastogi and Vassilvitskii, "Connected
+Components in MapReduce and Beyond" (2014): alternating large-star and small-star steps turn every
+component into a star around its least node, in few passes even for very long chains.
 """
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tocsin.operators.skew import with_group_totals
+from tocsin.operators.skew import lookup_join, with_group_totals
 from tocsin.scratch import materialize
 
+# A task takes this many Arrow batches at a time: a million edges with Spark's default batch size.
+_BATCHES_AT_ONCE = 100
 
-def _contract_batches(edges: DataFrame) -> DataFrame:
-    """Replace the edges of each Arrow batch by stars that connect the same nodes.
 
-    Like a combiner before a shuffle, this settles whatever a batch can see on its own.
+def _contract(edges: DataFrame) -> DataFrame:
+    """Within each task, link every node straight to the least node that it is connected to.
+
+    The least node gets a link to itself.
     """
 
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            codes, nodes = pd.factorize(pd.concat([batch["node"], batch["other"]]), sort=True)
-            ends = codes.reshape(2, -1)
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(batches, _BATCHES_AT_ONCE):
+            table = pa.Table.from_batches(some)
+            all_ends = pa.chunked_array(table["node"].chunks + table["other"].chunks)
+            nodes = all_ends.unique().sort()
+            ends = pc.index_in(all_ends, nodes).to_numpy().reshape(2, -1)
             root = np.arange(len(nodes))
             while (root[ends[0]] != root[ends[1]]).any():
                 np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
                 while (root != root[root]).any():
                     root = root[root]
-            is_leaf = root != np.arange(len(nodes))
-            yield pd.DataFrame({"node": nodes[is_leaf], "other": nodes[root[is_leaf]]})
+            yield pa.record_batch({"node": nodes, "other": nodes.take(root)})
+
+    node_type = edges.schema["node"].dataType.simpleString()
+    return edges.mapInArrow(contract, f"node {node_type}, other {node_type}")
 
-    return edges.mapInPandas(contract, edges.schema)
+
+def _without_loops(edges: DataFrame) -> DataFrame:
+    return edges.where(F.col("node") != F.col("other"))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -63,19 +75,37 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node with a lesser neighbour has no other edge."""
-    degrees = _both_ways(edges).groupBy("node").agg(
-        F.count("*").alias("edges"), F.count_if(F.col("other") < F.col("node")).alias("downward")
+    is_downward = F.col("other") < F.col("node")
+    return (
+        _both_ways(edges)
+        .groupBy("node")
+        .agg((F.bool_or(is_downward) & (F.count("*") > 1)).alias("unsettled"))
+        .where("unsettled")
+        .isEmpty()
     )
-    return degrees.where((F.col("downward") > 0) & (F.col("edges") > 1)).isEmpty()
+
+
+def _as_stars(edges: DataFrame) -> DataFrame:
+    while True:
+        stars = materialize(_without_loops(_contract(edges)), "stars")
+        if _are_stars(stars):
+            return stars
+        edges = _small_star(_large_star(stars))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For the undirected edges (``node``, ``other``), each ``node`` and its ``component``.
+    """Each ``node`` of the undirected edges (``node``, ``other``) and its ``component``.
 
-    A component is named after its least node. That node has no row, and neither has a node
-    without edges: join on the left and fall back on the node itself.
+    A component is named after its least node. Tasks take ranges of nodes, so this is fastest
+    when neighbours have similar names. ``edges`` is read twice.
     """
-    stars = materialize(_contract_batches(edges.select("node", "other")), "edges")
-    while not _are_stars(stars):
-        stars = materialize(_contract_batches(_small_star(_large_star(stars))), "edges")
-    return stars.withColumnRenamed("other", "component")
+    pieces = materialize(_contract(edges.select("node", "other").repartitionByRange("node")), "pieces")
+    # A node that several tasks saw ties their pieces together.
+    ties = _with_least_neighbour(pieces).select(
+        F.col("other").alias("node"), F.col("least").alias("other")
+    )
+    joined_to = _as_stars(_without_loops(ties).distinct()).toDF("piece", "component")
+    nodes = pieces.groupBy("node").agg(F.min("other").alias("piece"))
+    return lookup_join(nodes, joined_to, ["piece"], "left").select(
+        "node", F.coalesce("component", "piece").alias("component")
+    )

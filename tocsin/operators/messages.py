@@ -2,17 +2,15 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, VariantType
+from pyspark.sql.types import DataType, IntegerType, StringType, VariantType
 
 from tocsin.functions import json_text
 from tocsin.functions.coercion import is_missing, is_present, matches
 from tocsin.functions.timestamps import clock_text
-from tocsin.schemas import INT_FIELDS, MESSAGE_FIELDS, MESSAGE_SCHEMA, struct_of
+from tocsin.schemas import INT_FIELDS, MESSAGE_FACTS, MESSAGE_FIELDS, struct_of
 
 # What can be wrong with a message.
 EMPTY = "empty"
@@ -20,10 +18,6 @@ NOT_OBJECT = "not_object"
 MISSING_ID = "missing_id"
 BAD_TYPE = "bad_type"
 
-_TEXT_FIELDS = tuple(name for name in MESSAGE_FIELDS if name not in INT_FIELDS)
-_TYPES = {field.name: field.dataType for field in MESSAGE_SCHEMA} | {"defect": StringType()}
-_TYPED = struct_of(**_TYPES)
-_UNTYPED = struct_of(**_TYPES | dict.fromkeys(INT_FIELDS, VariantType()))
 _PARSER_OPTIONS = json_text.STRICT | {"columnNameOfCorruptRecord": "defect"}
 
 
@@ -45,63 +39,63 @@ def payload_text() -> Column:
     return F.make_valid_utf8(F.col("value").cast("string"))
 
 
-def _is_routine(text: Column, parsed: Column) -> Column:
+def _parse(text: Column, fields: Sequence[str], int_type: DataType) -> Column:
+    types = {name: int_type if name in INT_FIELDS else StringType() for name in fields}
+    return F.from_json(text, struct_of(**types, defect=StringType()), _PARSER_OPTIONS)
+
+
+def _is_routine(text: Column, typed: Column, text_fields: Sequence[str]) -> Column:
     """Whether the typed parse tells the whole story: no fault, no tail, no respelled number."""
-    fractions = (
-        parsed[name].contains(".") & parsed[name].rlike(r"\A-?[0-9]+\.") for name in _TEXT_FIELDS
-    )
-    routine = (
-        parsed["defect"].isNull()
-        & json_text.ends_at_first_brace(text)
-        & ~reduce(or_, fractions).eqNullSafe(True)
-    )
+    routine = typed["defect"].isNull() & json_text.ends_at_first_brace(text)
+    for name in text_fields:
+        is_fraction = typed[name].contains(".") & typed[name].rlike(r"\A-?[0-9]+\.")
+        routine &= ~is_fraction.eqNullSafe(True)
     return routine.eqNullSafe(True)
 
 
-def _checked_fields(text: Column, untyped: Column) -> Column:
+def _checked_fields(text: Column, untyped: Column, fields: Sequence[str]) -> Column:
     """The fields and defect of a message whose int fields were parsed as whatever they hold."""
-    fields = {name: untyped[name] for name in MESSAGE_FIELDS}
-    misfits = [untyped["defect"].isNotNull()]
-    for name in INT_FIELDS:
+    values = {name: untyped[name] for name in fields}
+    has_misfit = untyped["defect"].isNotNull()
+    for name in (name for name in fields if name in INT_FIELDS):
         held = untyped[name]
         is_integer = F.schema_of_variant(held) == "BIGINT"
-        fields[name] = F.when(is_integer, F.try_variant_get(held, "$", "int"))
-        misfits.append(held.isNotNull() & ~F.is_variant_null(held) & fields[name].isNull())
+        values[name] = F.when(is_integer, F.try_variant_get(held, "$", "int"))
+        has_misfit |= held.isNotNull() & ~F.is_variant_null(held) & values[name].isNull()
     defect = (
         F.when(text.isNull() | matches(text, r"\s*"), EMPTY)
         .when(untyped.isNull(), NOT_OBJECT)
-        .when(reduce(or_, misfits), BAD_TYPE)
+        .when(has_misfit, BAD_TYPE)
     )
-    return F.struct(*[value.alias(name) for name, value in fields.items()], defect.alias("defect"))
+    return F.struct(*[value.alias(name) for name, value in values.items()], defect.alias("defect"))
 
 
-def decode_events(messages: DataFrame) -> DataFrame:
-    """Add the ten message fields and ``defect`` to rows with a binary ``value``.
+def decode_events(messages: DataFrame, fields: Sequence[str] = MESSAGE_FIELDS) -> DataFrame:
+    """Add the message ``fields`` and ``defect`` to rows with a binary ``value``.
 
     No row is lost. ``defect`` is ``empty`` or ``not_object`` if there is no JSON object, and all
-    fields are then null. It is ``bad_type`` if an int field holds anything but null or a 32-bit
-    integer; only that field is then null. Of repeated keys the last one counts.
+    fields are then null. It is ``bad_type`` if one of the int fields holds anything but null or a
+    32-bit integer; only that field is then null. Of repeated keys the last one counts.
 
     Nearly all messages are settled by one typed parse. Only the others are looked at again.
     """
     text, typed, routine = F.col("_text"), F.col("_typed"), F.col("_routine")
-    untyped = F.from_json(
-        json_text.with_numbers_quoted(text, _TEXT_FIELDS), _UNTYPED, _PARSER_OPTIONS
-    )
-    decoded = F.when(routine, typed).otherwise(_checked_fields(text, F.col("_untyped")))
+    text_fields = [name for name in fields if name not in INT_FIELDS]
+    untyped = _parse(json_text.with_numbers_quoted(text, text_fields), fields, VariantType())
+    decoded = F.when(routine, typed).otherwise(_checked_fields(text, F.col("_untyped"), fields))
     return (
         messages.withColumn("_text", payload_text())
-        .withColumn("_typed", F.from_json(text, _TYPED, _PARSER_OPTIONS))
-        .withColumn("_routine", _is_routine(text, typed))
+        .withColumn("_typed", _parse(text, fields, IntegerType()))
+        .withColumn("_routine", _is_routine(text, typed, text_fields))
         .withColumn("_untyped", F.when(~routine & json_text.is_json_object(text), untyped))
         # A later filter would be pushed below a plain projection and parse once more.
         .select(*messages.columns, F.inline(F.array(decoded)))
     )
 
 
-def decode_identified(messages: DataFrame) -> DataFrame:
-    """The decoded messages that name an incident."""
-    return decode_events(messages).where(is_present(F.col("eventid")))
+def decode_identified(messages: DataFrame, fields: Sequence[str] = MESSAGE_FACTS) -> DataFrame:
+    """The messages that name an incident, with their ``eventid`` and ``fields``."""
+    return decode_events(messages, ("eventid", *fields)).where(is_present(F.col("eventid")))
 
 
 def is_corrupt() -> Column:

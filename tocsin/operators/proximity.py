@@ -6,7 +6,6 @@ boxes, and a box that lies wholly within reach of a site, or wholly out of it, i
 row. Only the boxes on the rim of the circle are split further. The result is exact.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -24,8 +23,10 @@ from tocsin.scratch import materialize
 from tocsin.session import shuffle_partitions
 
 # A cell with more sites than this is split, into cubes with a side this many times shorter.
-CROWDED_FROM = 64
+CROWDED_ABOVE = 256
 _SPLIT = 4
+# A part on the rim of a circle is met by many sites, so it pays to split it sooner than a cell.
+_PART_CROWDED_ABOVE = 24
 # After this many splits a cube is no wider than the error of a coordinate.
 _MOST_SPLITS = 20
 
@@ -43,25 +44,24 @@ class Reach:
     max_days: int
     same: Sequence[str] = ()
 
-    @property
-    def period_days(self) -> int:
-        return 2 * (self.max_days - self.min_days + 1)
-
-    @property
-    def cell(self) -> list[str]:
-        return [*self.same, "period", "cube"]
+    def period(self, day: Column) -> Column:
+        return F.floor(day / (2 * (self.max_days - self.min_days + 1)))
 
     def side_km(self, splits: int) -> float:
         return self.radius_km * _SPLIT ** (1 - splits)
 
-    def covers(self, straight_km: Column) -> Column:
+    def cell(self, period: Column | str, cube: Column | str) -> Column:
+        """One number for an unsplit cell, which joins far faster than its parts would."""
+        return F.xxhash64(*self.same, period, cube)
+
+    def covers(self, squared_km: Column) -> Column:
         gap = F.col("day") - F.col("other_day")
-        near = straight_km <= geo.chord_km(F.lit(self.radius_km))
+        near = squared_km <= geo.chord_km(F.lit(self.radius_km)) ** 2
         return gap.between(self.min_days, self.max_days) & near
 
     def covers_box(self) -> Column:
         """Whether all sites of the row's box are close to its site, and near one another too."""
-        return self.covers(F.greatest(geo.box_farthest_km(), geo.box_diagonal_km()))
+        return self.covers(F.greatest(geo.squared_to_box_corner(), geo.squared_box_diagonal()))
 
 
 def _dated_points(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -69,89 +69,118 @@ def _dated_points(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return dated.select("eventid", *keep, "day", "lat", "lon").dropna()
 
 
-def _probes(sites: DataFrame, reach: Reach) -> DataFrame:
-    """Each site once for every unsplit cell that may hold sites close to it."""
-    first, last = (
-        F.floor((F.col("day") - gap) / reach.period_days)
-        for gap in (reach.max_days, reach.min_days)
+def _probes(sites: DataFrame, reach: Reach, keep: Sequence[str]) -> DataFrame:
+    """Each site once for every unsplit ``cell`` that may hold sites close to it."""
+    periods = F.sequence(*[reach.period(F.col("day") - g) for g in (reach.max_days, reach.min_days)])
+    return (
+        with_cubes_in_reach(sites, reach.radius_km, reach.side_km(0))
+        .withColumn("period", F.explode(periods))
+        .select(*keep, "day", *geo.AXES, reach.cell("period", "cube").alias("cell"))
     )
-    in_space = with_cubes_in_reach(sites, reach.radius_km, reach.side_km(0))
-    return in_space.withColumn("period", F.explode(F.sequence(first, last)))
+
+
+def _crowded_cells(sites: DataFrame, above: int) -> DataFrame:
+    sizes = sites.groupBy("cell").count()
+    return materialize(sizes.where(F.col("count") > above).select("cell"), "crowded")
 
 
 def close_sites(
     sites: DataFrame,
     reach: Reach,
-    value: str,
-    merge: Callable[[str], Column],
-    crowded_from: int = CROWDED_FROM,
+    keep: Sequence[str],
+    value: tuple[Callable[[str], Column], str],
+    summarise: Callable[[DataFrame], DataFrame],
+    crowded_above: int = CROWDED_ABOVE,
 ) -> DataFrame:
-    """Each site with the sites close to it, some of them merged into boxes.
+    """A summary of each site with the sites close to it, some of them merged into boxes.
 
-    ``sites`` has ``day`` and a position, and is read several times. The result repeats a site
-    with ``other_day`` and ``other_value``: the ``merge`` of ``value`` over sites of that day which
-    are all close to it and near one another. Every close site is in exactly one such row.
+    ``sites`` has ``day`` and a position, and is read several times. ``value`` is an aggregate and
+    a column. A *match* holds a site's ``keep`` and ``day`` with ``other_day`` and ``other_value``:
+    that aggregate over sites of that day which are all close to the site and near one another.
+    Every close site is in exactly one match. Matches are never stored: they flow straight into
+    the aggregation ``summarise``, which must accept its own results as well.
     """
-    probes = _probes(sites, reach)
+    merge, column = value
+    probes = _probes(sites, reach, keep)
     waiting = sites.select(
-        *reach.same,
-        *geo.AXES,
+        reach.cell(reach.period(F.col("day")), geo.cube(reach.side_km(0))).alias("cell"),
         F.col("day").alias("other_day"),
-        F.col(value).alias("other_value"),
-        F.floor(F.col("day") / reach.period_days).alias("period"),
-        geo.cube(reach.side_km(0)).alias("cube"),
+        F.col(column).alias("other_value"),
+        *geo.AXES,
     )
-    as_box = (*reach.cell, "other_day", "other_value", *geo.point_box())
+
+    def as_boxes(singles: DataFrame) -> DataFrame:
+        return singles.select("cell", "other_day", "other_value", *geo.point_box())
+
+    def meet(boxes: DataFrame) -> DataFrame:
+        return lookup_join(probes, boxes, ["cell"]).where(reach.covers(geo.squared_to_box()))
+
     found = []
     for splits in range(1, _MOST_SPLITS + 1):
-        sizes = waiting.groupBy(*reach.cell).count()
-        crowded = materialize(sizes.where(F.col("count") > crowded_from).drop("count"), "crowded")
+        crowded = _crowded_cells(waiting, crowded_above)
         if crowded.isEmpty():
             break
         if splits == 1:
-            probes = _probes(sites.repartition(shuffle_partitions(sites.sparkSession)), reach)
-        loose = lookup_join(waiting, crowded, reach.cell, "left_anti")
-        waiting = materialize(lookup_join(waiting, crowded, reach.cell, "left_semi"), "crowds")
-        waiting = waiting.withColumn("part", geo.cube(reach.side_km(splits)))
-        parts = waiting.groupBy(*reach.cell, "other_day", "part").agg(
+            # Sites in a crowd cost far more than others: deal them out evenly.
+            probes = _probes(sites.repartition(shuffle_partitions(sites.sparkSession)), reach, keep)
+        loose = lookup_join(waiting, crowded, ["cell"], "left_anti")
+        crowds = materialize(lookup_join(waiting, crowded, ["cell"], "left_semi"), "crowds")
+        part = F.xxhash64("cell", "other_day", geo.cube(reach.side_km(splits)))
+        parts = crowds.groupBy("cell", "other_day", part.alias("part")).agg(
             merge("other_value").alias("other_value"), *geo.box_aggregates()
         )
-        boxes = parts.unionByName(loose.select(*as_box), allowMissingColumns=True)
-        met = lookup_join(probes, materialize(boxes, "boxes"), reach.cell)
-        met = met.where(reach.covers(geo.box_nearest_km()))
+        boxes = parts.unionByName(as_boxes(loose), allowMissingColumns=True)
+        met = meet(materialize(boxes, "boxes"))
         found.append(met.where(reach.covers_box()))
-        # From here on a cell is a part of a single day.
-        into_part = {"period": F.col("other_day").cast("bigint"), "cube": F.col("part")}
-        probes = met.where(~reach.covers_box()).withColumns(into_part).select(*probes.columns)
-        waiting = waiting.withColumns(into_part).drop("part")
-    singles = lookup_join(probes, waiting.select(*as_box), reach.cell)
-    found.append(singles.where(reach.covers(geo.box_nearest_km())))
-    columns = (*sites.columns, "other_day", "other_value")
-    return reduce(DataFrame.unionByName, [rows.select(*columns) for rows in found])
+        on_rim = met.where(F.col("part").isNotNull() & ~reach.covers_box())
+        probes = on_rim.withColumn("cell", F.col("part")).select(*probes.columns)
+        waiting = crowds.withColumn("cell", part)
+        crowded_above = min(crowded_above, _PART_CROWDED_ABOVE)
+    found.append(meet(as_boxes(waiting)))
+    summaries = reduce(DataFrame.unionByName, map(summarise, found))
+    return summarise(summaries) if len(found) > 1 else summaries
 
 
 def near_repeat_incidents(
-    documents: DataFrame, radius_km: float = 5.0, days: int = 14, crowded_from: int = CROWDED_FROM
+    documents: DataFrame, radius_km: float = 5.0, days: int = 14, crowded_above: int = CROWDED_ABOVE
 ) -> DataFrame:
     """Per dated, located incident: how many happened close by in the ``days`` before, and when."""
     site = ["day", "lat", "lon"]
     points = _dated_points(documents)
     sites = materialize(points.groupBy(*site).count().withColumns(geo.position()), "sites")
-    repeats = (
-        close_sites(sites, Reach(radius_km, 1, days), "count", F.sum, crowded_from)
-        .groupBy(*site)
-        .agg(F.sum("other_value").alias("forerunners"), F.max("other_day").alias("last_day"))
-    )
+
+    def add_up(matches: DataFrame) -> DataFrame:
+        return matches.groupBy(*site).agg(
+            F.sum("other_value").alias("other_value"), F.max("other_day").alias("other_day")
+        )
+
+    reach = Reach(radius_km, 1, days)
+    repeats = close_sites(sites, reach, ["lat", "lon"], (F.sum, "count"), add_up, crowded_above)
     return lookup_join(points, materialize(repeats, "repeats"), site, "left").select(
         "eventid",
         F.date_from_unix_date("day").alias("incident_date"),
-        or_zero("forerunners").alias("forerunners"),
-        (F.col("day") - F.col("last_day")).alias("days_since_last"),
+        or_zero("other_value").alias("forerunners"),
+        (F.col("day") - F.col("other_day")).alias("days_since_last"),
     )
 
 
+def _distinct_links(matches: DataFrame) -> DataFrame:
+    links = matches.select("node", "other_value")
+    return links.where(F.col("node") != F.col("other_value")).distinct()
+
+
+def _clique(kind: Sequence[str], radius_km: float) -> Column:
+    """A name for the records of one kind and day in one cube that is narrower than the radius.
+
+    They are all linked to each other, so they enter the graph as a single node. The day comes
+    first, which keeps linked nodes close in name.
+    """
+    labels = [part for label in kind for part in (F.length(label), F.col(label))]
+    return F.concat_ws(" ", "day", geo.cube(radius_km / 2).cast("string"), *labels)
+
+
 def same_incident_clusters(
-    documents: DataFrame, radius_km: float = 1.5, days: int = 1, crowded_from: int = CROWDED_FROM
+    documents: DataFrame, radius_km: float = 1.5, days: int = 1, crowded_above: int = CROWDED_ABOVE
 ) -> DataFrame:
     """Records that probably describe one incident or episode, under their cluster's first id.
 
@@ -159,32 +188,21 @@ def same_incident_clusters(
     and ``radius_km`` apart. A cluster is everything that links connect; lone records get no row.
     """
     kind = ("attacktype1_txt", "targtype1_txt")
-    # A cube with half the radius as its side is narrower than the radius, so the records of one
-    # kind and day in it are all linked. They enter the graph as a single node.
-    clique = F.md5(F.to_json(F.struct(*kind, "day", geo.cube(radius_km / 2).alias("cube"))))
-    points = _dated_points(documents, kind).withColumns(geo.position()).withColumn("node", clique)
+    points = _dated_points(documents, kind).withColumns(geo.position())
+    points = points.withColumn("node", _clique(kind, radius_km))
     sites = materialize(
         points.groupBy("node", *kind, "day", *geo.AXES).agg(
             F.count("*").alias("records"), F.min("eventid").alias("first_id")
         ),
         "sites",
     )
-    links = (
-        close_sites(
-            sites.drop("records", "first_id"),
-            Reach(radius_km, 0, days, kind),
-            "node",
-            F.min,
-            crowded_from,
-        )
-        .select("node", F.col("other_value").alias("other"))
-        .where(F.col("node") != F.col("other"))
-        .distinct()
-    )
+    reach = Reach(radius_km, 0, days, kind)
+    links = close_sites(sites, reach, ["node"], (F.min, "node"), _distinct_links, crowded_above)
+    components = connected_components(materialize(links.toDF("node", "other"), "links"))
     nodes = (
         sites.groupBy("node")
         .agg(F.sum("records").alias("records"), F.min("first_id").alias("first_id"))
-        .join(connected_components(links), "node", "left")
+        .join(components, "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
     totals = {"cluster_id": (F.min, "first_id"), "cluster_size": (F.sum, "records")}

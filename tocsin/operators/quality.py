@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from tocsin.functions.aggregates import commonest, sum_if
 from tocsin.functions.coercion import DIGITS, is_missing, is_present, matches, or_zero
-from tocsin.functions.labels import composed, folded
+from tocsin.functions.dates import incident_date, known_year
+from tocsin.functions.geo import is_on_globe
+from tocsin.functions.labels import composed, folded, is_named
 from tocsin.functions.timestamps import STORE_FORMATS, to_instant
 from tocsin.operators.serving import FIELD_PARSERS, without_retries
-from tocsin.schemas import COUNTS, LABELS, RAW_FIELDS
+from tocsin.schemas import COUNTS, FLAGS, LABELS, RAW_FIELDS
 from tocsin.sources.tables import one_row_each
 
 # A whole count that ingest takes for 0 because of its padding, its plus sign or its decimals.
@@ -95,6 +97,30 @@ def mapping_violations(requests: DataFrame) -> DataFrame:
     )
 
 
+def field_completeness(documents: DataFrame) -> DataFrame:
+    """Per year and field, the share of documents in which the field says something usable.
+
+    Placeholders such as ``Unknown``, impossible dates, negative counts and points off the globe
+    or at (0, 0) don't. Documents without a usable year are counted under a null year.
+    """
+    lat, lon = F.col("location.lat"), F.col("location.lon")
+    checks = {
+        "date": incident_date().isNotNull(),
+        **{label: is_named(label) for label in LABELS},
+        **{count: F.col(count) >= 0 for count in COUNTS},
+        "location": is_on_globe(lat, lon) & ((lat != 0) | (lon != 0)),
+        "summary": F.trim("summary") != "",
+        **{flag: F.col(flag).isNotNull() for flag in FLAGS},
+    }
+    return (
+        documents.groupBy(known_year().alias("iyear"))
+        .agg(F.count("*").alias("documents"), *[F.count_if(c).alias(n) for n, c in checks.items()])
+        .unpivot(["iyear", "documents"], list(checks), "field", "usable")
+        .select("iyear", "field", "documents", "usable")
+        .withColumn("share", F.col("usable") / F.col("documents"))
+    )
+
+
 def label_variants(documents: DataFrame, fields: Sequence[str] = LABELS) -> DataFrame:
     """Labels that differ from others only in case, padding or Unicode form, and the usual one."""
     family = Window.partitionBy("field", "family")

@@ -14,6 +14,7 @@ from tocsin.functions.casualties import report_casualties
 from tocsin.functions.text import distinct_terms, is_term, terms, tokens
 from tocsin.operators.ranking import top_per_group
 from tocsin.operators.skew import lookup_join
+from tocsin.operators.text_index import TermIndex
 from tocsin.scratch import materialize
 
 # BM25's saturation of term frequency and its weight of document length.
@@ -23,6 +24,7 @@ BM25_B = 0.75
 FACETS = ("region_txt", "attacktype1_txt", "iyear")
 
 _SEARCH = ("search_id", "year_from", "year_to")
+_MOST_PUSHED_TERMS = 1000
 
 
 def _within_years() -> Column:
@@ -37,19 +39,17 @@ def _query_terms(searches: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     return listed.select(*_SEARCH, F.size("terms").alias("wanted"), F.explode("terms").alias("term"))
 
 
-def _rank_by_bm25(
-    postings: DataFrame, lengths: DataFrame, query_terms: DataFrame, k: int
-) -> DataFrame:
-    """Each search's best documents, given all postings of its terms and every summary's length."""
-    indexed, mean_length = lengths.agg(F.count("*"), F.avg("length")).first()
+def _rank_by_bm25(postings: DataFrame, size: DataFrame, query_terms: DataFrame, k: int) -> DataFrame:
+    """Each search's best documents, given all postings of its terms and the size of the corpus."""
+    documents, total_terms = (F.lit(figure).cast("double") for figure in size.first())
     holding, freq = F.col("doc_freq"), F.col("freq")
     rarity = (
         postings.groupBy("term")
         .agg(F.count("*").alias("doc_freq"))
-        .select("term", F.log1p((indexed - holding + 0.5) / (holding + 0.5)).alias("idf"))
+        .select("term", F.log1p((documents - holding + 0.5) / (holding + 0.5)).alias("idf"))
     )
     weighted_terms = materialize(query_terms.join(rarity, "term"), "query-terms")
-    damping = BM25_K1 * (1 - BM25_B + BM25_B * F.col("length") / F.lit(mean_length))
+    damping = BM25_K1 * (1 - BM25_B + BM25_B * F.col("length") / (total_terms / documents))
     scores = (
         lookup_join(postings, weighted_terms, ["term"])
         .where(_within_years())
@@ -80,7 +80,23 @@ def search_relevance(
         "term",
         (F.size("hits") - F.size(F.array_remove("hits", F.col("term")))).alias("freq"),
     )
-    return _rank_by_bm25(postings, summaries, query_terms, k)
+    return _rank_by_bm25(postings, summaries.agg(F.count("*"), F.sum("length")), query_terms, k)
+
+
+def search_index(
+    index: TermIndex, searches: DataFrame, stop_words: Sequence[str], k: int = 10
+) -> DataFrame:
+    """The answers of ``search_relevance`` from a stored index, without reading any summary."""
+    query_terms = _query_terms(searches, stop_words)
+    asked = query_terms.select("term").distinct()
+    postings = index.postings.drop("positions")
+    listed = [row.term for row in asked.take(_MOST_PUSHED_TERMS + 1)]
+    if len(listed) <= _MOST_PUSHED_TERMS:
+        # As a filter, the terms reach the scan and let it skip the others' postings.
+        needed = postings.where(F.col("term").isin(listed))
+    else:
+        needed = lookup_join(postings, asked, ["term"], "left_semi")
+    return _rank_by_bm25(needed, index.size, query_terms, k)
 
 
 def search_phrases(

@@ -1,13 +1,12 @@
 """Joins and group totals that stay balanced when one key holds much of the data."""
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from tocsin.functions.coercion import or_zero
 from tocsin.session import shuffle_partitions
 
 # Session settings, with their defaults: the most bytes that are broadcast, and the most rows of
@@ -28,22 +27,23 @@ def hot_key_rows(rows: DataFrame) -> int:
     return _limit(rows, HOT_KEY_ROWS)
 
 
-def _bytes_in_memory(value: Column, data_type: DataType) -> Column:
+def _size_terms(value: str, data_type: DataType) -> Iterator[str]:
+    """SQL terms that add up to the bytes that ``value`` takes in memory, or a little more."""
+    yield f"{2 * _WORD_BYTES}L"
     if isinstance(data_type, StructType):
-        parts = (_bytes_in_memory(value[field.name], field.dataType) for field in data_type)
-        return sum(parts, F.lit(2 * _WORD_BYTES))
-    if isinstance(data_type, StringType | BinaryType):
-        return or_zero(F.octet_length(value)).cast("bigint") + 2 * _WORD_BYTES
-    if isinstance(data_type, ArrayType | MapType):
-        slots = F.greatest(F.size(value), F.lit(0)).cast("bigint") * _WORD_BYTES
-        return slots + _bytes_in_memory(F.to_json(value), StringType())
-    return F.lit(_WORD_BYTES)
+        for field in data_type:
+            yield from _size_terms(f"{value}.`{field.name}`", field.dataType)
+    elif isinstance(data_type, StringType | BinaryType):
+        yield f"coalesce(octet_length({value}), 0)"
+    elif isinstance(data_type, ArrayType | MapType):
+        yield f"coalesce({_WORD_BYTES}L * octet_length(to_json({value})), 0)"
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure ``rows`` against the broadcast limit. This computes them, so keep them cheap."""
-    size = rows.agg(or_zero(F.sum(_bytes_in_memory(F.struct("*"), rows.schema)))).first()[0]
-    return size <= _limit(rows, BROADCAST_BYTES)
+    terms = [term for f in rows.schema for term in _size_terms(f"`{f.name}`", f.dataType)]
+    size = rows.agg(F.expr(f"sum({' + '.join(terms)})")).collect()[0][0]
+    return (size or 0) <= _limit(rows, BROADCAST_BYTES)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -1,11 +1,15 @@
 """Text analysis and the inverted index over summaries."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tocsin.functions.text import distinct_terms, is_term, terms, tokens
+from tocsin.functions.text import distinct_terms, is_term, tokens
 from tocsin.operators.ranking import top_per_group
 from tocsin.operators.skew import lookup_join
 from tocsin.scratch import materialize
@@ -14,10 +18,19 @@ from tocsin.scratch import materialize
 FIELDS_WITH_STOP_WORDS = ("country_txt", "region_txt", "attacktype1_txt", "summary")
 FIELDS_WITH_ALL_WORDS = ("provstate", "city", "targtype1_txt", "gname", "weaptype1_txt")
 
+_POSTING = "eventid string, iyear int, length int, term string, positions array<int>"
+
 # No token is empty, so this stands for "any term" when terms are counted.
 _ANY_TERM = ""
 
 
+class TermIndex(NamedTuple):
+    """An index of the summaries: the rows of ``summary_postings`` and of ``index_size``."""
+
+    postings: DataFrame
+    size: DataFrame
+
+
 def analyze_text(
     documents: DataFrame,
     stop_words: Sequence[str],
@@ -34,18 +47,51 @@ def analyze_text(
 
 
 def summary_postings(documents: DataFrame, stop_words: Sequence[str]) -> DataFrame:
-    """One posting per term and document: ``freq``, ``positions`` and the summary's ``length``."""
+    """One posting per ``term`` and document, with its ``positions`` and their number ``freq``.
+
+    Each also carries what ranking needs of its document: the year and the ``length`` in terms.
+    A text's tokens are all in one row already, so they are grouped there, an Arrow batch at a
+    time. ``groupBy`` would shuffle every token and takes over twice as long.
+    """
+    dropped = pa.array(stop_words, pa.string())
+
+    def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = batch["tokens"].flatten()
+            text = batch["tokens"].value_parent_indices().to_numpy()
+            pos = np.arange(len(words)) - np.searchsorted(text, text)
+            vocabulary = words.unique()
+            vocabulary = vocabulary.filter(pc.invert(pc.is_in(vocabulary, dropped))).sort()
+            term = pc.index_in(words, vocabulary).fill_null(-1).to_numpy()
+            by_term = np.argsort(term, kind="stable")[np.count_nonzero(term < 0) :]
+            term, text, pos = term[by_term], text[by_term], pos[by_term].astype("int32")
+            starts = np.flatnonzero(np.diff(term, prepend=-1) | np.diff(text, prepend=-1))
+            bounds = np.append(starts, len(pos))
+            yield (
+                batch.drop_columns("tokens")
+                .take(text[starts])
+                .append_column("length", pa.array(np.bincount(text)[text[starts]], pa.int32()))
+                .append_column("term", vocabulary.take(term[starts]))
+                .append_column("positions", pa.ListArray.from_arrays(bounds, pos))
+            )
+
     return (
-        # Moving each text once is cheaper than moving all of its postings.
         documents.where(F.col("summary").isNotNull())
-        .select("eventid", "summary")
-        .repartition("eventid")
-        .select("eventid", tokens("summary").alias("tokens"))
-        .withColumn("length", F.size(terms(F.col("tokens"), stop_words)))
-        .select("eventid", "length", F.posexplode_outer("tokens").alias("pos", "term"))
-        .where(F.col("term").isNotNull() & is_term(F.col("term"), stop_words))
-        .groupBy("eventid", "term", "length")
-        .agg(F.count("*").alias("freq"), F.sort_array(F.collect_list("pos")).alias("positions"))
+        .select("eventid", "iyear", tokens("summary").alias("tokens"))
+        .mapInArrow(invert, _POSTING)
+        .withColumn("freq", F.size("positions").cast("bigint"))
+    )
+
+
+def index_size(postings: DataFrame) -> DataFrame:
+    """One row: the ``documents`` that an index holds, and their ``terms`` in all.
+
+    The occurrences in summaries of one length tell how many such summaries there are, so no ids
+    have to be counted.
+    """
+    by_length = postings.groupBy("length").agg(F.sum("freq").alias("terms"))
+    return by_length.agg(
+        F.sum(F.expr("terms div length")).alias("documents"), F.sum("terms").alias("terms")
     )
 
 

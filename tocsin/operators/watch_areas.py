@@ -97,10 +97,10 @@ def _cubes_with_nearest(centres: DataFrame, occupied: DataFrame, k: int) -> Data
         )
         kept = (
             kept.join(parts, "cube")
-            .withColumn("farthest", geo.box_farthest_km())
+            .withColumn("farthest", F.sqrt(geo.squared_to_box_corner()))
             .withColumn("so_far", so_far)
             .withColumn("bound", F.coalesce(bound, F.lit(float("inf"))))
-            .where(geo.box_nearest_km() <= F.col("bound") + geo.SLACK_KM)
+            .where(F.sqrt(geo.squared_to_box()) <= F.col("bound") + geo.SLACK_KM)
             .select(*centres.columns, F.col("part").alias("cube"))
         )
     return kept.drop(*geo.AXES)

@@ -13,6 +13,10 @@ from tocsin.streaming.runner import StreamOptions
 # The stamp on messages that are published from an archive, so that a rerun gives the same ones.
 REPLAY_CLOCK = datetime(2024, 4, 1, tzinfo=UTC)
 
+# The broker times at which a late subscriber joins, and at which the archive's first day ends.
+SUBSCRIBED_AT = datetime(2024, 3, 1, 12, tzinfo=UTC)
+END_OF_FIRST_DAY = datetime(2024, 3, 2, tzinfo=UTC)
+
 _FILES_PER_CORE = 8
 
 

@@ -22,6 +22,11 @@ def mapping_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.mapping_violations(load_table(spark, data_dir, "index_requests"))
 
 
+def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, the share of stored incidents with a usable value in each field."""
+    return quality.field_completeness(load_documents(spark, data_dir))
+
+
 def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings that split one label's report groups, and the usual one."""
     return quality.label_variants(load_documents(spark, data_dir))

@@ -21,10 +21,16 @@ def analyze_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a positional index of the summaries, and read its dictionary back."""
-    location = f"{scratch_folder(spark, 'index')}/postings"
     stop_words = load_stop_words(spark, data_dir)
-    postings = build_index(load_documents(spark, data_dir), stop_words, location)
-    return text_index.term_dictionary(postings)
+    index = build_index(load_documents(spark, data_dir), stop_words, scratch_folder(spark, "index"))
+    return text_index.term_dictionary(index.postings)
+
+
+def search_stored_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store an index of the summaries, and rank the saved searches' incidents from it alone."""
+    documents, searches, stop_words = _search_inputs(spark, data_dir)
+    index = build_index(documents, stop_words, scratch_folder(spark, "index"))
+    return search.search_index(index, searches, stop_words)
 
 
 def significant_terms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tocsin.functions.casualties import report_casualties
 from tocsin.jobs import store as jobs
 from tocsin.operators import history, serving
-from tocsin.plans.archives import archived_topic
+from tocsin.plans.archives import END_OF_FIRST_DAY, archived_topic
 from tocsin.schemas import COUNTS, DATE_PARTS, FLAGS, LABELS
 from tocsin.scratch import scratch_folder
 from tocsin.sources.store import incident_store
@@ -110,3 +110,8 @@ def store_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def incident_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every incident on the topic, and when it was current."""
     return history.revision_history(archived_topic(spark, data_dir).read())
+
+
+def incidents_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The incidents as they were known at the end of 1 March 2024, to reproduce an old report."""
+    return history.incidents_as_of(archived_topic(spark, data_dir).read(), END_OF_FIRST_DAY)

@@ -6,7 +6,6 @@ the archive is replayed into a new topic in instalments.
 
 from collections.abc import Callable
 from dataclasses import replace
-from datetime import UTC, datetime
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +13,13 @@ from pyspark.sql import functions as F
 
 from tocsin.jobs.store import load_snapshot, setup_store
 from tocsin.operators.messages import payload_text
-from tocsin.plans.archives import archived_topic, catch_up, in_instalments
+from tocsin.plans.archives import (
+    END_OF_FIRST_DAY,
+    SUBSCRIBED_AT,
+    archived_topic,
+    catch_up,
+    in_instalments,
+)
 from tocsin.schemas import DERIVED_FIELDS, LOG_POSITION, MESSAGE_FIELDS
 from tocsin.scratch import scratch_folder
 from tocsin.sources.store import incident_store
@@ -24,10 +29,6 @@ from tocsin.streaming import corrections, enrichment, resends, windows
 from tocsin.streaming.runner import Batch, StreamOptions
 from tocsin.streaming.upsert import upsert_incidents
 
-# The broker times at which a replayed job is stopped, and at which a late subscriber joins.
-STOPPED_AT = datetime(2024, 3, 2, tzinfo=UTC)
-SUBSCRIBED_AT = datetime(2024, 3, 1, 12, tzinfo=UTC)
-
 Job = Callable[[Topic, str, StreamOptions], DataFrame]
 
 
@@ -73,7 +74,7 @@ def resume_stream_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver every message exactly once over three runs, of which the last finds nothing new."""
     home = scratch_folder(spark, "resume")
     log, topic = archived_topic(spark, data_dir).read(), FolderTopic(spark, f"{home}/topic")
-    is_early = F.col("broker_ts") < STOPPED_AT
+    is_early = F.col("broker_ts") < END_OF_FIRST_DAY
 
     def run(run_no: int) -> DataFrame:
         return enrichment.append_enriched(topic, f"{home}/output", catch_up(spark, home), run_no)

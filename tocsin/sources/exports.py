@@ -48,12 +48,14 @@ def _task_file_system(root: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", root), safe=":/@"))
 
 
-def _cell(cells: Column, index: Column) -> Column:
-    """A record's cell, null if it is empty or absent, and without the CR of a CRLF line end."""
-    text = F.get(cells, index)
-    is_last = F.concat_ws("", F.slice(cells, index + 2, F.size(cells))) == ""
-    bare = F.nullif(F.left(text, F.length(text) - 1), F.lit(""))
-    return F.when(text.endswith("\r") & is_last, bare).otherwise(text)
+def _field(number: int) -> Column:
+    """A field's cell, null if it is empty or absent, and without the CR of a CRLF line end."""
+    cell = f"get(cells, indexes[{number}])"
+    later_cells = f"concat_ws('', slice(cells, indexes[{number}] + 2, size(cells)))"
+    return F.expr(
+        rf"if(endswith({cell}, '\r') AND {later_cells} = '',"
+        f" nullif(left({cell}, length({cell}) - 1), ''), {cell})"
+    )
 
 
 @dataclass(frozen=True)
@@ -102,7 +104,7 @@ class ExportFolder:
         return lookup_join(records, layouts, ["uri"]).select(
             "file_path",
             (F.col("file_no") * _ROWS_PER_TASK + F.col("row_no")).alias("record_seq"),
-            *[_cell(F.col("cells"), F.col(f"{name}_at")).alias(name) for name in fields],
+            *[_field(number).alias(name) for number, name in enumerate(fields)],
         )
 
     def _search(self) -> dict[str, str]:
@@ -123,27 +125,24 @@ class ExportFolder:
         return names.append_column("file_no", pa.array(range(names.num_rows), pa.int64()))
 
     def _layouts(self, exports: pa.Table, fields: Sequence[str]) -> DataFrame:
-        """Per export, its header's width and each field's index. Of equal names the last counts."""
+        """Per export, its header's width and each field's index in it, -1 if it is absent."""
         file_system, root = _task_file_system(files.qualified(self.spark, self.root))
 
-        def read_header(relative: str) -> list[str]:
+        def read_layout(relative: str) -> tuple[int, list[int]]:
             with file_system.open_input_stream(f"{root}/{relative}") as stream:
                 lines = io.TextIOWrapper(stream, "utf-8-sig", errors="replace", newline="")
-                return next(filter(None, csv.reader(lines)), [])
+                header = next(filter(None, csv.reader(lines)), [])
+            index_of = {name: index for index, name in enumerate(header)}
+            return len(header), [index_of.get(name, -1) for name in fields]
 
-        @F.pandas_udf("array<string>")
-        def headers(paths: pd.Series) -> pd.Series:
-            return paths.map(read_header)
-
-        def index_of(name: str) -> Column:
-            from_end = F.nullif(F.array_position(F.reverse("header"), name), F.lit(0))
-            return (F.size("header") - from_end).cast("int").alias(f"{name}_at")
+        @F.pandas_udf("width int, indexes array<int>")
+        def layouts(paths: pd.Series) -> pd.DataFrame:
+            return pd.DataFrame(map(read_layout, paths), columns=["width", "indexes"])
 
         tasks = min(exports.num_rows, self.spark.sparkContext.defaultParallelism)
         spread = self.spark.createDataFrame(exports).repartition(tasks, "file_no")
-        return spread.withColumn("header", headers("relative")).select(
-            "uri", "file_path", "file_no", F.size("header").alias("width"), *map(index_of, fields)
-        )
+        with_layout = spread.withColumn("layout", layouts("relative"))
+        return with_layout.select("uri", "file_path", "file_no", "layout.*")
 
     def _cells(self, paths: list[str], width: int) -> DataFrame:
         """Every record after its file's header, as an array of ``width`` cells."""

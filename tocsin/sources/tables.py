@@ -23,14 +23,18 @@ def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "incident_docs")
 
 
-def load_stop_words(spark: SparkSession, data_dir: str) -> list[str]:
-    """A data folder's stop list. It is a setting of the analyser and travels with each query."""
-    rows = load_table(spark, data_dir, "stop_words").take(_MOST_STOP_WORDS + 1)
+def read_stop_words(spark: SparkSession, path: str) -> list[str]:
+    """The words of a stop list. They are a setting of the analyser and travel with each query."""
+    rows = spark.read.parquet(path).select("word").limit(_MOST_STOP_WORDS + 1).collect()
     if len(rows) > _MOST_STOP_WORDS:
         raise ValueError(f"a stop list may hold at most {_MOST_STOP_WORDS} words")
     return [row.word for row in rows]
 
 
+def load_stop_words(spark: SparkSession, data_dir: str) -> list[str]:
+    return read_stop_words(spark, table_path(data_dir, "stop_words"))
+
+
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new table and return it as read back. Fails if ``path`` exists."""
     rows.write.parquet(path)

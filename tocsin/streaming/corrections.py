@@ -12,7 +12,7 @@ from tocsin.functions.casualties import casualties, report_casualties, severity_
 from tocsin.operators.messages import decode_identified
 from tocsin.operators.ranking import latest_by_key
 from tocsin.operators.sequences import with_previous, with_slices
-from tocsin.schemas import struct_of
+from tocsin.schemas import COUNTS, struct_of
 from tocsin.scratch import cached
 from tocsin.sources.topic import Topic
 from tocsin.streaming.outputs import append_once, derived_table, read_appended, upsert_batch
@@ -79,7 +79,7 @@ def live_region_totals(topic: Topic, output: str, options: StreamOptions) -> Dat
     shares = derived_table(spark, f"{checkpoint}/shares", _SHARES_SCHEMA, ["eventid"], checkpoint)
     report = derived_table(spark, output, REGION_TOTALS_SCHEMA, ["region_txt"], checkpoint)
     share = F.struct("region_txt", report_casualties().alias("casualties"))
-    messages = decode_identified(read_event_stream(topic, options))
+    messages = decode_identified(read_event_stream(topic, options), ("region_txt", *COUNTS))
 
     def update(rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
@@ -113,7 +113,7 @@ def severity_escalations(topic: Topic, output: str, options: StreamOptions) -> D
     spark, checkpoint = topic.spark, options.checkpoint
     bands = derived_table(spark, f"{checkpoint}/bands", _BANDS_SCHEMA, ["eventid"], checkpoint)
     messages = (
-        decode_identified(read_event_stream(topic, options, in_order=True))
+        decode_identified(read_event_stream(topic, options, in_order=True), COUNTS)
         .select("eventid", "msg_seq", casualties().alias("casualties"))
         .dropna(subset="casualties")
         .withColumns({"band": severity_rank(F.col("casualties")), "is_new": F.lit(True)})

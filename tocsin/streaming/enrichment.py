@@ -7,7 +7,7 @@ from tocsin.functions.casualties import report_casualties
 from tocsin.operators.enrich import enrich
 from tocsin.operators.messages import dead_letter_reason, decode_events, decode_identified
 from tocsin.operators.skew import broadcast_if_small, salted_join
-from tocsin.schemas import DERIVED_FIELDS, LOG_POSITION, LOG_SCHEMA, MESSAGE_FIELDS
+from tocsin.schemas import COUNTS, DERIVED_FIELDS, LOG_POSITION, LOG_SCHEMA, MESSAGE_FIELDS
 from tocsin.scratch import cached
 from tocsin.sources.topic import Topic
 from tocsin.streaming.outputs import append_once, read_appended
@@ -102,7 +102,7 @@ def look_up_in_store(
     """
     toll = report_casualties()
     stored = documents.select("eventid", "city", "gname", toll.alias("stored_toll"))
-    messages = decode_identified(read_event_stream(topic, options))
+    messages = decode_identified(read_event_stream(topic, options), COUNTS)
     messages = messages.select("msg_seq", "eventid", toll.alias("toll"))
 
     def look_up(rows: DataFrame, batch: Batch) -> None:

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from tocsin.functions.coercion import is_present
 from tocsin.jobs.store import verify_store
 from tocsin.operators.enrich import enrich
-from tocsin.operators.messages import dead_letter_reason, decode_events
+from tocsin.operators.messages import dead_letter_reason, decode_events, decode_identified
+from tocsin.operators.ranking import latest_by_key
 from tocsin.operators.serving import conform_to_serving_schema
-from tocsin.schemas import LOG_SCHEMA
+from tocsin.schemas import LOG_SCHEMA, MESSAGE_FACTS
 from tocsin.scratch import cached
 from tocsin.sources.keyed_table import KeyedTable
+from tocsin.sources.search_engine import SearchEngineIndex
 from tocsin.sources.topic import Topic
 from tocsin.streaming.outputs import append_once
 from tocsin.streaming.runner import Batch, StreamOptions, read_event_stream, run_batches
@@ -41,3 +43,15 @@ def upsert_incidents(topic: Topic, store: KeyedTable, rejects: str, options: Str
             store.compact()
 
     run_batches(messages, write, options, UPSERT_INTERVAL)
+
+
+def mirror_incidents(topic: Topic, index: SearchEngineIndex, options: StreamOptions) -> None:
+    """Stream the topic into a search engine's index, with the same documents as the store gets."""
+
+    def write(rows: DataFrame, batch: Batch) -> None:
+        newest = latest_by_key(rows, ["eventid"], ["msg_seq"])
+        index.put(enrich(conform_to_serving_schema(newest)))
+
+    stream = read_event_stream(topic, options, in_order=True)
+    messages = decode_identified(stream, (*MESSAGE_FACTS, "timestamp"))
+    run_batches(messages, write, options, UPSERT_INTERVAL)

@@ -12,7 +12,7 @@ from tocsin.operators.enrich import with_casualties, with_severity
 from tocsin.operators.messages import decode_events, decode_identified
 from tocsin.operators.ranking import top_per_group
 from tocsin.operators.skew import lookup_join
-from tocsin.schemas import struct_of
+from tocsin.schemas import COUNTS, struct_of
 from tocsin.scratch import cached
 from tocsin.sources.topic import Topic
 from tocsin.streaming.outputs import derived_table, maintain_windows, upsert_batch
@@ -44,7 +44,8 @@ def severity_windows(topic: Topic, output: str, options: StreamOptions) -> DataF
 
     The broker's time stands in where the sender's cannot be read.
     """
-    messages = with_severity(with_casualties(decode_events(read_event_stream(topic, options))))
+    decoded = decode_events(read_event_stream(topic, options), (*COUNTS, "timestamp"))
+    messages = with_severity(with_casualties(decoded))
     hour = slot_start(F.coalesce(_sent_at(), "broker_ts"), HOUR)
     totals = messages.groupBy(hour.alias("window_start"), "severity_level").agg(
         F.count("*").alias("messages"), or_zero(F.sum("casualties")).alias("casualties")
@@ -60,7 +61,7 @@ def delivery_latency(
     The counts are exact; the median and 99th percentile come from a sketch of fixed size.
     """
     delays = (
-        decode_events(read_event_stream(topic, options))
+        decode_events(read_event_stream(topic, options), ["timestamp"])
         .select(
             slot_start("broker_ts", HOUR).alias("window_start"),
             (F.unix_micros("broker_ts") - F.unix_micros(_sent_at())).alias("delay"),
@@ -135,7 +136,7 @@ def country_leaderboard(topic: Topic, output: str, options: StreamOptions, k: in
     filed = f"{options.checkpoint}/sightings"
     quarter = F.expr(f"unix_micros(quarter_start) div {micros(QUARTER_HOUR)}")
     sightings = (
-        decode_identified(read_event_stream(topic, options))
+        decode_identified(read_event_stream(topic, options), ["country_txt"])
         .dropna(subset="country_txt")
         .withColumn("quarter_start", slot_start("broker_ts", QUARTER_HOUR))
         .select(quarter.alias("quarter"), "country_txt", "eventid")
