@@ -1,27 +1,20 @@
 """Comparing a query's rows with those that its SQL gives in DuckDB."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "csv_files",
-    "csv_rows",
-    "topic_messages",
-    "index_requests",
-    "incident_docs",
-    "saved_searches",
-    "watch_areas",
-    "stop_words",
-)
+from tests.builders import SCHEMAS
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in TABLES:
+        for table in SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
@@ -29,6 +22,12 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _plain(table: pa.Table) -> pa.Table:
     """The table with instants as microseconds, which have no zone and no last year."""
     types = [pa.int64() if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]

@@ -1,0 +1,20 @@
+"""The Spark session of the tests."""
+
+from pyspark.sql import SparkSession
+
+
+def local_session() -> SparkSession:
+    """A session in a time zone with an odd offset, since no result may depend on the zone."""
+    session = (
+        SparkSession.builder.master("local[*]")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.session.timeZone", "Asia/Kathmandu")
+        .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .getOrCreate()
+    )
+    session.sparkContext.setLogLevel("OFF")
+    return session

@@ -1,13 +1,13 @@
 """How bad an incident is likely to be, from its circumstances and without its counts.
 
-Both models are generalised linear models over categories. Incidents with equal circumstances are
+Both models are logistic regressions over categories. Incidents with equal circumstances are
 therefore merged into one weighted example: the store is read once, and the solver's iterations
 run over a table that stops growing with it.
 """
 
-from pyspark.ml import Estimator
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,74 +15,71 @@ from tocsin.functions.casualties import MEDIUM_UP_TO, casualties
 from tocsin.functions.labels import folded
 from tocsin.models.training import HELD_OUT_FROM, split_by_year
 from tocsin.schemas import FLAGS
-from tocsin.scratch import cached, materialize
+from tocsin.scratch import materialize
+from tocsin.sources.tables import one_row
 
 CIRCUMSTANCES = ("region_txt", "attacktype1_txt", "targtype1_txt", "weaptype1_txt", *FLAGS)
 
-# Rarer circumstances than the commonest this many get no coefficient, just like unseen ones.
-_MOST_COEFFICIENTS = 512
-# The pull of the coefficients towards 0, in examples. It fades as the examples grow.
-_PRIOR_EXAMPLES = 30.0
-_TOLERANCE = 1e-3
+_HASHED_TRAITS = 1 << 13
+# The pull of the coefficients towards 0. It is fixed, and so fades as the examples grow.
+_PRIOR_PRECISION = 5.0
+_TOLERANCE = 1e-4
 
 
 def _known_casualties() -> Column:
     return F.when((F.col("nkill") >= 0) & (F.col("nwound") >= 0), casualties())
 
 
-def _traits() -> Column:
-    """The circumstances as words such as ``suicide=true``; a null gives the bare field name."""
-    words = [
+def _with_features(rows: DataFrame) -> DataFrame:
+    """Encode the circumstances as words such as ``suicide=true``. An unseen one has no effect."""
+    traits = [
         F.concat_ws("=", F.lit(field), folded(F.col(field).cast("string")))
         for field in CIRCUMSTANCES
     ]
-    return F.array(*words)
-
-
-def _regression(family: str, examples: int) -> Estimator:
-    return GeneralizedLinearRegression(
-        family=family,
-        labelCol="mean",
-        weightCol="examples",
-        predictionCol="expected",
-        regParam=_PRIOR_EXAMPLES / examples,
-        tol=_TOLERANCE,
-    )
-
-
-def _with_expected(examples: DataFrame, others: DataFrame, family: str) -> DataFrame:
-    """Add to ``others`` the ``expected`` value of ``actual``, as learnt from ``examples``."""
-    merged = materialize(
-        examples.groupBy(*CIRCUMSTANCES)
-        .agg(F.count("*").alias("examples"), F.avg(F.col("actual").cast("double")).alias("mean"))
-        .select("examples", "mean", _traits().alias("traits")),
+    encoder = HashingTF(inputCol="traits", outputCol="features", numFeatures=_HASHED_TRAITS)
+    return encoder.transform(rows.withColumn("traits", F.array(*traits)))
+
+
+def _with_odds(examples: DataFrame, others: DataFrame, ayes: Column, noes: Column) -> DataFrame:
+    """Add to ``others`` the ``odds`` of two aggregates to each other, as learnt from ``examples``."""
+    merged = examples.groupBy(*CIRCUMSTANCES).agg(ayes.alias("ayes"), noes.alias("noes"))
+    # Half an example of each kind keeps the odds finite when one kind never occurs.
+    either_way = one_row(examples.sparkSession, ayes=0.5, noes=0.5)
+    weighted = materialize(
+        merged.unionByName(either_way, allowMissingColumns=True)
+        .select(*CIRCUMSTANCES, F.posexplode(F.array("noes", "ayes")).alias("label", "weight"))
+        .where(F.col("weight") > 0),
         "examples",
     )
-    count, total, varies = merged.agg(
-        F.sum("examples"), F.sum(F.col("examples") * F.col("mean")), F.max("mean") > F.min("mean")
-    ).first()
-    if not varies:
-        # The circumstances explain nothing. Half an example keeps the mean off 0 and 1.
-        return others.withColumn("expected", F.lit(((total or 0) + 0.5) / ((count or 0) + 1)))
-    encoder = CountVectorizer(
-        inputCol="traits", outputCol="features", vocabSize=_MOST_COEFFICIENTS
-    ).fit(merged)
-    with cached(encoder.transform(merged).drop("traits")) as encoded:
-        model = _regression(family, count).fit(encoded)
-    return model.transform(encoder.transform(others.withColumn("traits", _traits())))
+    total_weight = weighted.agg(F.sum("weight")).first()[0]
+    model = LogisticRegression(
+        weightCol="weight",
+        regParam=_PRIOR_PRECISION / total_weight,
+        standardization=False,
+        tol=_TOLERANCE,
+    ).fit(_with_features(weighted))
+    log_odds = vector_to_array("rawPrediction")[1]
+    return model.transform(_with_features(others)).withColumn("odds", F.exp(log_odds))
 
 
 def predict_severe_incidents(documents: DataFrame, held_out_from: int = HELD_OUT_FROM) -> DataFrame:
     """The probability of High or Critical for the later incidents and those without counts."""
     labelled = documents.withColumn("actual", _known_casualties() > MEDIUM_UP_TO)
-    scored = _with_expected(*split_by_year(labelled, held_out_from), "binomial")
-    return scored.select("eventid", "actual", F.col("expected").alias("probability"))
+    examples, others = split_by_year(labelled, held_out_from)
+    scored = _with_odds(examples, others, F.count_if("actual"), F.count_if(~F.col("actual")))
+    odds = F.col("odds")
+    return scored.select("eventid", "actual", (odds / (1 + odds)).alias("probability"))
 
 
 def estimate_missing_casualties(
     documents: DataFrame, held_out_from: int = HELD_OUT_FROM
 ) -> DataFrame:
-    """The expected casualties of the later incidents and of those without usable counts."""
+    """The expected casualties of the later incidents and of those without usable counts.
+
+    The odds of casualties to incidents are the mean per incident. Fitting them is regression for
+    geometrically distributed counts, which unlike Poisson's stays stable under the long tail.
+    """
     labelled = documents.withColumn("actual", _known_casualties())
-    scored = _with_expected(*split_by_year(labelled, held_out_from), "poisson")
-    return scored.select("eventid", "actual", F.col("expected").alias("estimate"))
+    examples, others = split_by_year(labelled, held_out_from)
+    scored = _with_odds(examples, others, F.sum("actual"), F.count("*"))
+    return scored.select("eventid", "actual", F.col("odds").alias("estimate"))

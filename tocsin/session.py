@@ -27,9 +27,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
     """Change one session setting for the length of a block."""
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, str(value))
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)

@@ -32,8 +32,8 @@ _VERSION = struct_of(write_epoch=IntegerType(), write_seq=LongType())
 _NO_ROWS = "empty"
 
 # Compaction is due after this many upserts, once they amount to this share of the first folder.
-_COMPACT_AFTER = 16
-_COMPACT_SHARE = 0.1
+COMPACT_AFTER = 16
+COMPACT_SHARE = 0.1
 
 
 class _Part(NamedTuple):
@@ -87,7 +87,7 @@ class KeyedTable:
             return self._scan(filled)
         bulk, changes = self._scan(filled[:1]), self._scan(filled[1:])
         changed_keys = changes.select(*self.keys)
-        if self._changed_share(filled[0]) < _COMPACT_SHARE and fits_broadcast(changed_keys):
+        if self._changed_share(filled[0]) < COMPACT_SHARE and fits_broadcast(changed_keys):
             # Few changes to a large table: the untouched rows need no shuffle.
             untouched = bulk.join(F.broadcast(changed_keys), list(self.keys), "left_anti")
             touched = bulk.join(F.broadcast(changed_keys), list(self.keys), "left_semi")
@@ -123,7 +123,7 @@ class KeyedTable:
     def compaction_is_due(self) -> bool:
         """Whether enough has changed to pay for a rewrite of the whole table."""
         parts = self._parts()
-        return len(parts) > _COMPACT_AFTER and self._changed_share(parts[0]) >= _COMPACT_SHARE
+        return len(parts) > COMPACT_AFTER and self._changed_share(parts[0]) >= COMPACT_SHARE
 
     def superseded_folders(self) -> list[str]:
         """The generations that new readers no longer use, for a retention job to remove."""
