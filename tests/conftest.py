@@ -6,16 +6,27 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.spark import local_session
-from tocsin.operators.skew import BROADCAST_BYTES, HOT_KEY_ROWS
-from tocsin.session import setting
+from tocsin.session import BROADCAST_BYTES, HOT_KEY_ROWS, SESSION_SETTINGS, setting
 
 pytest.register_assert_rewrite("tests.comparison")
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    return local_session()
+    """A session in a time zone with an odd offset, since no result may depend on the zone."""
+    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    session = (
+        SparkSession.builder.master("local[*]")
+        .config(map=SESSION_SETTINGS)
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.session.timeZone", "Asia/Kathmandu")
+        .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", quick_start)
+        .config("spark.ui.showConsoleProgress", "false")
+        .getOrCreate()
+    )
+    session.sparkContext.setLogLevel("OFF")
+    return session
 
 
 @pytest.fixture(scope="session")
@@ -27,8 +38,8 @@ def data_dir() -> str:
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
     """Make small tables take the paths of huge ones: no broadcasts, salted keys, many slices."""
     settings = {
-        BROADCAST_BYTES[0]: -1,
-        HOT_KEY_ROWS[0]: 5,
+        BROADCAST_BYTES: -1,
+        HOT_KEY_ROWS: 5,
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }

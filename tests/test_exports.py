@@ -1,6 +1,9 @@
 """Reading CSV exports from a real folder, once and continuously."""
 
+import csv
+import io
 import os
+import random
 from pathlib import Path
 
 import pytest
@@ -10,6 +13,7 @@ from tests.streams import catch_up, crash_once
 from tocsin.jobs.end_to_end import exports_to_store
 from tocsin.jobs.ingest import ingest_exports
 from tocsin.operators.messages import decode_events
+from tocsin.session import WHOLE_FILE_BYTES, setting
 from tocsin.sources.exports import ExportFolder, read_incident_csv, unpack_archive
 from tocsin.sources.topic import FolderTopic
 from tocsin.streaming.exports import watch_exports
@@ -27,7 +31,8 @@ def root(tmp_path):
     return tmp_path / "down loads [new] 100%"
 
 
-def test_each_file_is_read_by_its_own_header(spark, root):
+@pytest.mark.parametrize("whole_file_bytes", [0, 30, 1 << 20])
+def test_each_file_is_read_by_its_own_header(spark, root, whole_file_bytes):
     wide = ",".join(f"extra{number}" for number in range(150))
     cases = {
         "plain": ("eventid,city\n1,A\n", [("1", "A")]),
@@ -36,6 +41,7 @@ def test_each_file_is_read_by_its_own_header(spark, root):
         "ragged": ("eventid,city\n4\r\n5,E,surplus\n,\n", [("4", None), ("5", "E"), (None, None)]),
         "blank": ("\r\n\neventid,city\r\n\r\n6,\r\n\n", [("6", None)]),
         "quoted": ('eventid,city\r\n"7\\","a,""b""\r\nc"\r\n', [("7\\", 'a,"b"\r\nc')]),
+        "stray": ('eventid,city\n5" nail,x\n12,"y"\n', [('5" nail', "x"), ("12", "y")]),
         "untrimmed": ("eventid,city\n# 8 , \n", [("# 8 ", " ")]),
         "repeated": ("eventid,city\neventid,city\n", [("eventid", "city")]),
         "marked": ("\ufeffeventid,city\n9,霧\n", [("9", "霧")]),
@@ -47,12 +53,29 @@ def test_each_file_is_read_by_its_own_header(spark, root):
     for folder, (content, _) in cases.items():
         put(root, folder, content)
     put(root, "plain", "eventid\nignored\n", name="old_incidents.csv")
-    records = read_incident_csv(spark, str(root)).orderBy("record_seq")
+    with setting(spark, WHOLE_FILE_BYTES, whole_file_bytes):
+        records = read_incident_csv(spark, str(root)).orderBy("record_seq")
     assert [(row.file_path, row.eventid, row.city) for row in records.collect()] == [
         (f"{folder}/incidents.csv", *record) for folder in sorted(cases) for record in cases[folder][1]
     ]
 
 
+def test_a_large_file_is_split_even_inside_quoted_cells(spark, root):
+    draw = random.Random(4)
+    pieces = ["a", "é", ",", '"', "\n", "\n", "\r\n", " "]
+
+    def cell():
+        return "".join(draw.choices(pieces, k=draw.choice([0, 1, 3, 8, 8, 8, 400]))) or None
+
+    rows = [(str(number), cell(), cell()) for number in range(200)]
+    content = io.StringIO()
+    csv.writer(content).writerows([("eventid", "city", "summary"), *rows])
+    put(root, "large", "\n" * 600 + content.getvalue())
+    with setting(spark, WHOLE_FILE_BYTES, 0), setting(spark, "spark.sql.files.maxPartitionBytes", 256):
+        records = read_incident_csv(spark, str(root))
+    assert [row[1:] for row in tuples(records, "record_seq", "eventid", "city", "summary")] == rows
+
+
 def test_an_archive_cannot_write_outside_its_folder(spark, tmp_path):
     row = {"file_path": "../incidents.csv", "modified_at": START, "content": "eventid\n1\n"}
     folder = ExportFolder(spark, str(tmp_path / "inner"), escaped=True)

@@ -12,8 +12,7 @@ from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tocsin.operators.skew import hot_key_rows
-from tocsin.session import shuffle_partitions
+from tocsin.session import HOT_KEY_ROWS, limit_of, shuffle_partitions
 
 SLICE = "slice"
 _EDGES = -1
@@ -24,7 +23,7 @@ def with_slices(rows: DataFrame, order: str) -> DataFrame:
 
     This reads ``order`` ahead of the query, so call it before any costly step.
     """
-    wanted = math.ceil(rows.count() / hot_key_rows(rows))
+    wanted = math.ceil(rows.count() / limit_of(rows.sparkSession, HOT_KEY_ROWS))
     slices = min(wanted, 4 * shuffle_partitions(rows.sparkSession))
     if slices < 2:
         return rows.withColumn(SLICE, F.lit(0))

@@ -7,26 +7,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from tocsin.session import shuffle_partitions
-
-# Session settings, with their defaults: the most bytes that are broadcast, and the most rows of
-# one key that are left to a single task.
-BROADCAST_BYTES = ("spark.tocsin.broadcastBytes", 64 * 1024 * 1024)
-HOT_KEY_ROWS = ("spark.tocsin.hotKeyRows", 100_000)
+from tocsin.session import BROADCAST_BYTES, HOT_KEY_ROWS, limit_of, shuffle_partitions
 
 _WORD_BYTES = 8
 _TRACKED_KEYS = 1000
 
 
-def _limit(rows: DataFrame, option: tuple[str, int]) -> int:
-    name, default = option
-    return int(rows.sparkSession.conf.get(name, str(default)))
-
-
-def hot_key_rows(rows: DataFrame) -> int:
-    return _limit(rows, HOT_KEY_ROWS)
-
-
 def _size_terms(value: str, data_type: DataType) -> Iterator[str]:
     """SQL terms that add up to the bytes that ``value`` takes in memory, or a little more."""
     yield f"{2 * _WORD_BYTES}L"
@@ -43,7 +29,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Measure ``rows`` against the broadcast limit. This computes them, so keep them cheap."""
     terms = [term for f in rows.schema for term in _size_terms(f"`{f.name}`", f.dataType)]
     size = rows.agg(F.expr(f"sum({' + '.join(terms)})")).collect()[0][0]
-    return (size or 0) <= _limit(rows, BROADCAST_BYTES)
+    return (size or 0) <= limit_of(rows.sparkSession, BROADCAST_BYTES)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -58,7 +44,7 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """
     hashes = rows.select(F.xxhash64(*keys).alias("key"))
     top = hashes.agg(F.expr(f"approx_top_k(key, {_TRACKED_KEYS})")).first()[0]
-    limit = hot_key_rows(rows)
+    limit = limit_of(rows.sparkSession, HOT_KEY_ROWS)
     return {key: count for key, count in top or () if count > limit}
 
 
@@ -76,7 +62,7 @@ def salted_join(
     hot = _hot_keys(left, keys)
     if not hot:
         return left.join(right, list(keys), how)
-    wanted = math.ceil(max(hot.values()) / hot_key_rows(left))
+    wanted = math.ceil(max(hot.values()) / limit_of(left.sparkSession, HOT_KEY_ROWS))
     is_hot = F.xxhash64(*keys).isin(list(hot))
     salts = F.when(is_hot, 4 * min(wanted, shuffle_partitions(left.sparkSession))).otherwise(1)
     dealt = left.withColumn("_salt", F.pmod(F.hash(*left.columns), salts))

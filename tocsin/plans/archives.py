@@ -39,6 +39,7 @@ def catch_up(spark: SparkSession, home: str) -> StreamOptions:
 def in_instalments(rows: DataFrame, order: Column, count: int) -> list[DataFrame]:
     """All rows, cut by the non-null ``order`` into ``count`` successive parts of similar size."""
     shares = [part / count for part in range(1, count)]
-    cuts = rows.agg(F.percentile_approx(order, shares, 100)).first()[0] or []
-    instalment = sum(((order > cut).cast("int") for cut in cuts), F.lit(0))
-    return [rows.where(instalment == number) for number in range(count)]
+    cuts = rows.agg(F.percentile_approx(order, shares, 100)).first()[0] or [0] * len(shares)
+    after = [F.lit(True), *[order > cut for cut in cuts]]
+    up_to = [*[order <= cut for cut in cuts], F.lit(True)]
+    return [rows.where(low & high) for low, high in zip(after, up_to)]

@@ -7,16 +7,31 @@ from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# The library's own settings. They choose between ways of working and never change a result.
+BROADCAST_BYTES = "spark.tocsin.broadcastBytes"
+HOT_KEY_ROWS = "spark.tocsin.hotKeyRows"
+WHOLE_FILE_BYTES = "spark.tocsin.wholeFileBytes"
+_DEFAULT_LIMITS = {BROADCAST_BYTES: 64 << 20, HOT_KEY_ROWS: 100_000, WHOLE_FILE_BYTES: 256 << 20}
+
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # A stream plans its batches anew each time. These keep that cheap: no call sites are
+    # recorded for Python expressions, and generated code is compiled only once.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def get_session(app_name: str = "tocsin") -> SparkSession:
     """The session for a command-line job. Master and resources come from spark-submit."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
+
+
+def limit_of(spark: SparkSession, name: str) -> int:
+    """The session's value for one of the library's settings."""
+    return int(spark.conf.get(name, str(_DEFAULT_LIMITS[name])))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -6,6 +6,7 @@ import re
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from urllib.parse import quote, unquote
 
 import pandas as pd
@@ -18,30 +19,16 @@ from pyspark.sql.types import LongType, StringType
 from tocsin.operators.skew import lookup_join
 from tocsin.schemas import RAW_FIELDS, struct_of
 from tocsin.scratch import materialize, scratch_folder
-from tocsin.session import setting
+from tocsin.session import WHOLE_FILE_BYTES, limit_of
 from tocsin.sources import files
+from tocsin.sources.csv_records import ROWS_PER_TASK, read_in_blocks, read_whole_files
 from tocsin.sources.tables import no_rows
 
 EXPORT_NAME = "incidents.csv"
 
-# Records are split at LF alone, so that line breaks inside quotes come through unchanged and a
-# file may mix its line ends. A blank CRLF line is then one that starts with CR.
-_DIALECT = {
-    "encoding": "UTF-8",
-    "header": "true",
-    "multiLine": "true",
-    "escape": '"',
-    "lineSep": "\n",
-    "comment": "\r",
-    "mode": "PERMISSIVE",
-}
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _ANY_AGE = "36500d"
 
-# Spark numbers the rows of one task in the low 33 bits of monotonically_increasing_id.
-_ROWS_PER_TASK = 1 << 33
-
 
 def _task_file_system(root: str) -> tuple[FileSystem, str]:
     """The folder ``root`` as Python tasks reach it: a file system and a path in it."""
@@ -93,17 +80,17 @@ class ExportFolder:
         Spark's reader would apply one header to all files. So it reads cells by position, and
         each file's own header, which costs one short read per file, says which cell is which.
         """
-        exports = self._numbered(self.listing() if listing is None else listing)
-        if exports.num_rows == 0:
+        exports = self._in_path_order(self.listing() if listing is None else listing)
+        if exports.empty:
             texts = dict.fromkeys(fields, StringType())
             schema = struct_of(file_path=StringType(), record_seq=LongType(), **texts)
             return no_rows(self.spark, schema)
         layouts = materialize(self._layouts(exports, fields), "layouts")
         width = layouts.agg(F.max("width")).first()[0]
-        records = self._cells(exports["path"].to_pylist(), max(width, 1))
+        records = self._records(exports, max(width, 1))
         return lookup_join(records, layouts, ["uri"]).select(
             "file_path",
-            (F.col("file_no") * _ROWS_PER_TASK + F.col("row_no")).alias("record_seq"),
+            (F.col("first_seq") + F.col("row_no")).alias("record_seq"),
             *[_field(number).alias(name) for number, name in enumerate(fields)],
         )
 
@@ -112,19 +99,22 @@ class ExportFolder:
 
     @staticmethod
     def _names(listing: DataFrame) -> DataFrame:
-        return listing.select("path", F.col("_metadata.file_path").alias("uri"))
+        return listing.select("path", "length", F.col("_metadata.file_path").alias("uri"))
+
+    def _in_path_order(self, listing: DataFrame) -> pd.DataFrame:
+        """The listed files, each with its own range of record numbers from ``first_seq``.
 
-    def _numbered(self, listing: DataFrame) -> pa.Table:
-        """The listed names, numbered in path order. Spark needs this same list to plan a scan."""
-        names = listing.toArrow()
+        Only names and sizes are fetched. Spark needs this same list to plan a scan.
+        """
+        exports = listing.toArrow().to_pandas()
         start = len(files.qualified(self.spark, self.root))
-        relative = [path[start:].lstrip("/") for path in names["path"].to_pylist()]
-        shown = pa.array(map(unquote, relative) if self.escaped else relative, pa.string())
-        names = names.append_column("relative", pa.array(relative, pa.string()))
-        names = names.append_column("file_path", shown).sort_by("file_path")
-        return names.append_column("file_no", pa.array(range(names.num_rows), pa.int64()))
+        exports["relative"] = exports["path"].str[start:].str.lstrip("/")
+        exports["file_path"] = exports["relative"].map(unquote if self.escaped else str)
+        exports = exports.sort_values("file_path", ignore_index=True)
+        numbers = exports["length"] + ROWS_PER_TASK
+        return exports.assign(first_seq=numbers.cumsum() - numbers)
 
-    def _layouts(self, exports: pa.Table, fields: Sequence[str]) -> DataFrame:
+    def _layouts(self, exports: pd.DataFrame, fields: Sequence[str]) -> DataFrame:
         """Per export, its header's width and each field's index in it, -1 if it is absent."""
         file_system, root = _task_file_system(files.qualified(self.spark, self.root))
 
@@ -139,23 +129,18 @@ class ExportFolder:
         def layouts(paths: pd.Series) -> pd.DataFrame:
             return pd.DataFrame(map(read_layout, paths), columns=["width", "indexes"])
 
-        tasks = min(exports.num_rows, self.spark.sparkContext.defaultParallelism)
-        spread = self.spark.createDataFrame(exports).repartition(tasks, "file_no")
+        tasks = min(len(exports), self.spark.sparkContext.defaultParallelism)
+        spread = self.spark.createDataFrame(pa.table(exports)).repartition(tasks, "uri")
         with_layout = spread.withColumn("layout", layouts("relative"))
-        return with_layout.select("uri", "file_path", "file_no", "layout.*")
-
-    def _cells(self, paths: list[str], width: int) -> DataFrame:
-        """Every record after its file's header, as an array of ``width`` cells."""
-        # With a column left unread, the parser pads and cuts records instead of faulting them.
-        names = [f"cell_{index}" for index in range(width + 1)]
-        reader = self.spark.read.schema(struct_of(**dict.fromkeys(names, StringType())))
-        with setting(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
-            records = reader.options(**_DIALECT).csv([files.literal_glob(path) for path in paths])
-        return records.select(
-            F.col("_metadata.file_path").alias("uri"),
-            (F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("row_no"),
-            F.array(*names[:width]).alias("cells"),
-        )
+        return with_layout.select("uri", "file_path", "first_seq", "layout.*")
+
+    def _records(self, exports: pd.DataFrame, width: int) -> DataFrame:
+        is_large = exports["length"] > limit_of(self.spark, WHOLE_FILE_BYTES)
+        parts = [
+            (read_in_blocks if large else read_whole_files)(self.spark, list(paths), width)
+            for large, paths in exports["path"].groupby(is_large)
+        ]
+        return reduce(DataFrame.unionByName, parts)
 
 
 def read_incident_csv(spark: SparkSession, root: str, file_name: str = EXPORT_NAME) -> DataFrame:

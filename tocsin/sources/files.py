@@ -2,19 +2,26 @@
 
 import re
 import uuid
+from functools import lru_cache
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 # Spark's readers pass over files and folders whose names start like this.
 HIDDEN_PREFIXES = ("_", ".")
 
 
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext) -> tuple[JavaClass, JavaObject]:
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path in its terms."""
-    context = spark.sparkContext
-    hadoop_path = context._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(context._jsc.hadoopConfiguration()), hadoop_path
+    path_class, configuration = _hadoop(spark.sparkContext)
+    hadoop_path = path_class(path)
+    return hadoop_path.getFileSystem(configuration), hadoop_path
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -97,7 +97,10 @@ class KeyedTable:
 
     def lookup(self, keys: DataFrame, before: int) -> DataFrame:
         """The rows for ``keys`` as they stood before the upserts with an order of ``before``."""
-        earlier = self._scan(self._parts()).where(F.col("write_seq") < before)
+        filled = [part for part in self._parts() if part.feed != _NO_ROWS]
+        if not filled:
+            return no_rows(self.spark, self.schema)
+        earlier = self._scan(filled).where(F.col("write_seq") < before)
         wanted = broadcast_if_small(keys.select(*self.keys).distinct())
         found = earlier.join(wanted, list(self.keys), "left_semi")
         return self._newest(found).select(*self.schema.names)
@@ -132,17 +135,17 @@ class KeyedTable:
         return [f"{self.location}/{name}" for name in names if int(name) < current]
 
     def _versioned(self, rows: DataFrame, epoch: int, order: Column) -> DataFrame:
-        return rows.select(
-            *[F.col(field.name).cast(field.dataType) for field in self.schema],
-            F.lit(epoch).alias("write_epoch"),
-            order.cast("bigint").alias("write_seq"),
-        )
+        version = {"write_epoch": F.lit(epoch), "write_seq": order.cast("bigint")}
+        return rows.withColumns(version).to(self._file_schema())
+
+    def _file_schema(self) -> StructType:
+        return StructType([*self.schema, *_VERSION]).toNullable()
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return latest_by_key(rows, self.keys, _VERSION.names)
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
-        reader = self.spark.read.schema(StructType([*self.schema, *_VERSION]))
+        reader = self.spark.read.schema(self._file_schema())
         return reader.parquet(*[files.literal_glob(self._path(part)) for part in parts])
 
     def _changed_share(self, bulk: _Part) -> float:

@@ -43,8 +43,7 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame with the given columns."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0, numPartitions=1).select(*columns).limit(0)
+    return spark.range(0, numPartitions=1).drop("id").to(schema.toNullable()).limit(0)
 
 
 def one_row(spark: SparkSession, **constants: object) -> DataFrame:

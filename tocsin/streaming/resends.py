@@ -30,14 +30,15 @@ def _slots(entries: DataFrame, seen: DataFrame, gap: int) -> DataFrame:
     slot = F.col("seen_at") - F.pmod("seen_at", F.lit(gap))
     return (
         sightings.unionByName(seen, allowMissingColumns=True)
-        .groupBy("value", slot.alias("slot"))
+        # Payloads all begin alike; a leading hash lets the sort tell them apart at once.
+        .groupBy(F.xxhash64("value").alias("hash"), "value", slot.alias("slot"))
         .agg(F.min(F.struct("seen_at", "envelope")).alias("first"), F.max("seen_at").alias("last"))
     )
 
 
 def _originals(slots: DataFrame, gap: int) -> DataFrame:
     """The slots' first entries that come more than ``gap`` after the copy before."""
-    in_time = Window.partitionBy("value").orderBy("slot")
+    in_time = Window.partitionBy("hash", "value").orderBy("slot")
     pause = F.col("first.seen_at") - F.lag("last").over(in_time)
     return (
         slots.withColumn("is_resend", (pause <= gap).eqNullSafe(True))
