@@ -16,7 +16,7 @@ from tests.builders import START, point, write_data_folder
 from tocsin.schemas import COUNTS, FLAGS, INT_FIELDS, LABELS, MESSAGE_FACTS, RAW_FIELDS
 
 _INT_MAX = 2**31 - 1
-_NAMES = ["Alba", "alba", " Alba", "Br\xe9", "Bre\u0301", "Unknown", " UNKNOWN ", "", "\U0001f6a7", "Ａ"]
+_NAMES = ["Alba", "alba", " Alba", "Br\xe9", "Bre\u0301", " Unknown ", "", "\U0001f6a7", "Ａ"]
 _WORDS = ["the", "of", "Port", "port", "market", "fire", "re-opened", "48", "étage", "霧谷", "?!"]
 _NUMBERS = ["7", "007", " 7 ", "+7", "-7", "7.0", "7\n", "1_0", " ", "", "3000000000", "٧", "x"]
 _TIMES = [

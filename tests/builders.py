@@ -16,7 +16,7 @@ START = datetime(2024, 3, 1, tzinfo=UTC)
 
 _TEXT, _LONG, _INT, _REAL = pa.string(), pa.int64(), pa.int32(), pa.float64()
 _INSTANT = pa.timestamp("us", "UTC")
-_DOCUMENT = [field for field in to_arrow_schema(DOCUMENT_SCHEMA) if field.name not in DERIVED_FIELDS]
+_DOCUMENT = [f for f in to_arrow_schema(DOCUMENT_SCHEMA) if f.name not in DERIVED_FIELDS]
 
 SCHEMAS = {
     "csv_files": pa.schema({"file_path": _TEXT, "modified_at": _INSTANT, "content": _TEXT}),

@@ -13,8 +13,9 @@ from tocsin.sources.store import scan_incidents
 def run(spark, tmp_path, monkeypatch):
     """Runs a command line in which ``@`` stands for the test's folder."""
     monkeypatch.setattr(cli, "get_session", lambda name: spark)
-    (tmp_path / "exports").mkdir()
-    (tmp_path / "exports" / "dump.csv").write_text("eventid,region_txt,nkill\n1,North,3\n2,South,60\n")
+    export = tmp_path / "exports" / "dump.csv"
+    export.parent.mkdir()
+    export.write_text("eventid,region_txt,nkill\n1,North,3\n2,South,60\n")
     return lambda line: cli.main([word.replace("@", f"{tmp_path}/") for word in line.split()])
 
 
@@ -44,7 +45,8 @@ def test_the_other_streams(spark, run, tmp_path):
         f"monitor {stream} --kind region-totals --table @live --checkpoint @c4 --output @totals",
     ):
         assert run(line) == 0
-    assert tuples(spark.read.parquet(str(tmp_path / "totals"))) == [("North", 1, 3), ("South", 1, 60)]
+    totals = spark.read.parquet(str(tmp_path / "totals"))
+    assert tuples(totals) == [("North", 1, 3), ("South", 1, 60)]
 
 
 def test_bulk_jobs_and_search(spark, run, tmp_path):

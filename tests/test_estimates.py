@@ -87,7 +87,8 @@ def test_centres_are_tight_settled_and_repeatable(store, truth):
     assert np.sqrt((found.distance_km**2).mean()) < 1000
     places = pd.DataFrame(truth.location[found.eventid].tolist())
     points = directions(places.lat, places.lon)
-    middles = directions(*found.groupby("cluster_no")[["centre_lat", "centre_lon"]].first().T.values)
+    firsts = found.groupby("cluster_no").first()
+    middles = directions(firsts.centre_lat, firsts.centre_lon)
     assert ((points @ middles.T).argmax(axis=1) == found.cluster_no).all()
     for number, middle in enumerate(middles):
         mean = points[found.cluster_no == number].sum(axis=0)
@@ -107,7 +108,8 @@ def test_attack_types_beat_the_commonest_class(store, truth):
     found = attack_type.classify_attack_type(store).toPandas()
     checked = found.dropna(subset="actual")
     commonest = truth.attacktype1_txt[truth.iyear < 2018].mode()[0].lower()
-    assert (checked.predicted == checked.actual).mean() >= (checked.actual == commonest).mean() + 0.2
+    baseline = (checked.actual == commonest).mean()
+    assert (checked.predicted == checked.actual).mean() >= baseline + 0.2
     assert found.predicted.notna().all() and found.confidence.between(0, 1).all()
 
 
@@ -162,7 +164,8 @@ def test_estimates_stay_above_zero_when_nobody_was_ever_hurt(spark):
 
 
 def test_the_forecast_beats_last_years_months(store, truth):
-    found = forecast.forecast_monthly_incidents(store).toPandas().set_index(["region_txt", "imonth"])
+    found = forecast.forecast_monthly_incidents(store).toPandas()
+    found = found.set_index(["region_txt", "imonth"])
 
     def counts(year):
         months = truth[truth.iyear == year].groupby(["region_txt", "imonth"]).size()
@@ -190,13 +193,14 @@ def test_held_out_answers_have_no_influence(store, model, field, held_out, other
 
 def test_topics_separate_two_vocabularies(spark):
     draw = np.random.default_rng(1)
-    themes = {year: [f"{stem}{n}" for n in range(40)] for year, stem in ((1990, "sea"), (2020, "hill"))}
+    themes = {1990: [f"sea{n}" for n in range(40)], 2020: [f"hill{n}" for n in range(40)]}
     rows = [
         {"iyear": year, "summary": "the " + " ".join(draw.choice(words, 6))}
         for year, words in themes.items()
         for _ in range(450)
     ]
-    found = topics.summary_topics(documents(spark, *rows, {"summary": "the"}), ["the"], k=2).toPandas()
+    stored = documents(spark, *rows, {"summary": "the"})
+    found = topics.summary_topics(stored, ["the"], k=2).toPandas()
     assert found.groupby("iyear").share.sum().tolist() == pytest.approx([1, 1])
     leading = found[found.share > 0.7].set_index("iyear").top_terms
     assert all(set(leading[year].split()) <= set(words) for year, words in themes.items())

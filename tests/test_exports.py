@@ -56,7 +56,9 @@ def test_each_file_is_read_by_its_own_header(spark, root, whole_file_bytes):
     with setting(spark, WHOLE_FILE_BYTES, whole_file_bytes):
         records = read_incident_csv(spark, str(root)).orderBy("record_seq")
     assert [(row.file_path, row.eventid, row.city) for row in records.collect()] == [
-        (f"{folder}/incidents.csv", *record) for folder in sorted(cases) for record in cases[folder][1]
+        (f"{folder}/incidents.csv", *record)
+        for folder in sorted(cases)
+        for record in cases[folder][1]
     ]
 
 
@@ -71,7 +73,8 @@ def test_a_large_file_is_split_even_inside_quoted_cells(spark, root):
     content = io.StringIO()
     csv.writer(content).writerows([("eventid", "city", "summary"), *rows])
     put(root, "large", "\n" * 600 + content.getvalue())
-    with setting(spark, WHOLE_FILE_BYTES, 0), setting(spark, "spark.sql.files.maxPartitionBytes", 256):
+    tiny_blocks = setting(spark, "spark.sql.files.maxPartitionBytes", 256)
+    with setting(spark, WHOLE_FILE_BYTES, 0), tiny_blocks:
         records = read_incident_csv(spark, str(root))
     assert [row[1:] for row in tuples(records, "record_seq", "eventid", "city", "summary")] == rows
 

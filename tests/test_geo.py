@@ -86,7 +86,8 @@ def areas():
 
 
 def test_watch_areas_of_any_size(spark, crowds, areas):
-    found = watch_areas.watch_area_totals(documents(spark, *crowds), frame(spark, "watch_areas", areas))
+    watched = frame(spark, "watch_areas", areas)
+    found = watch_areas.watch_area_totals(documents(spark, *crowds), watched)
     assert tuples(found, "area_id", "incidents") == [
         (a["area_id"], sum(distance_km(a, i["location"]) <= a["radius_km"] for i in crowds))
         for a in areas
@@ -97,7 +98,9 @@ def test_watch_areas_of_any_size(spark, crowds, areas):
 def test_nearest_incidents_however_far(spark, crowds, areas, stored):
     incidents, expected = crowds[:stored], []
     for area in areas:
-        ranked = sorted((round(distance_km(area, i["location"]), 6), i["eventid"]) for i in incidents)
+        ranked = sorted(
+            (round(distance_km(area, each["location"]), 6), each["eventid"]) for each in incidents
+        )
         expected += [(area["area_id"], n, eventid) for n, (_, eventid) in enumerate(ranked[:5], 1)]
     watched = frame(spark, "watch_areas", areas)
     found = watch_areas.nearest_incidents(documents(spark, *incidents), watched)

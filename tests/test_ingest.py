@@ -91,8 +91,8 @@ def test_times_are_read_as_utc(spark):
 
 
 def test_clock_text_is_utc_with_six_decimals():
-    two_hours_east = timezone(timedelta(hours=2))
-    assert clock_text(datetime(2024, 4, 1, 2, tzinfo=two_hours_east)) == "2024-04-01T00:00:00.000000"
+    two_hours_east = datetime(2024, 4, 1, 2, tzinfo=timezone(timedelta(hours=2)))
+    assert clock_text(two_hours_east) == "2024-04-01T00:00:00.000000"
 
 
 def test_a_misfit_costs_only_its_own_field(spark):

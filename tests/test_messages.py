@@ -81,7 +81,8 @@ def test_decoding_undoes_encoding(spark):
         {"eventid": "1.50", "country_txt": ""},
     )
     encoded = messages.encode_events(messages.with_ingest_timestamp(records, datetime(2024, 4, 1)))
-    assert tuples(messages.decode_events(encoded), *INGEST_FIELDS) == tuples(records, *INGEST_FIELDS)
+    read_back = messages.decode_events(encoded)
+    assert tuples(read_back, *INGEST_FIELDS) == tuples(records, *INGEST_FIELDS)
     for key, value in encoded.collect():
         assert b"\n" not in value
         assert tuple(json.loads(value)) == MESSAGE_FIELDS
@@ -93,7 +94,8 @@ def test_drift_tells_all_json_types_apart(spark):
         b'{"a": 1, "a": "1", "big": 1' + b"0" * 50 + b', "f": 3.0, "e": 1e999, "": null,'
         b' "q\\"\\u00e9": "true", "o": {"inner": 1}, "l": [], "nkill": false}'
     )
-    log = frame(spark, "topic_messages", [entry(1, payload), entry(2, b'{"cut": 1'), entry(3, None)])
+    values = [payload, b'{"cut": {}', b'{"tail": 1}}', b'[{"inner": 1}', None]
+    log = frame(spark, "topic_messages", [entry(*numbered) for numbered in enumerate(values)])
     assert tuples(payload_schema_drift(log), "field", "json_type", "messages", "declared") == [
         ("", "null", 1, False),
         ("a", "string", 1, False),

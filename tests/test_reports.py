@@ -20,7 +20,9 @@ def in_order(rows):
 
 
 def test_overview_figures(spark):
-    stored = documents(spark, {"iyear": 0, "country_txt": ""}, {"iyear": 1999, "country_txt": "A"}, {})
+    stored = documents(
+        spark, {"iyear": 0, "country_txt": ""}, {"iyear": 1999, "country_txt": "A"}, {}
+    )
     assert tuples(reports.incident_count(stored)) == [(3,)]
     assert tuples(reports.year_range(stored)) == [(0, 1999)]
     assert tuples(reports.distinct_counts(stored)) == [(2, 0, 0)]
@@ -53,7 +55,8 @@ def test_a_store_of_nulls_still_has_an_overview(spark):
 
 def test_a_pause_of_ninety_days_ends_no_campaign(spark):
     days = [(1, 1), (4, 1), (7, 1), (6, 31)]
-    stored = documents(spark, *[{"gname": "G", "iyear": 2021, "imonth": m, "iday": d} for m, d in days])
+    rows = [{"gname": "G", "iyear": 2021, "imonth": month, "iday": day} for month, day in days]
+    stored = documents(spark, *rows)
     assert tuples(trends.group_campaigns(stored), "campaign_no", "incidents") == [(1, 2), (2, 1)]
 
 

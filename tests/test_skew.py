@@ -12,7 +12,7 @@ from tests.comparison import physical_plan
 from tocsin.operators import sequences, skew
 from tocsin.operators.graph import connected_components
 from tocsin.operators.ranking import latest_by_key
-from tocsin.session import setting
+from tocsin.session import BROADCAST_BYTES, setting
 
 
 @pytest.fixture
@@ -44,7 +44,7 @@ def test_a_salted_join_spreads_the_hot_key(spark, lopsided, as_if_huge):
 
 
 def test_only_what_is_measured_to_fit_is_broadcast(spark):
-    with setting(spark, skew.BROADCAST_BYTES[0], 10_000):
+    with setting(spark, BROADCAST_BYTES, 10_000):
         assert skew.fits_broadcast(spark.range(100))
         assert not skew.fits_broadcast(spark.range(10_000))
         for wrapped in ("{}", "struct({} AS inner)", "array({})"):

@@ -32,7 +32,7 @@ def test_a_failed_write_fails_the_job_and_publishes_nothing(spark, tmp_path):
 
 
 def test_addresses(spark):
-    assert open_topic(spark, "kafka://a:1,b:2/incidents") == KafkaTopic(spark, "a:1,b:2", "incidents")
+    assert open_topic(spark, "kafka://a:1,b:2/events") == KafkaTopic(spark, "a:1,b:2", "events")
     assert open_topic(spark, "hdfs:///topics/x") == FolderTopic(spark, "hdfs:///topics/x")
     with pytest.raises(ValueError, match="expected kafka"):
         open_topic(spark, "kafka://a:1")

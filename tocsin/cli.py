@@ -218,7 +218,8 @@ def index(spark: SparkSession, args: Namespace) -> None:
 
 def search(spark: SparkSession, args: Namespace) -> None:
     """Answer saved searches from a term index."""
-    stop_words, searches = read_stop_words(spark, args.stop_words), spark.read.parquet(args.searches)
+    stop_words = read_stop_words(spark, args.stop_words)
+    searches = spark.read.parquet(args.searches)
     _deliver(search_index(open_index(spark, args.index), searches, stop_words, args.size), args)
 
 

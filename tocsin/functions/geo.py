@@ -64,15 +64,15 @@ def merged_boxes() -> list[Column]:
     return [bound(face).alias(face) for face, _, bound in _BOX_FACES]
 
 
-def point_box() -> list[Column]:
-    """The row's position as a box without extent."""
-    return [F.col(axis).alias(face) for face, axis, _ in _BOX_FACES]
-
-
 def _sum_of_squares(side: str) -> Column:
     return F.expr(" + ".join(f"pow({side.format(axis)}, 2)" for axis in AXES))
 
 
+def squared_to_other() -> Column:
+    """The squared straight-line distance from the row's position to ``other_x`` and so on."""
+    return _sum_of_squares("{0} - other_{0}")
+
+
 def squared_to_box() -> Column:
     """The squared straight-line distance from the row's position to its box."""
     return _sum_of_squares("greatest({0}_low - {0}, {0} - {0}_high, 0d)")

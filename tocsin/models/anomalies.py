@@ -29,7 +29,8 @@ ASPECTS = (
     Aspect("casualties_for_attack", "magnitude", "attacktype1_txt"),
     Aspect("country_for_group", "country_txt", "gname"),
 )
-_LABELS = ("region_txt", "country_txt", "attacktype1_txt", "targtype1_txt", "weaptype1_txt", "gname")
+_KINDS = ("attacktype1_txt", "targtype1_txt", "weaptype1_txt")
+_LABELS = ("region_txt", "country_txt", *_KINDS, "gname")
 
 
 def _with_facts(documents: DataFrame) -> DataFrame:

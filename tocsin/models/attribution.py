@@ -127,11 +127,15 @@ def _suggestions(profiles: DataFrame, contenders: DataFrame, tastes: DataFrame)
     for trait in _TRAITS:
         of_trait = tastes.where(F.col("trait") == trait)
         for_value = of_trait.select("gname", F.col("value").alias(trait), "taste")
-        for_unseen = of_trait.where(F.col("value").isNull())
+        for_unseen = of_trait.where(F.col("value").isNull()).select(
+            "gname", F.col("taste").alias("unseen_taste")
+        )
         scored = lookup_join(scored, for_value, ["gname", trait], "left")
-        scored = lookup_join(scored, for_unseen.selectExpr("gname", "taste AS otherwise"), ["gname"])
-        scored = scored.withColumn("score", F.col("score") * F.coalesce("taste", "otherwise"))
-        scored = scored.drop("taste", "otherwise")
+        scored = (
+            lookup_join(scored, for_unseen, ["gname"])
+            .withColumn("score", F.col("score") * F.coalesce("taste", "unseen_taste"))
+            .drop("taste", "unseen_taste")
+        )
     left_out = F.greatest(F.max("all_weight") - F.sum("weight"), F.lit(0.0))
     return scored.groupBy(*_PROFILE).agg(
         commonest(F.col("gname"), F.col("score")).alias("predicted"),

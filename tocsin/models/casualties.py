@@ -41,7 +41,7 @@ def _with_features(rows: DataFrame) -> DataFrame:
 
 
 def _with_odds(examples: DataFrame, others: DataFrame, ayes: Column, noes: Column) -> DataFrame:
-    """Add to ``others`` the ``odds`` of two aggregates to each other, as learnt from ``examples``."""
+    """Add to ``others`` the ``odds`` between two aggregates, as learnt from ``examples``."""
     merged = examples.groupBy(*CIRCUMSTANCES).agg(ayes.alias("ayes"), noes.alias("noes"))
     # Half an example of each kind keeps the odds finite when one kind never occurs.
     either_way = one_row(examples.sparkSession, ayes=0.5, noes=0.5)

@@ -32,11 +32,11 @@ def _grid_summary(points: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
 
     The grid gets finer only while it has too few cells to choose from, so it stays small.
     """
-    side = _COARSEST_KM
+    side, means = _COARSEST_KM, [F.avg(axis).alias(axis) for axis in geo.AXES]
     while True:
         cells = (
             points.groupBy(geo.cube(side).alias("cube"))
-            .agg(F.count("*").alias("n"), *[F.avg(a).alias(a) for a in geo.AXES], *geo.box_aggregates())
+            .agg(F.count("*").alias("n"), *means, *geo.box_aggregates())
             .select("cube", "n", *geo.AXES, F.sqrt(geo.squared_box_diagonal()).alias("extent"))
             .toArrow()
             .flatten()

@@ -51,7 +51,8 @@ def forecast_monthly_incidents(
             }
         )
 
-    past = monthly_counts(documents.where(F.col("iyear").between(first_year, year - 1)), "region_txt")
+    is_past = F.col("iyear").between(first_year, year - 1)
+    past = monthly_counts(documents.where(is_past), "region_txt")
     outcome = monthly_counts(documents.where(F.col("iyear") == year), "region_txt")
     forecasts = past.groupBy("region_txt").applyInPandas(
         forecast_region, "region_txt string, month int, forecast double"

@@ -12,7 +12,6 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
 from tocsin.functions.text import distinct_terms
 from tocsin.schemas import struct_of
 from tocsin.scratch import materialize
-from tocsin.session import shuffle_partitions
 from tocsin.sources.tables import no_rows
 
 THEME_SCHEMA = struct_of(
@@ -67,7 +66,11 @@ def summary_topics(
         return no_rows(spark, THEME_SCHEMA)
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
     vectors = counter.transform(texts).drop("terms")
-    vectors = materialize(vectors.repartition(shuffle_partitions(spark), "eventid"), "term-vectors")
+    cores = spark.sparkContext.defaultParallelism
+    if len(documents.inputFiles()) < cores:
+        # Inference costs far more than reading, so even a few files should occupy every core.
+        vectors = vectors.repartition(cores, "eventid").sortWithinPartitions("eventid")
+    vectors = materialize(vectors, "term-vectors")
     # The steps' mini-batches add up to one pass over the summaries.
     model = LDA(
         k=k, seed=seed, maxIter=_STEPS, subsamplingRate=1 / _STEPS, learningOffset=1.0

@@ -94,9 +94,10 @@ def _entry(section: str, field: str, value: Column, order: Column, size: int | N
 
 
 def _grouped_sections(totals: DataFrame) -> DataFrame:
-    entries = [
-        *(_entry(name, key, F.col("n"), F.col("number"), None) for name, key in SERIES.items()),
-        *(_entry(r.section, r.field, F.col(r.measure), -F.col(r.measure), r.size) for r in RANKINGS),
+    entries = [_entry(name, key, F.col("n"), F.col("number"), None) for name, key in SERIES.items()]
+    entries += [
+        _entry(section, field, F.col(measure), -F.col(measure), size)
+        for section, field, measure, size in RANKINGS
     ]
     rows = totals.dropna(subset="label").select("label", F.inline(F.array(*entries)))
     rows = rows.where("belongs")

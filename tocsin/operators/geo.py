@@ -119,7 +119,8 @@ def misplaced_coordinates(
             F.sum("count").alias("incidents"),
         )
         .where(F.col("incidents") >= at_least)
-        .select(*place, F.col("usual.lat").alias("usual_lat"), F.col("usual.lon").alias("usual_lon")),
+        .select(*place, "usual.*")
+        .withColumnsRenamed({"lat": "usual_lat", "lon": "usual_lon"}),
         "usual-points",
     )
     ends = ("lat", "lon", "usual_lat", "usual_lon")

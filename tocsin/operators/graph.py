@@ -99,7 +99,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named after its least node. Tasks take ranges of nodes, so this is fastest
     when neighbours have similar names. ``edges`` is read twice.
     """
-    pieces = materialize(_contract(edges.select("node", "other").repartitionByRange("node")), "pieces")
+    in_ranges = edges.select("node", "other").repartitionByRange("node", "other")
+    pieces = materialize(_contract(in_ranges), "pieces")
     # A node that several tasks saw ties their pieces together.
     ties = _with_least_neighbour(pieces).select(
         F.col("other").alias("node"), F.col("least").alias("other")

@@ -6,7 +6,7 @@ boxes, and a box that lies wholly within reach of a site, or wholly out of it, i
 row. Only the boxes on the rim of the circle are split further. The result is exact.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -27,8 +27,8 @@ CROWDED_ABOVE = 256
 _SPLIT = 4
 # A part on the rim of a circle is met by many sites, so it pays to split it sooner than a cell.
 _PART_CROWDED_ABOVE = 24
-# After this many splits a cube is no wider than the error of a coordinate.
-_MOST_SPLITS = 20
+# After this many splits a cube is far narrower than the precision of a recorded location.
+_MOST_SPLITS = 10
 
 
 @dataclass(frozen=True)
@@ -71,19 +71,65 @@ def _dated_points(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def _probes(sites: DataFrame, reach: Reach, keep: Sequence[str]) -> DataFrame:
     """Each site once for every unsplit ``cell`` that may hold sites close to it."""
-    periods = F.sequence(*[reach.period(F.col("day") - g) for g in (reach.max_days, reach.min_days)])
+    first, last = (reach.period(F.col("day") - gap) for gap in (reach.max_days, reach.min_days))
     return (
         with_cubes_in_reach(sites, reach.radius_km, reach.side_km(0))
-        .withColumn("period", F.explode(periods))
+        .withColumn("period", F.explode(F.sequence(first, last)))
         .select(*keep, "day", *geo.AXES, reach.cell("period", "cube").alias("cell"))
     )
 
 
-def _crowded_cells(sites: DataFrame, above: int) -> DataFrame:
-    sizes = sites.groupBy("cell").count()
+def _crowded_cells(others: DataFrame, above: int) -> DataFrame:
+    sizes = others.groupBy("cell").count()
     return materialize(sizes.where(F.col("count") > above).select("cell"), "crowded")
 
 
+def _in_cells(rows: DataFrame, cells: DataFrame, inside: bool = True) -> DataFrame:
+    return lookup_join(rows, cells, ["cell"], "left_semi" if inside else "left_anti")
+
+
+def _boxes_in_reach(probes: DataFrame, boxes: DataFrame, reach: Reach) -> DataFrame:
+    return lookup_join(probes, boxes, ["cell"]).where(reach.covers(geo.squared_to_box()))
+
+
+def _sites_in_reach(probes: DataFrame, others: DataFrame, reach: Reach) -> DataFrame:
+    points = others.withColumnsRenamed({axis: f"other_{axis}" for axis in geo.AXES})
+    return lookup_join(probes, points, ["cell"]).where(reach.covers(geo.squared_to_other()))
+
+
+def _matches(
+    probes: DataFrame,
+    others: DataFrame,
+    reach: Reach,
+    merge: Callable[[str], Column],
+    crowded_above: int,
+) -> Iterator[DataFrame]:
+    """The matches between probes and the other sites, as one frame per kind and size of box."""
+    for splits in range(1, _MOST_SPLITS + 1):
+        crowded = _crowded_cells(others, crowded_above)
+        if crowded.isEmpty():
+            break
+        yield _sites_in_reach(probes, _in_cells(others, crowded, inside=False), reach)
+        if splits == 1:
+            # Probes into crowds cost far more than the rest: set them apart and deal them evenly.
+            tasks = shuffle_partitions(probes.sparkSession)
+            probes = materialize(_in_cells(probes, crowded).repartition(tasks), "probes")
+        part = F.xxhash64("cell", "other_day", geo.cube(reach.side_km(splits)))
+        crowds = materialize(_in_cells(others, crowded).withColumn("part", part), "crowds")
+        boxes = crowds.groupBy("cell", "part", "other_day").agg(
+            merge("other_value").alias("other_value"), *geo.box_aggregates()
+        )
+        met = _boxes_in_reach(probes, materialize(boxes, "boxes"), reach)
+        yield met.where(reach.covers_box())
+        on_rim = met.where(~reach.covers_box())
+        if on_rim.isEmpty():
+            return
+        probes = on_rim.withColumn("cell", F.col("part")).select(*probes.columns)
+        others = crowds.withColumn("cell", F.col("part")).drop("part")
+        crowded_above = min(crowded_above, _PART_CROWDED_ABOVE)
+    yield _sites_in_reach(probes, others, reach)
+
+
 def close_sites(
     sites: DataFrame,
     reach: Reach,
@@ -101,44 +147,15 @@ def close_sites(
     the aggregation ``summarise``, which must accept its own results as well.
     """
     merge, column = value
-    probes = _probes(sites, reach, keep)
-    waiting = sites.select(
+    others = sites.select(
         reach.cell(reach.period(F.col("day")), geo.cube(reach.side_km(0))).alias("cell"),
         F.col("day").alias("other_day"),
         F.col(column).alias("other_value"),
         *geo.AXES,
     )
-
-    def as_boxes(singles: DataFrame) -> DataFrame:
-        return singles.select("cell", "other_day", "other_value", *geo.point_box())
-
-    def meet(boxes: DataFrame) -> DataFrame:
-        return lookup_join(probes, boxes, ["cell"]).where(reach.covers(geo.squared_to_box()))
-
-    found = []
-    for splits in range(1, _MOST_SPLITS + 1):
-        crowded = _crowded_cells(waiting, crowded_above)
-        if crowded.isEmpty():
-            break
-        if splits == 1:
-            # Sites in a crowd cost far more than others: deal them out evenly.
-            probes = _probes(sites.repartition(shuffle_partitions(sites.sparkSession)), reach, keep)
-        loose = lookup_join(waiting, crowded, ["cell"], "left_anti")
-        crowds = materialize(lookup_join(waiting, crowded, ["cell"], "left_semi"), "crowds")
-        part = F.xxhash64("cell", "other_day", geo.cube(reach.side_km(splits)))
-        parts = crowds.groupBy("cell", "other_day", part.alias("part")).agg(
-            merge("other_value").alias("other_value"), *geo.box_aggregates()
-        )
-        boxes = parts.unionByName(as_boxes(loose), allowMissingColumns=True)
-        met = meet(materialize(boxes, "boxes"))
-        found.append(met.where(reach.covers_box()))
-        on_rim = met.where(F.col("part").isNotNull() & ~reach.covers_box())
-        probes = on_rim.withColumn("cell", F.col("part")).select(*probes.columns)
-        waiting = crowds.withColumn("cell", part)
-        crowded_above = min(crowded_above, _PART_CROWDED_ABOVE)
-    found.append(meet(as_boxes(waiting)))
-    summaries = reduce(DataFrame.unionByName, map(summarise, found))
-    return summarise(summaries) if len(found) > 1 else summaries
+    matches = _matches(_probes(sites, reach, keep), others, reach, merge, crowded_above)
+    first, *more = map(summarise, matches)
+    return summarise(reduce(DataFrame.unionByName, more, first)) if more else first
 
 
 def near_repeat_incidents(

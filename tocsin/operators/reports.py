@@ -43,7 +43,11 @@ def percent(part: Column, whole: Column) -> Column:
 
 def dataset_overview(documents: DataFrame) -> DataFrame:
     """One row: the record count, the year range and the numbers of distinct labels."""
-    labels = {"countries": "country_txt", "regions": "region_txt", "attack_types": "attacktype1_txt"}
+    labels = {
+        "countries": "country_txt",
+        "regions": "region_txt",
+        "attack_types": "attacktype1_txt",
+    }
     # Three distinct counts would copy every input row three times; these groups are few.
     combinations = documents.groupBy(*labels.values()).agg(
         F.count("*").alias("n"), F.min("iyear").alias("min_year"), F.max("iyear").alias("max_year")

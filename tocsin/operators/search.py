@@ -14,7 +14,7 @@ from tocsin.functions.casualties import report_casualties
 from tocsin.functions.text import distinct_terms, is_term, terms, tokens
 from tocsin.operators.ranking import top_per_group
 from tocsin.operators.skew import lookup_join
-from tocsin.operators.text_index import TermIndex
+from tocsin.operators.text_index import TermIndex, index_size, summary_postings
 from tocsin.scratch import materialize
 
 # BM25's saturation of term frequency and its weight of document length.
@@ -24,7 +24,7 @@ BM25_B = 0.75
 FACETS = ("region_txt", "attacktype1_txt", "iyear")
 
 _SEARCH = ("search_id", "year_from", "year_to")
-_MOST_PUSHED_TERMS = 1000
+_MOST_LISTED_TERMS = 1000
 
 
 def _within_years() -> Column:
@@ -36,11 +36,13 @@ def _within_years() -> Column:
 def _query_terms(searches: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """One row per search and distinct ``term``; ``wanted`` is the search's number of them."""
     listed = searches.select(*_SEARCH, distinct_terms("query_text", stop_words).alias("terms"))
-    return listed.select(*_SEARCH, F.size("terms").alias("wanted"), F.explode("terms").alias("term"))
+    wanted = F.size("terms").alias("wanted")
+    return listed.select(*_SEARCH, wanted, F.explode("terms").alias("term"))
 
 
-def _rank_by_bm25(postings: DataFrame, size: DataFrame, query_terms: DataFrame, k: int) -> DataFrame:
-    """Each search's best documents, given all postings of its terms and the size of the corpus."""
+def _rank_by_bm25(index: TermIndex, query_terms: DataFrame, k: int) -> DataFrame:
+    """Each search's best documents, from an index with all postings of the searches' terms."""
+    postings, size = index
     documents, total_terms = (F.lit(figure).cast("double") for figure in size.first())
     holding, freq = F.col("doc_freq"), F.col("freq")
     rarity = (
@@ -60,27 +62,38 @@ def _rank_by_bm25(postings: DataFrame, size: DataFrame, query_terms: DataFrame,
     return best.select("search_id", "position", "eventid", "score")
 
 
+def _listed_terms(query_terms: DataFrame) -> list[str] | None:
+    """The searches' distinct terms, if they are few enough to be constants of a query."""
+    rows = query_terms.select("term").distinct().limit(_MOST_LISTED_TERMS + 1).collect()
+    return [row.term for row in rows] if len(rows) <= _MOST_LISTED_TERMS else None
+
+
+def _index_of_terms(documents: DataFrame, stop_words: Sequence[str], asked: list[str]) -> TermIndex:
+    """An index with the size of the whole corpus, but with postings for the terms asked only."""
+    analysed = documents.withColumn("terms", terms(tokens("summary"), stop_words))
+    hits = F.filter("terms", lambda term: term.isin(asked))
+    summaries = materialize(
+        analysed.select("eventid", "iyear", F.size("terms").alias("length"), hits.alias("hits")),
+        "search-hits",
+    ).where(F.col("length") > 0)
+    postings = (
+        summaries.withColumn("term", F.explode(F.array_distinct("hits")))
+        .withColumn("freq", F.size("hits") - F.size(F.array_remove("hits", F.col("term"))))
+        .drop("hits")
+    )
+    return TermIndex(postings, summaries.agg(F.count("*"), F.sum("length")))
+
+
 def search_relevance(
     documents: DataFrame, searches: DataFrame, stop_words: Sequence[str], k: int = 10
 ) -> DataFrame:
     """Each search's ``k`` most relevant incidents by BM25. Any one term is enough to match."""
     query_terms = _query_terms(searches, stop_words)
-    asked = query_terms.select("term", F.col("term").alias("hit")).distinct()
-    words = documents.select("eventid", "iyear", F.explode(tokens("summary")).alias("term"))
-    summaries = materialize(
-        lookup_join(words.where(is_term(F.col("term"), stop_words)), asked, ["term"], "left")
-        .groupBy("eventid", "iyear")
-        .agg(F.count("*").alias("length"), F.collect_list("hit").alias("hits")),
-        "search-hits",
-    )
-    postings = summaries.select("*", F.explode(F.array_distinct("hits")).alias("term")).select(
-        "eventid",
-        "iyear",
-        "length",
-        "term",
-        (F.size("hits") - F.size(F.array_remove("hits", F.col("term")))).alias("freq"),
-    )
-    return _rank_by_bm25(postings, summaries.agg(F.count("*"), F.sum("length")), query_terms, k)
+    asked = _listed_terms(query_terms)
+    if asked is not None:
+        return _rank_by_bm25(_index_of_terms(documents, stop_words, asked), query_terms, k)
+    postings = materialize(summary_postings(documents, stop_words).drop("positions"), "postings")
+    return _rank_by_bm25(TermIndex(postings, index_size(postings)), query_terms, k)
 
 
 def search_index(
@@ -88,15 +101,12 @@ def search_index(
 ) -> DataFrame:
     """The answers of ``search_relevance`` from a stored index, without reading any summary."""
     query_terms = _query_terms(searches, stop_words)
-    asked = query_terms.select("term").distinct()
     postings = index.postings.drop("positions")
-    listed = [row.term for row in asked.take(_MOST_PUSHED_TERMS + 1)]
-    if len(listed) <= _MOST_PUSHED_TERMS:
+    asked = _listed_terms(query_terms)
+    if asked is not None:
         # As a filter, the terms reach the scan and let it skip the others' postings.
-        needed = postings.where(F.col("term").isin(listed))
-    else:
-        needed = lookup_join(postings, asked, ["term"], "left_semi")
-    return _rank_by_bm25(needed, index.size, query_terms, k)
+        postings = postings.where(F.col("term").isin(asked))
+    return _rank_by_bm25(TermIndex(postings, index.size), query_terms, k)
 
 
 def search_phrases(

@@ -114,15 +114,11 @@ def significant_terms(
     (f - b) * f / b, which rewards both the absolute and the relative rise.
     """
     term = F.col("term")
+    counted = F.when(F.size("terms") > 0, F.array_append("terms", _ANY_TERM))
     counts = materialize(
         documents.where(F.col("region_txt").isNotNull())
         .select("region_txt", distinct_terms("summary", stop_words).alias("terms"))
-        .select(
-            "region_txt",
-            F.explode(
-                F.when(F.size("terms") > 0, F.array_append("terms", _ANY_TERM))
-            ).alias("term"),
-        )
+        .select("region_txt", F.explode(counted).alias("term"))
         .groupBy("region_txt", "term")
         .agg(F.count("*").alias("region_docs"))
         .withColumn("all_docs", F.sum("region_docs").over(Window.partitionBy("term"))),

@@ -80,6 +80,7 @@ def monthly_histogram(documents: DataFrame) -> DataFrame:
     in_order = by_region.orderBy("active_month")
     # Each active month brings along the quiet ones after it, and the first also those before.
     is_first = F.row_number().over(in_order) == 1
+    is_active = F.col("month") == F.col("active_month")
     months = (
         active.withColumns(
             {
@@ -88,9 +89,7 @@ def monthly_histogram(documents: DataFrame) -> DataFrame:
             }
         )
         .withColumn("month", F.explode(F.sequence("since", "until")))
-        .withColumn(
-            "incidents", or_zero(F.when(F.col("month") == F.col("active_month"), F.col("incidents")))
-        )
+        .withColumn("incidents", or_zero(F.when(is_active, F.col("incidents"))))
     )
     in_time = by_region.orderBy("month")
     last_year = in_time.rowsBetween(1 - MONTHS_PER_YEAR, Window.currentRow)

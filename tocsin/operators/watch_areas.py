@@ -54,8 +54,8 @@ def incidents_in_areas(points: DataFrame, areas: DataFrame) -> DataFrame:
         .withColumn("side_km", F.explode(F.lit(sides).cast("array<double>")))
         .withColumn("cube", geo.cube(F.col("side_km")))
     )
-    inside = lookup_join(probes, filed, ["side_km", "cube"]).where(_distance_from_centre() <= radius)
-    return inside.select("area_id", *points.columns)
+    nearby = lookup_join(probes, filed, ["side_km", "cube"])
+    return nearby.where(_distance_from_centre() <= radius).select("area_id", *points.columns)
 
 
 def watch_area_totals(documents: DataFrame, areas: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from tocsin.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -28,14 +31,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder in the shared folder. It lasts until this application ends."""
+    """Make a new folder in the shared folder. It lasts until the application ends, at most."""
     path = f"{shared_folder(spark)}/tocsin-{purpose}-{uuid.uuid4().hex}"
     file_system, folder = files.locate(spark, path)
     file_system.mkdirs(folder)
-    file_system.deleteOnExit(folder)
+    if cleanup := _cleanup.get():
+        cleanup.callback(file_system.delete, folder, True)
+    else:
+        file_system.deleteOnExit(folder)
     return path
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders that a block makes when it ends, for jobs that run for months."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read it back, without its lineage."""
     spark = rows.sparkSession

@@ -138,6 +138,9 @@ def read_in_blocks(spark: SparkSession, paths: Sequence[str], width: int) -> Dat
     is_whole_record = (F.col("line_no") == F.col("row_no")) & ~_as_block_starts()
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"]
     single = placed.where(is_whole_record & ~F.col("is_blank")).select("uri", "row_no", "value")
-    joined = placed.where(~is_whole_record).groupBy("uri", "row_no").agg(F.array_join(in_order, "\n"))
-    parsed = single.union(joined).withColumn("row", F.from_csv("value", _cell_schema(width), _QUOTING))
-    return parsed.select("uri", "row_no", F.array("row.*").alias("cells"))
+    spanning = placed.where(~is_whole_record).groupBy("uri", "row_no")
+    return (
+        single.union(spanning.agg(F.array_join(in_order, "\n")))
+        .withColumn("row", F.from_csv("value", _cell_schema(width), _QUOTING))
+        .select("uri", "row_no", F.array("row.*").alias("cells"))
+    )

@@ -29,7 +29,7 @@ from tocsin.sources.tables import no_rows
 
 # A row's version. Each feed numbers its own writes, so the epoch rises whenever the feed changes.
 _VERSION = struct_of(write_epoch=IntegerType(), write_seq=LongType())
-_NO_ROWS = "empty"
+_NO_ROWS = "no.rows"
 
 # Compaction is due after this many upserts, once they amount to this share of the first folder.
 COMPACT_AFTER = 16

@@ -41,7 +41,9 @@ def preview_stream(
     return read_appended(topic.spark, transcript, enriched.schema) if transcript else None
 
 
-def append_enriched(topic: Topic, output: str, options: StreamOptions, run_no: int = 1) -> DataFrame:
+def append_enriched(
+    topic: Topic, output: str, options: StreamOptions, run_no: int = 1
+) -> DataFrame:
     """Append every enriched message to the table ``output`` exactly once, and return the table.
 
     ``run_no`` is stored with each row, to tell which run of the job delivered it.
@@ -81,8 +83,8 @@ def route_dead_letters(
     return good_table, dead_table
 
 
-def _with_stored_details(messages: DataFrame, stored: DataFrame, join=DataFrame.join) -> DataFrame:
-    return join(messages, stored, ["eventid"], "left").select(
+def _stored_details(paired: DataFrame) -> DataFrame:
+    return paired.select(
         "msg_seq",
         "eventid",
         F.col("stored_toll").isNotNull().alias("in_store"),
@@ -97,8 +99,8 @@ def look_up_in_store(
 ) -> DataFrame:
     """Append each message with its stored incident's city and group and the change in casualties.
 
-    A batch's ids first narrow the store down to the documents that it needs. The store is thus
-    never broadcast, and it isn't shuffled either while batches are small.
+    ``documents`` is a fixed snapshot. A batch's ids first narrow it down to what the batch needs,
+    so it is never broadcast whole, and isn't shuffled either while batches are small.
     """
     toll = report_casualties()
     stored = documents.select("eventid", "city", "gname", toll.alias("stored_toll"))
@@ -109,7 +111,9 @@ def look_up_in_store(
         with cached(rows):
             ids = broadcast_if_small(rows.select("eventid").distinct())
             needed = stored.join(ids, "eventid", "left_semi")
-            append_once(_with_stored_details(rows, needed, salted_join), output, batch)
+            paired = salted_join(rows, needed, ["eventid"], "left")
+            append_once(_stored_details(paired), output, batch)
 
     run_batches(messages, look_up, options)
-    return read_appended(topic.spark, output, _with_stored_details(messages, stored).schema)
+    schema = _stored_details(messages.join(stored, "eventid", "left")).schema
+    return read_appended(topic.spark, output, schema)

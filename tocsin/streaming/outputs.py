@@ -1,6 +1,7 @@
 """Tables that streaming jobs write, such that a replayed batch leaves them as they were."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from tocsin.session import SHUFFLE_PARTITIONS, setting
 from tocsin.sources import files
 from tocsin.sources.keyed_table import KeyedTable
 from tocsin.sources.tables import no_rows
-from tocsin.streaming.runner import Batch, StreamOptions, run_batches
+from tocsin.streaming.runner import Batch, StreamOptions, await_stream, batch_writer, start_stream
 
 # Totals per time window are few, and each input task sums its rows before they are shuffled.
 _WINDOW_STATE_PARTITIONS = 4
@@ -57,11 +58,9 @@ def maintain_windows(
     """
     spark = totals.sparkSession
     table = derived_table(spark, location, totals.schema, keys, options.checkpoint)
+    writer = batch_writer(totals, partial(upsert_batch, table), options).outputMode("update")
+    # A stream copies the session's settings as it starts.
     with setting(spark, SHUFFLE_PARTITIONS, _WINDOW_STATE_PARTITIONS):
-        run_batches(
-            totals,
-            lambda rows, batch: upsert_batch(table, rows, batch),
-            options,
-            output_mode="update",
-        )
+        query = start_stream(writer, options)
+    await_stream(query, options)
     return table.read()

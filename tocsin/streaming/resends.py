@@ -50,7 +50,8 @@ def _originals(slots: DataFrame, gap: int) -> DataFrame:
 def _still_recent(slots: DataFrame, gap: int) -> DataFrame:
     """The payloads that a later message could still be a resend of."""
     newest = slots.agg(F.max("last")).scalar()
-    return slots.where(F.col("last") >= newest - gap).select("value", F.col("last").alias("seen_at"))
+    recent = slots.where(F.col("last") >= newest - gap)
+    return recent.select("value", F.col("last").alias("seen_at"))
 
 
 def drop_resends(

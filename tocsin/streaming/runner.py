@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tocsin.scratch import short_lived_scratch
 from tocsin.sources.topic import Starting, Topic
 
 DEFAULT_INTERVAL = "30 seconds"
@@ -26,6 +27,9 @@ class Batch(NamedTuple):
         return f"{self.stream_id}-{self.number:010d}"
 
 
+Handler = Callable[[DataFrame, Batch], object]
+
+
 @dataclass(frozen=True)
 class StreamOptions:
     """How a streaming job runs.
@@ -55,7 +59,7 @@ class StreamOptions:
 def read_event_stream(topic: Topic, options: StreamOptions, in_order: bool = False) -> DataFrame:
     """Subscribe to ``topic``. ``in_order`` insists that no batch overtakes another."""
     if in_order and options.limit and not topic.limit_keeps_order:
-        raise ValueError("this job needs messages in order, which a limit on this topic would break")
+        raise ValueError("this job needs messages in order, which this topic's limit would break")
     return topic.subscribe(options.checkpoint, options.starting, options.limit)
 
 
@@ -81,11 +85,8 @@ def _await_end_of_batch(query: StreamingQuery) -> None:
             return
 
 
-def run_stream(
-    writer: DataStreamWriter, options: StreamOptions, interval: str = DEFAULT_INTERVAL
-) -> None:
-    """Run a query until it has caught up or is told to stop. Its failure is raised here."""
-    query = start_stream(writer, options, interval)
+def await_stream(query: StreamingQuery, options: StreamOptions) -> None:
+    """Wait until a query has caught up or is told to stop. Its failure is raised here."""
     try:
         while not query.awaitTermination(_POLL_SECONDS):
             if options.stop.is_set():
@@ -95,19 +96,26 @@ def run_stream(
         query.stop()
 
 
-def run_batches(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, Batch], None],
-    options: StreamOptions,
-    interval: str = DEFAULT_INTERVAL,
-    output_mode: str = "append",
+def run_stream(
+    writer: DataStreamWriter, options: StreamOptions, interval: str = DEFAULT_INTERVAL
 ) -> None:
-    """Run ``handle`` on every micro-batch. After a failure it gets the last batch again."""
+    await_stream(start_stream(writer, options, interval), options)
+
+
+def batch_writer(stream: DataFrame, handle: Handler, options: StreamOptions) -> DataStreamWriter:
+    """A writer that calls ``handle`` per micro-batch; after a failure, for the last one again."""
 
     def on_batch(rows: DataFrame, number: int) -> None:
         batch = Batch(rows.sparkSession.sparkContext.getLocalProperty(_STREAM_ID), number)
-        handle(rows, batch)
+        with short_lived_scratch():
+            handle(rows, batch)
         if options.after_batch:
             options.after_batch(batch)
 
-    run_stream(stream.writeStream.outputMode(output_mode).foreachBatch(on_batch), options, interval)
+    return stream.writeStream.foreachBatch(on_batch)
+
+
+def run_batches(
+    stream: DataFrame, handle: Handler, options: StreamOptions, interval: str = DEFAULT_INTERVAL
+) -> None:
+    run_stream(batch_writer(stream, handle, options), options, interval)

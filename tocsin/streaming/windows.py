@@ -122,7 +122,29 @@ def _in_windows(sightings: DataFrame) -> DataFrame:
     return sightings.withColumn("window", F.explode(windows))
 
 
-def country_leaderboard(topic: Topic, output: str, options: StreamOptions, k: int = 10) -> DataFrame:
+def _leaders(known: DataFrame, quarters: DataFrame, k: int) -> DataFrame:
+    """The first ``k`` countries, by the sightings ``known``, of the windows over ``quarters``."""
+    span = quarters.agg(F.collect_set("day"), F.min("quarter"), F.max("quarter"))
+    days, first, last = span.first()
+    margin = F.lit(_QUARTERS_PER_WINDOW - 1)
+    nearby = known.where(
+        F.col("day").isin(sorted({day + step for day in days for step in (-1, 0, 1)}))
+        & F.col("quarter").between(F.lit(first) - margin, F.lit(last) + margin)
+    )
+    touched = _in_windows(quarters).select("window")
+    counts = (
+        lookup_join(_in_windows(nearby), touched, ["window"], "left_semi")
+        .groupBy("window", "country_txt")
+        .agg(F.count_distinct("eventid").alias("incidents"))
+    )
+    leaders = top_per_group(counts, ["window"], [F.desc("incidents"), "country_txt"], k)
+    start = F.timestamp_micros(F.col("window") * micros(QUARTER_HOUR))
+    return leaders.withColumn("window_start", start)
+
+
+def country_leaderboard(
+    topic: Topic, output: str, options: StreamOptions, k: int = 10
+) -> DataFrame:
     """Keep the ``k`` countries with the most distinct incidents per hour, sliding by quarters.
 
     Exact distinct counts need every id. Instead of holding them in memory, the job files them by
@@ -146,18 +168,9 @@ def country_leaderboard(topic: Topic, output: str, options: StreamOptions, k: in
     def recount(rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
             rows.write.mode("append").partitionBy("day").parquet(filed)
-            days = [row.day for row in rows.select("day").distinct().collect()]
-            nearby = sorted({day + step for day in days for step in (-1, 0, 1)})
-            known = spark.read.schema(rows.schema).parquet(filed).where(F.col("day").isin(nearby))
-            touched = _in_windows(rows.select("quarter").distinct()).select("window")
-            counts = (
-                lookup_join(_in_windows(known), touched, ["window"], "left_semi")
-                .groupBy("window", "country_txt")
-                .agg(F.count_distinct("eventid").alias("incidents"))
-            )
-            leaders = top_per_group(counts, ["window"], [F.desc("incidents"), "country_txt"], k)
-            start = F.timestamp_micros(F.col("window") * micros(QUARTER_HOUR))
-            upsert_batch(board, leaders.withColumn("window_start", start), batch)
+            known = spark.read.schema(rows.schema).parquet(filed)
+            quarters = rows.select("quarter", "day").distinct()
+            upsert_batch(board, _leaders(known, quarters, k), batch)
 
     run_batches(sightings, recount, options, LEADERBOARD_INTERVAL)
     return board.read()
