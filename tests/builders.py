@@ -11,9 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tocsin.schemas import DERIVED_FIELDS, DOCUMENT_SCHEMA, LOG_SCHEMA, RAW_FIELDS
+from tocsin.session import BROADCAST_BYTES, HOT_KEY_ROWS, WHOLE_FILE_BYTES
 
 START = datetime(2024, 3, 1, tzinfo=UTC)
 
+# Makes small tables take the paths of huge ones: no broadcasts, salted keys, split files.
+AS_IF_HUGE = {
+    BROADCAST_BYTES: -1,
+    HOT_KEY_ROWS: 5,
+    WHOLE_FILE_BYTES: 1400,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _TEXT, _LONG, _INT, _REAL = pa.string(), pa.int64(), pa.int32(), pa.float64()
 _INSTANT = pa.timestamp("us", "UTC")
 _DOCUMENT = [f for f in to_arrow_schema(DOCUMENT_SCHEMA) if f.name not in DERIVED_FIELDS]

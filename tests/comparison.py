@@ -1,8 +1,6 @@
 """Comparing a query's rows with those that its SQL gives in DuckDB."""
 
-import io
 import math
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -23,9 +21,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 
 def physical_plan(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    utilities = rows.sparkSession.sparkContext._jvm.PythonSQLUtils
+    return utilities.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def _plain(table: pa.Table) -> pa.Table:
@@ -46,9 +43,8 @@ def _agree(found: object, expected: object) -> bool:
     return found == expected
 
 
-def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
     """Check names, types and rows, in any row order. A processing time only has to be there."""
-    found = result.toArrow()
     if "processed_timestamp" in found.column_names:
         assert found["processed_timestamp"].null_count == 0
         found = found.drop_columns("processed_timestamp")

@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tocsin.session import BROADCAST_BYTES, HOT_KEY_ROWS, SESSION_SETTINGS, setting
+from tests.builders import AS_IF_HUGE
+from tocsin.session import SESSION_SETTINGS, setting
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -36,14 +37,7 @@ def data_dir() -> str:
 
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
-    """Make small tables take the paths of huge ones: no broadcasts, salted keys, many slices."""
-    settings = {
-        BROADCAST_BYTES: -1,
-        HOT_KEY_ROWS: 5,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
     with ExitStack() as stack:
-        for name, value in settings.items():
+        for name, value in AS_IF_HUGE.items():
             stack.enter_context(setting(spark, name, value))
         yield

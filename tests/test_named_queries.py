@@ -1,14 +1,16 @@
 """Every named query against its SQL: on real tables, on awkward ones and on empty ones."""
 
+from concurrent.futures import ThreadPoolExecutor
+from operator import itemgetter
+
 import pytest
 
 from tests.awkward_data import write_awkward_folder
-from tests.builders import write_data_folder
+from tests.builders import AS_IF_HUGE, write_data_folder
 from tests.comparison import assert_same_rows, physical_plan, run_sql
 from tocsin.plans.catalog import named_queries, result_sql
 
 QUERIES = named_queries()
-WITH_SQL = [name for name, query in QUERIES.items() if result_sql(query)]
 
 # The queries that report on nothing too, and with how many rows.
 ROWS_WITHOUT_DATA = {
@@ -23,36 +25,54 @@ ROWS_WITHOUT_DATA = {
 }
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_awkward_folder(tmp_path_factory.mktemp("awkward"))
+def run(spark, name, folder, settings):
+    """A query's rows and plan, from a session of its own."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    result = QUERIES[name](session, folder)
+    return result.toArrow(), physical_plan(result)
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_data_folder(tmp_path_factory.mktemp("empty"))
+def folders(data_dir, tmp_path_factory):
+    return {
+        "real": data_dir,
+        "awkward": write_awkward_folder(tmp_path_factory.mktemp("awkward")),
+        "empty": write_data_folder(tmp_path_factory.mktemp("empty")),
+    }
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_agrees_with_its_sql(spark, data_dir, name):
-    query = QUERIES[name]
-    assert_same_rows(query(spark, data_dir), run_sql(result_sql(query), data_dir))
+@pytest.fixture(scope="module")
+def runs(request, spark, folders):
+    """The selected cases, started a few at a time, since one alone leaves most cores idle.
+
+    The awkward tables take the paths that are meant for huge ones.
+    """
+    cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {
+        (name, data): pool.submit(
+            run, spark, name, folders[data], AS_IF_HUGE if data == "awkward" else {}
+        )
+        for name, data in map(itemgetter("name", "data"), cases)
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_copes_with_awkward_data_on_the_paths_for_huge_tables(spark, awkward_dir, as_if_huge, name):
-    query = QUERIES[name]
-    result = query(spark, awkward_dir)
+@pytest.mark.parametrize("data", ["real", "awkward"])
+def test_agrees_with_its_sql(runs, folders, data, name):
+    rows, plan = runs[name, data].result()
+    assert rows.num_rows > 0
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in physical_plan(result)
-    if name in WITH_SQL:
-        expected = run_sql(result_sql(query), awkward_dir)
-        assert expected.num_rows > 0
-        assert_same_rows(result, expected)
-    else:
-        assert result.toArrow().num_rows > 0
+        assert operator not in plan
+    if sql := result_sql(QUERIES[name]):
+        assert_same_rows(rows, run_sql(sql, folders[data]))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_copes_with_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+@pytest.mark.parametrize("data", ["empty"])
+def test_copes_without_data(runs, data, name):
+    rows, _ = runs[name, data].result()
+    assert rows.num_rows == ROWS_WITHOUT_DATA.get(name, 0)

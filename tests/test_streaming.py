@@ -85,7 +85,7 @@ def test_cuts_a_crash_and_compaction_change_nothing(
     expected = run_sql(result_sql(named_queries()[name]), awkward_dir)
     if "payload" in expected.column_names:
         result = result.withColumn("payload", payload_text())
-    assert_same_rows(result.select(expected.column_names), expected)
+    assert_same_rows(result.select(expected.column_names).toArrow(), expected)
 
 
 @pytest.mark.parametrize("name", JOBS)
