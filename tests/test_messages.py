@@ -63,10 +63,10 @@ PAYLOADS = [
 @pytest.fixture(scope="module")
 def decoded(spark):
     log = frame(spark, "topic_messages", [entry(n, case[0]) for n, case in enumerate(PAYLOADS)])
-    judged = messages.decode_events(log).select(
+    vetted = messages.decode_events(log).select(
         "value", "eventid", "nkill", messages.is_corrupt(), messages.dead_letter_reason()
     )
-    return {row.value: tuple(row) for row in judged.collect()}
+    return {row.value: tuple(row) for row in vetted.collect()}
 
 
 @pytest.mark.parametrize("case", PAYLOADS, ids=lambda case: repr(case[0]))

@@ -78,7 +78,8 @@ _OPTIONS = {
     "limit": {"default": None, "type": int, "help": "the most messages, or files, per batch"},
 }
 _EXPORTS = ("exports", "file-name", "clock")
-_STREAM = ("checkpoint", "interval", "until-caught-up", "starting", "limit")
+_BATCHES = ("checkpoint", "interval", "until-caught-up", "limit")
+_STREAM = (*_BATCHES, "starting")
 _RESULT = ("output", "show")
 
 
@@ -236,8 +237,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 def queries() -> None:
     """List the named queries."""
-    for name, function in named_queries().items():
-        print(f"{name:30} {function.__doc__}")
+    print("\n".join(f"{name:30} {each.__doc__}" for name, each in named_queries().items()))
 
 
 def mapping() -> None:
@@ -248,7 +248,7 @@ def mapping() -> None:
 _JOBS: dict[Callable[[SparkSession, Namespace], None], Sequence[str]] = {
     setup: ("store", "replace"),
     ingest: (*_EXPORTS, "topic", "rejects"),
-    watch: (*_EXPORTS, "topic", "ledger", *_STREAM),
+    watch: (*_EXPORTS, "topic", "ledger", *_BATCHES),
     preview: ("topic", *_STREAM),
     upsert: ("topic", "store", "rejects", *_STREAM),
     mirror: ("topic", "nodes", "engine-index", *_STREAM),

@@ -12,8 +12,8 @@ from tocsin.functions.text import tokens
 from tocsin.models.training import HELD_OUT_FROM, SUGGESTION_SCHEMA, split_by_year
 from tocsin.sources.tables import no_rows
 
-_HASHED_WORDS = 1 << 16
-_SMOOTHING = 0.05
+_HASHED_WORDS = 1 << 12
+_SMOOTHING = 0.2
 
 
 def _with_words(documents: DataFrame) -> DataFrame:
@@ -31,7 +31,10 @@ def fit_attack_type(examples: DataFrame) -> PipelineModel:
 
 
 def predict_attack_type(model: PipelineModel, documents: DataFrame) -> DataFrame:
-    """Add ``predicted`` and its ``confidence``, from ``summary`` alone."""
+    """Add ``predicted`` and its ``confidence``, from ``summary`` alone.
+
+    Naive Bayes is surer than it should be: use the confidence to rank, not as a rate of success.
+    """
     indexer, *scoring = model.stages
     scored = PipelineModel(scoring).transform(_with_words(documents))
     return scored.select(

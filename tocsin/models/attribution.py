@@ -7,11 +7,11 @@ is multiplied by the group's *taste* for the attack type and for the target type
 A suggestion is a statistical lead for an analyst, not evidence of responsibility.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tocsin.functions.aggregates import commonest
-from tocsin.functions.coercion import or_empty
+from tocsin.functions.coercion import or_empty, or_zero
 from tocsin.functions.dates import known_year
 from tocsin.functions.labels import folded, is_named
 from tocsin.models.training import SUGGESTION_SCHEMA, split_examples
@@ -58,7 +58,7 @@ def _settings(period: Column) -> list[Column]:
 
 
 def _contenders(seen: DataFrame) -> DataFrame:
-    """Per setting, the groups that can win there, their weights, and all groups' total weight.
+    """Per setting, the groups that can win there with weight and size, and all groups' weight.
 
     Tastes are bounded, so a group far enough behind the leader cannot overtake it on any
     incident. Leaving such groups out changes no suggestion.
@@ -82,13 +82,14 @@ def _contenders(seen: DataFrame) -> DataFrame:
     totals = {"leader": (F.max, "weight"), "all_weight": (F.sum, "weight")}
     widest_swing = _STRONGEST_TASTE ** (2 * len(_TRAITS))
     ranked = with_group_totals(weights, ["setting"], "gname", totals)
-    return ranked.where(F.col("weight") * widest_swing >= F.col("leader")).drop("leader")
+    in_the_race = ranked.where(F.col("weight") * widest_swing >= F.col("leader")).drop("leader")
+    return in_the_race.join(seen.groupBy("gname").agg(F.sum("count").alias("size")), "gname")
 
 
-def _tastes(seen: DataFrame) -> DataFrame:
-    """Per group, trait and value: how much more often the group has it than groups at large.
+def _habits(seen: DataFrame) -> DataFrame:
+    """Per group, trait and value: its incidents, scaled up by how rare the value is at large.
 
-    The row with a null value holds the taste for anything that the group was never seen with.
+    For a group with ordinary tastes, this ``evidence`` equals its number of incidents.
     """
     counts = (
         seen.unpivot(["gname", "count"], list(_TRAITS), "trait", "value")
@@ -96,25 +97,18 @@ def _tastes(seen: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("n"))
     )
     everyone = seen.agg(F.sum("count")).scalar()
-    size = F.sum("n").over(Window.partitionBy("gname", "trait"))
     shared = with_group_totals(counts, ["trait", "value"], "gname", {"at_large": (F.sum, "n")})
+    evidence = F.col("n") / F.col("at_large") * everyone
+    return shared.select("gname", "trait", "value", evidence.alias("evidence"))
 
-    def taste(value: Column, evidence: Column) -> Column:
-        blend = (evidence + _HALF_SAY_INCIDENTS) / (F.col("size") + _HALF_SAY_INCIDENTS)
-        bounded = F.least(F.greatest(blend, F.lit(1 / _STRONGEST_TASTE)), F.lit(_STRONGEST_TASTE))
-        return F.struct(value.alias("value"), bounded.alias("taste"))
-
-    for_value = taste(F.col("value"), F.col("n") / F.col("at_large") * everyone)
-    for_unseen = taste(F.lit(None).cast("string"), F.lit(0))
-    return (
-        shared.withColumn("size", size)
-        .withColumn("both", F.array(for_value, for_unseen))
-        .select("gname", "trait", F.inline("both"))
-        .distinct()
-    )
+
+def _taste() -> Column:
+    """How much more often a group has a value than groups at large; near 1 for a small group."""
+    blend = (or_zero("evidence") + _HALF_SAY_INCIDENTS) / (F.col("size") + _HALF_SAY_INCIDENTS)
+    return F.least(F.greatest(blend, F.lit(1 / _STRONGEST_TASTE)), F.lit(_STRONGEST_TASTE))
 
 
-def _suggestions(profiles: DataFrame, contenders: DataFrame, tastes: DataFrame) -> DataFrame:
+def _suggestions(profiles: DataFrame, contenders: DataFrame, habits: DataFrame) -> DataFrame:
     """The best group for each distinct profile, in the narrowest setting that has any."""
     settings = F.posexplode(F.array(*_settings(F.col("period")))).alias("breadth", "setting")
     known = lookup_join(
@@ -125,17 +119,11 @@ def _suggestions(profiles: DataFrame, contenders: DataFrame, tastes: DataFrame)
     narrowest = top_per_group(spread, _PROFILE, ["breadth"], 1)
     scored = lookup_join(narrowest, contenders, ["setting"]).withColumn("score", F.col("weight"))
     for trait in _TRAITS:
-        of_trait = tastes.where(F.col("trait") == trait)
-        for_value = of_trait.select("gname", F.col("value").alias(trait), "taste")
-        for_unseen = of_trait.where(F.col("value").isNull()).select(
-            "gname", F.col("taste").alias("unseen_taste")
-        )
-        scored = lookup_join(scored, for_value, ["gname", trait], "left")
-        scored = (
-            lookup_join(scored, for_unseen, ["gname"])
-            .withColumn("score", F.col("score") * F.coalesce("taste", "unseen_taste"))
-            .drop("taste", "unseen_taste")
+        of_trait = habits.where(F.col("trait") == trait).select(
+            "gname", F.col("value").alias(trait), "evidence"
         )
+        scored = lookup_join(scored, of_trait, ["gname", trait], "left")
+        scored = scored.withColumn("score", F.col("score") * _taste()).drop("evidence")
     left_out = F.greatest(F.max("all_weight") - F.sum("weight"), F.lit(0.0))
     return scored.groupBy(*_PROFILE).agg(
         commonest(F.col("gname"), F.col("score")).alias("predicted"),
@@ -155,7 +143,7 @@ def attribute_unknown_groups(documents: DataFrame) -> DataFrame:
     suggestions = _suggestions(
         materialize(others.select(*_PROFILE).distinct(), "profiles"),
         materialize(_contenders(seen), "contenders"),
-        materialize(_tastes(seen), "tastes"),
+        materialize(_habits(seen), "habits"),
     )
     suggested = lookup_join(others, materialize(suggestions, "suggestions"), _PROFILE)
     return suggested.select(*SUGGESTION_SCHEMA.names)

@@ -36,7 +36,8 @@ def _vocabulary(texts: DataFrame) -> list[str]:
     """The terms that can carry a theme, commonest first."""
     total = texts.count()
     telling = F.col("count").between(_NOISE_SHARE * total, max(_BOILERPLATE_SHARE * total, 1))
-    counts = texts.select(F.explode("terms").alias("term")).groupBy("term").count()
+    # A plain explode would add a filter for empty lists, which tokenises each text again.
+    counts = texts.select(F.explode_outer("terms").alias("term")).groupBy("term").count()
     words = counts.where(telling & F.col("term").rlike(r"\p{L}{2}"))
     return [row.term for row in words.orderBy(F.desc("count"), "term").take(_VOCABULARY_SIZE)]
 

@@ -22,13 +22,13 @@ from tocsin.scratch import materialize
 _BATCHES_AT_ONCE = 100
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _connect_locally(edges: DataFrame) -> DataFrame:
     """Within each task, link every node straight to the least node that it is connected to.
 
     The least node gets a link to itself.
     """
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in batched(batches, _BATCHES_AT_ONCE):
             table = pa.Table.from_batches(some)
             all_ends = pa.chunked_array(table["node"].chunks + table["other"].chunks)
@@ -42,7 +42,7 @@ def _contract(edges: DataFrame) -> DataFrame:
             yield pa.record_batch({"node": nodes, "other": nodes.take(root)})
 
     node_type = edges.schema["node"].dataType.simpleString()
-    return edges.mapInArrow(contract, f"node {node_type}, other {node_type}")
+    return edges.mapInArrow(connect, f"node {node_type}, other {node_type}")
 
 
 def _without_loops(edges: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def _are_stars(edges: DataFrame) -> bool:
 
 def _as_stars(edges: DataFrame) -> DataFrame:
     while True:
-        stars = materialize(_without_loops(_contract(edges)), "stars")
+        stars = materialize(_without_loops(_connect_locally(edges)), "stars")
         if _are_stars(stars):
             return stars
         edges = _small_star(_large_star(stars))
@@ -100,7 +100,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     when neighbours have similar names. ``edges`` is read twice.
     """
     in_ranges = edges.select("node", "other").repartitionByRange("node", "other")
-    pieces = materialize(_contract(in_ranges), "pieces")
+    pieces = materialize(_connect_locally(in_ranges), "pieces")
     # A node that several tasks saw ties their pieces together.
     ties = _with_least_neighbour(pieces).select(
         F.col("other").alias("node"), F.col("least").alias("other")

@@ -74,7 +74,7 @@ def mapping_violations(requests: DataFrame) -> DataFrame:
     """Per typed field, how many pending values a strict store would accept and refuse.
 
     A strict store knows only its declared time formats, so it refuses the sender's ISO text.
-    Each distinct value is judged once.
+    Each distinct value is vetted once.
     """
     parsers = FIELD_PARSERS | {"timestamp": partial(to_instant, formats=STORE_FORMATS)}
     value, n = F.col("value"), F.col("n")

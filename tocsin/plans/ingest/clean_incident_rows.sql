@@ -1,4 +1,4 @@
-WITH raw AS (SELECT * FROM csv_rows), {{judged_records}}
+WITH raw AS (SELECT * FROM csv_rows), {{vetted_records}}
 SELECT row_id, eventid, iyear, imonth, iday, country_txt, region_txt, attacktype1_txt, nkill, nwound
-FROM judged
+FROM vetted
 WHERE accepted

@@ -1,6 +1,6 @@
-WITH {{export_records}}, {{judged_records}},
+WITH {{export_records}}, {{vetted_records}},
 stored AS (
-    SELECT * FROM judged
+    SELECT * FROM vetted
     WHERE accepted AND eventid <> ''
     QUALIFY row_number() OVER (PARTITION BY eventid ORDER BY file_path DESC, line_no DESC) = 1
 )

@@ -1,4 +1,4 @@
-WITH {{export_records}}, {{judged_records}}
+WITH {{export_records}}, {{vetted_records}}
 SELECT file_path, count(*) FILTER (accepted) AS sent, count(*) FILTER (NOT accepted) AS errors
-FROM judged
+FROM vetted
 GROUP BY file_path

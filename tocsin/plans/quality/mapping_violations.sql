@@ -9,12 +9,12 @@ cells AS (
                   || [v IS NOT NULL FOR v IN flags]) AS fits
     FROM read_requests
 ),
-judged AS (
+vetted AS (
     SELECT *, CASE WHEN NOT fits THEN value END AS misfit,
            count(misfit) OVER (PARTITION BY field, value) AS alike
     FROM cells
 )
 SELECT field, count(*) - count(value) AS missing, count(*) FILTER (fits) AS accepted,
        count(misfit) AS refused, first(misfit ORDER BY alike DESC, misfit) AS top_refused
-FROM judged
+FROM vetted
 GROUP BY field

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH vetted AS (
     SELECT *,
            CASE WHEN NOT coalesce(iyear BETWEEN 1900 AND 2100, false) THEN 'none'
                 WHEN NOT coalesce(imonth BETWEEN 1 AND 12, false) THEN 'year'
@@ -13,4 +13,4 @@ SELECT eventid, date_precision,
        CASE date_precision WHEN 'year' THEN make_date(iyear, 12, 31)
                            WHEN 'month' THEN last_day(period_start)
                            WHEN 'day' THEN period_start END AS period_end
-FROM judged
+FROM vetted

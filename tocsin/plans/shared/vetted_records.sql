@@ -7,7 +7,7 @@ coerced AS (
             FOR v IN [nkill, nwound]] AS counts
     FROM raw
 ),
-judged AS (
+vetted AS (
     SELECT * REPLACE (
                coalesce(eventid, '') AS eventid, parts[1] AS iyear, parts[2] AS imonth,
                parts[3] AS iday, coalesce(country_txt, '') AS country_txt,

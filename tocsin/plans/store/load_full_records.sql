@@ -1,7 +1,7 @@
-WITH raw AS (SELECT *, latitude || ',' || longitude AS location FROM csv_rows), {{judged_records}},
+WITH raw AS (SELECT *, latitude || ',' || longitude AS location FROM csv_rows), {{vetted_records}},
 latest AS (
     SELECT *, {{point}} AS point, {{flags}} AS flags
-    FROM judged
+    FROM vetted
     WHERE accepted AND eventid <> ''
     QUALIFY row_id = max(row_id) OVER (PARTITION BY eventid)
 )

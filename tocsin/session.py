@@ -22,16 +22,21 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
 }
+_HEADER_LOGGER = "org.apache.spark.sql.catalyst.csv.CSVHeaderChecker"
 
 
 def get_session(app_name: str = "tocsin") -> SparkSession:
     """The session for a command-line job. Master and resources come from spark-submit."""
-    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
+    # Exports are read by position on purpose, so a warning about each header would mislead.
+    log4j = spark.sparkContext._jvm.org.apache.logging.log4j
+    log4j.core.config.Configurator.setLevel(_HEADER_LOGGER, log4j.Level.ERROR)
+    return spark
 
 
-def limit_of(spark: SparkSession, name: str) -> int:
+def limit_of(spark: SparkSession, name: str, default_at_least: int = 0) -> int:
     """The session's value for one of the library's settings."""
-    return int(spark.conf.get(name, str(_DEFAULT_LIMITS[name])))
+    return int(spark.conf.get(name, str(max(_DEFAULT_LIMITS[name], default_at_least))))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

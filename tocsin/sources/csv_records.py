@@ -1,17 +1,15 @@
 """The records of CSV files as arrays of cells, whatever the files' size.
 
-Both readers give ``uri``, the file; ``row_no``, which rises within it; and ``cells``. They leave
-out blank lines and each file's first record. The last cell may keep the CR of a CRLF line end.
+Both readers give ``uri``, the file; ``row_no``, which rises within it; and ``cells``, the record's
+cells at the ascending ``indexes``. They leave out blank lines and each file's first record. A
+record's last cell may keep the CR of a CRLF line end.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tocsin.operators.skew import lookup_join
 from tocsin.scratch import materialize
-from tocsin.session import setting
 from tocsin.sources import files
 
 # Spark numbers the rows of one task in the low 33 bits of monotonically_increasing_id.
@@ -21,7 +19,6 @@ _QUOTING = {"escape": '"', "mode": "PERMISSIVE"}
 # Records are split at LF alone, so that line breaks inside quotes come through unchanged and a
 # file may mix its line ends. A blank CRLF line is then one that starts with CR.
 _LINES = {"encoding": "UTF-8", "multiLine": "true", "lineSep": "\n", "comment": "\r"}
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # A line that ends inside a quoted cell. A quote opens a cell only as its first character.
 _QUOTED_TEXT = '"(?:[^"]++|"")*+'
@@ -32,24 +29,24 @@ def _row_in_task() -> Column:
     return F.monotonically_increasing_id() % ROWS_PER_TASK
 
 
-def _cell_names(width: int) -> list[str]:
-    return [f"cell_{index}" for index in range(width)]
+def _cell_schema(indexes: list[int]) -> str:
+    # With a column left unread, the parser pads and cuts records instead of faulting them.
+    return ", ".join(f"cell_{index} string" for index in range(indexes[-1] + 2))
 
 
-def _cell_schema(width: int) -> str:
-    return ", ".join(f"{name} string" for name in _cell_names(width))
+def _cells(indexes: list[int]) -> Column:
+    return F.array(*[f"cell_{index}" for index in indexes]).alias("cells")
 
 
-def read_whole_files(spark: SparkSession, paths: Sequence[str], width: int) -> DataFrame:
+def read_whole_files(spark: SparkSession, paths: list[str], indexes: list[int]) -> DataFrame:
     """Read each file in one task, without a shuffle. ``row_no`` is below ``ROWS_PER_TASK``."""
-    # With a column left unread, the parser pads and cuts records instead of faulting them.
-    reader = spark.read.schema(_cell_schema(width + 1)).options(header=True, **_QUOTING, **_LINES)
-    with setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+    reader = spark.read.schema(_cell_schema(indexes)).options(header=True, **_QUOTING, **_LINES)
+    with files.quick_listing(spark):
         records = reader.csv([files.literal_glob(path) for path in paths])
     return records.select(
         F.col("_metadata.file_path").alias("uri"),
         _row_in_task().alias("row_no"),
-        F.array(*_cell_names(width)).alias("cells"),
+        _cells(indexes),
     )
 
 
@@ -71,15 +68,16 @@ def _inside_quotes(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
     return rows.withColumn("flipped", flipped).withColumns(states).drop("flipped")
 
 
-def _lines_in_blocks(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def _lines_in_blocks(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Each line with its quoting and its record's first line, for either start of its block."""
+    has_quote = F.col("value").contains('"')
     lines = spark.read.text([files.literal_glob(path) for path in paths], lineSep="\n").select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("block"),
         _row_in_task().alias("read_as"),
         "value",
-        F.col("value").rlike(_LEAVES_QUOTE_OPEN).alias("from_outside"),
-        F.concat(F.lit('"'), "value").rlike(_LEAVES_QUOTE_OPEN).alias("from_inside"),
+        (has_quote & F.col("value").rlike(_LEAVES_QUOTE_OPEN)).alias("from_outside"),
+        (~has_quote | F.concat(F.lit('"'), "value").rlike(_LEAVES_QUOTE_OPEN)).alias("from_inside"),
     )
     in_block = Window.partitionBy("uri", "block").orderBy("read_as")
     # A block has no more lines than bytes, save for the file's first, so these numbers are unique.
@@ -121,7 +119,7 @@ def _block_starts(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_in_blocks(spark: SparkSession, paths: Sequence[str], width: int) -> DataFrame:
+def read_in_blocks(spark: SparkSession, paths: list[str], indexes: list[int]) -> DataFrame:
     """Read files too large for one task. ``row_no`` is at most the file's length in bytes.
 
     Spark's CSV reader cannot split a file whose cells may span lines, because a task wouldn't know
@@ -141,6 +139,7 @@ def read_in_blocks(spark: SparkSession, paths: Sequence[str], width: int) -> Dat
     spanning = placed.where(~is_whole_record).groupBy("uri", "row_no")
     return (
         single.union(spanning.agg(F.array_join(in_order, "\n")))
-        .withColumn("row", F.from_csv("value", _cell_schema(width), _QUOTING))
-        .select("uri", "row_no", F.array("row.*").alias("cells"))
+        .withColumn("row", F.from_csv("value", _cell_schema(indexes), _QUOTING))
+        .select("uri", "row_no", "row.*")
+        .select("uri", "row_no", _cells(indexes))
     )

@@ -28,6 +28,7 @@ EXPORT_NAME = "incidents.csv"
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _ANY_AGE = "36500d"
+_ABSENT = -1
 
 
 def _task_file_system(root: str) -> tuple[FileSystem, str]:
@@ -35,6 +36,12 @@ def _task_file_system(root: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", root), safe=":/@"))
 
 
+def _cells_to_read(layouts: DataFrame) -> list[int]:
+    """The cells that hold a field in any file, and the next ones, to spot a line's end."""
+    used = layouts.select(F.explode("indexes").alias("at")).agg(F.collect_set("at")).first()[0]
+    return sorted({index + step for index in used for step in (0, 1)} - {_ABSENT})
+
+
 def _field(number: int) -> Column:
     """A field's cell, null if it is empty or absent, and without the CR of a CRLF line end."""
     cell = f"get(cells, indexes[{number}])"
@@ -60,8 +67,11 @@ class ExportFolder:
 
     def listing(self) -> DataFrame:
         """One row per export that is there now. No file is opened."""
+        if not files.exists(self.spark, self.root):
+            raise FileNotFoundError(f"there is no folder of exports at {self.root}")
         reader = self.spark.read.format("binaryFile").options(**self._search())
-        return self._names(reader.load(files.literal_glob(self.root)))
+        with files.quick_listing(self.spark):
+            return self._names(reader.load(files.literal_glob(self.root)))
 
     def arrivals(self, files_per_batch: int) -> DataFrame:
         """A stream with one row per export as it lands, however old its modification time."""
@@ -86,9 +96,10 @@ class ExportFolder:
             schema = struct_of(file_path=StringType(), record_seq=LongType(), **texts)
             return no_rows(self.spark, schema)
         layouts = materialize(self._layouts(exports, fields), "layouts")
-        width = layouts.agg(F.max("width")).first()[0]
-        records = self._records(exports, max(width, 1))
-        return lookup_join(records, layouts, ["uri"]).select(
+        indexes = _cells_to_read(layouts)
+        among_read = F.transform("indexes", lambda at: F.array_position(F.lit(indexes), at) - 1)
+        layouts = layouts.withColumn("indexes", among_read.cast("array<int>"))
+        return lookup_join(self._records(exports, indexes), layouts, ["uri"]).select(
             "file_path",
             (F.col("first_seq") + F.col("row_no")).alias("record_seq"),
             *[_field(number).alias(name) for number, name in enumerate(fields)],
@@ -115,29 +126,30 @@ class ExportFolder:
         return exports.assign(first_seq=numbers.cumsum() - numbers)
 
     def _layouts(self, exports: pd.DataFrame, fields: Sequence[str]) -> DataFrame:
-        """Per export, its header's width and each field's index in it, -1 if it is absent."""
+        """Per export, the ``indexes`` of the fields in its header. Of equal names the last wins."""
         file_system, root = _task_file_system(files.qualified(self.spark, self.root))
 
-        def read_layout(relative: str) -> tuple[int, list[int]]:
+        def read_layout(relative: str) -> list[int]:
             with file_system.open_input_stream(f"{root}/{relative}") as stream:
                 lines = io.TextIOWrapper(stream, "utf-8-sig", errors="replace", newline="")
                 header = next(filter(None, csv.reader(lines)), [])
             index_of = {name: index for index, name in enumerate(header)}
-            return len(header), [index_of.get(name, -1) for name in fields]
+            return [index_of.get(name, _ABSENT) for name in fields]
 
-        @F.pandas_udf("width int, indexes array<int>")
-        def layouts(paths: pd.Series) -> pd.DataFrame:
-            return pd.DataFrame(map(read_layout, paths), columns=["width", "indexes"])
+        @F.pandas_udf("array<int>")
+        def layouts(paths: pd.Series) -> pd.Series:
+            return paths.map(read_layout)
 
         tasks = min(len(exports), self.spark.sparkContext.defaultParallelism)
         spread = self.spark.createDataFrame(pa.table(exports)).repartition(tasks, "uri")
-        with_layout = spread.withColumn("layout", layouts("relative"))
-        return with_layout.select("uri", "file_path", "first_seq", "layout.*")
+        return spread.select("uri", "file_path", "first_seq", layouts("relative").alias("indexes"))
 
-    def _records(self, exports: pd.DataFrame, width: int) -> DataFrame:
-        is_large = exports["length"] > limit_of(self.spark, WHOLE_FILE_BYTES)
+    def _records(self, exports: pd.DataFrame, indexes: list[int]) -> DataFrame:
+        # Splitting costs several times the work, so it is for files that would hold up the rest.
+        share_of_a_core = exports["length"].sum() // self.spark.sparkContext.defaultParallelism
+        is_large = exports["length"] > limit_of(self.spark, WHOLE_FILE_BYTES, share_of_a_core)
         parts = [
-            (read_in_blocks if large else read_whole_files)(self.spark, list(paths), width)
+            (read_in_blocks if large else read_whole_files)(self.spark, list(paths), indexes)
             for large, paths in exports["path"].groupby(is_large)
         ]
         return reduce(DataFrame.unionByName, parts)

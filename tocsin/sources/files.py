@@ -2,15 +2,20 @@
 
 import re
 import uuid
+from contextlib import AbstractContextManager
 from functools import lru_cache
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from tocsin.session import setting
+
 # Spark's readers pass over files and folders whose names start like this.
 HIDDEN_PREFIXES = ("_", ".")
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @lru_cache(maxsize=1)
 def _hadoop(context: SparkContext) -> tuple[JavaClass, JavaObject]:
@@ -35,6 +40,11 @@ def literal_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def quick_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Spark lists many paths with one task per core instead of one per path."""
+    return setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, target = locate(spark, path)
     return file_system.exists(target)
@@ -64,7 +74,7 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(target).getLength()
 
 
-def write_whole(rows: DataFrame, path: str) -> None:
+def write_whole(rows: DataFrame, path: str, **options: object) -> None:
     """Write a new Parquet folder that appears complete or not at all.
 
     The rows go to a hidden sibling first, which then takes the final name. Nothing that exists
@@ -73,7 +83,7 @@ def write_whole(rows: DataFrame, path: str) -> None:
     spark = rows.sparkSession
     staging_name = f"_writing-{uuid.uuid4().hex}"
     staging = f"{path.rpartition('/')[0]}/{staging_name}"
-    rows.write.parquet(staging)
+    rows.write.options(**options).parquet(staging)
     file_system, target = locate(spark, path)
     if file_system.exists(target):
         raise FileExistsError(f"another writer has created {path}")

@@ -17,6 +17,9 @@ Starting = Literal["earliest", "latest"]
 _PRODUCER = {"kafka.acks": "all", "kafka.retries": "5", "kafka.enable.idempotence": "true"}
 _MOST_PARTITIONS = 1 << 16
 
+# Messages pack tightly and are costly to decode, so readers should be able to split a file finely.
+_SEGMENT_LAYOUT = {"parquet.block.size": 2 << 20}
+
 
 class Topic(Protocol):
     """What the jobs need from a topic."""
@@ -132,7 +135,7 @@ class FolderTopic:
         segments = self._segments()
         if all(name.partition("-")[2] != label for name in segments):
             number = _last_number(segments) + 1
-            files.write_whole(entries, f"{self.location}/{number:010d}-{label}")
+            files.write_whole(entries, f"{self.location}/{number:010d}-{label}", **_SEGMENT_LAYOUT)
 
     def read(self) -> DataFrame:
         return self._read(self._pattern())

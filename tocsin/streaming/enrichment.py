@@ -61,7 +61,7 @@ def route_dead_letters(
     Returns both tables.
     """
     messages = decode_events(read_event_stream(topic, options))
-    judged = messages.withColumn("reason", dead_letter_reason())
+    vetted = messages.withColumn("reason", dead_letter_reason())
 
     def split(rows: DataFrame) -> dict[str, DataFrame]:
         is_good = F.col("reason").isNull()
@@ -75,10 +75,10 @@ def route_dead_letters(
             for location, part in split(rows).items():
                 append_once(part, location, batch)
 
-    run_batches(judged, route, options)
+    run_batches(vetted, route, options)
     good_table, dead_table = (
         read_appended(topic.spark, location, part.schema)
-        for location, part in split(judged).items()
+        for location, part in split(vetted).items()
     )
     return good_table, dead_table
 

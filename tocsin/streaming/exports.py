@@ -9,10 +9,11 @@ from tocsin.jobs.ingest import export_messages
 from tocsin.operators.ingest import count_outcomes
 from tocsin.schemas import INGEST_FIELDS, struct_of
 from tocsin.scratch import cached
+from tocsin.sources import files
 from tocsin.sources.exports import ExportFolder
 from tocsin.sources.topic import Topic
 from tocsin.streaming.outputs import append_once, read_appended
-from tocsin.streaming.runner import Batch, StreamOptions, run_batches
+from tocsin.streaming.runner import Batch, StreamOptions, await_stream, batch_writer, start_stream
 
 LEDGER_SCHEMA = struct_of(file_path=StringType(), sent=LongType(), errors=LongType())
 FILES_PER_BATCH = 10_000
@@ -35,5 +36,8 @@ def watch_exports(
             topic.publish(export_messages(records, now), order="record_seq", label=batch.label)
             append_once(count_outcomes(records, ["file_path"]), ledger, batch)
 
-    run_batches(exports.arrivals(options.limit or FILES_PER_BATCH), publish, options)
+    with files.quick_listing(exports.spark):
+        arrivals = exports.arrivals(options.limit or FILES_PER_BATCH)
+        query = start_stream(batch_writer(arrivals, publish, options), options)
+    await_stream(query, options)
     return read_appended(exports.spark, ledger, LEDGER_SCHEMA)
