@@ -75,7 +75,7 @@ def test_cuts_a_crash_and_compaction_change_nothing(
     monkeypatch.setattr(keyed_table, "COMPACT_AFTER", 1)
     job, order = JOBS[name]
     log = archived_topic(spark, awkward_dir).read()
-    first, second, third = in_instalments(log, F.expr(order), 3)
+    first, second, third = in_instalments(log, F.expr(order), 0.3, 0.7)
     topic.append(first)
     job(topic, output, catch_up(tmp_path))
     topic.append(second)

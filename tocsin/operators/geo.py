@@ -13,6 +13,9 @@ from tocsin.operators.graph import connected_components
 from tocsin.operators.skew import lookup_join
 from tocsin.scratch import materialize
 
+# City names recur, so a city is known by all three.
+PLACE = ("country_txt", "provstate", "city")
+
 # Half of a cell's eight neighbours, as steps north and east. The others find the cell themselves.
 _NEIGHBOUR_STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
@@ -99,33 +102,34 @@ def geo_hotspots(documents: DataFrame, cells_per_degree: int = 4, busy_from: int
     )
 
 
-def misplaced_coordinates(
-    documents: DataFrame, beyond_km: float = 200.0, at_least: int = 5
-) -> DataFrame:
-    """Incidents far from the most frequent point of a city with ``at_least`` located incidents."""
-    place = ["country_txt", "provstate", "city"]
-    points = (
+def usual_points(documents: DataFrame, at_least: int = 5) -> DataFrame:
+    """Each named city's most frequent point, if it has ``at_least`` located incidents.
+
+    Ties go to the southernmost point, then the westernmost. ``support`` is the point's share.
+    """
+    return (
         located(documents)
         .where(is_named("city"))
-        .dropna(subset=place)
-        .select("eventid", *place, "lat", "lon")
-    )
-    usual_points = materialize(
-        points.groupBy(*place, "lat", "lon")
+        .dropna(subset=PLACE)
+        .groupBy(*PLACE, F.col("lat").alias("usual_lat"), F.col("lon").alias("usual_lon"))
         .count()
-        .groupBy(*place)
+        .groupBy(*PLACE)
         .agg(
-            commonest(F.struct("lat", "lon"), F.col("count")).alias("usual"),
+            commonest(F.struct("usual_lat", "usual_lon"), F.col("count")).alias("usual"),
             F.sum("count").alias("incidents"),
+            (F.max("count") / F.sum("count")).alias("support"),
         )
         .where(F.col("incidents") >= at_least)
-        .select(*place, "usual.*")
-        .withColumnsRenamed({"lat": "usual_lat", "lon": "usual_lon"}),
-        "usual-points",
+        .select(*PLACE, "usual.*", "support")
     )
+
+
+def misplaced_coordinates(documents: DataFrame, beyond_km: float = 200.0) -> DataFrame:
+    """The incidents that lie far from the usual point of their city."""
+    points = located(documents).select("eventid", *PLACE, "lat", "lon")
     ends = ("lat", "lon", "usual_lat", "usual_lon")
     return (
-        lookup_join(points, usual_points, place)
+        lookup_join(points, materialize(usual_points(documents), "usual-points"), PLACE)
         .select("eventid", "city", *ends, distance_km(*map(F.col, ends)).alias("distance_km"))
         .where(F.col("distance_km") > beyond_km)
     )

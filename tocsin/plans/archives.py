@@ -36,9 +36,8 @@ def catch_up(spark: SparkSession, home: str) -> StreamOptions:
     return StreamOptions(f"{home}/checkpoint", until_caught_up=True, limit=limit)
 
 
-def in_instalments(rows: DataFrame, order: Column, count: int) -> list[DataFrame]:
-    """All rows, cut by the non-null ``order`` into ``count`` successive parts of similar size."""
-    shares = [part / count for part in range(1, count)]
+def in_instalments(rows: DataFrame, order: Column, *shares: float) -> list[DataFrame]:
+    """All rows in successive parts by the non-null ``order``, cut at about the given shares."""
     cuts = rows.agg(F.percentile_approx(order, shares, 100)).first()[0] or [0] * len(shares)
     after = [F.lit(True), *[order > cut for cut in cuts]]
     up_to = [*[order <= cut for cut in cuts], F.lit(True)]

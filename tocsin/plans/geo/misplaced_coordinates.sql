@@ -1,14 +1,5 @@
-WITH {{located}},
-named AS (SELECT * FROM located WHERE lower(trim(city, ' ')) NOT IN ('', 'unknown')),
-usual AS (
-    SELECT country_txt, provstate, city, lat, lon
-    FROM named
-    GROUP BY country_txt, provstate, city, lat, lon
-    WINDOW place AS (PARTITION BY country_txt, provstate, city)
-    QUALIFY sum(count(*)) OVER place >= 5
-        AND row_number() OVER (place ORDER BY count(*) DESC, lat, lon) = 1
-)
+WITH {{located}}, {{usual_points}}
 SELECT eventid, city, a.lat, a.lon, b.lat AS usual_lat, b.lon AS usual_lon,
        {{distance_a_to_b}} AS distance_km
-FROM named a JOIN usual b USING (country_txt, provstate, city)
+FROM located a JOIN usual_points b USING (country_txt, provstate, city)
 WHERE distance_km > 200

@@ -59,7 +59,7 @@ def stream_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     exports, topic = new_export_folder(spark), FolderTopic(spark, f"{home}/topic")
     options = StreamOptions(f"{home}/checkpoint", until_caught_up=True)
     archive = load_table(spark, data_dir, "csv_files")
-    for landed in in_instalments(archive, F.unix_micros("modified_at"), 2):
+    for landed in in_instalments(archive, F.unix_micros("modified_at"), 0.5):
         unpack_archive(landed, exports)
         ledger = watch_exports(exports, topic, f"{home}/ledger", options, REPLAY_CLOCK)
     return ledger

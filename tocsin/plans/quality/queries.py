@@ -1,8 +1,8 @@
-"""Named audits of the exports, the topic, the pending writes and the labels."""
+"""Named audits of the exports, the topic, the pending writes and the store, and their fixes."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tocsin.operators import quality, topic_audit
+from tocsin.operators import quality, repairs, topic_audit
 from tocsin.plans.archives import archived_topic
 from tocsin.sources.tables import load_documents, load_table
 
@@ -49,3 +49,18 @@ def reconcile_source_topic_store(spark: SparkSession, data_dir: str) -> DataFram
         archived_topic(spark, data_dir).read(),
         load_documents(spark, data_dir),
     )
+
+
+def label_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels to respell, incident by incident, so that report groups stop splitting."""
+    return repairs.label_corrections(load_documents(spark, data_dir))
+
+
+def fill_missing_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A proposed point for each incident without one: the usual point of its city."""
+    return repairs.missing_location_fills(load_documents(spark, data_dir))
+
+
+def repair_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dead letters that only misspell a whole number, with their fields put right."""
+    return repairs.repaired_dead_letters(archived_topic(spark, data_dir).read())

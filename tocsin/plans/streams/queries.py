@@ -46,7 +46,7 @@ def _run_with_restart(job: Job, spark: SparkSession, data_dir: str, order: Colum
     home = scratch_folder(spark, "stream")
     topic = FolderTopic(spark, f"{home}/topic")
     options = StreamOptions(f"{home}/checkpoint", until_caught_up=True)
-    for arrived in in_instalments(archived_topic(spark, data_dir).read(), order, 2):
+    for arrived in in_instalments(archived_topic(spark, data_dir).read(), order, 0.5):
         topic.append(arrived)
         output = job(topic, f"{home}/output", options)
     return output
@@ -91,7 +91,7 @@ def resume_upserts_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
     home = scratch_folder(spark, "recovery")
     store, topic = incident_store(spark, f"{home}/store"), FolderTopic(spark, f"{home}/topic")
     load_snapshot(store, load_documents(spark, data_dir))
-    first, second = in_instalments(archived_topic(spark, data_dir).read(), F.col("msg_seq"), 2)
+    first, second = in_instalments(archived_topic(spark, data_dir).read(), F.col("msg_seq"), 0.2)
     options = catch_up(spark, home)
 
     def crash(batch: Batch) -> None:

@@ -31,9 +31,11 @@ from tocsin.sources.tables import no_rows
 _VERSION = struct_of(write_epoch=IntegerType(), write_seq=LongType())
 _NO_ROWS = "no.rows"
 
-# Compaction is due after this many upserts, once they amount to this share of the first folder.
+# Compaction is weighed after every so many upserts, and is due at this share of the first folder.
 COMPACT_AFTER = 16
 COMPACT_SHARE = 0.1
+# It is due at this many in any case, so that readers never have more folders to list.
+COMPACT_AT_LATEST = 1000
 
 
 class _Part(NamedTuple):
@@ -87,7 +89,7 @@ class KeyedTable:
             return self._scan(filled)
         bulk, changes = self._scan(filled[:1]), self._scan(filled[1:])
         changed_keys = changes.select(*self.keys)
-        if self._changed_share(filled[0]) < COMPACT_SHARE and fits_broadcast(changed_keys):
+        if not self._has_changed_much(filled) and fits_broadcast(changed_keys):
             # Few changes to a large table: the untouched rows need no shuffle.
             untouched = bulk.join(F.broadcast(changed_keys), list(self.keys), "left_anti")
             touched = bulk.join(F.broadcast(changed_keys), list(self.keys), "left_semi")
@@ -126,7 +128,10 @@ class KeyedTable:
     def compaction_is_due(self) -> bool:
         """Whether enough has changed to pay for a rewrite of the whole table."""
         parts = self._parts()
-        return len(parts) > COMPACT_AFTER and self._changed_share(parts[0]) >= COMPACT_SHARE
+        upserts = len(parts) - 1
+        if upserts >= COMPACT_AT_LATEST:
+            return True
+        return upserts > 0 and upserts % COMPACT_AFTER == 0 and self._has_changed_much(parts)
 
     def superseded_folders(self) -> list[str]:
         """The generations that new readers no longer use, for a retention job to remove."""
@@ -146,12 +151,12 @@ class KeyedTable:
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         reader = self.spark.read.schema(self._file_schema())
-        return reader.parquet(*[files.literal_glob(self._path(part)) for part in parts])
+        with files.quick_listing(self.spark):
+            return reader.parquet(*[files.literal_glob(self._path(part)) for part in parts])
 
-    def _changed_share(self, bulk: _Part) -> float:
-        generation = self._path(bulk).rpartition("/")[0]
-        bulk_bytes = files.total_bytes(self.spark, self._path(bulk))
-        return files.total_bytes(self.spark, generation) / bulk_bytes - 1
+    def _has_changed_much(self, parts: list[_Part]) -> bool:
+        bulk, *changes = (files.total_bytes(self.spark, self._path(part)) for part in parts)
+        return sum(changes) >= COMPACT_SHARE * bulk
 
     def _path(self, part: _Part) -> str:
         return f"{self.location}/{part.generation:010d}/{part.number:010d}-{part.epoch}-{part.feed}"
