@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from operator import itemgetter
+from pathlib import Path
 
 import pytest
 
@@ -71,6 +72,15 @@ def test_agrees_with_its_sql(runs, folders, data, name):
         assert_same_rows(rows, run_sql(sql, folders[data]))
 
 
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("data", ["real", "empty"])
+def test_has_its_documented_columns(runs, data, name):
+    rows, _ = runs[name, data].result()
+    lines = (Path(__file__).parents[1] / "docs" / "queries.md").read_text().splitlines()
+    [line] = [line for line in lines if line.startswith(f"| `{name}` ")]
+    assert line.endswith(f"| {', '.join(rows.column_names)} |")
+
+
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("data", ["empty"])
 def test_copes_without_data(runs, data, name):

@@ -17,9 +17,9 @@ from tocsin.session import BROADCAST_BYTES, setting
 
 @pytest.fixture
 def lopsided(spark):
-    """3,000 rows, half of them with the key 0, in runs of equal states."""
+    """3,000 rows in runs of equal states. Half have the key 0; other keys have few or a dozen."""
     return spark.range(3000).selectExpr(
-        "if(id % 2 = 0, 0, id % 101) AS key",
+        "CASE WHEN id % 2 = 0 THEN 0 WHEN id < 300 THEN -id div 8 ELSE id % 101 END AS key",
         "id * id AS seq",
         "nullif(pmod(hash(if(id < 1500, id div 400, id div 3)), 3), 0) AS state",
     )
@@ -68,7 +68,7 @@ def test_slices_are_even_however_the_order_is_spaced(lopsided, as_if_huge):
 
 
 def test_previous_values_cross_slices(lopsided, as_if_huge):
-    found = sequences.with_previous(sequences.with_slices(lopsided, "seq"), "key", "seq", "state")
+    found = sequences.with_previous(lopsided, "key", "seq", "state")
     previous = F.lag("state").over(Window.partitionBy("key").orderBy("seq"))
     assert tuples(found) == tuples(lopsided.withColumn("previous", previous))
 
@@ -80,8 +80,7 @@ def test_runs_cross_slices(lopsided, as_if_huge):
         ends = [run[0][1] for run in runs[1:]] + [None]
         for number, (run, end) in enumerate(zip(runs, ends), start=1):
             expected.append((key, number, run[0][2], len(run), run[0][1], end))
-    sliced = sequences.with_slices(lopsided, "seq")
-    found = sequences.collapse_runs(sliced, "key", "seq", state=["state"], marks=["seq"])
+    found = sequences.collapse_runs(lopsided, "key", "seq", state=["state"], marks=["seq"])
     columns = ("key", "run_no", "state.state", "rows", "opened.seq", "closed.seq")
     assert tuples(found, *columns) == expected
 

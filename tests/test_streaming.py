@@ -158,6 +158,14 @@ def test_a_new_checkpoint_rebuilds_a_derived_table(topic, output, tmp_path):
     assert tuples(totals) == [("North", 1, 2)]
 
 
+def test_a_job_does_not_take_over_the_store(topic, output, tmp_path):
+    arrive(topic, message(1, eventid="a"))
+    upsert_job(topic, output, catch_up(tmp_path / "one"))
+    with pytest.raises(ValueError, match="another job"):
+        windows.severity_windows(topic, output, catch_up(tmp_path / "another"))
+    assert incident_store(topic.spark, output).read().count() == 1
+
+
 def test_latency_percentiles_are_delays_that_occur(topic, output, tmp_path):
     stamp = "2024-03-01T00:00:00"
     for half in (range(1, 3000, 2), range(2, 3001, 2)):

@@ -6,6 +6,7 @@ import signal
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import fields
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,9 +98,8 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 @contextmanager
 def _streaming(args: Namespace) -> Iterator[StreamOptions]:
     """The stream's options. Ctrl-C or SIGTERM lets the batch in progress finish, then stops."""
-    options = StreamOptions(
-        args.checkpoint, args.interval, args.until_caught_up, args.starting, args.limit
-    )
+    given = {field.name for field in fields(StreamOptions)} & vars(args).keys()
+    options = StreamOptions(**{name: getattr(args, name) for name in given})
     before = {
         number: signal.signal(number, lambda *_: options.stop.set())
         for number in (signal.SIGINT, signal.SIGTERM)

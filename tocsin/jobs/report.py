@@ -4,9 +4,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tocsin.frames import no_rows
 from tocsin.operators.exploration import REPORT_SCHEMA, exploration_report
 from tocsin.sources.store import scan_incidents
-from tocsin.sources.tables import no_rows
 
 log = logging.getLogger(__name__)
 

@@ -7,10 +7,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tocsin.frames import no_rows
 from tocsin.functions.labels import folded, is_named
 from tocsin.functions.text import tokens
 from tocsin.models.training import HELD_OUT_FROM, SUGGESTION_SCHEMA, split_by_year
-from tocsin.sources.tables import no_rows
 
 _HASHED_WORDS = 1 << 12
 _SMOOTHING = 0.2

@@ -11,19 +11,19 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tocsin.frames import one_row
 from tocsin.functions.casualties import MEDIUM_UP_TO, casualties
 from tocsin.functions.labels import folded
 from tocsin.models.training import HELD_OUT_FROM, split_by_year
 from tocsin.schemas import FLAGS
 from tocsin.scratch import materialize
-from tocsin.sources.tables import one_row
 
 CIRCUMSTANCES = ("region_txt", "attacktype1_txt", "targtype1_txt", "weaptype1_txt", *FLAGS)
 
 _HASHED_TRAITS = 1 << 13
 # The pull of the coefficients towards 0. It is fixed, and so fades as the examples grow.
 _PRIOR_PRECISION = 5.0
-_TOLERANCE = 1e-4
+_SOLVER_STEPS = 20
 
 
 def _known_casualties() -> Column:
@@ -56,7 +56,7 @@ def _with_odds(examples: DataFrame, others: DataFrame, ayes: Column, noes: Colum
         weightCol="weight",
         regParam=_PRIOR_PRECISION / total_weight,
         standardization=False,
-        tol=_TOLERANCE,
+        maxIter=_SOLVER_STEPS,
     ).fit(_with_features(weighted))
     log_odds = vector_to_array("rawPrediction")[1]
     return model.transform(_with_features(others)).withColumn("odds", F.exp(log_odds))

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
 
+from tocsin.frames import no_rows
 from tocsin.functions.text import distinct_terms
 from tocsin.schemas import struct_of
 from tocsin.scratch import materialize
-from tocsin.sources.tables import no_rows
 
 THEME_SCHEMA = struct_of(
     topic_no=IntegerType(),

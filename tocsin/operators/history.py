@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tocsin.operators.messages import decode_identified
 from tocsin.operators.ranking import latest_by_key
-from tocsin.operators.sequences import collapse_runs, with_slices
+from tocsin.operators.sequences import collapse_runs
 from tocsin.schemas import MESSAGE_FACTS
+from tocsin.scratch import materialize
 
 
 def revision_history(log: DataFrame) -> DataFrame:
@@ -16,10 +17,10 @@ def revision_history(log: DataFrame) -> DataFrame:
 
     A message opens a version if it is the incident's first or changes any of its facts.
     """
-    messages = decode_identified(with_slices(log, "msg_seq"))
-    versions = collapse_runs(
-        messages, "eventid", "msg_seq", state=MESSAGE_FACTS, marks=("msg_seq", "broker_ts")
-    )
+    marks = ("msg_seq", "broker_ts")
+    decoded = decode_identified(log).select("eventid", *MESSAGE_FACTS, *marks)
+    messages = materialize(decoded, "messages")
+    versions = collapse_runs(messages, "eventid", "msg_seq", MESSAGE_FACTS, marks)
     return versions.select(
         "eventid",
         F.col("run_no").alias("version_no"),

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tocsin.frames import one_row
 from tocsin.functions.coercion import export_count, export_date_part, is_missing, or_empty
 from tocsin.schemas import COUNTS, DATE_PARTS, INGEST_FIELDS, LABELS, RAW_FIELDS
-from tocsin.sources.tables import one_row
 
 _TEXT_FIELDS = ("eventid", *LABELS, "summary")
 

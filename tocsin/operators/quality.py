@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tocsin.frames import one_row_each
 from tocsin.functions.aggregates import commonest, sum_if
 from tocsin.functions.coercion import DIGITS, is_missing, is_present, matches, or_zero
 from tocsin.functions.dates import incident_date, known_year
@@ -14,7 +15,6 @@ from tocsin.functions.labels import composed, folded, is_named
 from tocsin.functions.timestamps import STORE_FORMATS, to_instant
 from tocsin.operators.serving import FIELD_PARSERS, without_retries
 from tocsin.schemas import COUNTS, FLAGS, LABELS, RAW_FIELDS
-from tocsin.sources.tables import one_row_each
 
 # A whole count that ingest takes for 0 because of its padding, its plus sign or its decimals.
 _RECOVERABLE_COUNT = r"\A\s*\+?([0-9]{1,9})(?:\.0+)?\s*\z"

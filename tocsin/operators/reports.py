@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tocsin.frames import one_row
 from tocsin.functions.aggregates import commonest
 from tocsin.functions.casualties import (
     SEVERITY_LEVELS,
@@ -22,7 +23,6 @@ from tocsin.functions.dates import known_year, month_name
 from tocsin.functions.labels import is_named
 from tocsin.operators.ranking import top_per_group, top_rows
 from tocsin.schemas import FLAGS
-from tocsin.sources.tables import one_row
 
 PLACE_LEVELS = ("region_txt", "country_txt", "provstate", "city")
 

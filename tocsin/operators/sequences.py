@@ -1,8 +1,10 @@
 """Each key's rows in order, without sorting a hot key in one task.
 
-``with_slices`` cuts the order into slices of about equal size. The operators first work inside
-each key's share of a slice. Only the first and last row of a share depend on other slices, so
-only those, two per slice at most, are brought together per key.
+Ordinary keys take a plain window. The rows of hot keys are cut into slices of the order, and the
+same window runs inside each slice. Only a slice's first and last row depend on other slices, so
+only those are then brought together per key, in a *lane* of their own.
+
+The operators read their input several times: hand them a table or a cached frame.
 """
 
 import math
@@ -12,38 +14,43 @@ from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tocsin.operators.skew import hot_keys, is_among
 from tocsin.session import HOT_KEY_ROWS, limit_of, shuffle_partitions
 
-SLICE = "slice"
+_SLICE = "slice"
 _EDGES = -1
 
 
 def with_slices(rows: DataFrame, order: str) -> DataFrame:
-    """Add the column ``slice``, which rises with the numeric column ``order``.
-
-    This reads ``order`` ahead of the query, so call it before any costly step.
-    """
-    wanted = math.ceil(rows.count() / limit_of(rows.sparkSession, HOT_KEY_ROWS))
-    slices = min(wanted, 4 * shuffle_partitions(rows.sparkSession))
-    if slices < 2:
-        return rows.withColumn(SLICE, F.lit(0))
+    """Add ``slice``, which rises with the numeric column ``order`` and parts the rows evenly."""
+    spark = rows.sparkSession
+    wanted = math.ceil(rows.count() / limit_of(spark, HOT_KEY_ROWS))
+    slices = 4 * min(wanted, shuffle_partitions(spark))
     cutter = QuantileDiscretizer(
-        numBuckets=slices, inputCol=order, outputCol=SLICE, relativeError=0.25 / slices
+        numBuckets=slices, inputCol=order, outputCol=_SLICE, relativeError=0.25 / slices
     )
-    return cutter.fit(rows).transform(rows).withColumn(SLICE, F.col(SLICE).cast("int"))
+    return cutter.fit(rows).transform(rows).withColumn(_SLICE, F.col(_SLICE).cast("int"))
+
+
+def _split_off_hot(rows: DataFrame, key: str, order: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the ordinary keys, and those of the hot keys in slices, if there are any."""
+    hot = hot_keys(rows, [key])
+    if not hot:
+        return rows, None
+    is_hot = is_among(hot, [key])
+    return rows.where(~is_hot), with_slices(rows.where(is_hot), order)
 
 
 def _lane(is_edge: Column) -> Column:
-    return F.when(is_edge, _EDGES).otherwise(F.col(SLICE))
+    return F.when(is_edge, _EDGES).otherwise(F.col(_SLICE))
 
 
-def with_previous(sliced: DataFrame, key: str, order: str, value: str) -> DataFrame:
-    """Add ``previous``: the ``value`` of the key's row before, null on its first row."""
-    in_slice = Window.partitionBy(key, SLICE).orderBy(order)
+def _previous_across_slices(sliced: DataFrame, key: str, order: str, value: str) -> DataFrame:
+    in_slice = Window.partitionBy(key, _SLICE).orderBy(order)
     in_lane = Window.partitionBy(key, "_lane").orderBy(order)
     is_first = F.row_number().over(in_slice) == 1
     is_last = F.lead(order).over(in_slice).isNull()
-    local = sliced.withColumns(
+    inside = sliced.withColumns(
         {
             "previous": F.lag(value).over(in_slice),
             "_first": is_first,
@@ -51,40 +58,53 @@ def with_previous(sliced: DataFrame, key: str, order: str, value: str) -> DataFr
         }
     )
     across = F.when(F.col("_first"), F.lag(value).over(in_lane)).otherwise(F.col("previous"))
-    return local.withColumn("previous", across).drop("_first", "_lane", SLICE)
+    return inside.withColumn("previous", across).drop("_first", "_lane", _SLICE)
 
 
-def _runs_in_slices(marked: DataFrame, key: str) -> DataFrame:
-    """One row per run inside a slice, numbered there as ``piece``."""
-    share = Window.partitionBy(key, SLICE)
-    in_slice = share.orderBy("_order")
+def with_previous(rows: DataFrame, key: str, order: str, value: str) -> DataFrame:
+    """Add ``previous``: the ``value`` of the key's row before, null on its first row."""
+    ordinary, sliced = _split_off_hot(rows, key, order)
+    in_order = Window.partitionBy(key).orderBy(order)
+    compared = ordinary.withColumn("previous", F.lag(value).over(in_order))
+    if sliced is None:
+        return compared
+    return compared.unionByName(_previous_across_slices(sliced, key, order, value))
+
+
+def _runs(marked: DataFrame, *group: str) -> DataFrame:
+    """One row per run of equal states inside each group."""
+    whole = Window.partitionBy(*group)
+    in_order = whole.orderBy("_order")
     openers = marked.withColumns(
         {
-            "_row": F.row_number().over(in_slice),
-            "_rows": F.count("*").over(share),
-            "_opens": ~F.col("state").eqNullSafe(F.lag("state").over(in_slice)),
+            "_row": F.row_number().over(in_order),
+            "_rows": F.count("*").over(whole),
+            "_opens": ~F.col("state").eqNullSafe(F.lag("state").over(in_order)),
         }
     ).where("_opens")
-    end_row = F.coalesce(F.lead("_row").over(in_slice), F.col("_rows") + 1)
+    end_row = F.coalesce(F.lead("_row").over(in_order), F.col("_rows") + 1)
     return openers.withColumns(
         {
-            "piece": F.row_number().over(in_slice),
+            "run_no": F.row_number().over(in_order).cast("bigint"),
             "rows": end_row - F.col("_row"),
-            "closed": F.lead("opened").over(in_slice),
+            "closed": F.lead("opened").over(in_order),
         }
-    ).drop("_row", "_rows", "_opens")
+    )
 
 
-def _join_runs_across_slices(pieces: DataFrame, key: str) -> DataFrame:
-    """Number the runs at the slices' edges, and extend those that go on in the next slice."""
+def _runs_across_slices(sliced: DataFrame, key: str) -> DataFrame:
+    """Find the runs inside each slice, its *pieces*, then join and number them across slices."""
+    piece = F.col("piece")
     in_lane = Window.partitionBy(key, "_lane").orderBy("_order")
     whole_run = Window.partitionBy(key, "_lane", "run_no")
-    is_first = F.col("piece") == 1
-    goes_on = is_first & F.col("state").eqNullSafe(F.lag("state").over(in_lane))
+    in_slice = Window.partitionBy(key, _SLICE).orderBy(piece)
+    goes_on = (piece == 1) & F.col("state").eqNullSafe(F.lag("state").over(in_lane))
     # A slice's last piece also stands for the inner pieces, which travel in another lane.
-    runs_begun = F.when(is_first, (~F.col("goes_on")).cast("int")).otherwise(F.col("piece") - 1)
+    runs_begun = F.when(piece == 1, (~F.col("goes_on")).cast("int")).otherwise(piece - 1)
     return (
-        pieces.withColumn("_lane", _lane(is_first | F.col("closed").isNull()))
+        _runs(sliced, key, _SLICE)
+        .withColumnRenamed("run_no", "piece")
+        .withColumn("_lane", _lane((piece == 1) | F.col("closed").isNull()))
         .withColumns(
             {"goes_on": goes_on, "closed": F.coalesce("closed", F.lead("opened").over(in_lane))}
         )
@@ -95,11 +115,13 @@ def _join_runs_across_slices(pieces: DataFrame, key: str) -> DataFrame:
                 "closed": F.max_by("closed", "_order").over(whole_run),
             }
         )
+        .withColumn("run_no", F.first("run_no").over(in_slice) + piece - 1)
+        .where(~F.col("goes_on"))
     )
 
 
 def collapse_runs(
-    sliced: DataFrame, key: str, order: str, state: Sequence[str], marks: Sequence[str]
+    rows: DataFrame, key: str, order: str, state: Sequence[str], marks: Sequence[str]
 ) -> DataFrame:
     """Collapse each key's consecutive rows with equal ``state`` columns into one row.
 
@@ -107,17 +129,15 @@ def collapse_runs(
     ``state``; ``rows``, the run's length; and the structs ``opened`` and ``closed``, which hold
     the ``marks`` columns of the first row of this run and of the next one, if there is one.
     """
-    marked = sliced.select(
+    marked = rows.select(
         key,
-        SLICE,
         F.col(order).alias("_order"),
         F.struct(*state).alias("state"),
         F.struct(*marks).alias("opened"),
     )
-    pieces = _join_runs_across_slices(_runs_in_slices(marked, key), key)
-    first_run_no = F.first("run_no").over(Window.partitionBy(key, SLICE).orderBy("piece"))
-    return (
-        pieces.withColumn("run_no", first_run_no + F.col("piece") - 1)
-        .where(~F.col("goes_on"))
-        .select(key, "run_no", "state", "rows", "opened", "closed")
-    )
+    columns = (key, "run_no", "state", "rows", "opened", "closed")
+    ordinary, sliced = _split_off_hot(marked, key, "_order")
+    runs = _runs(ordinary, key).select(*columns)
+    if sliced is None:
+        return runs
+    return runs.unionByName(_runs_across_slices(sliced, key).select(*columns))

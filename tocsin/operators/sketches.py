@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tocsin.frames import one_row
 from tocsin.functions.casualties import casualties, severity_level
 from tocsin.functions.coercion import or_zero
 from tocsin.operators.ranking import top_per_group
-from tocsin.sources.tables import one_row
 
 # 2 ** 14 registers give a standard error of 0.8%.
 _HLL_LOG_REGISTERS = 14

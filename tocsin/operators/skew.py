@@ -37,7 +37,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hashes of the keys with too many rows for one task, and their estimated rows.
 
     A key outside the thousand commonest has less than a thousandth of the rows.
@@ -48,6 +48,11 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {key: count for key, count in top or () if count > limit}
 
 
+def is_among(hot: Mapping[int, int], keys: Sequence[str]) -> Column:
+    """Whether a row's key is one of those that ``hot_keys`` found. Never null."""
+    return F.xxhash64(*keys).isin(list(hot))
+
+
 def salted_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -59,11 +64,11 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
-    hot = _hot_keys(left, keys)
+    hot = hot_keys(left, keys)
     if not hot:
         return left.join(right, list(keys), how)
     wanted = math.ceil(max(hot.values()) / limit_of(left.sparkSession, HOT_KEY_ROWS))
-    is_hot = F.xxhash64(*keys).isin(list(hot))
+    is_hot = is_among(hot, keys)
     salts = F.when(is_hot, 4 * min(wanted, shuffle_partitions(left.sparkSession))).otherwise(1)
     dealt = left.withColumn("_salt", F.pmod(F.hash(*left.columns), salts))
     copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

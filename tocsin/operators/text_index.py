@@ -12,12 +12,9 @@ from pyspark.sql import functions as F
 from tocsin.functions.text import distinct_terms, is_term, tokens
 from tocsin.operators.ranking import top_per_group
 from tocsin.operators.skew import lookup_join
+from tocsin.schemas import FIELDS_WITH_ALL_WORDS, FIELDS_WITH_STOP_WORDS
 from tocsin.scratch import materialize
 
-# The analysed fields: those that drop stop words, and those that keep every token.
-FIELDS_WITH_STOP_WORDS = ("country_txt", "region_txt", "attacktype1_txt", "summary")
-FIELDS_WITH_ALL_WORDS = ("provstate", "city", "targtype1_txt", "gname", "weaptype1_txt")
-
 _POSTING = "eventid string, iyear int, length int, term string, positions array<int>"
 
 # No token is empty, so this stands for "any term" when terms are counted.

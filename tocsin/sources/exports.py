@@ -16,13 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
+from tocsin.frames import no_rows
 from tocsin.operators.skew import lookup_join
 from tocsin.schemas import RAW_FIELDS, struct_of
 from tocsin.scratch import materialize, scratch_folder
 from tocsin.session import WHOLE_FILE_BYTES, limit_of
 from tocsin.sources import files
 from tocsin.sources.csv_records import ROWS_PER_TASK, read_in_blocks, read_whole_files
-from tocsin.sources.tables import no_rows
 
 EXPORT_NAME = "incidents.csv"
 

@@ -21,11 +21,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructType
 
+from tocsin.frames import no_rows
 from tocsin.operators.ranking import latest_by_key
 from tocsin.operators.skew import broadcast_if_small, fits_broadcast
 from tocsin.schemas import struct_of
 from tocsin.sources import files
-from tocsin.sources.tables import no_rows
 
 # A row's version. Each feed numbers its own writes, so the epoch rises whenever the feed changes.
 _VERSION = struct_of(write_epoch=IntegerType(), write_seq=LongType())

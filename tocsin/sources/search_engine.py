@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from tocsin.functions.geo import is_on_globe
-from tocsin.operators.text_index import FIELDS_WITH_ALL_WORDS, FIELDS_WITH_STOP_WORDS
-from tocsin.schemas import DOCUMENT_SCHEMA, LABELS
+from tocsin.schemas import DOCUMENT_SCHEMA, FIELDS_WITH_ALL_WORDS, FIELDS_WITH_STOP_WORDS, LABELS
 
 # The engine's names for the store's types, and the time formats that the store declares.
 _ENGINE_TYPES = {

@@ -1,10 +1,6 @@
-"""Plain Parquet tables, and small frames of constants."""
-
-from collections.abc import Iterable
+"""Plain Parquet tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 _MOST_STOP_WORDS = 100_000
 
@@ -39,19 +35,3 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new table and return it as read back. Fails if ``path`` exists."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty frame with the given columns."""
-    return spark.range(0, numPartitions=1).drop("id").to(schema.toNullable()).limit(0)
-
-
-def one_row(spark: SparkSession, **constants: object) -> DataFrame:
-    """A frame of one row. Added to an aggregate's input, it keeps a total from going missing."""
-    columns = [F.lit(value).alias(name) for name, value in constants.items()]
-    return spark.range(1, numPartitions=1).select(*columns)
-
-
-def one_row_each(spark: SparkSession, name: str, values: Iterable[object]) -> DataFrame:
-    """A frame with the column ``name`` and one row per value."""
-    return one_row(spark, values=list(values)).select(F.explode("values").alias(name))

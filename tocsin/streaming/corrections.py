@@ -11,7 +11,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType
 from tocsin.functions.casualties import casualties, report_casualties, severity_name, severity_rank
 from tocsin.operators.messages import decode_identified
 from tocsin.operators.ranking import latest_by_key
-from tocsin.operators.sequences import with_previous, with_slices
+from tocsin.operators.sequences import with_previous
 from tocsin.schemas import COUNTS, struct_of
 from tocsin.scratch import cached
 from tocsin.sources.topic import Topic
@@ -95,7 +95,7 @@ def live_region_totals(topic: Topic, output: str, options: StreamOptions) -> Dat
 
 def _escalations(messages: DataFrame) -> DataFrame:
     """The new messages whose band lies above that of their incident's message before."""
-    compared = with_previous(with_slices(messages, "msg_seq"), "eventid", "msg_seq", "band")
+    compared = with_previous(messages, "eventid", "msg_seq", "band")
     return compared.where(F.col("is_new") & (F.col("band") > F.col("previous"))).select(
         "msg_seq",
         "eventid",

@@ -7,15 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tocsin.session import SHUFFLE_PARTITIONS, setting
+from tocsin.frames import no_rows
+from tocsin.session import SHUFFLE_PARTITIONS, setting, shuffle_partitions
 from tocsin.sources import files
 from tocsin.sources.keyed_table import KeyedTable
-from tocsin.sources.tables import no_rows
 from tocsin.streaming.runner import Batch, StreamOptions, await_stream, batch_writer, start_stream
 
-# Totals per time window are few, and each input task sums its rows before they are shuffled.
-_WINDOW_STATE_PARTITIONS = 4
-
 
 def append_once(rows: DataFrame, location: str, batch: Batch) -> None:
     """Add a batch's rows to an append-only table, unless it has them already."""
@@ -37,6 +34,8 @@ def derived_table(
     """A keyed table that one stream owns. A stream that starts afresh starts it afresh."""
     table = KeyedTable(spark, location, schema, keys)
     if not files.child_names(spark, f"{checkpoint}/offsets"):
+        if table.exists() and table.stored_schema().names != schema.names:
+            raise ValueError(f"{location} holds another job's table")
         table.reset()
     return table
 
@@ -59,8 +58,10 @@ def maintain_windows(
     spark = totals.sparkSession
     table = derived_table(spark, location, totals.schema, keys, options.checkpoint)
     writer = batch_writer(totals, partial(upsert_batch, table), options).outputMode("update")
-    # A stream copies the session's settings as it starts.
-    with setting(spark, SHUFFLE_PARTITIONS, _WINDOW_STATE_PARTITIONS):
+    # A stream fixes its number of state partitions as it first starts, and every batch commits
+    # each of them. Totals per window are few, so one wave of tasks is plenty.
+    partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    with setting(spark, SHUFFLE_PARTITIONS, partitions):
         query = start_stream(writer, options)
     await_stream(query, options)
     return table.read()

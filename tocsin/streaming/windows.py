@@ -29,8 +29,8 @@ LEADERBOARD_SCHEMA = struct_of(
     incidents=LongType(),
 )
 
-# At this size a percentile's rank is off by less than 0.1%.
-_SKETCH_SIZE = 4096
+# At this size a percentile's rank is off by less than 0.2%.
+_SKETCH_SIZE = 2048
 _QUARTERS_PER_WINDOW = HOUR // QUARTER_HOUR
 _QUARTERS_PER_DAY = timedelta(days=1) // QUARTER_HOUR
 
