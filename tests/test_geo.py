@@ -6,7 +6,7 @@ import random
 import pytest
 
 from tests.builders import documents, frame, point, tuples
-from tocsin.operators import geo, proximity, watch_areas
+from tocsin.operators import close_sites, geo, proximity, watch_areas
 
 PLACES = [(10.0, 20.0), (-17.0, 180.0), (90.0, 0.0), (0.0, 0.0)]
 
@@ -48,19 +48,23 @@ def crowds():
     ]
 
 
-@pytest.mark.parametrize("crowded_above", [3, 10_000])
-def test_near_repeats(spark, crowds, crowded_above):
+@pytest.fixture(params=[(1000, 1000), (3, 1000), (3, 6)], ids=["joined", "in blocks", "split"])
+def cell_sizes(request, monkeypatch):
+    monkeypatch.setattr(close_sites, "SPARSE_SITES", request.param[0])
+    monkeypatch.setattr(close_sites, "BLOCK_SITES", request.param[1])
+
+
+def test_near_repeats(spark, crowds, cell_sizes):
     expected = []
     for incident in crowds:
         gaps = [incident["iday"] - o["iday"] for o in crowds if is_within(incident, o, 5)]
         gaps = [gap for gap in gaps if 1 <= gap <= 14]
         expected.append((incident["eventid"], len(gaps), min(gaps, default=None)))
-    found = proximity.near_repeat_incidents(documents(spark, *crowds), crowded_above=crowded_above)
+    found = proximity.near_repeat_incidents(documents(spark, *crowds))
     assert tuples(found, "eventid", "forerunners", "days_since_last") == expected
 
 
-@pytest.mark.parametrize("crowded_above", [3, 10_000])
-def test_same_incident_clusters(spark, crowds, crowded_above):
+def test_same_incident_clusters(spark, crowds, cell_sizes):
     def linked(a, b):
         same_kind = all(a[kind] == b[kind] for kind in ("attacktype1_txt", "targtype1_txt"))
         return same_kind and abs(a["iday"] - b["iday"]) <= 1 and is_within(a, b, 1.5)
@@ -73,7 +77,7 @@ def test_same_incident_clusters(spark, crowds, crowded_above):
             left = [other for other in left if not linked(member, other)]
         if len(cluster) > 1:
             expected += [(m["eventid"], cluster[0]["eventid"], len(cluster)) for m in cluster]
-    found = proximity.same_incident_clusters(documents(spark, *crowds), crowded_above=crowded_above)
+    found = proximity.same_incident_clusters(documents(spark, *crowds))
     assert tuples(found) == sorted(expected)
 
 

@@ -1,14 +1,6 @@
-"""Incidents that are close to each other in space and time.
+"""Incidents that are close to each other in space and time."""
 
-Incidents are first merged into *sites*, one per day and exact point. Sites then meet in an
-equi-join on grid cells. A crowded cell is never paired site by site: it is split into smaller
-boxes, and a box that lies wholly within reach of a site, or wholly out of it, is settled in one
-row. Only the boxes on the rim of the circle are split further. The result is exact.
-"""
-
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,52 +8,13 @@ from pyspark.sql import functions as F
 from tocsin.functions import geo
 from tocsin.functions.coercion import or_zero
 from tocsin.functions.dates import incident_date
-from tocsin.operators.geo import located, with_cubes_in_reach
+from tocsin.operators.close_sites import Reach, close_sites
+from tocsin.operators.geo import located
 from tocsin.operators.graph import connected_components
 from tocsin.operators.skew import lookup_join, with_group_totals
 from tocsin.scratch import materialize
-from tocsin.session import shuffle_partitions
-
-# A cell with more sites than this is split, into cubes with a side this many times shorter.
-CROWDED_ABOVE = 256
-_SPLIT = 4
-# A part on the rim of a circle is met by many sites, so it pays to split it sooner than a cell.
-_PART_CROWDED_ABOVE = 24
-# After this many splits a cube is far narrower than the precision of a recorded location.
-_MOST_SPLITS = 10
-
-
-@dataclass(frozen=True)
-class Reach:
-    """Which sites count as close to a site.
-
-    They lie within ``radius_km``, are ``min_days`` to ``max_days`` earlier, and agree with it in
-    the columns ``same``.
-    """
-
-    radius_km: float
-    min_days: int
-    max_days: int
-    same: Sequence[str] = ()
-
-    def period(self, day: Column) -> Column:
-        return F.floor(day / (2 * (self.max_days - self.min_days + 1)))
-
-    def side_km(self, splits: int) -> float:
-        return self.radius_km * _SPLIT ** (1 - splits)
-
-    def cell(self, period: Column | str, cube: Column | str) -> Column:
-        """One number for an unsplit cell, which joins far faster than its parts would."""
-        return F.xxhash64(*self.same, period, cube)
 
-    def covers(self, squared_km: Column) -> Column:
-        gap = F.col("day") - F.col("other_day")
-        near = squared_km <= geo.chord_km(F.lit(self.radius_km)) ** 2
-        return gap.between(self.min_days, self.max_days) & near
-
-    def covers_box(self) -> Column:
-        """Whether all sites of the row's box are close to its site, and near one another too."""
-        return self.covers(F.greatest(geo.squared_to_box_corner(), geo.squared_box_diagonal()))
+_SITE = ("day", "lat", "lon")
 
 
 def _dated_points(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -69,121 +22,31 @@ def _dated_points(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return dated.select("eventid", *keep, "day", "lat", "lon").dropna()
 
 
-def _probes(sites: DataFrame, reach: Reach, keep: Sequence[str]) -> DataFrame:
-    """Each site once for every unsplit ``cell`` that may hold sites close to it."""
-    first, last = (reach.period(F.col("day") - gap) for gap in (reach.max_days, reach.min_days))
-    return (
-        with_cubes_in_reach(sites, reach.radius_km, reach.side_km(0))
-        .withColumn("period", F.explode(F.sequence(first, last)))
-        .select(*keep, "day", *geo.AXES, reach.cell("period", "cube").alias("cell"))
+def _total_and_latest(matches: DataFrame) -> DataFrame:
+    return matches.groupBy(*_SITE).agg(
+        F.sum("records").alias("records"), F.max("label").alias("label")
     )
 
 
-def _crowded_cells(others: DataFrame, above: int) -> DataFrame:
-    sizes = others.groupBy("cell").count()
-    return materialize(sizes.where(F.col("count") > above).select("cell"), "crowded")
-
-
-def _in_cells(rows: DataFrame, cells: DataFrame, inside: bool = True) -> DataFrame:
-    return lookup_join(rows, cells, ["cell"], "left_semi" if inside else "left_anti")
-
-
-def _boxes_in_reach(probes: DataFrame, boxes: DataFrame, reach: Reach) -> DataFrame:
-    return lookup_join(probes, boxes, ["cell"]).where(reach.covers(geo.squared_to_box()))
-
-
-def _sites_in_reach(probes: DataFrame, others: DataFrame, reach: Reach) -> DataFrame:
-    points = others.withColumnsRenamed({axis: f"other_{axis}" for axis in geo.AXES})
-    return lookup_join(probes, points, ["cell"]).where(reach.covers(geo.squared_to_other()))
-
-
-def _matches(
-    probes: DataFrame,
-    others: DataFrame,
-    reach: Reach,
-    merge: Callable[[str], Column],
-    crowded_above: int,
-) -> Iterator[DataFrame]:
-    """The matches between probes and the other sites, as one frame per kind and size of box."""
-    for splits in range(1, _MOST_SPLITS + 1):
-        crowded = _crowded_cells(others, crowded_above)
-        if crowded.isEmpty():
-            break
-        yield _sites_in_reach(probes, _in_cells(others, crowded, inside=False), reach)
-        if splits == 1:
-            # Probes into crowds cost far more than the rest: set them apart and deal them evenly.
-            tasks = shuffle_partitions(probes.sparkSession)
-            probes = materialize(_in_cells(probes, crowded).repartition(tasks), "probes")
-        part = F.xxhash64("cell", "other_day", geo.cube(reach.side_km(splits)))
-        crowds = materialize(_in_cells(others, crowded).withColumn("part", part), "crowds")
-        boxes = crowds.groupBy("cell", "part", "other_day").agg(
-            merge("other_value").alias("other_value"), *geo.box_aggregates()
-        )
-        met = _boxes_in_reach(probes, materialize(boxes, "boxes"), reach)
-        yield met.where(reach.covers_box())
-        on_rim = met.where(~reach.covers_box())
-        if on_rim.isEmpty():
-            return
-        probes = on_rim.withColumn("cell", F.col("part")).select(*probes.columns)
-        others = crowds.withColumn("cell", F.col("part")).drop("part")
-        crowded_above = min(crowded_above, _PART_CROWDED_ABOVE)
-    yield _sites_in_reach(probes, others, reach)
-
-
-def close_sites(
-    sites: DataFrame,
-    reach: Reach,
-    keep: Sequence[str],
-    value: tuple[Callable[[str], Column], str],
-    summarise: Callable[[DataFrame], DataFrame],
-    crowded_above: int = CROWDED_ABOVE,
-) -> DataFrame:
-    """A summary of each site with the sites close to it, some of them merged into boxes.
-
-    ``sites`` has ``day`` and a position, and is read several times. ``value`` is an aggregate and
-    a column. A *match* holds a site's ``keep`` and ``day`` with ``other_day`` and ``other_value``:
-    that aggregate over sites of that day which are all close to the site and near one another.
-    Every close site is in exactly one match. Matches are never stored: they flow straight into
-    the aggregation ``summarise``, which must accept its own results as well.
-    """
-    merge, column = value
-    others = sites.select(
-        reach.cell(reach.period(F.col("day")), geo.cube(reach.side_km(0))).alias("cell"),
-        F.col("day").alias("other_day"),
-        F.col(column).alias("other_value"),
-        *geo.AXES,
-    )
-    matches = _matches(_probes(sites, reach, keep), others, reach, merge, crowded_above)
-    first, *more = map(summarise, matches)
-    return summarise(reduce(DataFrame.unionByName, more, first)) if more else first
-
-
 def near_repeat_incidents(
-    documents: DataFrame, radius_km: float = 5.0, days: int = 14, crowded_above: int = CROWDED_ABOVE
+    documents: DataFrame, radius_km: float = 5.0, days: int = 14
 ) -> DataFrame:
     """Per dated, located incident: how many happened close by in the ``days`` before, and when."""
-    site = ["day", "lat", "lon"]
     points = _dated_points(documents)
-    sites = materialize(points.groupBy(*site).count().withColumns(geo.position()), "sites")
-
-    def add_up(matches: DataFrame) -> DataFrame:
-        return matches.groupBy(*site).agg(
-            F.sum("other_value").alias("other_value"), F.max("other_day").alias("other_day")
-        )
-
-    reach = Reach(radius_km, 1, days)
-    repeats = close_sites(sites, reach, ["lat", "lon"], (F.sum, "count"), add_up, crowded_above)
-    return lookup_join(points, materialize(repeats, "repeats"), site, "left").select(
+    merged = points.groupBy(*_SITE).agg(F.count("*").alias("records"))
+    sites = materialize(merged.withColumns(geo.position()), "sites")
+    reach = Reach(radius_km, min_days=1, max_days=days)
+    repeats = close_sites(sites, reach, ["lat", "lon"], label="day", summarise=_total_and_latest)
+    return lookup_join(points, materialize(repeats, "repeats"), _SITE, "left").select(
         "eventid",
         F.date_from_unix_date("day").alias("incident_date"),
-        or_zero("other_value").alias("forerunners"),
-        (F.col("day") - F.col("other_day")).alias("days_since_last"),
+        or_zero("records").alias("forerunners"),
+        (F.col("day") - F.col("label")).alias("days_since_last"),
     )
 
 
 def _distinct_links(matches: DataFrame) -> DataFrame:
-    links = matches.select("node", "other_value")
-    return links.where(F.col("node") != F.col("other_value")).distinct()
+    return matches.where(F.col("node") != F.col("label")).select("node", "label").distinct()
 
 
 def _clique(kind: Sequence[str], radius_km: float) -> Column:
@@ -197,7 +60,7 @@ def _clique(kind: Sequence[str], radius_km: float) -> Column:
 
 
 def same_incident_clusters(
-    documents: DataFrame, radius_km: float = 1.5, days: int = 1, crowded_above: int = CROWDED_ABOVE
+    documents: DataFrame, radius_km: float = 1.5, days: int = 1
 ) -> DataFrame:
     """Records that probably describe one incident or episode, under their cluster's first id.
 
@@ -213,8 +76,8 @@ def same_incident_clusters(
         ),
         "sites",
     )
-    reach = Reach(radius_km, 0, days, kind)
-    links = close_sites(sites, reach, ["node"], (F.min, "node"), _distinct_links, crowded_above)
+    reach = Reach(radius_km, min_days=0, max_days=days, same=kind)
+    links = close_sites(sites, reach, ["node"], label="node", summarise=_distinct_links)
     components = connected_components(materialize(links.toDF("node", "other"), "links"))
     nodes = (
         sites.groupBy("node")

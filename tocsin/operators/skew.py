@@ -37,6 +37,12 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def salt(columns: Sequence[str], parts: Column) -> Column:
+    """A number from 0 to below ``parts``, from a hash of ``columns``, so a retry deals alike."""
+    # Were it nullable, a join on it would add a filter that computes ``columns`` once more.
+    return F.coalesce(F.pmod(F.xxhash64(*columns), parts), F.lit(0)).cast("int")
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hashes of the keys with too many rows for one task, and their estimated rows.
 
@@ -59,8 +65,7 @@ def salted_join(
     """Shuffle-join on ``keys``, dealing each hot key of ``left`` out over many tasks.
 
     Only the hot keys' rows of ``right`` are copied. Which keys count as hot affects the balance,
-    never the result. The salt is a hash of the left row, so a retried task deals alike; ``left``
-    should therefore have a column that tells its rows apart.
+    never the result. Equal rows get equal salt, so ``left`` needs a column that tells them apart.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
@@ -70,7 +75,7 @@ def salted_join(
     wanted = math.ceil(max(hot.values()) / limit_of(left.sparkSession, HOT_KEY_ROWS))
     is_hot = is_among(hot, keys)
     salts = F.when(is_hot, 4 * min(wanted, shuffle_partitions(left.sparkSession))).otherwise(1)
-    dealt = left.withColumn("_salt", F.pmod(F.hash(*left.columns), salts))
+    dealt = left.withColumn("_salt", salt(left.columns, salts))
     copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
@@ -96,7 +101,7 @@ def with_group_totals(
     to. Groups are cut into a fixed number of parts by ``spread_by``. Keys must not be null.
     """
     parts = 4 * shuffle_partitions(rows.sparkSession)
-    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(parts)))
+    dealt = rows.withColumn("_salt", salt([spread_by], F.lit(parts)))
     whole_group = Window.partitionBy(*keys)
     per_part = (
         dealt.groupBy(*keys, "_salt")
