@@ -1,4 +1,4 @@
-"""Small frames of constants, made without starting a Python worker."""
+"""Small frames of constants, made without starting a Python worker, and names for columns."""
 
 from collections.abc import Iterable
 
@@ -21,3 +21,12 @@ def one_row(spark: SparkSession, **constants: object) -> DataFrame:
 def one_row_each(spark: SparkSession, name: str, values: Iterable[object]) -> DataFrame:
     """A frame with the column ``name`` and one row per value."""
     return one_row(spark, values=list(values)).select(F.explode("values").alias(name))
+
+
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that none of the columns of ``rows`` has, in any case."""
+    taken = {name.lower() for name in rows.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name = f"_{name}"
+    return name

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from tocsin.frames import unused_name
 from tocsin.session import BROADCAST_BYTES, HOT_KEY_ROWS, limit_of, shuffle_partitions
 
 _WORD_BYTES = 8
@@ -37,7 +38,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def salt(columns: Sequence[str], parts: Column) -> Column:
+def salt(columns: Sequence[str | Column], parts: Column) -> Column:
     """A number from 0 to below ``parts``, from a hash of ``columns``, so a retry deals alike."""
     # Were it nullable, a join on it would add a filter that computes ``columns`` once more.
     return F.coalesce(F.pmod(F.xxhash64(*columns), parts), F.lit(0)).cast("int")
@@ -60,12 +61,17 @@ def is_among(hot: Mapping[int, int], keys: Sequence[str]) -> Column:
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str | Column] = (),
 ) -> DataFrame:
     """Shuffle-join on ``keys``, dealing each hot key of ``left`` out over many tasks.
 
     Only the hot keys' rows of ``right`` are copied. Which keys count as hot affects the balance,
-    never the result. Equal rows get equal salt, so ``left`` needs a column that tells them apart.
+    never the result. The salt comes from ``spread_by``, or else from all columns of ``left``, so
+    these must tell a hot key's rows apart.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
@@ -75,18 +81,23 @@ def salted_join(
     wanted = math.ceil(max(hot.values()) / limit_of(left.sparkSession, HOT_KEY_ROWS))
     is_hot = is_among(hot, keys)
     salts = F.when(is_hot, 4 * min(wanted, shuffle_partitions(left.sparkSession))).otherwise(1)
-    dealt = left.withColumn("_salt", salt(left.columns, salts))
-    copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    name = unused_name(left, "salt")
+    dealt = left.withColumn(name, salt(spread_by or left.columns, salts))
+    copied = right.withColumn(name, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [*keys, name], how).drop(name)
 
 
 def lookup_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str | Column] = (),
 ) -> DataFrame:
     """Join without shuffling ``left`` if ``right`` is measured to be small, else with salt."""
     if fits_broadcast(right):
         return left.join(F.broadcast(right), list(keys), how)
-    return salted_join(left, right, keys, how)
+    return salted_join(left, right, keys, how, spread_by)
 
 
 def with_group_totals(
