@@ -7,16 +7,12 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tests.builders import SCHEMAS
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -53,3 +49,11 @@ def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
     for row, wanted in zip(_sorted_rows(found), _sorted_rows(expected)):
         assert row == wanted or all(map(_agree, row, wanted)), f"{row} instead of {wanted}"
     assert found.num_rows == expected.num_rows, f"{found.num_rows} of {expected.num_rows} rows"
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """Run ``rows``, and tell how many rows its scans decoded. Adaptive execution must be off."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(at) for at in range(leaves.size()))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)

@@ -37,5 +37,5 @@ def _expanded(source: Traversable) -> str:
 
 def result_sql(query: Query) -> str | None:
     """DuckDB SQL for a query's result, over views named like the tables; None if there is none."""
-    source = resources.files(query.__module__.rpartition(".")[0]) / f"{query.__name__}.sql"
+    source = resources.files(query.__module__) / f"{query.__name__}.sql"
     return _expanded(source) if source.is_file() else None

@@ -4,6 +4,7 @@ from pyspark.sql.types import (
     BinaryType,
     BooleanType,
     DataType,
+    DecimalType,
     DoubleType,
     IntegerType,
     LongType,
@@ -65,6 +66,8 @@ LOG_SCHEMA = struct_of(
     key=BinaryType(),
     value=BinaryType(),
 )
+# Holds an order that is made of several parts, such as a time, a partition and an offset.
+WIDE_SEQ = DecimalType(38, 0)
 LOG_POSITION = ("msg_seq", "topic_partition", "topic_offset")
 
 # The declared fields of a stored document.

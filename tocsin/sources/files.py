@@ -2,10 +2,13 @@
 
 import re
 import uuid
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from functools import lru_cache
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaClass, JavaObject
+from pyarrow.fs import FileSystem
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +38,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(target).toString()
 
 
+def task_file_system(location: str) -> tuple[FileSystem, str]:
+    """A ``qualified`` path as Python tasks reach it: a file system and a path in it."""
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", location), safe=":/@"))
+
+
 def literal_glob(path: str) -> str:
     """A glob pattern that matches ``path`` and nothing else."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -74,16 +82,15 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(target).getLength()
 
 
-def write_whole(rows: DataFrame, path: str, **options: object) -> None:
-    """Write a new Parquet folder that appears complete or not at all.
+@contextmanager
+def appearing_whole(spark: SparkSession, path: str) -> Iterator[str]:
+    """A hidden sibling of ``path`` to fill, which takes that name if the block ends well.
 
-    The rows go to a hidden sibling first, which then takes the final name. Nothing that exists
-    is overwritten.
+    Nothing that exists is overwritten.
     """
-    spark = rows.sparkSession
     staging_name = f"_writing-{uuid.uuid4().hex}"
     staging = f"{path.rpartition('/')[0]}/{staging_name}"
-    rows.write.options(**options).parquet(staging)
+    yield staging
     file_system, target = locate(spark, path)
     if file_system.exists(target):
         raise FileExistsError(f"another writer has created {path}")
@@ -91,3 +98,34 @@ def write_whole(rows: DataFrame, path: str, **options: object) -> None:
     # Renaming onto a folder that has appeared since the check moves the rows inside it.
     if not renamed or exists(spark, f"{path}/{staging_name}"):
         raise OSError(f"could not commit {path}")
+
+
+def write_whole(rows: DataFrame, path: str, **options: object) -> None:
+    """Write a new Parquet folder that appears complete or not at all."""
+    with appearing_whole(rows.sparkSession, path) as staging:
+        rows.write.options(**options).parquet(staging)
+
+
+class OwnFolders:
+    """Makes new folders whole, and can remove them again. It never removes any other."""
+
+    def __init__(self) -> None:
+        self._made: list[str] = []
+
+    @contextmanager
+    def appearing(self, spark: SparkSession, path: str) -> Iterator[str]:
+        with appearing_whole(spark, path) as staging:
+            yield staging
+        self._made.append(path)
+
+    def write(self, rows: DataFrame, path: str) -> None:
+        with self.appearing(rows.sparkSession, path) as staging:
+            rows.write.parquet(staging)
+
+    def keep_only(self, spark: SparkSession, needed: Sequence[str]) -> None:
+        """Remove those of the folders made here that neither are nor hold one of ``needed``."""
+        for path in list(self._made):
+            if not any(f"{each}/".startswith(f"{path}/") for each in needed):
+                file_system, folder = locate(spark, path)
+                file_system.delete(folder, True)
+                self._made.remove(path)
