@@ -20,6 +20,9 @@ PAYLOADS = [
     (b'{"eventid": 12}', "12", None, False, None),
     (b'{"eventid": 19830326000001.50}', "19830326000001.50", None, False, None),
     (b'{"eventid": 1e3}', "1e3", None, False, None),
+    (b'{"eventid": 1e400}', "1e400", None, False, None),
+    (b'{"eventid": -0}', "-0", None, False, None),
+    (b'{"eventid": {"eventid":1}}', '{"eventid":1}', None, False, None),
     (b'{"eventid": [1,true]}', "[1,true]", None, False, None),
     (b'{"eventid": "a", "eventid": "b", "nkill": "x", "nkill": 2}', "b", 2, False, None),
     (b'{"eventid": "a", "nkill": 2, "nkill": "x"}', "a", None, True, "bad_type"),

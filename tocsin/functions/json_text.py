@@ -34,8 +34,14 @@ def ends_at_first_brace(text: Column) -> Column:
     return F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
 
 
+def may_be_respelled(parsed: Column) -> Column:
+    """Whether the parser may have made a text from a number such as 1.50, -0 or 1e400."""
+    is_fraction = parsed.contains(".") & parsed.rlike(r"\A-?[0-9]+\.")
+    return is_fraction | parsed.isin("0", '"Infinity"', '"-Infinity"')
+
+
 def with_numbers_quoted(text: Column, keys: Iterable[str]) -> Column:
-    """Put quotes around the numbers under ``keys``; the parser would respell ``1.50``."""
+    """Put quotes around the numbers under ``keys``, at any depth, to keep their spelling."""
     return F.regexp_replace(text, rf'("(?:{"|".join(keys)})"\s*:\s*)({_NUMBER})', '$1"$2"')
 
 

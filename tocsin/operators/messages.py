@@ -48,20 +48,25 @@ def _is_routine(text: Column, typed: Column, text_fields: Sequence[str]) -> Colu
     """Whether the typed parse tells the whole story: no fault, no tail, no respelled number."""
     routine = typed["defect"].isNull() & json_text.ends_at_first_brace(text)
     for name in text_fields:
-        is_fraction = typed[name].contains(".") & typed[name].rlike(r"\A-?[0-9]+\.")
-        routine &= ~is_fraction.eqNullSafe(True)
+        routine &= ~json_text.may_be_respelled(typed[name]).eqNullSafe(True)
     return routine.eqNullSafe(True)
 
 
-def _checked_fields(text: Column, untyped: Column, fields: Sequence[str]) -> Column:
-    """The fields and defect of a message whose int fields were parsed as whatever they hold."""
-    values = {name: untyped[name] for name in fields}
-    has_misfit = untyped["defect"].isNotNull()
-    for name in (name for name in fields if name in INT_FIELDS):
+def _checked_fields(text: Column, untyped: Column, quoted: Column, fields: Sequence[str]) -> Column:
+    """The fields and defect of a message whose int fields were parsed as whatever they hold.
+
+    ``quoted`` is a parse with the numbers in quotes. It keeps their spelling, but would alter an
+    object or array, so it serves for scalars only.
+    """
+    values, has_misfit = {}, untyped["defect"].isNotNull()
+    for name in fields:
         held = untyped[name]
-        is_integer = F.schema_of_variant(held) == "BIGINT"
-        values[name] = F.when(is_integer, F.try_variant_get(held, "$", "int"))
-        has_misfit |= held.isNotNull() & ~F.is_variant_null(held) & values[name].isNull()
+        if name in INT_FIELDS:
+            is_integer = F.schema_of_variant(held) == "BIGINT"
+            values[name] = F.when(is_integer, F.try_variant_get(held, "$", "int"))
+            has_misfit |= held.isNotNull() & ~F.is_variant_null(held) & values[name].isNull()
+        else:
+            values[name] = F.when(held.substr(1, 1).isin("{", "["), held).otherwise(quoted[name])
     defect = (
         F.when(text.isNull() | matches(text, r"\s*"), EMPTY)
         .when(untyped.isNull(), NOT_OBJECT)
@@ -81,13 +86,16 @@ def decode_events(messages: DataFrame, fields: Sequence[str] = MESSAGE_FIELDS) -
     """
     text, typed, routine = F.col("_text"), F.col("_typed"), F.col("_routine")
     text_fields = [name for name in fields if name not in INT_FIELDS]
-    untyped = _parse(json_text.with_numbers_quoted(text, text_fields), fields, VariantType())
-    decoded = F.when(routine, typed).otherwise(_checked_fields(text, F.col("_untyped"), fields))
+    untyped = _parse(text, fields, VariantType())
+    quoted = _parse(json_text.with_numbers_quoted(text, text_fields), text_fields, StringType())
+    checked = _checked_fields(text, F.col("_untyped"), F.col("_quoted"), fields)
+    decoded = F.when(routine, typed).otherwise(checked)
     return (
         messages.withColumn("_text", payload_text())
         .withColumn("_typed", _parse(text, fields, IntegerType()))
         .withColumn("_routine", _is_routine(text, typed, text_fields))
         .withColumn("_untyped", F.when(~routine & json_text.is_json_object(text), untyped))
+        .withColumn("_quoted", F.when(F.col("_untyped").isNotNull(), quoted))
         # A later filter would be pushed below a plain projection and parse once more.
         .select(*messages.columns, F.inline(F.array(decoded)))
     )
