@@ -191,19 +191,42 @@ def test_held_out_answers_have_no_influence(store, model, field, held_out, other
     assert after == [pytest.approx(row) for row in before]
 
 
-def test_topics_separate_two_vocabularies(spark):
+def themed_summaries(spark, sizes):
+    """Per year, that many summaries from a vocabulary of the year's own."""
     draw = np.random.default_rng(1)
-    themes = {1990: [f"sea{n}" for n in range(40)], 2020: [f"hill{n}" for n in range(40)]}
     rows = [
-        {"iyear": year, "summary": "the " + " ".join(draw.choice(words, 6))}
-        for year, words in themes.items()
-        for _ in range(450)
+        {"iyear": year, "summary": "the " + " ".join(f"y{year}w{n}" for n in draw.choice(40, 6))}
+        for year, size in sizes.items()
+        for _ in range(size)
     ]
-    stored = documents(spark, *rows, {"summary": "the"})
-    found = topics.summary_topics(stored, ["the"], k=2).toPandas()
-    assert found.groupby("iyear").share.sum().tolist() == pytest.approx([1, 1])
-    leading = found[found.share > 0.7].set_index("iyear").top_terms
-    assert all(set(leading[year].split()) <= set(words) for year, words in themes.items())
+    return documents(spark, *rows, {"iyear": 1, "summary": "the"}, {"iyear": 1})
+
+
+@pytest.mark.parametrize(
+    "sizes, k", [({1990: 450, 2020: 450}, 2), ({1990: 15_000, 2000: 15_000, 2020: 30}, 4)]
+)
+def test_topics_separate_vocabularies_however_rare(spark, sizes, k):
+    found = topics.summary_topics(themed_summaries(spark, sizes), ["the"], k).toPandas()
+    assert found.groupby("iyear").led.sum().to_dict() == {1: 1} | sizes
+    assert found.groupby("iyear").share.sum().tolist() == pytest.approx([1] * (len(sizes) + 1))
+    assert found[found.iyear == 1].topic_no.isna().all()
+    for row in found[found.iyear > 1].itertuples():
+        assert all(term.startswith(f"y{row.iyear}") for term in row.top_terms.split())
+
+
+def test_topics_do_not_depend_on_how_the_rows_are_dealt(store):
+    one, other = (topics.summary_topics(rows, [], k=4) for rows in (store, store.repartition(6)))
+    assert tuples(one) == tuples(other)
+
+
+def test_all_of_many_oddities_are_listed(spark):
+    usual = [{"country_txt": f"c{n}", "region_txt": "North", "gname": f"g{n}"} for n in range(150)]
+    odd = [
+        row | {"eventid": f"odd{n:03d}", "region_txt": "South", "gname": f"g{(n + 1) % 150}"}
+        for n, row in enumerate(usual)
+    ]
+    found = anomalies.unusual_incidents(documents(spark, *usual * 60, *odd))
+    assert tuples(found, "eventid") == [(row["eventid"],) for row in odd]
 
 
 def test_an_odd_pairing_is_ranked_first_and_explained(spark):
@@ -218,7 +241,8 @@ def test_an_odd_pairing_is_ranked_first_and_explained(spark):
         arson | {"eventid": "weapon", "weaptype1_txt": "Small Arms"},
         raid | {"eventid": "toll", "nkill": 1},
     )
-    assert tuples(anomalies.unusual_incidents(stored), "position", "eventid", "main_reason") == [
-        (1, "weapon", "weapon_for_attack"),
-        (2, "toll", "casualties_for_attack"),
+    ranked = anomalies.unusual_incidents(stored, min_bits=1).collect()
+    assert [(row.eventid, row.main_reason) for row in ranked] == [
+        ("weapon", "weapon_for_attack"),
+        ("toll", "casualties_for_attack"),
     ]

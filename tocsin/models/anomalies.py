@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tocsin.functions.casualties import casualties
 from tocsin.functions.coercion import or_zero
 from tocsin.functions.labels import folded, is_named
-from tocsin.operators.ranking import top_rows
 from tocsin.operators.skew import lookup_join, with_group_totals
 from tocsin.scratch import materialize
 
@@ -101,8 +100,10 @@ def score_unusualness(documents: DataFrame) -> DataFrame:
     )
 
 
-def unusual_incidents(documents: DataFrame, k: int = 100) -> DataFrame:
-    """A review list: the ``k`` most unusual incidents, in order."""
-    unusual = score_unusualness(documents).where(F.col("score") > 0)
-    ranked = top_rows(unusual, [F.desc("score"), "eventid"], k)
-    return ranked.select("position", *unusual.columns)
+def unusual_incidents(documents: DataFrame, min_bits: float = 10.0) -> DataFrame:
+    """A review list, most unusual first: every incident with a score of at least ``min_bits``.
+
+    At 10 bits, an incident's mix of values is a thousand times less likely than a typical one.
+    """
+    unusual = materialize(score_unusualness(documents).where(F.col("score") >= min_bits), "unusual")
+    return unusual.orderBy(F.desc("score"), "eventid")

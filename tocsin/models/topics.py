@@ -1,93 +1,150 @@
-"""Themes of the summaries, by latent Dirichlet allocation."""
+"""Themes of the summaries, by spherical k-means over hashed terms weighted by their rarity.
 
-from collections.abc import Sequence
+Themes are added one at a time, each from the summaries that hold one *seed* term. Seeds alternate
+between the term that the present themes explain worst in total, which splits a common theme, and
+the commonest term of the summaries that resemble no theme at all, which finds a rare one.
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+Every pass reads every summary, nothing is drawn at random, and all sums are of integers. The themes
+thus depend on the summaries alone, not on their files or order.
+"""
+
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
 
-from tocsin.frames import no_rows
 from tocsin.functions.text import distinct_terms
-from tocsin.schemas import struct_of
+from tocsin.operators.ranking import top_per_group
+from tocsin.operators.skew import lookup_join
 from tocsin.scratch import materialize
 
-THEME_SCHEMA = struct_of(
-    topic_no=IntegerType(),
-    top_terms=StringType(),
-    iyear=IntegerType(),
-    region_txt=StringType(),
-    summaries=LongType(),
-    led=LongType(),
-    share=DoubleType(),
-)
-
-_VOCABULARY_SIZE = 5000
-# A term in a greater share of the summaries is boilerplate, and one in a smaller share is noise.
-_BOILERPLATE_SHARE = 0.2
-_NOISE_SHARE = 0.002
+_BUCKETS = 1 << 17
+_REFINING_PASSES = 3
 _TERMS_SHOWN = 8
-_STEPS = 20
+# Weights are summed as whole multiples of one over this.
+_UNIT = 1 << 16
+# A summary with a lower cosine resembles no theme; so many with a term in common make a new one.
+_STRANGE_BELOW = 0.01
+_LEAST_STRANGERS = 5
+_NO_SEED = -1
+
+
+class _Model(NamedTuple):
+    """Each bucket's inverse document frequency, a unit vector per theme, and a new theme's seed."""
+
+    rarity: np.ndarray
+    centres: np.ndarray
+    seed: int = _NO_SEED
+
+
+class _Fit(NamedTuple):
+    """Each row's ``theme``. Per term: its ``row``, ``bucket`` and ``weight``, and how it fits."""
+
+    theme: np.ndarray
+    row: np.ndarray
+    bucket: np.ndarray
+    weight: np.ndarray
+    unexplained: np.ndarray
+    is_strange: np.ndarray
+
+
+def _fit(model: _Model, summaries: pa.ListArray) -> _Fit:
+    row, bucket = summaries.value_parent_indices().to_numpy(), summaries.flatten().to_numpy()
+    rarity = model.rarity[bucket].astype(float)
+    weight = rarity / np.sqrt(np.bincount(row, rarity**2))[row]
+    cosines = [np.bincount(row, weight * each[bucket], len(summaries)) for each in model.centres]
+    nearest, cosine = np.argmax(cosines, axis=0), np.max(cosines, axis=0)[row]
+    has_seed = np.bincount(row, bucket == model.seed, len(summaries)) > 0
+    missed = weight - cosine * model.centres[nearest[row], bucket]
+    theme, stays = np.where(has_seed, len(model.centres), nearest), ~has_seed[row]
+    return _Fit(theme, row, bucket, weight, stays * missed**2, stays & (cosine < _STRANGE_BELOW))
 
 
-def _vocabulary(texts: DataFrame) -> list[str]:
-    """The terms that can carry a theme, commonest first."""
-    total = texts.count()
-    telling = F.col("count").between(_NOISE_SHARE * total, max(_BOILERPLATE_SHARE * total, 1))
-    # A plain explode would add a filter for empty lists, which tokenises each text again.
-    counts = texts.select(F.explode_outer("terms").alias("term")).groupBy("term").count()
-    words = counts.where(telling & F.col("term").rlike(r"\p{L}{2}"))
-    return [row.term for row in words.orderBy(F.desc("count"), "term").take(_VOCABULARY_SIZE)]
+def _dense_sums(cells: DataFrame, size: int) -> np.ndarray:
+    """The sum of ``amount`` for each ``cell`` below ``size``."""
+    found = cells.groupBy("cell").agg(F.sum("amount")).toArrow()
+    return np.bincount(found[0].to_numpy(), found[1].to_numpy(), size)
 
 
-def _theme_names(model: LDAModel, vocabulary: list[str]) -> list[str]:
-    weights = model.topicsMatrix().toArray().T
-    return [
-        " ".join(vocabulary[index] for index in (-row).argsort()[:_TERMS_SHOWN]) for row in weights
-    ]
+def _tally(summaries: DataFrame, model: _Model) -> np.ndarray:
+    """One pass. By bucket: the unexplained weight, the strangers, and then each theme's weight."""
+    size = (2 + len(model.centres) + (model.seed != _NO_SEED)) * _BUCKETS
 
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(size, np.int64)
+        for batch in batches:
+            fit = _fit(model, batch["buckets"])
+            lines = (0, fit.unexplained), (1, fit.is_strange), (2 + fit.theme[fit.row], fit.weight)
+            for line, amount in lines:
+                np.add.at(sums, line * _BUCKETS + fit.bucket, (amount * _UNIT).astype(np.int64))
+        cells = np.flatnonzero(sums)
+        yield pa.record_batch({"cell": cells, "amount": sums[cells]})
 
-def summary_topics(
-    documents: DataFrame, stop_words: Sequence[str], k: int = 10, seed: int = 7
-) -> DataFrame:
-    """Learn ``k`` themes and follow them through every year and region, unknown ones included.
+    cells = summaries.select("buckets").mapInArrow(add_up, "cell bigint, amount bigint")
+    return _dense_sums(cells, size).reshape(-1, _BUCKETS) / _UNIT
 
-    ``top_terms`` names the theme. Of a year's and region's ``summaries``, ``led`` have it as their
-    main theme, and ``share`` is its mean part of them; the ``k`` shares add up to 1. A summary
-    without any word of the vocabulary has no theme and isn't counted.
+
+def _unit_rows(vectors: Sequence[np.ndarray]) -> np.ndarray:
+    return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(1e-9)).astype(np.float32)
+
+
+def _learn(summaries: DataFrame, k: int) -> _Model:
+    occurrences = summaries.select(F.explode("buckets").alias("cell"), F.lit(1).alias("amount"))
+    holding = _dense_sums(occurrences, _BUCKETS)
+    rarity = np.log((summaries.count() + 2) / (holding + 1)).astype(np.float32)
+    model = _Model(rarity, _unit_rows([holding * rarity]))
+    for step in range(k - 1 + _REFINING_PASSES):
+        unexplained, strangers, *themes = _tally(summaries, model)
+        seeks_rare = step % 2 and strangers.max() >= _LEAST_STRANGERS
+        merit = strangers if seeks_rare else unexplained
+        seed = merit.argmax() if step < k - 1 and merit.any() else _NO_SEED
+        model = _Model(rarity, _unit_rows(themes), seed)
+    return model
+
+
+def _theme_names(themed: DataFrame) -> DataFrame:
+    """Each theme's ``top_terms``: those that are both frequent in it and rare outside it."""
+    counts = themed.select("topic_no", F.explode("terms").alias("term")).groupBy("topic_no", "term")
+    here = F.col("count")
+    score = here * (here / F.sum(here).over(Window.partitionBy("term"))) ** 2
+    scored = counts.count().withColumn("score", score)
+    best = top_per_group(scored, ["topic_no"], [F.desc("score"), "term"], _TERMS_SHOWN)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "term")))["term"]
+    return best.groupBy("topic_no").agg(F.array_join(in_order, " ").alias("top_terms"))
+
+
+def summary_topics(documents: DataFrame, stop_words: Sequence[str], k: int = 10) -> DataFrame:
+    """Learn up to ``k`` themes and follow them through every year and region, unknown ones too.
+
+    ``top_terms`` names the theme. Of a year's and region's ``summaries``, ``led`` belong to it,
+    which is their ``share``. Summaries without any term have a row of their own, without a theme,
+    so the shares add up to 1.
     """
-    spark = documents.sparkSession
-    texts = documents.where(F.col("summary").isNotNull()).select(
-        "eventid", "iyear", "region_txt", distinct_terms("summary", stop_words).alias("terms")
+    bucket_of_each = F.transform("terms", lambda term: F.pmod(F.hash(term), F.lit(_BUCKETS)))
+    summaries = materialize(
+        documents.where(F.col("summary").isNotNull())
+        .select("iyear", "region_txt", distinct_terms("summary", stop_words).alias("terms"))
+        .withColumn("buckets", F.array_distinct(bucket_of_each)),
+        "summary-terms",
     )
-    vocabulary = _vocabulary(texts)
-    if not vocabulary:
-        return no_rows(spark, THEME_SCHEMA)
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    vectors = counter.transform(texts).drop("terms")
-    cores = spark.sparkContext.defaultParallelism
-    if len(documents.inputFiles()) < cores:
-        # Inference costs far more than reading, so even a few files should occupy every core.
-        vectors = vectors.repartition(cores, "eventid").sortWithinPartitions("eventid")
-    vectors = materialize(vectors, "term-vectors")
-    # The steps' mini-batches add up to one pass over the summaries.
-    model = LDA(
-        k=k, seed=seed, maxIter=_STEPS, subsamplingRate=1 / _STEPS, learningOffset=1.0
-    ).fit(vectors)
-    mixes = model.transform(vectors).select(
-        "iyear", "region_txt", vector_to_array("topicDistribution").alias("mix")
+    model = _learn(summaries, k)
+
+    @F.arrow_udf("int")
+    def theme_of(buckets: pa.Array) -> pa.Array:
+        has_no_terms = buckets.value_lengths().to_numpy() == 0
+        return pa.array(_fit(model, buckets).theme, pa.int32(), mask=has_no_terms)
+
+    themed = summaries.withColumn("topic_no", theme_of("buckets"))
+    counts = (
+        themed.groupBy("topic_no", "iyear", "region_txt")
+        .agg(F.count("*").alias("led"))
+        .withColumn("summaries", F.sum("led").over(Window.partitionBy("iyear", "region_txt")))
     )
-    return (
-        mixes.select("*", F.posexplode_outer("mix").alias("topic_no", "part"))
-        .where(F.col("part") > 0)
-        .groupBy("topic_no", "iyear", "region_txt")
-        .agg(
-            F.count("*").alias("summaries"),
-            F.count_if(F.col("part") == F.array_max("mix")).alias("led"),
-            F.avg("part").alias("share"),
-        )
-        .withColumn("top_terms", F.get(F.lit(_theme_names(model, vocabulary)), "topic_no"))
-        .select(*THEME_SCHEMA.names)
+    names = materialize(_theme_names(themed), "theme-names")
+    return lookup_join(counts, names, ["topic_no"], "left").select(
+        *("topic_no", "top_terms", "iyear", "region_txt", "summaries", "led"),
+        (F.col("led") / F.col("summaries")).alias("share"),
     )

@@ -63,5 +63,5 @@ def summary_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusual_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred incidents with the most unusual mix of place, type, group and casualties."""
+    """Every incident with a very unusual mix of place, type, group and casualties."""
     return anomalies.unusual_incidents(load_documents(spark, data_dir))
