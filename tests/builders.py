@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tocsin.schemas import DERIVED_FIELDS, DOCUMENT_SCHEMA, LOG_SCHEMA, RAW_FIELDS
-from tocsin.session import BROADCAST_BYTES, HOT_KEY_ROWS, WHOLE_FILE_BYTES
+from tocsin.session import BROADCAST_BYTES, CSV_BLOCK_BYTES, HOT_KEY_ROWS
 
 START = datetime(2024, 3, 1, tzinfo=UTC)
 
@@ -19,7 +19,7 @@ START = datetime(2024, 3, 1, tzinfo=UTC)
 AS_IF_HUGE = {
     BROADCAST_BYTES: -1,
     HOT_KEY_ROWS: 5,
-    WHOLE_FILE_BYTES: 1400,
+    CSV_BLOCK_BYTES: 1400,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }

@@ -64,6 +64,10 @@ def test_bulk_jobs_and_search(spark, run, tmp_path):
         "republish --store @copy --topic @topic",
         f"index --store @copy {words}",
         f"search {words} --searches @saved_searches.parquet --output @hits",
+        "find --store @copy --searches @saved_searches.parquet --stop-words @stop_words.parquet",
+        "index-fields --store @copy --index @live --stop-words @stop_words.parquet",
+        "update-index --requests @index_requests.parquet --index @live"
+        " --stop-words @stop_words.parquet",
         "query --name ingest_audit --data @",
     ):
         assert run(line) == 0
@@ -71,6 +75,14 @@ def test_bulk_jobs_and_search(spark, run, tmp_path):
     assert tuples(spark.read.parquet(str(tmp_path / "hits")), "eventid") == [("b",)]
 
 
+def test_connector_options_reach_the_topic_and_the_engine(run, monkeypatch):
+    given = []
+    monkeypatch.setattr(cli, "mirror_incidents", lambda *ends: given.extend(ends))
+    topic, engine = "kafka://a:1/t?minPartitions=9", "--nodes n --engine-index i"
+    assert run(f"mirror --topic {topic} {engine} --engine-option es.x=a=b --checkpoint @c") == 0
+    assert [end.options for end in given[:2]] == [{"minPartitions": "9"}, {"es.x": "a=b"}]
+
+
 def test_a_missing_store_is_reported_as_a_failure(run, caplog):
     assert run("report --store @nowhere") == 1
     assert "nowhere" in caplog.text

@@ -4,6 +4,8 @@ import csv
 import io
 import os
 import random
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -13,10 +15,12 @@ from tests.streams import catch_up, crash_once
 from tocsin.jobs.end_to_end import exports_to_store
 from tocsin.jobs.ingest import ingest_exports
 from tocsin.operators.messages import decode_events
-from tocsin.session import WHOLE_FILE_BYTES, setting
+from tocsin.session import CSV_BLOCK_BYTES, setting
+from tocsin.sources import csv_records, listing
 from tocsin.sources.exports import ExportFolder, read_incident_csv, unpack_archive
 from tocsin.sources.topic import FolderTopic
 from tocsin.streaming.exports import watch_exports
+from tocsin.streaming.runner import StreamOptions
 
 
 def put(root: Path, folder: str, content: str, name: str = "incidents.csv") -> Path:
@@ -31,8 +35,8 @@ def root(tmp_path):
     return tmp_path / "down loads [new] 100%"
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 30, 1 << 20])
-def test_each_file_is_read_by_its_own_header(spark, root, whole_file_bytes):
+@pytest.mark.parametrize("block_bytes", [1, 30, 1 << 20])
+def test_each_file_is_read_by_its_own_header(spark, root, block_bytes):
     wide = ",".join(f"extra{number}" for number in range(150))
     cases = {
         "plain": ("eventid,city\n1,A\n", [("1", "A")]),
@@ -46,18 +50,22 @@ def test_each_file_is_read_by_its_own_header(spark, root, whole_file_bytes):
         "repeated": ("eventid,city\neventid,city\n", [("eventid", "city")]),
         "marked": ("\ufeffeventid,city\n9,霧\n", [("9", "霧")]),
         "wide": (f"eventid,{wide},city\n10,{wide},W\n", [("10", "W")]),
-        "long": (f"eventid,city\n11,{'x' * 200_000}\n", [("11", "x" * 200_000)]),
+        "leading-cr": ("eventid\na\n\rb\nc\rd\r", [("a", None), ("\rb", None), ("c\rd\r", None)]),
+        "quoted-cr": ('eventid,city\na,"x\r"\n"y\r",\r\n', [("a", "x\r"), ("y\r", None)]),
+        "unclosed": ('eventid,city\na,b\nc,"d\ne,f\n', [("a", "b"), ("c", "d\ne,f\n")]),
+        "after-quote": ('eventid,city\n"a"b"c,""\n', [('ab"c', None)]),
+        "_under/.dot": ("eventid\n13\n", [("13", None)]),
         "header-only": ("eventid,city\n", []),
         "empty": ("", []),
     }
     for folder, (content, _) in cases.items():
         put(root, folder, content)
     put(root, "plain", "eventid\nignored\n", name="old_incidents.csv")
-    with setting(spark, WHOLE_FILE_BYTES, whole_file_bytes):
-        records = read_incident_csv(spark, str(root)).orderBy("record_seq")
+    with setting(spark, CSV_BLOCK_BYTES, block_bytes):
+        records = read_incident_csv(spark, str(root)).orderBy("file_path", "position")
     assert [(row.file_path, row.eventid, row.city) for row in records.collect()] == [
         (f"{folder}/incidents.csv", *record)
-        for folder in sorted(cases)
+        for folder in sorted(cases, key=lambda folder: f"{folder}/")
         for record in cases[folder][1]
     ]
 
@@ -70,13 +78,13 @@ def test_a_large_file_is_split_even_inside_quoted_cells(spark, root):
         return "".join(draw.choices(pieces, k=draw.choice([0, 1, 3, 8, 8, 8, 400]))) or None
 
     rows = [(str(number), cell(), cell()) for number in range(200)]
+    rows.append(("long", "x" * 200_000, None))
     content = io.StringIO()
     csv.writer(content).writerows([("eventid", "city", "summary"), *rows])
     put(root, "large", "\n" * 600 + content.getvalue())
-    tiny_blocks = setting(spark, "spark.sql.files.maxPartitionBytes", 256)
-    with setting(spark, WHOLE_FILE_BYTES, 0), tiny_blocks:
+    with setting(spark, CSV_BLOCK_BYTES, 256):
         records = read_incident_csv(spark, str(root))
-    assert [row[1:] for row in tuples(records, "record_seq", "eventid", "city", "summary")] == rows
+    assert [row[1:] for row in tuples(records, "position", "eventid", "city", "summary")] == rows
 
 
 def test_an_archive_cannot_write_outside_its_folder(spark, tmp_path):
@@ -97,6 +105,34 @@ def test_ingest_counts_and_records_its_rejects(spark, root, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("block_bytes", [700, 1 << 20])
+def test_broken_files_are_rejected_and_the_rest_is_sent(
+    spark, root, tmp_path, monkeypatch, block_bytes
+):
+    monkeypatch.setattr(csv_records, "MOST_RECORD_BYTES", 300_000)
+    put(root, "good", "eventid\n1\n")
+    # Corrupted on purpose: a quote that never closes, and one that closes far too late.
+    put(root, "header", 'eventid,"iyear\n' + f"{'9' * 999}\n" * 200)
+    put(root, "record", 'eventid\n2\n"' + f"{'9' * 999}\n" * 400 + '"\n3\n')
+    topic, rejects = FolderTopic(spark, str(tmp_path / "topic")), str(tmp_path / "rejects")
+    with setting(spark, CSV_BLOCK_BYTES, block_bytes):
+        assert ingest_exports(ExportFolder(spark, str(root)), topic, rejects) == (3, 2)
+    assert tuples(decode_events(topic.read()), "eventid") == [("1",), ("2",), ("3",)]
+    assert tuples(spark.read.parquet(rejects), "file_path", "position", "bad_field") == [
+        ("header/incidents.csv", 0, "header"),
+        ("record/incidents.csv", 10, "record"),
+    ]
+
+
+def test_a_large_tree_is_listed_by_many_tasks(spark, root, monkeypatch):
+    monkeypatch.setattr(listing, "_FURTHER_FOLDERS", 2)
+    folders = [f"{n % 5}/_{n % 3}/{n}" for n in range(60)]
+    for folder in folders:
+        put(root, folder, "x")
+    found = ExportFolder(spark, str(root)).listing()
+    assert tuples(found) == sorted((f"{folder}/incidents.csv", 1) for folder in folders)
+
+
 def test_the_last_record_wins_and_a_second_run_changes_nothing(spark, root, tmp_path):
     put(root, "b", "eventid,nkill\n1,3\n1,4\n2,5\n")
     put(root, "a", "eventid,nkill\n" + "1,9\n" * 50 + "3,6\n")
@@ -113,7 +149,29 @@ def test_watching_publishes_each_file_once(spark, root, tmp_path):
 
     put(root, "new", "eventid,iday\n1,1\n2,x\n")
     crash_once(watch, tmp_path)
-    os.utime(put(root, "old", "eventid\n3\n"), (1e9, 1e9))
+    os.utime(put(root, "old/_hidden", "eventid\n3\n"), (1e9, 1e9))
     ledger = watch(catch_up(tmp_path))
-    assert tuples(ledger) == [("new/incidents.csv", 1, 1), ("old/incidents.csv", 1, 0)]
+    assert tuples(ledger) == [("new/incidents.csv", 1, 1), ("old/_hidden/incidents.csv", 1, 0)]
     assert tuples(decode_events(topic.read()), "eventid") == [("1",), ("3",)]
+
+
+def test_a_running_watch_sees_files_that_land_later(spark, root, tmp_path):
+    exports, topic = ExportFolder(spark, str(root)), FolderTopic(spark, str(tmp_path / "topic"))
+    options = StreamOptions(str(tmp_path / "checkpoint"), interval="1 second")
+
+    def after_batch(batch):
+        if batch.number:
+            options.stop.set()
+        else:
+            put(root, "later", "eventid\n2\n", "unfinished").rename(
+                root / "later" / "incidents.csv"
+            )
+
+    put(root, "first", "eventid\n1\n")
+    with ThreadPoolExecutor() as pool:
+        watching = replace(options, after_batch=after_batch)
+        running = pool.submit(watch_exports, exports, topic, str(tmp_path / "ledger"), watching)
+        try:
+            assert tuples(running.result(timeout=180), "sent") == [(1,), (1,)]
+        finally:
+            options.stop.set()

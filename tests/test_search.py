@@ -6,6 +6,7 @@ from tests.builders import documents, frame, tuples
 from tests.comparison import physical_plan
 from tocsin.jobs.index import build_index, open_index
 from tocsin.operators import search, text_index
+from tocsin.sources.live_index import LiveIndex
 
 STOP_WORDS = ["the", "of"]
 
@@ -68,3 +69,16 @@ def test_a_stored_index_ranks_like_the_summaries(spark, tmp_path, padding):
     assert tuples(from_index, "position", "eventid") == [(1, "e001"), (2, "e000"), (3, "e002")]
     assert tuples(from_index) == tuples(search.search_relevance(stored, asked, STOP_WORDS))
     assert ("In(term" in physical_plan(from_index)) == (padding == 0)
+
+
+def test_a_live_index_ignores_the_order_and_repeats_of_its_batches(spark, tmp_path):
+    index = LiveIndex(spark, str(tmp_path), ["the"])
+    index.build(documents(spark, {"summary": "port"}, {"gname": "The Port"}))
+    for seq, summary in ((2, "the fire, the fire"), (1, "port"), (2, "the fire, the fire")):
+        request = {"request_seq": seq, "eventid": "e000", "summary": summary}
+        index.apply(frame(spark, "index_requests", [request]))
+    assert tuples(index.postings(), "field", "term", "eventid", "freq", "positions") == [
+        ("gname", "port", "e001", 1, [1]),
+        ("gname", "the", "e001", 1, [0]),
+        ("summary", "fire", "e000", 2, [1, 3]),
+    ]

@@ -25,13 +25,16 @@ def test_the_newest_document_of_each_id_is_sent(spark, tmp_path):
     class Recorder(DataSource):
         def writer(self, schema, overwrite):
             assert not overwrite and self.options["es.resource"] == "incidents"
+            assert self.options["es.batch.write.refresh"] == "false"
+            assert self.options["es.batch.size.entries"] == "50"
             return Writer(self.options["es.mapping.id"])
 
     spark.dataSource.register(Recorder)
     topic = FolderTopic(spark, str(tmp_path / "topic"))
     log = [message(2, eventid="a", nkill=0, nwound=0), message(1, eventid="a"), message(3)]
     topic.append(frame(spark, "topic_messages", log))
-    index = SearchEngineIndex("nowhere", "incidents", connector=Recorder.name())
+    tuning = {"es.batch.size.entries": "50"}
+    index = SearchEngineIndex("nowhere", "incidents", tuning, connector=Recorder.name())
     mirror_incidents(topic, index, catch_up(tmp_path))
     sent = [row for file in tmp_path.glob("*.sent") for row in json.loads(file.read_text())]
     assert sent == [["a", "Low"]]

@@ -1,5 +1,6 @@
 """The keyed table, and the jobs that set up and change the store."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -8,17 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from tests.builders import documents, frame, tuples
-from tests.comparison import physical_plan
+from tests.comparison import physical_plan, rows_scanned
 from tocsin.jobs import store as jobs
 from tocsin.jobs.report import report_on_store
 from tocsin.schemas import struct_of
+from tocsin.session import setting
+from tocsin.sources import keyed_table
 from tocsin.sources.keyed_table import KeyedTable
 from tocsin.sources.store import incident_store, scan_incidents
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    keyed = KeyedTable(spark, str(tmp_path), struct_of(key=StringType(), value=LongType()), ["key"])
+    schema = struct_of(key=StringType(), value=LongType())
+    keyed = KeyedTable(spark, str(tmp_path / "it's [all] 100%"), schema, ["key"])
     keyed.reset()
     return keyed
 
@@ -61,15 +65,80 @@ def test_compaction_keeps_rows_versions_and_open_readers(table):
     assert [Path(folder).name for folder in table.superseded_folders()] == ["0000000001"]
 
 
-def test_few_changes_to_a_large_table_are_merged_by_broadcast(spark, table):
-    table.reset(spark.range(50_000).selectExpr("string(id) AS key", "id AS value"))
+@pytest.mark.parametrize(
+    "between_writes", [lambda table: None, KeyedTable.compact, KeyedTable.tidy]
+)
+def test_each_feed_keeps_its_order_whatever_other_feeds_do(table, monkeypatch, between_writes):
+    monkeypatch.setattr(keyed_table, "FOLD_AFTER", 2)
+    batch = [("corrected", 1, 50), ("unrelated", 0, 51)]
+    for feed, writes in [
+        ("stream", batch),
+        ("requests", [("corrected", 9, 10), ("merged", 10, 10)]),
+        ("stream", batch),
+        ("requests", [("merged", 3, 3), ("late", 3, 3)]),
+    ]:
+        upsert(table, *writes, feed=feed)
+        between_writes(table)
+    assert tuples(table.read()) == [("corrected", 9), ("late", 3), ("merged", 10), ("unrelated", 0)]
+
+
+def fill(table, n_rows):
+    table.reset(table.spark.range(n_rows).selectExpr("string(id) AS key", "id AS value"))
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_reading_moves_only_the_changes(table):
+    fill(table, 50_000)
     upsert(table, ("7", -1, 1), ("new", -2, 2))
     current = table.read()
-    assert "BroadcastHashJoin LeftAnti" in physical_plan(current)
+    tree = physical_plan(current).partition("\n\n")[0]
+    base_branch, changes_branch = tree.split("Exchange")
+    assert "Scan parquet spark_catalog" in base_branch and "spark_catalog" not in changes_branch
     assert tuples(current.where("key IN ('7', '8', 'new')")) == [("7", -1), ("8", 8), ("new", -2)]
     assert current.count() == 50_001
 
 
+def test_many_small_upserts_are_folded_and_the_base_stays(table, monkeypatch):
+    monkeypatch.setattr(keyed_table, "FOLD_AFTER", 2)
+    monkeypatch.setattr(keyed_table, "COMPACT_AFTER", 1)
+    fill(table, 50_000)
+    base_files = set(table.read().inputFiles())
+    for number in range(4):
+        upsert(table, ("7", -number, -number), (f"new{number}", 0, 0), feed=None)
+        table.tidy()
+    changes = set(table.read().inputFiles()) ^ base_files
+    assert {Path(file).parent.name for file in changes} == {"0000000001-0000000004"}
+    assert len(table.superseded_folders()) == 6
+    table.retire()
+    assert table.superseded_folders() == []
+    assert tuples(table.read().where("key = '7'")) == [("7", -3)]
+    assert table.read().count() == 50_004
+
+
+def test_only_a_tables_own_folders_are_retired(spark, table):
+    upsert(table, ("a", 1, 1))
+    reopened = KeyedTable(spark, table.location, table.schema, table.keys)
+    reopened.compact()
+    reopened.retire()
+    assert len(reopened.superseded_folders()) == 1
+
+
+@pytest.mark.parametrize("compacted", [False, True])
+def test_a_small_lookup_does_not_read_more_as_the_table_grows(spark, table, compacted):
+    wanted = spark.createDataFrame([("17",), ("99999",)], "key string")
+    for n_rows in (100_000, 800_000):
+        table.reset()
+        rows = spark.range(n_rows).selectExpr("string(id) AS key", "id AS value")
+        with setting(spark, "spark.sql.shuffle.partitions", 1):
+            table.upsert(rows, F.lit(0), "feed")
+        if compacted:
+            table.compact()
+        with setting(spark, "spark.sql.adaptive.enabled", False):
+            found = table.lookup(wanted, before=1)
+            assert rows_scanned(found) <= 2 * 20_000 + 2
+        assert tuples(found) == [("17", 17), ("99999", 99_999)]
+
+
 def test_a_failed_write_leaves_no_trace(spark, table):
     upsert(table, ("a", 1, 1))
     failing = spark.range(8).selectExpr("string(id) AS key", "7 div (id - 7) AS value")
@@ -110,13 +179,31 @@ def test_merging_twice_changes_no_document(spark, store, tmp_path):
     )
     merged = [(" e000", None, None), ("e000", None, 3), ("e001", None, None)]
     actions = jobs.merge_requests(store, requests, str(tmp_path / "rejects"))
-    assert tuples(actions) == [(" e000", "inserted"), ("e000", "replaced")]
+    assert tuples(actions, "eventid", "action", "request_seq") == [
+        (" e000", "inserted", 3),
+        ("e000", "replaced", 2),
+        ("e001", "kept", None),
+    ]
+    assert len(re.findall(r"(?m)^\(\d+\) Scan parquet spark_catalog", physical_plan(actions))) <= 1
     assert tuples(spark.read.parquet(str(tmp_path / "rejects")), "request_seq") == [(4,)]
     assert tuples(store.read(), "eventid", "city", "nkill") == merged
-    jobs.merge_requests(store, requests, str(tmp_path / "rejects"))
+    again = jobs.merge_requests(store, requests, str(tmp_path / "rejects"))
+    assert tuples(again, "action") == [("kept",)] * 3
     assert tuples(store.read(), "eventid", "city", "nkill") == merged
 
 
+def test_a_compaction_that_would_change_a_document_fails(store, monkeypatch):
+    start_generation = KeyedTable._start_generation
+
+    def losing_rows(table, rows, *others):
+        start_generation(table, rows.where("city = 'A'").withColumn("nkill", F.lit(0)), *others)
+
+    monkeypatch.setattr(KeyedTable, "_start_generation", losing_rows)
+    with pytest.raises(jobs.StoreError, match="changed 2 documents"):
+        jobs.compact_store(store)
+    assert tuples(store.read(), "eventid", "nkill") == [("e000", 20), ("e001", None)]
+
+
 def test_backfilling_its_own_output_changes_only_the_time(spark, store, tmp_path):
     once, twice = (incident_store(spark, str(tmp_path / name)) for name in ("once", "twice"))
     assert jobs.backfill_severity(scan_incidents(spark, store.location), once) == 2

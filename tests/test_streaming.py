@@ -1,7 +1,9 @@
 """Streaming jobs under batch cuts, crashes and restarts."""
 
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,12 +12,13 @@ from tests.awkward_data import write_awkward_folder
 from tests.builders import entry, frame, message, tuples
 from tests.comparison import assert_same_rows, run_sql
 from tests.streams import catch_up, crash_once
-from tocsin.jobs.store import setup_store
+from tocsin.jobs.store import merge_requests, setup_store
 from tocsin.operators.messages import payload_text
 from tocsin.plans.archives import archived_topic, in_instalments
 from tocsin.plans.catalog import named_queries, result_sql
 from tocsin.sources import keyed_table
 from tocsin.sources.store import incident_store
+from tocsin.sources.tables import load_documents
 from tocsin.sources.topic import FolderTopic
 from tocsin.streaming import corrections, enrichment, resends, windows
 from tocsin.streaming.runner import StreamOptions
@@ -36,10 +39,16 @@ def dead_letter_job(topic, output, options):
     return dead
 
 
+def lookup_job(topic, output, options):
+    snapshot = load_documents(topic.spark, str(Path(output).parent))
+    return enrichment.look_up_in_store(topic, snapshot, output, options)
+
+
 # Each query's job, and the order in which its messages arrive: at random, where it needs none.
 JOBS = {
     "stream_upsert_to_store": (upsert_job, "hash(msg_seq)"),
     "stream_dead_letters": (dead_letter_job, "hash(msg_seq)"),
+    "stream_lookup_store": (lookup_job, "hash(msg_seq)"),
     "stream_live_region_totals": (corrections.live_region_totals, "hash(msg_seq)"),
     "stream_severity_windows": (windows.severity_windows, "hash(msg_seq)"),
     "stream_top_countries": (windows.country_leaderboard, "hash(msg_seq)"),
@@ -60,7 +69,9 @@ def topic(spark, tmp_path):
 
 
 @pytest.fixture
-def output(tmp_path):
+def output(tmp_path, awkward_dir):
+    """Where a job keeps its table. A snapshot of the store lies beside it."""
+    shutil.copy(Path(awkward_dir, "incident_docs.parquet"), tmp_path)
     return str(tmp_path / "output")
 
 
@@ -116,6 +127,14 @@ def test_a_chain_of_resends_is_followed_through_quiet_batches(topic, output, tmp
     assert tuples(kept, "msg_seq") == [(1,), (3,), (4,), (6,)]
 
 
+def test_a_merge_between_a_crash_and_the_restart_is_kept(spark, topic, output, tmp_path):
+    arrive(topic, message(1, eventid="a", nkill=1))
+    crash_once(lambda options: upsert_job(topic, output, options), tmp_path)
+    correction = frame(spark, "index_requests", [{"request_seq": 1, "eventid": "a", "nkill": "9"}])
+    merge_requests(incident_store(spark, output), correction, str(tmp_path / "unusable"))
+    assert tuples(upsert_job(topic, output, catch_up(tmp_path)), "eventid", "nkill") == [("a", 9)]
+
+
 def test_latest_skips_only_what_was_there_at_the_first_start(topic, output, tmp_path):
     for seq in (1, 2, 3):
         arrive(topic, message(seq))
@@ -133,9 +152,36 @@ def test_a_limit_cuts_the_backlog_into_batches(topic, tmp_path, capsys):
     assert long_name in printed
 
 
-def test_a_job_that_needs_order_refuses_a_limit_that_breaks_it(topic, output, tmp_path):
+def test_an_ordered_job_refuses_a_limit_on_an_archive(spark, awkward_dir, output, tmp_path):
     with pytest.raises(ValueError, match="in order"):
-        resends.drop_resends(topic, output, catch_up(tmp_path, limit=1))
+        resends.drop_resends(
+            archived_topic(spark, awkward_dir), output, catch_up(tmp_path, limit=1)
+        )
+
+
+def test_an_ordered_job_takes_whole_segments_and_retires_its_state(spark, topic, output, tmp_path):
+    for first in range(0, 20, 4):
+        copies = [entry(seq, b"x", minute=seq * 10) for seq in reversed(range(first, first + 4))]
+        topic.append(frame(spark, "topic_messages", copies).repartition(3))
+    batches = []
+    options = catch_up(tmp_path, limit=1, after_batch=batches.append)
+    assert tuples(resends.drop_resends(topic, output, options), "msg_seq") == [(0,)]
+    assert len(batches) == 5
+    assert sorted(
+        path.name for path in (tmp_path / "checkpoint" / "recent").iterdir()
+    ) == ["3", "4"]
+
+
+def test_the_leaderboard_files_ids_once_and_reads_nearby_days(spark, topic, output, tmp_path):
+    for seq in (1, 2):
+        arrive(topic, *[message(seq, 600, eventid="a", country_txt="Alba")] * 3)
+        windows.country_leaderboard(topic, output, catch_up(tmp_path))
+    filed = tmp_path / "checkpoint" / "sightings"
+    assert spark.read.parquet(str(filed)).count() == 1
+    for file in filed.rglob("*.parquet"):
+        file.write_text("corrupted on purpose: reading this would fail")
+    arrive(topic, message(3, 3 * 24 * 60, eventid="a", country_txt="Alba"))
+    assert windows.country_leaderboard(topic, output, catch_up(tmp_path)).count() == 8
 
 
 def test_a_running_job_finishes_its_batch_when_told_to_stop(topic, output, tmp_path):
@@ -170,6 +216,7 @@ def test_latency_percentiles_are_delays_that_occur(topic, output, tmp_path):
     stamp = "2024-03-01T00:00:00"
     for half in (range(1, 3000, 2), range(2, 3001, 2)):
         arrive(topic, *[message(second, second / 60, timestamp=stamp) for second in half])
+        crash_once(lambda options: windows.delivery_latency(topic, output, options), tmp_path)
         windows.delivery_latency(topic, output, catch_up(tmp_path))
     arrive(
         topic,

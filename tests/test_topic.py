@@ -1,10 +1,17 @@
 """Topics. No broker runs in the tests, so Kafka is checked only at the edge of its connector."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.builders import START, tuples
-from tocsin.schemas import LOG_SCHEMA
+from tocsin.operators.messages import decode_identified
+from tocsin.operators.serving import conform_to_serving_schema
+from tocsin.operators.topic_audit import topic_partition_audit
+from tocsin.plans.archives import archived_topic
+from tocsin.sources.store import incident_store
 from tocsin.sources.topic import FolderTopic, KafkaTopic, kafka_log, kafka_records, open_topic
 
 
@@ -23,6 +30,20 @@ def test_later_writes_get_greater_numbers_and_a_label_is_written_once(spark, tmp
     assert len(set(numbers)) == 3
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_offsets_are_dense_and_follow_the_given_order(spark, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path))
+    for first, end in ((0, 500), (500, 501), (501, 900)):
+        rows = spark.range(first, end).selectExpr("binary(string(id % 50)) AS key", "id")
+        topic.publish(rows.withColumn("value", F.expr("binary(string(id))")).repartition(5), ["id"])
+    log = tuples(topic.read(), "msg_seq", "topic_partition", "topic_offset", "value")
+    assert [int(value) for *_, value in log] == list(range(900))
+    for partition in range(topic.partitions):
+        offsets = [offset for _, there, offset, _ in log if there == partition]
+        assert offsets == list(range(len(offsets)))
+    assert tuples(topic_partition_audit(topic.read()), "missing_offsets") == [(0,)] * 3
+
+
 def test_a_failed_write_fails_the_job_and_publishes_nothing(spark, tmp_path):
     topic = FolderTopic(spark, str(tmp_path))
     failing = spark.range(8).selectExpr("binary('k') AS key", "binary(string(7 / id)) AS value")
@@ -33,6 +54,8 @@ def test_a_failed_write_fails_the_job_and_publishes_nothing(spark, tmp_path):
 
 def test_addresses(spark):
     assert open_topic(spark, "kafka://a:1,b:2/events") == KafkaTopic(spark, "a:1,b:2", "events")
+    tuned = open_topic(spark, "kafka://a:1/events?keyed=true&kafka.batch.size=9")
+    assert tuned == KafkaTopic(spark, "a:1", "events", {"kafka.batch.size": "9"}, keyed=True)
     assert open_topic(spark, "hdfs:///topics/x") == FolderTopic(spark, "hdfs:///topics/x")
     with pytest.raises(ValueError, match="expected kafka"):
         open_topic(spark, "kafka://a:1")
@@ -40,16 +63,38 @@ def test_addresses(spark):
 
 def test_kafka_rows_become_log_entries(spark):
     rows = [(None, b"v", partition, offset, START) for partition in (0, 1) for offset in (5, 6)]
+    rows.append((None, b"v", 2, 10**15, START - timedelta(milliseconds=1)))
     schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
     log = kafka_log(spark.createDataFrame(rows, schema))
-    assert log.schema.simpleString() == LOG_SCHEMA.simpleString()
+    assert log.schema.simpleString() == KafkaTopic.schema.simpleString()
     in_order = tuples(log, "msg_seq", "topic_partition", "topic_offset")
-    assert [position for _, *position in in_order] == [[0, 5], [1, 5], [0, 6], [1, 6]]
+    assert [position for _, *position in in_order] == [[2, 10**15], [0, 5], [0, 6], [1, 5], [1, 6]]
+
+
+def test_an_unkeyed_kafka_log_gives_the_store_of_the_true_order(spark, data_dir, tmp_path):
+    def stored(log, name):
+        store = incident_store(spark, str(tmp_path / name))
+        store.reset()
+        documents = conform_to_serving_schema(decode_identified(log), ["msg_seq"])
+        store.upsert(documents, F.col("msg_seq"), "topic")
+        return tuples(store.read())
+
+    log = archived_topic(spark, data_dir).read()
+    as_kafka_has_it = log.withColumnsRenamed(
+        {"topic_partition": "partition", "topic_offset": "offset", "broker_ts": "timestamp"}
+    )
+    assert stored(kafka_log(as_kafka_has_it.drop("msg_seq")), "kafka") == stored(log, "true")
+
+
+def test_an_unkeyed_kafka_topic_takes_no_limit_where_order_matters(spark):
+    with pytest.raises(ValueError, match="in order"):
+        KafkaTopic(spark, "a:1", "events").subscribe_in_order("", "earliest", limit=5)
 
 
 def test_one_task_sends_a_keys_messages_in_order(spark):
     rows = [(b"a", bytes([n]), n) for n in reversed(range(20))] + [(b"", b"x", 20)]
-    records = kafka_records(spark.createDataFrame(rows, "key binary, value binary, n bigint"), "n")
+    unsorted = spark.createDataFrame(rows, "key binary, value binary, n bigint")
+    records = kafka_records(unsorted, ["n"])
     sent = records.selectExpr("*", "spark_partition_id() AS task").collect()
     keyed = [row for row in sent if row.key is not None]
     assert [row.value[0] for row in keyed] == list(range(20))

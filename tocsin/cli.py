@@ -17,10 +17,11 @@ from tocsin.jobs.end_to_end import exports_to_store
 from tocsin.jobs.index import build_index, open_index
 from tocsin.jobs.report import report_on_store
 from tocsin.operators.reports import terms_buckets
-from tocsin.operators.search import search_index
+from tocsin.operators.search import search_index, search_labels
 from tocsin.plans.catalog import named_queries
 from tocsin.session import get_session
 from tocsin.sources.exports import EXPORT_NAME, ExportFolder
+from tocsin.sources.live_index import LiveIndex
 from tocsin.sources.search_engine import SearchEngineIndex, index_definition
 from tocsin.sources.store import incident_store, scan_incidents
 from tocsin.sources.tables import read_stop_words
@@ -49,7 +50,7 @@ _OPTIONS = {
     "store": {"help": "the store's folder"},
     "target": {"help": "the folder of the new store"},
     "replace": {"action": "store_true", "help": "drop the documents of an existing store"},
-    "topic": {"help": "kafka://host:port/name, or a folder"},
+    "topic": {"help": "kafka://host:port/name[?option=value&...], or a folder"},
     "exports": {"help": "the folder that holds the CSV exports, at any depth"},
     "file-name": {"default": EXPORT_NAME, "help": "the exports' name (default: %(default)s)"},
     "clock": {"default": None, "type": datetime.fromisoformat, "help": "the stamp (default: now)"},
@@ -67,6 +68,13 @@ _OPTIONS = {
     "searches": {"help": "a Parquet table of saved searches"},
     "nodes": {"help": "the search engine's servers, as host:port"},
     "engine-index": {"help": "the name of the search engine's index"},
+    "engine-option": {
+        "action": "append",
+        "default": [],
+        "type": lambda setting: setting.partition("=")[::2],
+        "metavar": "NAME=VALUE",
+        "help": "an option for the search engine's connector; may be repeated",
+    },
     "kind": {"choices": MONITORS},
     "name": {"choices": named_queries(), "metavar": "NAME", "help": "see the command 'queries'"},
     "data": {"help": "the folder that holds the tables"},
@@ -88,6 +96,10 @@ def _exports(spark: SparkSession, args: Namespace) -> ExportFolder:
     return ExportFolder(spark, args.exports, args.file_name)
 
 
+def _live_index(spark: SparkSession, args: Namespace) -> LiveIndex:
+    return LiveIndex(spark, args.index, read_stop_words(spark, args.stop_words))
+
+
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
@@ -144,7 +156,7 @@ def upsert(spark: SparkSession, args: Namespace) -> None:
 
 def mirror(spark: SparkSession, args: Namespace) -> None:
     """Stream the topic into an Elasticsearch index."""
-    engine_index = SearchEngineIndex(args.nodes, args.engine_index)
+    engine_index = SearchEngineIndex(args.nodes, args.engine_index, dict(args.engine_option))
     with _streaming(args) as options:
         mirror_incidents(open_topic(spark, args.topic), engine_index, options)
 
@@ -191,7 +203,7 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Fold the store's upserts together, and list the folders that are no longer needed."""
     store = incident_store(spark, args.store)
-    store.compact()
+    store_jobs.compact_store(store)
     print(*store.superseded_folders(), sep="\n")
 
 
@@ -224,6 +236,22 @@ def search(spark: SparkSession, args: Namespace) -> None:
     _deliver(search_index(open_index(spark, args.index), searches, stop_words, args.size), args)
 
 
+def find(spark: SparkSession, args: Namespace) -> None:
+    """Find incidents by a word of their group, place, or kind of attack, target or weapon."""
+    documents, searches = scan_incidents(spark, args.store), spark.read.parquet(args.searches)
+    _deliver(search_labels(documents, searches, read_stop_words(spark, args.stop_words)), args)
+
+
+def index_fields(spark: SparkSession, args: Namespace) -> None:
+    """Start an index of all text fields that can be kept current."""
+    _live_index(spark, args).build(scan_incidents(spark, args.store))
+
+
+def update_index(spark: SparkSession, args: Namespace) -> None:
+    """Apply a table of write requests to an index of all text fields."""
+    _live_index(spark, args).apply(spark.read.parquet(args.requests))
+
+
 def run_all(spark: SparkSession, args: Namespace) -> None:
     """Set up, ingest, stream and report in one go."""
     store = exports_to_store(_exports(spark, args), args.home, args.clock)
@@ -251,7 +279,7 @@ _JOBS: dict[Callable[[SparkSession, Namespace], None], Sequence[str]] = {
     watch: (*_EXPORTS, "topic", "ledger", *_BATCHES),
     preview: ("topic", *_STREAM),
     upsert: ("topic", "store", "rejects", *_STREAM),
-    mirror: ("topic", "nodes", "engine-index", *_STREAM),
+    mirror: ("topic", "nodes", "engine-index", "engine-option", *_STREAM),
     route: ("topic", "table", "rejects", *_STREAM),
     lookup: ("topic", "store", "table", *_STREAM),
     monitor: ("kind", "topic", "table", *_STREAM, *_RESULT),
@@ -264,6 +292,9 @@ _JOBS: dict[Callable[[SparkSession, Namespace], None], Sequence[str]] = {
     terms: ("store", "field", "size", *_RESULT),
     index: ("store", "stop-words", "index"),
     search: ("index", "searches", "stop-words", "size", *_RESULT),
+    find: ("store", "searches", "stop-words", *_RESULT),
+    index_fields: ("store", "stop-words", "index"),
+    update_index: ("requests", "stop-words", "index"),
     run_all: (*_EXPORTS, "home", *_RESULT),
     query: ("name", "data", *_RESULT),
 }

@@ -8,7 +8,7 @@ from tocsin.sources.exports import ExportFolder
 from tocsin.sources.keyed_table import KeyedTable
 from tocsin.sources.store import incident_store
 from tocsin.sources.topic import FolderTopic
-from tocsin.streaming.runner import StreamOptions
+from tocsin.streaming.runner import catch_up
 from tocsin.streaming.upsert import upsert_incidents
 
 
@@ -22,6 +22,5 @@ def exports_to_store(exports: ExportFolder, home: str, now: datetime | None = No
     topic = FolderTopic(exports.spark, f"{home}/topic")
     setup_store(store)
     ingest_exports(exports, topic, f"{home}/rejected_records", now)
-    options = StreamOptions(f"{home}/checkpoint", until_caught_up=True)
-    upsert_incidents(topic, store, f"{home}/rejected_messages", options)
+    upsert_incidents(topic, store, f"{home}/rejected_messages", catch_up(exports.spark, home))
     return store

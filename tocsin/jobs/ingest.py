@@ -4,12 +4,12 @@ import logging
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from tocsin.operators import ingest
 from tocsin.operators.messages import encode_events, with_ingest_timestamp
 from tocsin.schemas import INGEST_FIELDS
-from tocsin.scratch import cached
+from tocsin.scratch import materialize
 from tocsin.sources.exports import ExportFolder
 from tocsin.sources.tables import save_table
 from tocsin.sources.topic import Topic
@@ -22,10 +22,13 @@ class IngestCounts(NamedTuple):
     errors: int
 
 
-def export_messages(records: DataFrame, now: datetime | None) -> DataFrame:
-    """The accepted records of an ``ExportFolder`` as stamped messages, with ``record_seq``."""
-    clean = ingest.clean_incident_rows(records, keep=["record_seq"])
-    return encode_events(with_ingest_timestamp(clean, now), keep=["record_seq"])
+def publish_records(
+    records: DataFrame, topic: Topic, now: datetime | None, label: str | None = None
+) -> None:
+    """Publish the accepted records of an ``ExportFolder``, by path and then by position."""
+    order = ("file_path", "position")
+    clean = ingest.clean_incident_rows(records, keep=order)
+    topic.publish(encode_events(with_ingest_timestamp(clean, now), keep=order), order, label)
 
 
 def ingest_exports(
@@ -33,13 +36,14 @@ def ingest_exports(
 ) -> IngestCounts:
     """Publish every acceptable record of the exports, in path order and then in file order.
 
-    A record with an unreadable date part doesn't stop the job; it is added to the table
-    ``rejects`` with the reason.
+    Neither a record with an unreadable date part nor a broken file stops the job; they are added
+    to the table ``rejects`` with the reason.
     """
-    with cached(exports.read(INGEST_FIELDS)) as records:
-        topic.publish(export_messages(records, now), order="record_seq")
-        ingest.rejected_rows(records).write.mode("append").parquet(rejects)
-        counts = IngestCounts(*ingest.count_outcomes(records).first())
+    raw, outcomes = exports.read(INGEST_FIELDS), Observation()
+    records = materialize(raw.observe(outcomes, *ingest.outcome_counts(raw)), "records")
+    publish_records(records, topic, now)
+    ingest.rejected_rows(records).write.mode("append").parquet(rejects)
+    counts = IngestCounts(**outcomes.get)
     log.info("sent %d records from %s and rejected %d", counts.sent, exports.root, counts.errors)
     return counts
 

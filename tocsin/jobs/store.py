@@ -62,16 +62,46 @@ def load_full_records(store: KeyedTable, raw: DataFrame, rejects: str, order: st
 def merge_requests(store: KeyedTable, requests: DataFrame, rejects: str) -> DataFrame:
     """Apply whole-document write requests. Per id, the greatest ``request_seq`` wins.
 
-    Requests without an id are added to the table ``rejects``. Returns each written ``eventid``
-    with its ``action``: ``inserted`` or ``replaced``.
+    Requests without an id are added to the table ``rejects``. Returns the merged store, with each
+    document's ``action`` and the ``request_seq`` that caused it. The action is ``inserted``,
+    ``replaced``, or ``kept`` if there was no request or one as great had been merged before.
     """
     verify_store(store)
-    known = store.read().select("eventid", F.lit("replaced").alias("action"))
     requests.where(is_missing(F.col("eventid"))).write.mode("append").parquet(rejects)
     identified = requests.where(is_present(F.col("eventid")))
     documents = enrich(conform_to_serving_schema(identified, ["request_seq"]))
-    written = store.upsert(documents, F.col("request_seq"), feed="requests")
-    return written.select("eventid").join(known, "eventid", "left").fillna({"action": "inserted"})
+    store.upsert(documents, F.col("request_seq"), feed="requests")
+    action = F.col("last_effect")
+    request_seq = F.when(action != "kept", F.col("write_seq")).cast("bigint")
+    return store.read_versioned().select(
+        *store.schema.names, action.alias("action"), request_seq.alias("request_seq")
+    )
+
+
+def with_unchanged(after: DataFrame, before: DataFrame) -> DataFrame:
+    """Add ``unchanged``: whether all fields are as in ``before``. A lost id gets a row as well."""
+    fields = F.struct(*before.columns)
+    paired = after.withColumn("_now", fields).join(
+        before.select("eventid", fields.alias("_then")), "eventid", "full"
+    )
+    return paired.select(
+        *after.columns, F.col("_now").eqNullSafe(F.col("_then")).alias("unchanged")
+    )
+
+
+def compact_store(store: KeyedTable) -> None:
+    """Fold the store's upserts into one table, which takes over only if no document differs.
+
+    Readers are not disturbed, and a failure leaves the store as it was.
+    """
+    verify_store(store)
+    before = store.read()
+
+    def verify(after: DataFrame) -> None:
+        if changed := with_unchanged(after, before).where(~F.col("unchanged")).count():
+            raise StoreError(f"compacting {store.location} would have changed {changed} documents")
+
+    store.compact(verify=verify)
 
 
 def backfill_severity(documents: DataFrame, target: KeyedTable, now: datetime | None = None) -> int:

@@ -39,10 +39,11 @@ def coerce_counts(raw: DataFrame) -> DataFrame:
 
 
 def _bad_field(raw: DataFrame, need_id: bool = False) -> Column:
-    """The name of the first field that rejects a row; null for a good row."""
+    """What first rejects a row: its source's ``defect``, or a field's name. Null for a good row."""
     faults = {"eventid": is_missing(_raw_field(raw, "eventid"))} if need_id else {}
     faults |= {name: export_date_part(_raw_field(raw, name)).isNull() for name in DATE_PARTS}
-    return F.coalesce(*[F.when(fault, name) for name, fault in faults.items()])
+    named = [F.when(fault, name) for name, fault in faults.items()]
+    return F.coalesce(_raw_field(raw, "defect"), *named)
 
 
 def clean_incident_rows(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -80,12 +81,14 @@ def clean_full_records(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return records.withColumn("location", location).drop("latitude", "longitude")
 
 
-def count_outcomes(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """How many rows ingest sends and how many it fails: ``sent`` and ``errors`` per group."""
-    outcomes = raw.select(*by, _bad_field(raw).isNull().alias("accepted"))
-    return outcomes.groupBy(*by).agg(
-        F.count_if("accepted").alias("sent"), F.count_if(~F.col("accepted")).alias("errors")
-    )
+def outcome_counts(raw: DataFrame) -> list[Column]:
+    """Aggregates of how many rows ingest sends and how many it fails: ``sent`` and ``errors``."""
+    errors = F.count(_bad_field(raw))
+    return [(F.count("*") - errors).alias("sent"), errors.alias("errors")]
+
+
+def count_outcomes(raw: DataFrame, by: Sequence[str]) -> DataFrame:
+    return raw.groupBy(*by).agg(*outcome_counts(raw))
 
 
 def ingest_audit(raw: DataFrame, by: str = "source_file") -> DataFrame:

@@ -1,4 +1,4 @@
-"""Batches of text searches over summaries.
+"""Batches of text searches over summaries and labels.
 
 ``searches`` has ``search_id``, ``query_text`` and the inclusive bounds ``year_from`` and
 ``year_to``. All searches are answered together: the summaries are tokenised once, and their
@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tocsin.functions.casualties import report_casualties
 from tocsin.functions.text import distinct_terms, is_term, terms, tokens
 from tocsin.operators.ranking import top_per_group
-from tocsin.operators.skew import lookup_join
-from tocsin.operators.text_index import TermIndex, index_size, summary_postings
+from tocsin.operators.skew import lookup_join, with_group_totals
+from tocsin.operators.text_index import TermIndex, field_terms, index_size, summary_postings
+from tocsin.schemas import FIELDS_WITH_ALL_WORDS, FIELDS_WITH_STOP_WORDS, LABELS
 from tocsin.scratch import materialize
 
 # BM25's saturation of term frequency and its weight of document length.
@@ -22,6 +23,7 @@ BM25_K1 = 1.2
 BM25_B = 0.75
 
 FACETS = ("region_txt", "attacktype1_txt", "iyear")
+SEARCHED_LABELS = [f for f in (*FIELDS_WITH_STOP_WORDS, *FIELDS_WITH_ALL_WORDS) if f in LABELS]
 
 _SEARCH = ("search_id", "year_from", "year_to")
 _MOST_LISTED_TERMS = 1000
@@ -40,23 +42,30 @@ def _query_terms(searches: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     return listed.select(*_SEARCH, wanted, F.explode("terms").alias("term"))
 
 
+def _idf(documents: Column, holding: Column) -> Column:
+    return F.log1p((documents - holding + 0.5) / (holding + 0.5))
+
+
+def _saturated(freq: Column, length: Column, mean_length: Column) -> Column:
+    return freq / (freq + BM25_K1 * (1 - BM25_B + BM25_B * length / mean_length))
+
+
 def _rank_by_bm25(index: TermIndex, query_terms: DataFrame, k: int) -> DataFrame:
     """Each search's best documents, from an index with all postings of the searches' terms."""
     postings, size = index
     documents, total_terms = (F.lit(figure).cast("double") for figure in size.first())
-    holding, freq = F.col("doc_freq"), F.col("freq")
     rarity = (
         postings.groupBy("term")
         .agg(F.count("*").alias("doc_freq"))
-        .select("term", F.log1p((documents - holding + 0.5) / (holding + 0.5)).alias("idf"))
+        .select("term", _idf(documents, F.col("doc_freq")).alias("idf"))
     )
     weighted_terms = materialize(query_terms.join(rarity, "term"), "query-terms")
-    damping = BM25_K1 * (1 - BM25_B + BM25_B * F.col("length") / (total_terms / documents))
+    weight = _saturated(F.col("freq"), F.col("length"), total_terms / documents)
     scores = (
         lookup_join(postings, weighted_terms, ["term"])
         .where(_within_years())
         .groupBy("search_id", "eventid")
-        .agg(F.sum(F.col("idf") * freq / (freq + damping)).alias("score"))
+        .agg(F.sum(F.col("idf") * weight).alias("score"))
     )
     best = top_per_group(scores, ["search_id"], [F.round("score", 6).desc(), "eventid"], k)
     return best.select("search_id", "position", "eventid", "score")
@@ -109,6 +118,52 @@ def search_index(
     return _rank_by_bm25(TermIndex(postings, index.size), query_terms, k)
 
 
+def _label_scores(labels: DataFrame, searches: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+    """The BM25 ``score`` of each search for each distinct ``label`` that it meets."""
+    distinct = labels.groupBy("field", "label").agg(F.count("*").alias("n"))
+    analysed = distinct.withColumn(
+        "terms", field_terms(F.col("field"), tokens("label"), stop_words)
+    )
+    values = materialize(analysed, "labels").where(F.size("terms") > 0)
+    sizes = values.groupBy("field").agg(
+        F.sum("n").alias("documents"),
+        (F.sum(F.col("n") * F.size("terms")) / F.sum("n")).alias("mean_length"),
+    )
+    postings = values.withColumn("term", F.explode(F.array_distinct("terms")))
+    counted = with_group_totals(postings, ["field", "term"], "label", {"doc_freq": (F.sum, "n")})
+    met = lookup_join(counted, _query_terms(searches, stop_words=()), ["term"])
+    freq = F.size("terms") - F.size(F.array_remove("terms", F.col("term")))
+    weight = _saturated(freq, F.size("terms"), F.col("mean_length"))
+    return (
+        lookup_join(met, materialize(sizes, "label-sizes"), ["field"])
+        .groupBy(*_SEARCH, "field", "label")
+        .agg(F.sum(_idf(F.col("documents"), F.col("doc_freq")) * weight).alias("score"))
+    )
+
+
+def search_labels(
+    documents: DataFrame, searches: DataFrame, stop_words: Sequence[str]
+) -> DataFrame:
+    """Every incident with a search's word in a label: the fields that match, and their best BM25.
+
+    Labels repeat, so each distinct one is analysed and scored once.
+    """
+    each_label = F.posexplode(F.array(*SEARCHED_LABELS)).alias("nth", "label")
+    labels = (
+        documents.select("eventid", "iyear", each_label)
+        .dropna(subset="label")
+        .withColumn("field", F.get(F.lit(SEARCHED_LABELS), "nth"))
+    )
+    scores = materialize(_label_scores(labels, searches, stop_words), "label-scores")
+    matched = F.sort_array(F.collect_list(F.struct("nth", "field")))["field"]
+    return (
+        lookup_join(labels, scores, ["field", "label"])
+        .where(_within_years())
+        .groupBy("search_id", "eventid")
+        .agg(F.array_join(matched, ",").alias("matched_fields"), F.max("score").alias("score"))
+    )
+
+
 def search_phrases(
     documents: DataFrame, searches: DataFrame, stop_words: Sequence[str]
 ) -> DataFrame:

@@ -6,10 +6,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tocsin.functions.text import distinct_terms, is_term, tokens
+from tocsin.functions.text import distinct_terms, is_term, terms, tokens
 from tocsin.operators.ranking import top_per_group
 from tocsin.operators.skew import lookup_join
 from tocsin.schemas import FIELDS_WITH_ALL_WORDS, FIELDS_WITH_STOP_WORDS
@@ -36,13 +36,44 @@ def analyze_text(
 ) -> DataFrame:
     """One row per ``term`` of each ``field``. ``pos`` counts from 0 and counts stop words too."""
     keeps_all = ~F.col("field").isin(*FIELDS_WITH_STOP_WORDS)
+    texts = F.map_from_arrays(F.lit(list(fields)), F.array(*fields))
     return (
-        documents.unpivot(key, list(fields), "field", "text")
+        documents.select(key, F.explode(texts).alias("field", "text"))
         .select(key, "field", F.posexplode(tokens("text")).alias("pos", "term"))
         .where(keeps_all | is_term(F.col("term"), stop_words))
     )
 
 
+def field_terms(field: Column, all_tokens: Column, stop_words: Sequence[str]) -> Column:
+    """The tokens that count as terms in the field of that name."""
+    drops_some = field.isin(*FIELDS_WITH_STOP_WORDS)
+    return F.when(drops_some, terms(all_tokens, stop_words)).otherwise(all_tokens)
+
+
+def field_postings(documents: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+    """One posting per ``field``, ``term`` and document, with ``freq`` and ``positions``."""
+    # Dealt out by document first, so that the texts are shuffled and not each of their tokens.
+    return (
+        analyze_text(documents.repartition("eventid"), stop_words)
+        .groupBy("field", "term", "eventid")
+        .agg(F.count("*").alias("freq"), F.sort_array(F.collect_list("pos")).alias("positions"))
+    )
+
+
+def posting_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per field and term: its documents in two states of an index, and those gained and lost."""
+    key = ["field", "term", "eventid"]
+    had, has = F.col("had").isNotNull(), F.col("freq").isNotNull()
+    paired = before.select(*key, F.lit(True).alias("had")).join(after, key, "full")
+    return paired.groupBy("field", "term").agg(
+        F.count_if(had).alias("docs_before"),
+        F.count_if(has).alias("docs_after"),
+        F.count_if(has & ~had).alias("docs_gained"),
+        F.count_if(had & ~has).alias("docs_lost"),
+        F.zeroifnull(F.sum("freq")).alias("total_freq"),
+    )
+
+
 def summary_postings(documents: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """One posting per ``term`` and document, with its ``positions`` and their number ``freq``.
 

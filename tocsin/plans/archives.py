@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tocsin.sources.exports import ExportFolder, new_export_folder, unpack_archive
 from tocsin.sources.tables import load_table, table_path
 from tocsin.sources.topic import FolderTopic
-from tocsin.streaming.runner import StreamOptions
 
 # The stamp on messages that are published from an archive, so that a rerun gives the same ones.
 REPLAY_CLOCK = datetime(2024, 4, 1, tzinfo=UTC)
@@ -17,8 +16,6 @@ REPLAY_CLOCK = datetime(2024, 4, 1, tzinfo=UTC)
 SUBSCRIBED_AT = datetime(2024, 3, 1, 12, tzinfo=UTC)
 END_OF_FIRST_DAY = datetime(2024, 3, 2, tzinfo=UTC)
 
-_FILES_PER_CORE = 8
-
 
 def archived_exports(spark: SparkSession, data_dir: str) -> ExportFolder:
     """The table ``csv_files``, unpacked into a scratch folder."""
@@ -30,12 +27,6 @@ def archived_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
     return FolderTopic(spark, table_path(data_dir, "topic_messages"))
 
 
-def catch_up(spark: SparkSession, home: str) -> StreamOptions:
-    """Options to work off a backlog in batches that each keep the whole cluster busy."""
-    limit = _FILES_PER_CORE * spark.sparkContext.defaultParallelism
-    return StreamOptions(f"{home}/checkpoint", until_caught_up=True, limit=limit)
-
-
 def in_instalments(rows: DataFrame, order: Column, *shares: float) -> list[DataFrame]:
     """All rows in successive parts by the non-null ``order``, cut at about the given shares."""
     cuts = rows.agg(F.percentile_approx(order, shares, 100)).first()[0] or [0] * len(shares)

@@ -10,6 +10,7 @@ from tocsin.operators.reports import region_summary
 from tocsin.plans.archives import REPLAY_CLOCK, archived_exports, archived_topic, in_instalments
 from tocsin.schemas import MESSAGE_FIELDS
 from tocsin.scratch import scratch_folder
+from tocsin.sources.csv_records import BROKEN_HEADER
 from tocsin.sources.exports import new_export_folder, unpack_archive
 from tocsin.sources.tables import load_documents, load_table, save_table
 from tocsin.sources.topic import FolderTopic
@@ -19,8 +20,10 @@ from tocsin.streaming.runner import StreamOptions
 
 def read_incident_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert a folder of CSV exports with differing headers into one raw table of text."""
-    records = archived_exports(spark, data_dir).read().drop("record_seq")
-    return save_table(records, f"{scratch_folder(spark, 'raw')}/records")
+    raw = save_table(
+        archived_exports(spark, data_dir).read(), f"{scratch_folder(spark, 'raw')}/rows"
+    )
+    return raw.where(~F.col("defect").eqNullSafe(BROKEN_HEADER)).drop("position", "defect")
 
 
 def clean_incident_rows(spark: SparkSession, data_dir: str) -> DataFrame:

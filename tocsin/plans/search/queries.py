@@ -1,10 +1,13 @@
 """Named queries on the incidents' text."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tocsin.jobs.index import build_index
 from tocsin.operators import search, text_index
+from tocsin.plans.archives import in_instalments
 from tocsin.scratch import scratch_folder
+from tocsin.sources.live_index import LiveIndex
 from tocsin.sources.tables import load_documents, load_stop_words, load_table
 
 
@@ -33,6 +36,17 @@ def search_stored_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.search_index(index, searches, stop_words)
 
 
+def maintain_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all text fields, follow the pending writes in batches, and show what each term won."""
+    index = LiveIndex(spark, scratch_folder(spark, "index"), load_stop_words(spark, data_dir))
+    index.build(load_documents(spark, data_dir))
+    at_start = index.postings()
+    requests = load_table(spark, data_dir, "index_requests")
+    for batch in in_instalments(requests, F.col("request_seq"), 1 / 3, 2 / 3):
+        index.apply(batch)
+    return text_index.posting_changes(at_start, index.postings())
+
+
 def significant_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten summary terms that set each region apart from the whole store."""
     stop_words = load_stop_words(spark, data_dir)
@@ -44,6 +58,11 @@ def search_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.search_relevance(*_search_inputs(spark, data_dir))
 
 
+def search_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every incident with a saved search's word in its group, place or kinds, and its score."""
+    return search.search_labels(*_search_inputs(spark, data_dir))
+
+
 def search_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every incident whose summary holds a saved search as a phrase."""
     return search.search_phrases(*_search_inputs(spark, data_dir))

@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from tocsin.functions.casualties import report_casualties
 from tocsin.jobs import store as jobs
 from tocsin.operators import history, serving
-from tocsin.plans.archives import END_OF_FIRST_DAY, archived_topic
+from tocsin.plans.archives import END_OF_FIRST_DAY, archived_topic, in_instalments
 from tocsin.schemas import COUNTS, DATE_PARTS, FLAGS, LABELS
 from tocsin.scratch import scratch_folder
 from tocsin.sources.store import incident_store
 from tocsin.sources.tables import load_documents, load_table, save_table
+from tocsin.sources.topic import FolderTopic
+from tocsin.streaming.runner import catch_up
+from tocsin.streaming.upsert import upsert_incidents
 
 _LEADING_FIELDS = ("eventid", *DATE_PARTS, *LABELS, *COUNTS)
 _TRAILING_FIELDS = ("location.lat", "location.lon", "summary", *FLAGS)
@@ -90,18 +93,28 @@ def merge_requests_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
     home = scratch_folder(spark, "merge")
     store = incident_store(spark, f"{home}/store")
     jobs.load_snapshot(store, load_documents(spark, data_dir))
-    actions = jobs.merge_requests(store, _requests(spark, data_dir), f"{home}/rejects")
-    return (
-        store.read_versioned()
-        .join(actions, "eventid", "left")
-        .select(
-            *("eventid", "iyear", "country_txt", "city", *COUNTS, "summary"),
-            F.coalesce("action", F.lit("kept")).alias("action"),
-            F.col("write_seq").alias("request_seq"),
-        )
+    merged = jobs.merge_requests(store, _requests(spark, data_dir), f"{home}/rejects")
+    return merged.select(
+        "eventid", "iyear", "country_txt", "city", *COUNTS, "summary", "action", "request_seq"
     )
 
 
+def compact_incident_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic into a copy of the store, compact it, and show that nothing changed."""
+    home = scratch_folder(spark, "compaction")
+    store, topic = incident_store(spark, f"{home}/store"), FolderTopic(spark, f"{home}/topic")
+    jobs.load_snapshot(store, load_documents(spark, data_dir))
+    log = archived_topic(spark, data_dir).read()
+    for arrived in in_instalments(log, F.col("msg_seq"), 1 / 3, 2 / 3):
+        topic.append(arrived)
+        upsert_incidents(topic, store, f"{home}/rejects", catch_up(spark, home))
+    early_reader = store.read()
+    jobs.compact_store(store)
+    last_msg_seq = F.col("write_seq").cast("bigint").alias("last_msg_seq")
+    compared = jobs.with_unchanged(store.read_versioned(), early_reader)
+    return compared.select(*_LEADING_FIELDS, *_TRAILING_FIELDS, last_msg_seq, "unchanged")
+
+
 def store_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the pending writes would change in stored incidents, field by field."""
     return serving.change_feed(load_documents(spark, data_dir), _requests(spark, data_dir))

@@ -13,20 +13,14 @@ from pyspark.sql import functions as F
 
 from tocsin.jobs.store import load_snapshot, setup_store
 from tocsin.operators.messages import payload_text
-from tocsin.plans.archives import (
-    END_OF_FIRST_DAY,
-    SUBSCRIBED_AT,
-    archived_topic,
-    catch_up,
-    in_instalments,
-)
+from tocsin.plans.archives import END_OF_FIRST_DAY, SUBSCRIBED_AT, archived_topic, in_instalments
 from tocsin.schemas import DERIVED_FIELDS, LOG_POSITION, MESSAGE_FIELDS
 from tocsin.scratch import scratch_folder
 from tocsin.sources.store import incident_store
 from tocsin.sources.tables import load_documents
 from tocsin.sources.topic import FolderTopic, Topic
 from tocsin.streaming import corrections, enrichment, resends, windows
-from tocsin.streaming.runner import Batch, StreamOptions
+from tocsin.streaming.runner import Batch, StreamOptions, catch_up
 from tocsin.streaming.upsert import upsert_incidents
 
 Job = Callable[[Topic, str, StreamOptions], DataFrame]
@@ -45,7 +39,7 @@ def _run_with_restart(job: Job, spark: SparkSession, data_dir: str, order: Colum
     """Run a job over the first half of the log by ``order``, and restart it for the second."""
     home = scratch_folder(spark, "stream")
     topic = FolderTopic(spark, f"{home}/topic")
-    options = StreamOptions(f"{home}/checkpoint", until_caught_up=True)
+    options = StreamOptions(f"{home}/checkpoint", until_caught_up=True, limit=1)
     for arrived in in_instalments(archived_topic(spark, data_dir).read(), order, 0.5):
         topic.append(arrived)
         output = job(topic, f"{home}/output", options)
@@ -107,7 +101,7 @@ def resume_upserts_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
     upsert_incidents(topic, store, f"{home}/rejects", options)
     return store.read_versioned().select(
         *("eventid", "iyear", "country_txt", "city", "nkill", "nwound"),
-        F.col("write_seq").alias("last_msg_seq"),
+        F.col("write_seq").cast("bigint").alias("last_msg_seq"),
     )
 
 

@@ -10,8 +10,8 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # The library's own settings. They choose between ways of working and never change a result.
 BROADCAST_BYTES = "spark.tocsin.broadcastBytes"
 HOT_KEY_ROWS = "spark.tocsin.hotKeyRows"
-WHOLE_FILE_BYTES = "spark.tocsin.wholeFileBytes"
-_DEFAULT_LIMITS = {BROADCAST_BYTES: 64 << 20, HOT_KEY_ROWS: 100_000, WHOLE_FILE_BYTES: 256 << 20}
+CSV_BLOCK_BYTES = "spark.tocsin.csvBlockBytes"
+_DEFAULT_LIMITS = {BROADCAST_BYTES: 64 << 20, HOT_KEY_ROWS: 100_000, CSV_BLOCK_BYTES: 64 << 20}
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -22,21 +22,16 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
 }
-_HEADER_LOGGER = "org.apache.spark.sql.catalyst.csv.CSVHeaderChecker"
 
 
 def get_session(app_name: str = "tocsin") -> SparkSession:
     """The session for a command-line job. Master and resources come from spark-submit."""
-    spark = SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
-    # Exports are read by position on purpose, so a warning about each header would mislead.
-    log4j = spark.sparkContext._jvm.org.apache.logging.log4j
-    log4j.core.config.Configurator.setLevel(_HEADER_LOGGER, log4j.Level.ERROR)
-    return spark
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
-def limit_of(spark: SparkSession, name: str, default_at_least: int = 0) -> int:
+def limit_of(spark: SparkSession, name: str) -> int:
     """The session's value for one of the library's settings."""
-    return int(spark.conf.get(name, str(max(_DEFAULT_LIMITS[name], default_at_least))))
+    return int(spark.conf.get(name, str(_DEFAULT_LIMITS[name])))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -1,145 +1,216 @@
-"""The records of CSV files as arrays of cells, whatever the files' size.
+"""The records of CSV files, by one grammar whatever the files' size.
 
-Both readers give ``uri``, the file; ``row_no``, which rises within it; and ``cells``, the record's
-cells at the ascending ``indexes``. They leave out blank lines and each file's first record. A
-record's last cell may keep the CR of a CRLF line end.
+A record ends at LF or CRLF outside quotes, or with its file. A quote opens a cell only as its
+first character, and inside it a doubled quote is one quote. Everything else is text, a lone CR
+included. Empty lines are no records, and a file's first record is its header.
+
+Spark's CSV reader cannot split a file whose cells may span lines, and applies one header to all
+files. Here every file is read in blocks, and a block owns the records that start in it. To learn
+whether a block starts inside quotes, those before it are followed for both cases; one row per block
+then settles which case holds. Tasks only cut out the records; Spark splits them into cells.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+import codecs
+import math
+import re
+from collections.abc import Iterator, Sequence
+from functools import partial
+from io import BufferedReader
+from itertools import batched
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tocsin.operators.skew import lookup_join
-from tocsin.scratch import materialize
-from tocsin.sources import files
+from tocsin.session import CSV_BLOCK_BYTES, limit_of
+from tocsin.sources.files import task_file_system
 
-# Spark numbers the rows of one task in the low 33 bits of monotonically_increasing_id.
-ROWS_PER_TASK = 1 << 33
+# What can make a part of a file unreadable. Both mostly come from a quote that is never closed.
+BROKEN_HEADER = "header"
+OVERLONG_RECORD = "record"
+MOST_RECORD_BYTES = 64 << 20
 
-_QUOTING = {"escape": '"', "mode": "PERMISSIVE"}
-# Records are split at LF alone, so that line breaks inside quotes come through unchanged and a
-# file may mix its line ends. A blank CRLF line is then one that starts with CR.
-_LINES = {"encoding": "UTF-8", "multiLine": "true", "lineSep": "\n", "comment": "\r"}
+_IN_QUOTES = '(?:[^"]++|"")*+'
+_COMMA_AND_CELL = f',((?:"{_IN_QUOTES}"?+)?+[^,]*+)'
+_QUOTED_CELL = f'(?s)"({_IN_QUOTES})"?+(.*)'
+_ENDS_INSIDE = re.compile(f'(?:(?:"{_IN_QUOTES}"|(?!"))[^,]*+,)*+"{_IN_QUOTES}'.encode())
 
-# A line that ends inside a quoted cell. A quote opens a cell only as its first character.
-_QUOTED_TEXT = '"(?:[^"]++|"")*+'
-_LEAVES_QUOTE_OPEN = rf'\A(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z'
+_RECORDS_PER_BATCH = 5000
+# Opening a file costs about as much as reading this many bytes.
+_OPENING_BYTES = 256 << 10
+_RECORDS = "relative string, position bigint, indexes array<int>, record binary"
 
 
-def _row_in_task() -> Column:
-    return F.monotonically_increasing_id() % ROWS_PER_TASK
+class _Record(NamedTuple):
+    """A record's first byte and its text, which is None if it is too long to hold."""
 
+    position: int
+    text: bytes | None
+    is_closed: bool = True
 
-def _cell_schema(indexes: list[int]) -> str:
-    # With a column left unread, the parser pads and cuts records instead of faulting them.
-    return ", ".join(f"cell_{index} string" for index in range(indexes[-1] + 2))
 
+def _ends_inside(line: bytes, starts_inside: bool) -> bool:
+    if b'"' not in line:
+        return starts_inside
+    return bool(_ENDS_INSIDE.fullmatch(b'"' + line if starts_inside else line))
 
-def _cells(indexes: list[int]) -> Column:
-    return F.array(*[f"cell_{index}" for index in indexes]).alias("cells")
 
+def _lines(file: BufferedReader, start: int, end: float) -> Iterator[tuple[int, bytes]]:
+    """Positions and lines up to the file's end, if one starts from ``start`` to before ``end``.
 
-def read_whole_files(spark: SparkSession, paths: list[str], indexes: list[int]) -> DataFrame:
-    """Read each file in one task, without a shuffle. ``row_no`` is below ``ROWS_PER_TASK``."""
-    reader = spark.read.schema(_cell_schema(indexes)).options(header=True, **_QUOTING, **_LINES)
-    with files.quick_listing(spark):
-        records = reader.csv([files.literal_glob(path) for path in paths])
-    return records.select(
-        F.col("_metadata.file_path").alias("uri"),
-        _row_in_task().alias("row_no"),
-        _cells(indexes),
+    Of a line that is too long for a record, only the beginning is given.
+    """
+    position = file.seek(max(start - 1, 0))
+    if start:
+        position += len(file.readline(end - position))
+    if position >= end:
+        return
+    is_line_start = True
+    while part := file.readline(MOST_RECORD_BYTES + len(codecs.BOM_UTF8) + 1):
+        if is_line_start:
+            yield position, part if position else part.removeprefix(codecs.BOM_UTF8)
+        position, is_line_start = position + len(part), part.endswith(b"\n")
+
+
+def _records(file: BufferedReader, start: int, end: float, inside: bool) -> Iterator[_Record]:
+    """The records that start in a block. ``text`` is None while a record is not this block's."""
+    first, text = start, None
+    for position, line in _lines(file, start, end):
+        if text is None and position >= end:
+            return
+        if not inside:
+            first, text = position, bytearray()
+        inside = _ends_inside(line, inside)
+        if text is None:
+            continue
+        text += line
+        if len(text) > MOST_RECORD_BYTES:
+            yield _Record(first, None)
+            text = None
+        elif not inside:
+            if content := text.removesuffix(b"\r\n" if text.endswith(b"\r\n") else b"\n"):
+                yield _Record(first, bytes(content))
+            text = None
+    if text:
+        yield _Record(first, bytes(text), is_closed=False)
+
+
+def _field_indexes(header: bytes, fields: Sequence[str]) -> list[int | None]:
+    """Where each field is among a header's cells. Of equal names the last wins."""
+    cells = re.findall(_COMMA_AND_CELL, f",{header.decode(errors='replace')}")
+    names = (re.sub(_QUOTED_CELL, r"\1\2", cell) if cell[:1] == '"' else cell for cell in cells)
+    index_of = {name: index for index, name in enumerate(names)}
+    return [index_of.get(name) for name in fields]
+
+
+def _open_blocks(
+    root: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[dict, BufferedReader]]:
+    file_system, base = task_file_system(root)
+    for batch in batches:
+        for block in batch.to_pylist():
+            with file_system.open_input_file(f"{base}/{block['relative']}") as file:
+                yield block, BufferedReader(file, _OPENING_BYTES)
+
+
+def _follow_quotes(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whether each block ends inside quotes, if it starts outside them and if it starts inside."""
+    for block, file in _open_blocks(root, batches):
+        states = {"from_outside": False, "from_inside": True}
+        for position, line in _lines(file, block["start"], block["end"]):
+            if position >= block["end"]:
+                break
+            states = {name: _ends_inside(line, state) for name, state in states.items()}
+        place = {"relative": block["relative"], "end": block["end"]}
+        yield pa.RecordBatch.from_pylist([place | states])
+
+
+def _cut_records(
+    root: str, fields: Sequence[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each block's records after the header. A broken header is one row without ``indexes``."""
+    for block, file in _open_blocks(root, batches):
+        if not (header := next(_records(file, 0, math.inf, False), None)):
+            continue
+        indexes, records = None, [] if block["start"] else [_Record(header.position, None)]
+        if header.text and header.is_closed:
+            indexes = _field_indexes(header.text, fields)
+            in_block = _records(file, block["start"], block["end"], block["starts_inside"])
+            records = (record for record in in_block if record.position > header.position)
+        for some in batched(records, _RECORDS_PER_BATCH):
+            yield pa.record_batch(
+                {
+                    "relative": pa.repeat(block["relative"], len(some)),
+                    "position": [record.position for record in some],
+                    "indexes": pa.repeat(pa.scalar(indexes, pa.list_(pa.int32())), len(some)),
+                    "record": pa.array([record.text for record in some], pa.binary()),
+                }
+            )
+
+
+def _block_starts(followed: DataFrame) -> DataFrame:
+    """Whether the block after each followed one starts inside quotes.
+
+    A block keeps the state, flips it, or settles it regardless of what came before.
+    """
+    outside, inside, flipped = F.col("from_outside"), F.col("from_inside"), F.col("flipped")
+    so_far = Window.partitionBy("relative").orderBy("end")
+    settled = F.last(F.when(outside == inside, outside != flipped), True).over(so_far)
+    flips = F.count_if(outside & ~inside).over(so_far)
+    return followed.withColumn("flipped", flips % 2 == 1).select(
+        "relative",
+        F.col("end").alias("start"),
+        (F.coalesce(settled, F.lit(False)) != flipped).alias("starts_inside"),
     )
 
 
-def _inside_quotes(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Follow the quoting through successive stretches of text.
-
-    On input, ``from_outside`` and ``from_inside`` say whether a row's stretch ends inside quotes
-    if it starts outside or inside them. On output they say so for all stretches up to that row.
-    A stretch keeps the state, flips it, or settles it regardless of what came before.
-    """
-    outside, inside = F.col("from_outside"), F.col("from_inside")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    flipped = F.count_if(outside & ~inside).over(so_far) % 2 == 1
-    settled = F.last(F.when(outside == inside, outside != F.col("flipped")), True).over(so_far)
-    states = {
-        name: F.coalesce(settled, F.lit(start)) != F.col("flipped")
-        for name, start in (("from_outside", False), ("from_inside", True))
-    }
-    return rows.withColumn("flipped", flipped).withColumns(states).drop("flipped")
-
-
-def _lines_in_blocks(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Each line with its quoting and its record's first line, for either start of its block."""
-    has_quote = F.col("value").contains('"')
-    lines = spark.read.text([files.literal_glob(path) for path in paths], lineSep="\n").select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("block"),
-        _row_in_task().alias("read_as"),
-        "value",
-        (has_quote & F.col("value").rlike(_LEAVES_QUOTE_OPEN)).alias("from_outside"),
-        (~has_quote | F.concat(F.lit('"'), "value").rlike(_LEAVES_QUOTE_OPEN)).alias("from_inside"),
-    )
-    in_block = Window.partitionBy("uri", "block").orderBy("read_as")
-    # A block has no more lines than bytes, save for the file's first, so these numbers are unique.
-    line_no = F.col("block") + F.row_number().over(in_block) - (F.col("block") == 0).cast("int")
-    followed = _inside_quotes(lines, in_block).withColumn("line_no", line_no)
-    for name, start in (("from_outside", False), ("from_inside", True)):
-        opens_record = F.when(~F.lag(name, 1, start).over(in_block), F.col("line_no"))
-        followed = followed.withColumn(f"record_{name}", opens_record)
-        followed = followed.withColumn(f"record_{name}", F.max(f"record_{name}").over(in_block))
-    return followed.drop("read_as")
-
-
-def _as_block_starts(prefix: str = "") -> Column:
-    """Of a pair of columns for both starts of a block, the one that holds true."""
-    inside, outside = F.col(f"{prefix}from_inside"), F.col(f"{prefix}from_outside")
-    return F.when(F.col("starts_inside"), inside).otherwise(outside)
-
-
-def _block_starts(lines: DataFrame) -> DataFrame:
-    """Per block: whether it starts inside quotes, the record it then continues, and the header."""
-    at_end = ("from_outside", "from_inside", "record_from_outside", "record_from_inside")
-    blocks = lines.groupBy("uri", "block").agg(
-        *[F.max_by(name, "line_no").alias(name) for name in at_end],
-        F.min(F.when(~F.col("is_blank"), F.col("line_no"))).alias("first_filled"),
-    )
-    of_file = Window.partitionBy("uri")
-    in_file = of_file.orderBy("block")
-    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        _inside_quotes(blocks, in_file)
-        .withColumn("starts_inside", F.lag("from_outside", 1, False).over(in_file))
-        .select(
-            "uri",
-            "block",
-            "starts_inside",
-            F.max(_as_block_starts("record_")).over(before).alias("continued"),
-            F.min("first_filled").over(of_file).alias("header"),
-        )
+def _blocks(listing: DataFrame, root: str) -> DataFrame:
+    """All blocks of the listed files, dealt over tasks of about one full block each."""
+    spark, length = listing.sparkSession, F.col("length")
+    block_bytes = limit_of(spark, CSV_BLOCK_BYTES)
+    work, longest = listing.agg(F.sum(length + _OPENING_BYTES), F.max(length)).first()
+    wanted = math.ceil((work or 0) / max(block_bytes, 64 * _OPENING_BYTES))
+    tasks = max(wanted, spark.sparkContext.defaultParallelism)
+    blocks = (
+        listing.where(length > 0)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), length - 1, F.lit(block_bytes))))
+        .withColumn("end", F.col("start") + block_bytes)
+        .repartition(tasks, "relative", "start")
     )
+    if (longest or 0) <= block_bytes:
+        return blocks.withColumn("starts_inside", F.lit(False))
+    states = "relative string, end bigint, from_outside boolean, from_inside boolean"
+    followed = blocks.where(F.col("end") < length).mapInArrow(partial(_follow_quotes, root), states)
+    placed = blocks.join(_block_starts(followed), ["relative", "start"], "left")
+    return placed.fillna(False).repartition(tasks, "relative", "end")
+
 
+def _unquoted(cell: Column) -> Column:
+    inside, after = (F.regexp_extract(cell, _QUOTED_CELL, group) for group in (1, 2))
+    is_empty = cell.isin("", '""')
+    text = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(is_empty, None).when(cell.startswith('"'), text).otherwise(cell)
 
-def read_in_blocks(spark: SparkSession, paths: list[str], indexes: list[int]) -> DataFrame:
-    """Read files too large for one task. ``row_no`` is at most the file's length in bytes.
 
-    Spark's CSV reader cannot split a file whose cells may span lines, because a task wouldn't know
-    whether its block starts inside quotes. So the blocks are read as plain lines and followed for
-    both cases; one row per block then settles which case holds.
+def read_records(listing: DataFrame, root: str, fields: Sequence[str]) -> DataFrame:
+    """The records of the files (``relative``, ``length``) below ``root``. No record is shuffled.
+
+    Each has its file, its ``position`` there in bytes, and ``fields`` as text, null where empty or
+    absent. A broken header and a record beyond ``MOST_RECORD_BYTES`` each give one row of nulls,
+    whose ``defect`` says which it was.
     """
-    lines = _lines_in_blocks(spark, paths).withColumn("is_blank", F.col("value").isin("", "\r"))
-    lines = materialize(lines, "csv-lines")
-    placed = (
-        lookup_join(lines, materialize(_block_starts(lines), "csv-blocks"), ["uri", "block"])
-        .withColumn("row_no", F.coalesce(_as_block_starts("record_"), "continued"))
-        .where(F.col("row_no") > F.col("header"))
-    )
-    is_whole_record = (F.col("line_no") == F.col("row_no")) & ~_as_block_starts()
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"]
-    single = placed.where(is_whole_record & ~F.col("is_blank")).select("uri", "row_no", "value")
-    spanning = placed.where(~is_whole_record).groupBy("uri", "row_no")
+    records = _blocks(listing, root).mapInArrow(partial(_cut_records, root, fields), _RECORDS)
+    text = F.make_valid_utf8(F.col("record").cast("string"))
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), "text"), F.lit(_COMMA_AND_CELL))
+    cells = F.when(F.col("text").contains('"'), with_quotes).otherwise(F.split("text", ","))
+    defect = F.when(F.isnull("indexes"), BROKEN_HEADER).when(F.isnull("text"), OVERLONG_RECORD)
+    values = F.transform("indexes", lambda index: _unquoted(F.get("cells", index)))
+    named = [F.get("values", at).alias(name) for at, name in enumerate(fields)]
     return (
-        single.union(spanning.agg(F.array_join(in_order, "\n")))
-        .withColumn("row", F.from_csv("value", _cell_schema(indexes), _QUOTING))
-        .select("uri", "row_no", "row.*")
-        .select("uri", "row_no", _cells(indexes))
+        records.withColumn("text", text)
+        # As a plain column, the cells would be inlined and split again for every field.
+        .withColumn("cells", F.explode(F.array(cells)))
+        .withColumn("values", values)
+        .select("relative", "position", defect.alias("defect"), *named)
     )

@@ -1,63 +1,29 @@
 """CSV exports in a folder tree, each with a header of its own."""
 
-import csv
-import io
 import re
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
-import pandas as pd
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
 
-from tocsin.frames import no_rows
-from tocsin.operators.skew import lookup_join
-from tocsin.schemas import RAW_FIELDS, struct_of
-from tocsin.scratch import materialize, scratch_folder
-from tocsin.session import WHOLE_FILE_BYTES, limit_of
+from tocsin.schemas import RAW_FIELDS
+from tocsin.scratch import scratch_folder
 from tocsin.sources import files
-from tocsin.sources.csv_records import ROWS_PER_TASK, read_in_blocks, read_whole_files
+from tocsin.sources.csv_records import read_records
+from tocsin.sources.listing import list_files
 
 EXPORT_NAME = "incidents.csv"
 
-_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_ANY_AGE = "36500d"
-_ABSENT = -1
-
-
-def _task_file_system(root: str) -> tuple[FileSystem, str]:
-    """The folder ``root`` as Python tasks reach it: a file system and a path in it."""
-    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", root), safe=":/@"))
-
-
-def _cells_to_read(layouts: DataFrame) -> list[int]:
-    """The cells that hold a field in any file, and the next ones, to spot a line's end."""
-    used = layouts.select(F.explode("indexes").alias("at")).agg(F.collect_set("at")).first()[0]
-    return sorted({index + step for index in used for step in (0, 1)} - {_ABSENT})
-
-
-def _field(number: int) -> Column:
-    """A field's cell, null if it is empty or absent, and without the CR of a CRLF line end."""
-    cell = f"get(cells, indexes[{number}])"
-    later_cells = f"concat_ws('', slice(cells, indexes[{number}] + 2, size(cells)))"
-    return F.expr(
-        rf"if(endswith({cell}, '\r') AND {later_cells} = '',"
-        f" nullif(left({cell}, length({cell}) - 1), ''), {cell})"
-    )
-
 
 @dataclass(frozen=True)
 class ExportFolder:
-    """All files named ``file_name`` at any depth below ``root``.
+    """All files named ``file_name`` at any depth below ``root``, whatever their folders' names.
 
-    As everywhere in Spark, folders whose names start with ``_`` or ``.`` count as unfinished and
-    are passed over. ``escaped`` says that the names below ``root`` are percent-encoded.
+    ``escaped`` says that the names below ``root`` are percent-encoded.
     """
 
     spark: SparkSession
@@ -69,90 +35,21 @@ class ExportFolder:
         """One row per export that is there now. No file is opened."""
         if not files.exists(self.spark, self.root):
             raise FileNotFoundError(f"there is no folder of exports at {self.root}")
-        reader = self.spark.read.format("binaryFile").options(**self._search())
-        with files.quick_listing(self.spark):
-            return self._names(reader.load(files.literal_glob(self.root)))
-
-    def arrivals(self, files_per_batch: int) -> DataFrame:
-        """A stream with one row per export as it lands, however old its modification time."""
-        reader = self.spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
-        reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
-        return self._names(reader.options(**self._search()).load(files.literal_glob(self.root)))
+        return list_files(self.spark, files.qualified(self.spark, self.root), self.file_name)
 
     def read(
         self, fields: Sequence[str] = RAW_FIELDS, listing: DataFrame | None = None
     ) -> DataFrame:
         """The records of all exports, or of those in ``listing``, with ``fields`` as text.
 
-        ``file_path`` is relative to the root. ``record_seq`` is unique and rises with the path,
-        then with the position in the file. An empty or absent field is null.
-
-        Spark's reader would apply one header to all files. So it reads cells by position, and
-        each file's own header, which costs one short read per file, says which cell is which.
-        """
-        exports = self._in_path_order(self.listing() if listing is None else listing)
-        if exports.empty:
-            texts = dict.fromkeys(fields, StringType())
-            schema = struct_of(file_path=StringType(), record_seq=LongType(), **texts)
-            return no_rows(self.spark, schema)
-        layouts = materialize(self._layouts(exports, fields), "layouts")
-        indexes = _cells_to_read(layouts)
-        among_read = F.transform("indexes", lambda at: F.array_position(F.lit(indexes), at) - 1)
-        layouts = layouts.withColumn("indexes", among_read.cast("array<int>"))
-        return lookup_join(self._records(exports, indexes), layouts, ["uri"]).select(
-            "file_path",
-            (F.col("first_seq") + F.col("row_no")).alias("record_seq"),
-            *[_field(number).alias(name) for number, name in enumerate(fields)],
-        )
-
-    def _search(self) -> dict[str, str]:
-        return {"recursiveFileLookup": "true", "pathGlobFilter": files.literal_glob(self.file_name)}
-
-    @staticmethod
-    def _names(listing: DataFrame) -> DataFrame:
-        return listing.select("path", "length", F.col("_metadata.file_path").alias("uri"))
-
-    def _in_path_order(self, listing: DataFrame) -> pd.DataFrame:
-        """The listed files, each with its own range of record numbers from ``first_seq``.
-
-        Only names and sizes are fetched. Spark needs this same list to plan a scan.
+        ``file_path`` is relative to the root, and ``position`` rises within a file. An empty or
+        absent field is null. ``defect`` marks a row that stands for a header or record that could
+        not be read; the other exports are not affected by it.
         """
-        exports = listing.toArrow().to_pandas()
-        start = len(files.qualified(self.spark, self.root))
-        exports["relative"] = exports["path"].str[start:].str.lstrip("/")
-        exports["file_path"] = exports["relative"].map(unquote if self.escaped else str)
-        exports = exports.sort_values("file_path", ignore_index=True)
-        numbers = exports["length"] + ROWS_PER_TASK
-        return exports.assign(first_seq=numbers.cumsum() - numbers)
-
-    def _layouts(self, exports: pd.DataFrame, fields: Sequence[str]) -> DataFrame:
-        """Per export, the ``indexes`` of the fields in its header. Of equal names the last wins."""
-        file_system, root = _task_file_system(files.qualified(self.spark, self.root))
-
-        def read_layout(relative: str) -> list[int]:
-            with file_system.open_input_stream(f"{root}/{relative}") as stream:
-                lines = io.TextIOWrapper(stream, "utf-8-sig", errors="replace", newline="")
-                header = next(filter(None, csv.reader(lines)), [])
-            index_of = {name: index for index, name in enumerate(header)}
-            return [index_of.get(name, _ABSENT) for name in fields]
-
-        @F.pandas_udf("array<int>")
-        def layouts(paths: pd.Series) -> pd.Series:
-            return paths.map(read_layout)
-
-        tasks = min(len(exports), self.spark.sparkContext.defaultParallelism)
-        spread = self.spark.createDataFrame(pa.table(exports)).repartition(tasks, "uri")
-        return spread.select("uri", "file_path", "first_seq", layouts("relative").alias("indexes"))
-
-    def _records(self, exports: pd.DataFrame, indexes: list[int]) -> DataFrame:
-        # Splitting costs several times the work, so it is for files that would hold up the rest.
-        share_of_a_core = exports["length"].sum() // self.spark.sparkContext.defaultParallelism
-        is_large = exports["length"] > limit_of(self.spark, WHOLE_FILE_BYTES, share_of_a_core)
-        parts = [
-            (read_in_blocks if large else read_whole_files)(self.spark, list(paths), indexes)
-            for large, paths in exports["path"].groupby(is_large)
-        ]
-        return reduce(DataFrame.unionByName, parts)
+        listing = self.listing() if listing is None else listing
+        records = read_records(listing, files.qualified(self.spark, self.root), fields)
+        file_path = F.url_decode("relative") if self.escaped else F.col("relative")
+        return records.select(file_path.alias("file_path"), "position", "defect", *fields)
 
 
 def read_incident_csv(spark: SparkSession, root: str, file_name: str = EXPORT_NAME) -> DataFrame:
@@ -168,15 +65,15 @@ def new_export_folder(spark: SparkSession) -> ExportFolder:
 def unpack_archive(archive: DataFrame, folder: ExportFolder) -> ExportFolder:
     """Write the rows of a table of ``file_path`` and ``content`` as files, in parallel.
 
-    Names are percent-encoded, so that no path in the data can leave the folder or hide from
-    Spark. A file gets its name only when it is complete.
+    Names are percent-encoded, so that no path in the data can leave the folder. A file
+    gets its name only when it is complete.
     """
     if not folder.escaped:
         raise ValueError("an archive can only be unpacked into a folder with escaped names")
-    file_system, root = _task_file_system(files.qualified(folder.spark, folder.root))
+    file_system, root = files.task_file_system(files.qualified(folder.spark, folder.root))
 
     def write_file(file_path: str, content: bytes) -> None:
-        relative = re.sub("(?<![^/])[_.]", lambda lead: f"%{ord(lead[0]):X}", quote(file_path))
+        relative = re.sub(r"(?<![^/])\.(?=\.?(/|$))", "%2E", quote(file_path))
         parent = f"{root}/{relative}".rpartition("/")[0]
         unfinished = f"{parent}/_writing-{uuid.uuid4().hex}"
         file_system.create_dir(parent)

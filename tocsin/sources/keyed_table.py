@@ -3,46 +3,119 @@
 Parquet cannot update a row, so an upsert adds a folder of new rows and reading picks each key's
 newest one. An upsert thus costs as much as its rows, however large the table is::
 
-    location/0000000002/0000000000-4-topic     all rows as of the last compaction
-    location/0000000002/0000000001-4-topic     an upsert
-    location/0000000002/0000000002-5-requests  an upsert from another feed
+    location/0000000002/base-400               all rows as of the last compaction, in 400 buckets
+    location/0000000002/0000000001-0000000016  sixteen upserts, folded together
+    location/0000000002/0000000017-0000000017  one upsert
+
+The base is bucketed and sorted by key. A reader moves only the changes, to the base's buckets, and
+a lookup opens only the pages that hold its keys.
 
 Only the last top-level folder, the current generation, is read. Folders appear whole and never
-change, so a reader sees one state of the table while a writer goes on. Older generations stay
+change, so a reader sees one state of the table while a writer goes on. Superseded folders stay
 until their owner removes them. A table takes one writer at a time.
 """
 
-import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 from tocsin.frames import no_rows
-from tocsin.operators.ranking import latest_by_key
-from tocsin.operators.skew import broadcast_if_small, fits_broadcast
-from tocsin.schemas import struct_of
-from tocsin.sources import files
-
-# A row's version. Each feed numbers its own writes, so the epoch rises whenever the feed changes.
-_VERSION = struct_of(write_epoch=IntegerType(), write_seq=LongType())
-_NO_ROWS = "no.rows"
-
-# Compaction is weighed after every so many upserts, and is due at this share of the first folder.
+from tocsin.operators.lookups import narrow_to_keys
+from tocsin.operators.ranking import latest_by_key, top_per_group
+from tocsin.schemas import WIDE_SEQ, struct_of
+from tocsin.session import shuffle_partitions
+from tocsin.sources import buckets, files
+
+# A row's version: the number of its upsert (0 in the base), its order within its feed, and the
+# greatest order that each feed is known to have written to its key.
+_VERSION = struct_of(
+    write_no=LongType(),
+    write_seq=WIDE_SEQ,
+    write_marks=ArrayType(struct_of(feed=StringType(), seq=WIDE_SEQ)),
+)
+_BASE = "base"
+_BUCKET_BYTES = 64 << 20
+
+# Compaction is weighed after every so many upserts, and is due at this share of the base.
 COMPACT_AFTER = 16
 COMPACT_SHARE = 0.1
-# It is due at this many in any case, so that readers never have more folders to list.
-COMPACT_AT_LATEST = 1000
+# Short of that, this many folders of like size become one, so that readers have few to open.
+FOLD_AFTER = 16
+
+
+class _Layout(NamedTuple):
+    """A generation's folder, its base's buckets (0 if empty), and its upserts' live folders."""
+
+    folder: str
+    buckets: int
+    spans: list[tuple[int, int]]
+
+    @property
+    def base(self) -> str:
+        return f"{self.folder}/{_BASE}-{self.buckets}"
+
+    @property
+    def changes(self) -> list[str]:
+        return [self.path(*span) for span in self.spans]
+
+    @property
+    def upserts(self) -> int:
+        return self.spans[-1][1] if self.spans else 0
+
+    def path(self, first: int, last: int) -> str:
+        return f"{self.folder}/{first:010d}-{last:010d}"
+
+
+def _layout_of(folder: str, names: list[str]) -> _Layout:
+    *changes, base = names
+    numbers = (map(int, name.split("-")) for name in changes)
+    reach, spans, first = dict(numbers), [], 1
+    while first in reach:
+        spans.append((first, reach[first]))
+        first = reach[first] + 1
+    return _Layout(folder, int(base.removeprefix(f"{_BASE}-")), spans)
+
 
+def _is_outdone(mark: Column, marks: Column, or_matched: bool) -> Column:
+    """Whether ``marks`` hold a greater order from the same feed as ``mark``."""
+    least = mark["seq"] if or_matched else mark["seq"] + 1
+    return F.exists(marks, lambda it: it["feed"].eqNullSafe(mark["feed"]) & (it["seq"] >= least))
 
-class _Part(NamedTuple):
-    generation: int
-    number: int
-    epoch: int
-    feed: str
+
+def _winners(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's last row that its own feed had not overtaken, and whether it ``replaces`` one."""
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc("write_no"))
+    earlier = newest_first.rowsBetween(1, Window.unboundedFollowing)
+    judged = versions.withColumns(
+        {
+            "earlier_marks": F.flatten(F.collect_list("write_marks").over(earlier)),
+            "replaces": F.lead("write_no").over(newest_first).isNotNull(),
+        }
+    )
+    is_stale = _is_outdone(F.get("write_marks", 0), F.col("earlier_marks"), or_matched=True)
+    marks = F.array_union("write_marks", "earlier_marks")
+    greatest = F.filter(marks, lambda mark: ~_is_outdone(mark, marks, or_matched=False))
+    winners = latest_by_key(judged.where(~is_stale), keys, ["write_no"])
+    return winners.withColumn("write_marks", greatest).drop("earlier_marks")
+
+
+def _best_of_each_feed(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The only changes that can win: per key, each feed's greatest order, or else the last row."""
+    feed = F.col("_feed")
+    strength = F.when(feed.isNull(), F.col("write_no")).otherwise(F.col("write_seq"))
+    by_feed = changes.withColumn("_feed", F.get("write_marks", 0)["feed"])
+    best = top_per_group(by_feed, [*keys, "_feed"], [strength.desc(), "write_no"], 1, "_best")
+    return best.select(changes.columns)
+
+
+def _ordered_before(before: int | None) -> Column:
+    return F.lit(True) if before is None else F.col("write_seq") < before
 
 
 @dataclass(frozen=True)
@@ -53,126 +126,172 @@ class KeyedTable:
     location: str
     schema: StructType
     keys: Sequence[str]
+    _own: files.OwnFolders = field(default_factory=files.OwnFolders, init=False, compare=False)
 
     def exists(self) -> bool:
-        return bool(self._find_parts())
+        return bool(self._generations())
 
     def reset(self, rows: DataFrame | None = None) -> None:
         """Start the table afresh: empty, or holding ``rows``, whose keys must be unique."""
-        feed = _NO_ROWS if rows is None else "load"
+        n_buckets = 0 if rows is None else shuffle_partitions(self.spark)
         rows = no_rows(self.spark, self.schema) if rows is None else rows
-        parts = self._find_parts()
-        first = _Part(parts[0].generation + 1 if parts else 1, 0, 0, feed)
-        files.write_whole(self._versioned(rows, 0, F.lit(None)), self._path(first))
+        self._start_generation(self._versioned(rows, 0, F.lit(None), None), n_buckets)
 
     def upsert(self, rows: DataFrame, order: Column, feed: str | None = None) -> DataFrame:
         """Insert rows or replace them whole, and return what was written, one row per key.
 
-        Within an unbroken series of upserts from one ``feed``, a key's row with the greatest
-        ``order`` wins, so replayed and overtaken writes do no harm. Else the later upsert wins.
+        A row has no effect if its ``feed`` has ever written an ``order`` as great to its key. So
+        replayed and overtaken writes do no harm, whatever other feeds have done in between. Of the
+        rows that have an effect, the latest upsert's wins. ``order`` must not be null.
         """
-        feed = feed or uuid.uuid4().hex
-        last = self._parts()[-1]
-        part = _Part(last.generation, last.number + 1, last.epoch + (feed != last.feed), feed)
-        files.write_whole(self._newest(self._versioned(rows, part.epoch, order)), self._path(part))
-        return self._scan([part]).drop(*_VERSION.names)
+        layout = self._layout()
+        number = layout.upserts + 1
+        newest = latest_by_key(self._versioned(rows, number, order, feed), self.keys, ["write_seq"])
+        self._own.write(newest, layout.path(number, number))
+        return self._scan([layout.path(number, number)]).select(*self.schema.names)
 
     def read(self) -> DataFrame:
         """The current rows. The frame keeps showing this state while the table moves on."""
-        return self.read_versioned().drop(*_VERSION.names)
+        return self.read_versioned().select(*self.schema.names)
 
     def read_versioned(self) -> DataFrame:
-        """The current rows, with ``write_seq``: the winning upsert's order, null if none."""
-        parts = self._parts()
-        filled = [part for part in parts if part.feed != _NO_ROWS] or parts
-        if len(filled) == 1:
-            return self._scan(filled)
-        bulk, changes = self._scan(filled[:1]), self._scan(filled[1:])
-        changed_keys = changes.select(*self.keys)
-        if not self._has_changed_much(filled) and fits_broadcast(changed_keys):
-            # Few changes to a large table: the untouched rows need no shuffle.
-            untouched = bulk.join(F.broadcast(changed_keys), list(self.keys), "left_anti")
-            touched = bulk.join(F.broadcast(changed_keys), list(self.keys), "left_semi")
-            current = untouched.unionByName(self._newest(touched.unionByName(changes)))
-            return current.select(*bulk.columns)
-        return self._newest(bulk.unionByName(changes))
+        """The current rows, with ``write_seq``, the winning upsert's order, and ``last_effect``.
+
+        That says what the most recent upsert did: ``inserted``, ``replaced`` or ``kept``.
+        """
+        layout = self._layout()
+        is_last = (F.col("write_no") == layout.upserts) & (F.col("write_no") > 0)
+        effect = F.when(~is_last, "kept").when(F.col("replaces"), "replaced").otherwise("inserted")
+        return self._current(layout).select(
+            *self.schema.names, "write_seq", effect.alias("last_effect")
+        )
 
     def lookup(self, keys: DataFrame, before: int) -> DataFrame:
-        """The rows for ``keys`` as they stood before the upserts with an order of ``before``."""
-        filled = [part for part in self._parts() if part.feed != _NO_ROWS]
-        if not filled:
-            return no_rows(self.spark, self.schema)
-        earlier = self._scan(filled).where(F.col("write_seq") < before)
-        wanted = broadcast_if_small(keys.select(*self.keys).distinct())
-        found = earlier.join(wanted, list(self.keys), "left_semi")
-        return self._newest(found).select(*self.schema.names)
+        """In a table with one feed: the rows for ``keys`` as of the orders below ``before``."""
+        earlier = self._versions(self._layout()).where(_ordered_before(before))
+        found = narrow_to_keys(earlier, keys, self.keys)
+        return latest_by_key(found, self.keys, ["write_seq"]).select(*self.schema.names)
 
     def stored_schema(self) -> StructType:
         """The columns as the files have them."""
-        stored = self.spark.read.parquet(files.literal_glob(self._path(self._parts()[0])))
+        stored = self.spark.read.parquet(files.literal_glob(self._layout().base))
         return stored.drop(*_VERSION.names).schema
 
-    def compact(self, before: int | None = None) -> None:
-        """Rewrite the current rows as a new generation, which is read without a shuffle.
+    def compact(
+        self, before: int | None = None, verify: Callable[[DataFrame], None] | None = None
+    ) -> None:
+        """Rewrite the current rows as the base of a new generation.
 
         Upserts with an order of ``before`` or more are left out: they are about to be redone.
+        ``verify`` sees the new rows as written; if it raises, the table stays as it was.
         """
-        parts = self._parts()
-        if before is None:
-            current = self.read_versioned()
-        else:
-            current = self._newest(self._scan(parts).where(F.col("write_seq") < before))
-        first = parts[-1]._replace(generation=parts[-1].generation + 1, number=0)
-        files.write_whole(current, self._path(first))
-
-    def compaction_is_due(self) -> bool:
-        """Whether enough has changed to pay for a rewrite of the whole table."""
-        parts = self._parts()
-        upserts = len(parts) - 1
-        if upserts >= COMPACT_AT_LATEST:
-            return True
-        return upserts > 0 and upserts % COMPACT_AFTER == 0 and self._has_changed_much(parts)
+        layout = self._layout()
+        n_buckets = math.ceil(sum(self._sizes(layout)) / _BUCKET_BYTES)
+        self._start_generation(self._current(layout, before), n_buckets, verify)
+
+    def tidy(self, before: int | None = None) -> None:
+        """Between upserts, compact if that pays, or else fold recent changes and leave the base."""
+        layout = self._layout()
+        if layout.upserts and layout.upserts % COMPACT_AFTER == 0:
+            base_bytes, changed_bytes = self._sizes(layout)
+            if changed_bytes >= COMPACT_SHARE * base_bytes:
+                self.compact(before)
+                return
+        width = 1
+        while layout.upserts and layout.upserts % (width * FOLD_AFTER) == 0:
+            width *= FOLD_AFTER
+        first = layout.upserts - width + 1
+        recent = [layout.path(*span) for span in layout.spans if span[0] >= first]
+        if len(recent) > 1:
+            folded = _best_of_each_feed(
+                self._scan(recent).where(_ordered_before(before)), self.keys
+            )
+            self._own.write(folded, layout.path(first, layout.upserts))
 
     def superseded_folders(self) -> list[str]:
-        """The generations that new readers no longer use, for a retention job to remove."""
-        current = self._parts()[0].generation
-        names = files.child_names(self.spark, self.location)
-        return [f"{self.location}/{name}" for name in names if int(name) < current]
-
-    def _versioned(self, rows: DataFrame, epoch: int, order: Column) -> DataFrame:
-        version = {"write_epoch": F.lit(epoch), "write_seq": order.cast("bigint")}
+        """The folders that new readers no longer use, for a retention job to remove."""
+        layout = self._layout()
+        generations, parts = (
+            [f"{parent}/{name}" for name in files.child_names(self.spark, parent)]
+            for parent in (self.location, layout.folder)
+        )
+        older = [folder for folder in generations if folder < layout.folder]
+        return older + sorted(set(parts) - {layout.base, *layout.changes})
+
+    def retire(self) -> None:
+        """Remove the superseded folders that this object wrote. There must be no other reader."""
+        layout = self._layout()
+        self._own.keep_only(self.spark, [layout.base, *layout.changes])
+
+    def _versioned(
+        self, rows: DataFrame, number: int, order: Column, feed: str | None
+    ) -> DataFrame:
+        seq = order.cast(WIDE_SEQ)
+        marks = [F.struct(F.lit(feed), seq)] if feed else []
+        version = {
+            "write_no": F.lit(number),
+            "write_seq": seq,
+            "write_marks": F.array(*marks).cast(_VERSION["write_marks"].dataType),
+        }
         return rows.withColumns(version).to(self._file_schema())
 
     def _file_schema(self) -> StructType:
         return StructType([*self.schema, *_VERSION]).toNullable()
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return latest_by_key(rows, self.keys, _VERSION.names)
-
-    def _scan(self, parts: list[_Part]) -> DataFrame:
+    def _start_generation(
+        self, rows: DataFrame, n_buckets: int, verify: Callable[[DataFrame], None] | None = None
+    ) -> None:
+        names = self._generations()
+        folder = f"{self.location}/{int(names[-1]) + 1 if names else 1:010d}"
+        layout = _Layout(folder, min(n_buckets, buckets.MOST_BUCKETS), [])
+        rows = rows.withColumn("write_no", F.lit(0)).to(self._file_schema())
+        with self._own.appearing(self.spark, folder) as staging:
+            base = layout._replace(folder=staging).base
+            if layout.buckets:
+                buckets.write_bucketed(rows, base, self.keys, layout.buckets)
+            else:
+                rows.write.parquet(base)
+            if verify:
+                verify(self._scan([base]).select(*self.schema.names))
+
+    def _current(self, layout: _Layout, before: int | None = None) -> DataFrame:
+        if layout.upserts + bool(layout.buckets) <= 1:
+            single = self._versions(layout).where(_ordered_before(before))
+            return single.withColumn("replaces", F.lit(False))
+        # Changes that outweigh the base need more tasks than it has buckets.
+        base_bytes, changed_bytes = self._sizes(layout)
+        versions = self._versions(layout, in_buckets=changed_bytes <= base_bytes + _BUCKET_BYTES)
+        return _winners(versions.where(_ordered_before(before)), self.keys)
+
+    def _versions(self, layout: _Layout, in_buckets: bool = False) -> DataFrame:
+        """All stored rows. A union of parts with the same buckets keeps those buckets."""
+        if not layout.buckets:
+            return self._scan(layout.changes or [layout.base])
+        schema = self._file_schema()
+        parts = [buckets.read_bucketed(self.spark, layout.base, schema, self.keys, layout.buckets)]
+        if layout.spans:
+            changes = self._scan(layout.changes)
+            parts.append(changes.repartition(layout.buckets, *self.keys) if in_buckets else changes)
+        return reduce(DataFrame.union, parts)
+
+    def _scan(self, paths: list[str]) -> DataFrame:
         reader = self.spark.read.schema(self._file_schema())
         with files.quick_listing(self.spark):
-            return reader.parquet(*[files.literal_glob(self._path(part)) for part in parts])
-
-    def _has_changed_much(self, parts: list[_Part]) -> bool:
-        bulk, *changes = (files.total_bytes(self.spark, self._path(part)) for part in parts)
-        return sum(changes) >= COMPACT_SHARE * bulk
+            return reader.parquet(*map(files.literal_glob, paths))
 
-    def _path(self, part: _Part) -> str:
-        return f"{self.location}/{part.generation:010d}/{part.number:010d}-{part.epoch}-{part.feed}"
+    def _sizes(self, layout: _Layout) -> tuple[int, int]:
+        """The bytes of the base, and those of the changes."""
+        base, *changes = (files.total_bytes(self.spark, p) for p in (layout.base, *layout.changes))
+        return base, sum(changes)
 
-    def _parts(self) -> list[_Part]:
-        if parts := self._find_parts():
-            return parts
-        raise FileNotFoundError(f"no table has been set up at {self.location}")
+    def _layout(self) -> _Layout:
+        if not (generations := self._generations()):
+            raise FileNotFoundError(f"no table has been set up at {self.location}")
+        folder = f"{self.location}/{generations[-1]}"
+        return _layout_of(folder, files.child_names(self.spark, folder))
 
-    def _find_parts(self) -> list[_Part]:
-        """The current generation's folders. One whose first write failed has none and is unused."""
-        generations = files.child_names(self.spark, self.location)
-        if not all(name.isdigit() for name in generations):
+    def _generations(self) -> list[str]:
+        names = files.child_names(self.spark, self.location)
+        if not all(name.isdigit() for name in names):
             raise ValueError(f"{self.location} holds something other than a keyed table")
-        for generation in reversed(generations):
-            if names := files.child_names(self.spark, f"{self.location}/{generation}"):
-                split = (name.split("-", 2) for name in names)
-                return [_Part(int(generation), int(n), int(e), feed) for n, e, feed in split]
-        return []
+        return names

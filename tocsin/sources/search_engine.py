@@ -23,6 +23,12 @@ _ENGINE_TYPES = {
     "timestamp": {"type": "date", "format": "yyyy-MM-dd||yyyy-MM-dd HH:mm:ss||epoch_millis"},
 }
 _ANALYZER = "without_stop_words"
+# Bulk writes of 1,000 documents or 1 MB, after which the engine refreshes in its own time.
+_BULK_WRITES = {
+    "es.batch.size.entries": "1000",
+    "es.batch.size.bytes": "1mb",
+    "es.batch.write.refresh": "false",
+}
 
 
 def _mapping(declared: StructField) -> dict:
@@ -61,4 +67,5 @@ class SearchEngineIndex:
         rows = documents.select(*DOCUMENT_SCHEMA.names)
         rows = rows.withColumn("location", F.when(on_globe, F.col("location")))
         target = {"es.nodes": self.nodes, "es.resource": self.name, "es.mapping.id": "eventid"}
-        rows.write.format(self.connector).options(**target, **self.options).mode("append").save()
+        options = {**_BULK_WRITES, **target, **self.options}
+        rows.write.format(self.connector).options(**options).mode("append").save()

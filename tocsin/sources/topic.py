@@ -1,39 +1,65 @@
-"""Message topics: on Kafka, or as a folder of Parquet files. Both read as ``LOG_SCHEMA``."""
+"""Message topics: on Kafka, or as a folder of Parquet files. Both read as log entries."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Literal, Protocol
+from typing import Literal, NamedTuple, Protocol
+from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
-from tocsin.schemas import LOG_SCHEMA
+from tocsin.frames import no_rows
+from tocsin.operators.skew import lookup_join
+from tocsin.schemas import LOG_SCHEMA, WIDE_SEQ, struct_of
+from tocsin.scratch import cached, materialize
 from tocsin.sources import files
 
 Starting = Literal["earliest", "latest"]
 
-# Producer settings: wait for all replicas and retry five times, then fail the task.
-_PRODUCER = {"kafka.acks": "all", "kafka.retries": "5", "kafka.enable.idempotence": "true"}
-_MOST_PARTITIONS = 1 << 16
+# Producer settings: wait for all replicas and retry five times, then fail the task. Messages wait
+# up to 10 ms to fill a batch.
+_PRODUCER = {
+    "kafka.acks": "all",
+    "kafka.retries": "5",
+    "kafka.enable.idempotence": "true",
+    "kafka.linger.ms": "10",
+}
+# The decimal digits of a Kafka message's msg_seq that follow its time in microseconds.
+_PARTITION_DIGITS = 5
+_OFFSET_DIGITS = 16
 
 # Messages pack tightly and are costly to decode, so readers should be able to split a file finely.
 _SEGMENT_LAYOUT = {"parquet.block.size": 2 << 20}
+# Every folder that Spark writes has exactly one such file, even if it has no rows.
+_FIRST_FILE = "part-00000-*-c000.*"
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# Spark numbers the rows of one task in the low 33 bits of monotonically_increasing_id.
+_ROW_BITS = 33
+
+
+class OrderedStream(NamedTuple):
+    """A stream whose batches never overtake each other, and how to get a batch's log entries."""
+
+    stream: DataFrame
+    entries: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
 
 class Topic(Protocol):
-    """What the jobs need from a topic."""
+    """What the jobs need from a topic. ``schema`` has the columns of ``LOG_SCHEMA``."""
 
     spark: SparkSession
-    limit_keeps_order: bool
+    schema: StructType
 
     def publish(
-        self, messages: DataFrame, order: str | None = None, label: str | None = None
+        self, messages: DataFrame, order: Sequence[str] = (), label: str | None = None
     ) -> None:
         """Write rows of ``key`` and ``value``. A failed write raises.
 
-        Messages with one key are logged in the order of the column ``order``, which holds unique
-        integers from 0 up. A topic that can will write a repeated ``label`` only once.
+        Messages with one key are logged in the order of the columns ``order``. A topic that can
+        will write a repeated ``label`` only once.
         """
 
     def read(self) -> DataFrame:
@@ -42,23 +68,30 @@ class Topic(Protocol):
     def subscribe(self, checkpoint: str, starting: Starting, limit: int | None) -> DataFrame:
         """The log as a stream. ``starting`` matters only until there is a checkpoint."""
 
+    def subscribe_in_order(
+        self, checkpoint: str, starting: Starting, limit: int | None
+    ) -> OrderedStream:
+        """The same for jobs that need order. Raises ValueError if ``limit`` would break it."""
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic. Needs the ``spark-sql-kafka-0-10`` package; ``limit`` counts messages.
 
-    Kafka orders messages only within a partition. That is enough to order an incident's
-    messages, because ``publish`` keys them by id.
+    Messages are ordered by their time, so the topic must have the broker stamp them
+    (``message.timestamp.type=LogAppendTime``). ``keyed`` promises that all senders key by id, as
+    ``publish`` does. ``options`` go to the connector unchanged.
     """
 
     spark: SparkSession
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
-    limit_keeps_order = True
+    keyed: bool = False
+    schema = struct_of(**{f.name: f.dataType for f in LOG_SCHEMA} | {"msg_seq": WIDE_SEQ})
 
     def publish(
-        self, messages: DataFrame, order: str | None = None, label: str | None = None
+        self, messages: DataFrame, order: Sequence[str] = (), label: str | None = None
     ) -> None:
         writer = kafka_records(messages, order).write.format("kafka")
         writer.options(**_PRODUCER | self._connection(), topic=self.name).save()
@@ -75,24 +108,37 @@ class KafkaTopic:
             reader = reader.option("maxOffsetsPerTrigger", limit)
         return kafka_log(reader.load())
 
+    def subscribe_in_order(
+        self, checkpoint: str, starting: Starting, limit: int | None
+    ) -> OrderedStream:
+        # A limit stops each partition at another time, which is harmless if an id keeps to one.
+        if limit and not self.keyed:
+            raise ValueError("this job needs messages in order; only a keyed topic takes a limit")
+        return OrderedStream(self.subscribe(checkpoint, starting, limit))
+
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
 
-def kafka_records(messages: DataFrame, order: str | None) -> DataFrame:
+def kafka_records(messages: DataFrame, order: Sequence[str]) -> DataFrame:
     """Rows for Kafka's writer. Messages without an id get no key and so spread over the topic."""
     keyed = messages.withColumn("key", F.when(F.length("key") > 0, F.col("key")))
     if order:
-        # Kafka keeps a key's order only if one producer sends all of its messages.
-        unkeyed_spread = F.when(F.col("key").isNull(), F.col(order))
-        keyed = keyed.repartition("key", unkeyed_spread).sortWithinPartitions(order)
+        # Kafka keeps a key's order only if one producer sends all of its messages, however many.
+        unkeyed_spread = F.when(F.col("key").isNull(), F.xxhash64(*order))
+        keyed = keyed.repartition("key", unkeyed_spread).sortWithinPartitions(*order)
     return keyed.select("key", "value")
 
 
 def kafka_log(records: DataFrame) -> DataFrame:
-    """Rows of Kafka's reader as log entries. ``msg_seq`` is unique and rises in each partition."""
+    """Rows of Kafka's reader as log entries. ``msg_seq`` goes by time, partition and offset.
+
+    Offsets alone would not do: those of different partitions have nothing to do with each other.
+    """
+    time = F.unix_micros("timestamp").cast(WIDE_SEQ)
+    msg_seq = (time * 10**_PARTITION_DIGITS + F.col("partition")) * 10**_OFFSET_DIGITS
     return records.select(
-        (F.col("offset") * _MOST_PARTITIONS + F.col("partition")).alias("msg_seq"),
+        (msg_seq + F.col("offset")).cast(WIDE_SEQ).alias("msg_seq"),
         F.col("partition").alias("topic_partition"),
         F.col("offset").alias("topic_offset"),
         F.col("timestamp").alias("broker_ts"),
@@ -101,33 +147,56 @@ def kafka_log(records: DataFrame) -> DataFrame:
     )
 
 
+def _offset_shifts(placed: DataFrame, next_offsets: list[int]) -> DataFrame:
+    """Per task and partition: what to add to a ``row`` number to get the message's offset.
+
+    A task's messages for one partition have consecutive row numbers, and follow on those of the
+    tasks before it.
+    """
+    runs = placed.groupBy("topic_partition", "task").agg(
+        F.min("row").alias("first_row"), F.count("*").alias("n")
+    )
+    before = F.sum("n").over(Window.partitionBy("topic_partition").orderBy("task")) - F.col("n")
+    first_offset = F.get(F.lit(next_offsets), "topic_partition") + before
+    return runs.select(
+        "topic_partition", "task", (first_offset - F.col("first_row")).alias("shift")
+    )
+
+
 @dataclass(frozen=True)
 class FolderTopic:
     """A topic without a broker: a folder that gains one numbered segment per write.
 
     It takes one writer at a time. An archived log, as one Parquet file or a folder of them, can
-    be read and subscribed to in place. ``limit`` counts files; it may cut a segment, whose files
-    have no order.
+    be read and subscribed to in place. ``limit`` counts files, or whole segments for the jobs that
+    need order, since a segment's files have none.
     """
 
     spark: SparkSession
     location: str
     partitions: int = 3
-    limit_keeps_order = False
+    schema = LOG_SCHEMA
 
     def publish(
-        self, messages: DataFrame, order: str | None = None, label: str | None = None
+        self, messages: DataFrame, order: Sequence[str] = (), label: str | None = None
     ) -> None:
-        # Numbers rise but leave gaps, so no task has to know how many rows the others hold.
-        msg_seq = self._next_seq() + (F.col(order) if order else F.monotonically_increasing_id())
-        entries = messages.withColumn("msg_seq", msg_seq.cast("bigint")).withColumns(
-            {
-                "topic_partition": F.pmod(F.hash("key"), F.lit(self.partitions)),
-                "topic_offset": F.col("msg_seq"),
-                "broker_ts": F.current_timestamp(),
-            }
+        next_seq, next_offsets = self._next_positions()
+        numbered = (messages.orderBy(*order) if order else messages).select(
+            (next_seq + F.monotonically_increasing_id()).alias("msg_seq"),
+            F.pmod(F.hash("key"), F.lit(self.partitions)).alias("topic_partition"),
+            "key",
+            "value",
+        )
+        by_partition = numbered.sortWithinPartitions("topic_partition", "msg_seq")
+        placed = materialize(
+            by_partition.withColumn("row", F.monotonically_increasing_id()), "outbox"
         )
-        self.append(entries.select(*LOG_SCHEMA.names), label)
+        placed = placed.withColumn("task", F.shiftright("row", _ROW_BITS))
+        with cached(_offset_shifts(placed, next_offsets)) as shifts:
+            entries = lookup_join(placed, shifts, ["topic_partition", "task"]).withColumns(
+                {"topic_offset": F.col("row") + F.col("shift"), "broker_ts": F.current_timestamp()}
+            )
+            self.append(entries.select(*LOG_SCHEMA.names), label)
 
     def append(self, entries: DataFrame, label: str | None = None) -> None:
         """Add log entries that have their positions already, such as those of an archive."""
@@ -141,10 +210,32 @@ class FolderTopic:
         return self._read(self._pattern())
 
     def subscribe(self, checkpoint: str, starting: Starting, limit: int | None) -> DataFrame:
-        reader = self.spark.readStream.schema(LOG_SCHEMA).option("recursiveFileLookup", "true")
+        reader = self.spark.readStream.format("parquet").schema(LOG_SCHEMA)
+        return self._follow(reader, checkpoint, starting, limit)
+
+    def subscribe_in_order(
+        self, checkpoint: str, starting: Starting, limit: int | None
+    ) -> OrderedStream:
+        if _is_archive(files.child_names(self.spark, self.location)):
+            if limit:
+                raise ValueError("this job needs messages in order, so an archive takes no limit")
+            return OrderedStream(self.subscribe(checkpoint, starting, None))
+        reader = self.spark.readStream.format("binaryFile").option("pathGlobFilter", _FIRST_FILE)
+        first_files = self._follow(reader.schema(_FILE_SCHEMA), checkpoint, starting, limit)
+        return OrderedStream(first_files.select("path"), self._segments_of)
+
+    def _segments_of(self, first_files: DataFrame) -> DataFrame:
+        folders = [row.path.rpartition("/")[0] for row in first_files.collect()]
+        if not folders:
+            return no_rows(self.spark, LOG_SCHEMA)
+        return self._read(*map(files.literal_glob, folders))
+
+    def _follow(
+        self, reader: DataStreamReader, checkpoint: str, starting: Starting, limit: int | None
+    ) -> DataFrame:
         if limit:
             reader = reader.option("maxFilesPerTrigger", limit)
-        stream = reader.parquet(self._pattern())
+        stream = reader.load(self._pattern(), recursiveFileLookup=True)
         skipped = self._skipped_segments(checkpoint, starting)
         if not skipped:
             return stream
@@ -171,22 +262,31 @@ class FolderTopic:
             files.make_folder(self.spark, self.location)
         return pattern
 
-    def _read(self, pattern: str) -> DataFrame:
-        return self.spark.read.schema(LOG_SCHEMA).parquet(pattern, recursiveFileLookup=True)
+    def _read(self, *patterns: str) -> DataFrame:
+        return self.spark.read.schema(LOG_SCHEMA).parquet(*patterns, recursiveFileLookup=True)
 
     def _segments(self) -> list[str]:
         names = files.child_names(self.spark, self.location)
-        if not all(name.partition("-")[0].isdigit() for name in names):
+        if _is_archive(names):
             raise ValueError(f"{self.location} is an archive: it can only be read from its start")
         return names
 
-    def _next_seq(self) -> int:
+    def _next_positions(self) -> tuple[int, list[int]]:
+        """The next ``msg_seq`` and each partition's next offset, from the last segments."""
+        next_seq, offsets = 0, {}
         for name in reversed(self._segments()):
             segment = self._read(files.literal_glob(f"{self.location}/{name}"))
-            last = segment.agg(F.max("msg_seq")).first()[0]
-            if last is not None:
-                return last + 1
-        return 0
+            ends = segment.groupBy("topic_partition").max("msg_seq", "topic_offset")
+            for partition, msg_seq, offset in ends.collect():
+                next_seq = max(next_seq, msg_seq + 1)
+                offsets.setdefault(partition, offset + 1)
+            if offsets.keys() >= set(range(self.partitions)):
+                break
+        return next_seq, [offsets.get(partition, 0) for partition in range(self.partitions)]
+
+
+def _is_archive(names: list[str]) -> bool:
+    return not all(name.partition("-")[0].isdigit() for name in names)
 
 
 def _last_number(segments: list[str]) -> int:
@@ -194,10 +294,15 @@ def _last_number(segments: list[str]) -> int:
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name``, or else in the folder ``address``."""
+    """The topic at ``kafka://host:port[,host:port]/name``, or else in the folder ``address``.
+
+    Connector options and ``keyed=true`` may follow the name, as in ``?kafka.batch.size=65536``.
+    """
     if not address.startswith("kafka://"):
         return FolderTopic(spark, address)
-    servers, _, name = address.removeprefix("kafka://").partition("/")
-    if not servers or not name:
+    parts = urlsplit(address)
+    name, options = parts.path.removeprefix("/"), dict(parse_qsl(parts.query))
+    if not parts.netloc or not name:
         raise ValueError(f"expected kafka://host:port/topic, got {address}")
-    return KafkaTopic(spark, servers, name)
+    keyed = options.pop("keyed", "false") == "true"
+    return KafkaTopic(spark, parts.netloc, name, options, keyed)

@@ -1,39 +1,40 @@
 """Jobs that compare each message with what was known about its incident before.
 
 What is known per incident lives in a keyed table beside the checkpoint, versioned by batch. A
-batch reads it as of the batch before, so a replay computes the very same changes again.
+batch reads it as of the batch before, so a replay computes the very same changes again. It
+reads only the pages that hold its own incidents, and the job removes the state that it supersedes.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
 from tocsin.functions.casualties import casualties, report_casualties, severity_name, severity_rank
 from tocsin.operators.messages import decode_identified
 from tocsin.operators.ranking import latest_by_key
 from tocsin.operators.sequences import with_previous
-from tocsin.schemas import COUNTS, struct_of
+from tocsin.schemas import COUNTS, WIDE_SEQ, struct_of
 from tocsin.scratch import cached
 from tocsin.sources.topic import Topic
 from tocsin.streaming.outputs import append_once, derived_table, read_appended, upsert_batch
-from tocsin.streaming.runner import Batch, StreamOptions, read_event_stream, run_batches
+from tocsin.streaming.runner import (
+    Batch,
+    StreamOptions,
+    read_event_stream,
+    run_batches,
+    run_in_order,
+)
 
 REGION_TOTALS_SCHEMA = struct_of(
     region_txt=StringType(), incidents=LongType(), casualties=LongType()
 )
-ALERT_SCHEMA = struct_of(
-    msg_seq=LongType(),
-    eventid=StringType(),
-    old_level=StringType(),
-    new_level=StringType(),
-    casualties=LongType(),
-)
 
-_SHARE = struct_of(region_txt=StringType(), casualties=LongType())
-_SHARES_SCHEMA = struct_of(
-    eventid=StringType(), msg_seq=LongType(), share=_SHARE, old_share=_SHARE
+_ALERT = struct_of(
+    eventid=StringType(), old_level=StringType(), new_level=StringType(), casualties=LongType()
 )
-_BANDS_SCHEMA = struct_of(eventid=StringType(), msg_seq=LongType(), band=IntegerType())
+_SHARE = struct_of(region_txt=StringType(), casualties=LongType())
+_SHARES_SCHEMA = struct_of(eventid=StringType(), msg_seq=WIDE_SEQ, share=_SHARE, old_share=_SHARE)
+_BANDS_SCHEMA = struct_of(eventid=StringType(), msg_seq=WIDE_SEQ, band=IntegerType())
 
 
 def _corrected_shares(messages: DataFrame, known: DataFrame) -> DataFrame:
@@ -88,11 +89,22 @@ def live_region_totals(topic: Topic, output: str, options: StreamOptions) -> Dat
         with cached(_region_changes(corrected)) as changes:
             standing = report.lookup(changes, before=batch.number)
             upsert_batch(report, _sum_by_region(changes.unionByName(standing)), batch)
+        shares.retire()
 
     run_batches(messages.select("eventid", "msg_seq", share.alias("share")), update, options)
     return report.read().where(F.col("incidents") > 0)
 
 
+def _banded(entries: DataFrame) -> DataFrame:
+    """The messages with an id and known counts, and their severity ``band``."""
+    return (
+        decode_identified(entries, COUNTS)
+        .select("eventid", "msg_seq", casualties().alias("casualties"))
+        .dropna(subset="casualties")
+        .withColumns({"band": severity_rank(F.col("casualties")), "is_new": F.lit(True)})
+    )
+
+
 def _escalations(messages: DataFrame) -> DataFrame:
     """The new messages whose band lies above that of their incident's message before."""
     compared = with_previous(messages, "eventid", "msg_seq", "band")
@@ -112,19 +124,15 @@ def severity_escalations(topic: Topic, output: str, options: StreamOptions) -> D
     """
     spark, checkpoint = topic.spark, options.checkpoint
     bands = derived_table(spark, f"{checkpoint}/bands", _BANDS_SCHEMA, ["eventid"], checkpoint)
-    messages = (
-        decode_identified(read_event_stream(topic, options, in_order=True), COUNTS)
-        .select("eventid", "msg_seq", casualties().alias("casualties"))
-        .dropna(subset="casualties")
-        .withColumns({"band": severity_rank(F.col("casualties")), "is_new": F.lit(True)})
-    )
+    alert_schema = StructType([topic.schema["msg_seq"], *_ALERT])
 
-    def alert(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
+    def alert(entries: DataFrame, batch: Batch) -> None:
+        with cached(_banded(entries)) as rows:
             known = bands.lookup(rows, before=batch.number).withColumn("is_new", F.lit(False))
             with cached(rows.unionByName(known, allowMissingColumns=True)) as history:
-                append_once(_escalations(history), output, batch)
+                append_once(_escalations(history).to(alert_schema), output, batch)
                 upsert_batch(bands, latest_by_key(history, ["eventid"], ["msg_seq"]), batch)
+        bands.retire()
 
-    run_batches(messages, alert, options)
-    return read_appended(spark, output, ALERT_SCHEMA)
+    run_in_order(topic, alert, options)
+    return read_appended(spark, output, alert_schema)

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tocsin.functions.casualties import report_casualties
 from tocsin.operators.enrich import enrich
+from tocsin.operators.lookups import narrow_to_keys
 from tocsin.operators.messages import dead_letter_reason, decode_events, decode_identified
-from tocsin.operators.skew import broadcast_if_small, salted_join
+from tocsin.operators.skew import salted_join
 from tocsin.schemas import COUNTS, DERIVED_FIELDS, LOG_POSITION, LOG_SCHEMA, MESSAGE_FIELDS
-from tocsin.scratch import cached
+from tocsin.scratch import cached, materialize
 from tocsin.sources.topic import Topic
 from tocsin.streaming.outputs import append_once, read_appended
 from tocsin.streaming.runner import Batch, StreamOptions, read_event_stream, run_batches, run_stream
@@ -99,18 +100,18 @@ def look_up_in_store(
 ) -> DataFrame:
     """Append each message with its stored incident's city and group and the change in casualties.
 
-    ``documents`` is a fixed snapshot. A batch's ids first narrow it down to what the batch needs,
-    so it is never broadcast whole, and isn't shuffled either while batches are small.
+    ``documents`` is a fixed snapshot. The few columns that matter are sorted by id once, at the
+    start, so that a small batch reads only the pages that hold its own incidents.
     """
     toll = report_casualties()
-    stored = documents.select("eventid", "city", "gname", toll.alias("stored_toll"))
+    details = documents.select("eventid", "city", "gname", toll.alias("stored_toll"))
+    stored = materialize(details.orderBy("eventid"), "stored-details")
     messages = decode_identified(read_event_stream(topic, options), COUNTS)
     messages = messages.select("msg_seq", "eventid", toll.alias("toll"))
 
     def look_up(rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
-            ids = broadcast_if_small(rows.select("eventid").distinct())
-            needed = stored.join(ids, "eventid", "left_semi")
+            needed = narrow_to_keys(stored, rows, ["eventid"])
             paired = salted_join(rows, needed, ["eventid"], "left")
             append_once(_stored_details(paired), output, batch)
 

@@ -1,24 +1,58 @@
-"""Continuous ingest of CSV exports as they land."""
+"""Continuous ingest of CSV exports as they land.
 
+Tasks search the folder tree and add the exports that are new to a table of arrivals beside the
+checkpoint. That table is the stream's source, so no machine has to hold the names of all files.
+"""
+
+import math
+import time
+import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from tocsin.jobs.ingest import export_messages
+from tocsin.frames import one_row
+from tocsin.jobs.ingest import publish_records
 from tocsin.operators.ingest import count_outcomes
 from tocsin.schemas import INGEST_FIELDS, struct_of
-from tocsin.scratch import cached
+from tocsin.scratch import materialize, short_lived_scratch
 from tocsin.sources import files
 from tocsin.sources.exports import ExportFolder
+from tocsin.sources.listing import LISTING_SCHEMA
 from tocsin.sources.topic import Topic
 from tocsin.streaming.outputs import append_once, read_appended
-from tocsin.streaming.runner import Batch, StreamOptions, await_stream, batch_writer, start_stream
+from tocsin.streaming.runner import (
+    DEFAULT_INTERVAL,
+    Batch,
+    StreamOptions,
+    await_stream,
+    batch_writer,
+    start_stream,
+)
 
 LEDGER_SCHEMA = struct_of(file_path=StringType(), sent=LongType(), errors=LongType())
 FILES_PER_BATCH = 10_000
 
 
+def _note_arrivals(exports: ExportFolder, arrivals: str, files_per_batch: int) -> None:
+    """Add the exports that ``arrivals`` lacks to it, in files that each make one batch."""
+    with short_lived_scratch():
+        known = read_appended(exports.spark, arrivals, LISTING_SCHEMA)
+        new = materialize(exports.listing().join(known, "relative", "left_anti"), "arrivals")
+        if batches := math.ceil(new.count() / files_per_batch):
+            files.write_whole(
+                new.repartitionByRange(batches, "relative"),
+                f"{arrivals}/{uuid.uuid4().hex}",
+                maxRecordsPerFile=files_per_batch,
+            )
+
+
+def _seconds(spark: SparkSession, interval: str) -> float:
+    return one_row(spark, length=F.expr(f"INTERVAL '{interval}'")).first()[0].total_seconds()
+
+
 def watch_exports(
     exports: ExportFolder,
     topic: Topic,
@@ -30,14 +64,26 @@ def watch_exports(
 
     An export must get its name only when it is complete; later changes to it aren't seen.
     """
+    spark, arrivals = exports.spark, f"{options.checkpoint}/arrivals"
+    interval = options.interval or DEFAULT_INTERVAL
+    pause = math.inf if options.until_caught_up else _seconds(spark, interval)
+    next_search = 0.0
+
+    def search_if_due() -> None:
+        nonlocal next_search
+        if time.monotonic() >= next_search:
+            _note_arrivals(exports, arrivals, options.limit or FILES_PER_BATCH)
+            next_search = time.monotonic() + pause
 
     def publish(listing: DataFrame, batch: Batch) -> None:
-        with cached(exports.read(INGEST_FIELDS, listing)) as records:
-            topic.publish(export_messages(records, now), order="record_seq", label=batch.label)
-            append_once(count_outcomes(records, ["file_path"]), ledger, batch)
-
-    with files.quick_listing(exports.spark):
-        arrivals = exports.arrivals(options.limit or FILES_PER_BATCH)
-        query = start_stream(batch_writer(arrivals, publish, options), options)
-    await_stream(query, options)
-    return read_appended(exports.spark, ledger, LEDGER_SCHEMA)
+        records = materialize(exports.read(INGEST_FIELDS, listing), "records")
+        publish_records(records, topic, now, batch.label)
+        append_once(count_outcomes(records, ["file_path"]), ledger, batch)
+
+    files.make_folder(spark, arrivals)
+    search_if_due()
+    reader = spark.readStream.schema(LISTING_SCHEMA).option("maxFilesPerTrigger", 1)
+    stream = reader.parquet(files.literal_glob(arrivals), recursiveFileLookup=True)
+    query = start_stream(batch_writer(stream, publish, options), options)
+    await_stream(query, options, meanwhile=search_if_due)
+    return read_appended(spark, ledger, LEDGER_SCHEMA)

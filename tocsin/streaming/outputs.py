@@ -42,8 +42,7 @@ def derived_table(
 
 def upsert_batch(table: KeyedTable, rows: DataFrame, batch: Batch) -> DataFrame:
     """Write a batch's version of some rows of a derived table, and return them as written."""
-    if table.compaction_is_due():
-        table.compact(before=batch.number)
+    table.tidy(before=batch.number)
     return table.upsert(rows, F.lit(batch.number), feed="stream")
 
 

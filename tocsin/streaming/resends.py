@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType
 
 from tocsin.functions.timestamps import micros
-from tocsin.schemas import LOG_SCHEMA, struct_of
+from tocsin.schemas import struct_of
 from tocsin.scratch import cached
 from tocsin.sources import files
 from tocsin.sources.topic import Topic
 from tocsin.streaming.outputs import append_once, read_appended
-from tocsin.streaming.runner import Batch, StreamOptions, read_event_stream, run_batches
+from tocsin.streaming.runner import Batch, StreamOptions, run_in_order
 
 _SEEN_SCHEMA = struct_of(value=BinaryType(), seen_at=LongType())
 _ENVELOPE = ("broker_ts", "msg_seq", "topic_partition", "topic_offset", "key")
@@ -62,9 +62,9 @@ def drop_resends(
     An entry is a resend if the same bytes were last seen at most ``within`` earlier, even as a
     resend themselves. ``dropDuplicatesWithinWatermark`` cannot say that: it counts from the first
     copy and depends on where batches end. So each batch leaves the payloads of its last stretch
-    of time beside the checkpoint, for the next batch to read.
+    of time beside the checkpoint, for the next batch to read; the one after that removes them.
     """
-    spark, gap = topic.spark, micros(within)
+    spark, gap, state = topic.spark, micros(within), files.OwnFolders()
 
     def recent_after(batch_number: int) -> str:
         return f"{options.checkpoint}/recent/{batch_number}"
@@ -75,7 +75,8 @@ def drop_resends(
             without_payload = rows.where(F.col("value").isNull())
             append_once(without_payload.unionByName(_originals(slots, gap)), output, batch)
             if not files.exists(spark, recent_after(batch.number)):
-                files.write_whole(_still_recent(slots, gap), recent_after(batch.number))
+                state.write(_still_recent(slots, gap), recent_after(batch.number))
+        state.keep_only(spark, [recent_after(batch.number - 1), recent_after(batch.number)])
 
-    run_batches(read_event_stream(topic, options, in_order=True), keep_originals, options)
-    return read_appended(spark, output, LOG_SCHEMA)
+    run_in_order(topic, keep_originals, options)
+    return read_appended(spark, output, topic.schema)

@@ -5,13 +5,14 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tocsin.scratch import short_lived_scratch
 from tocsin.sources.topic import Starting, Topic
 
 DEFAULT_INTERVAL = "30 seconds"
+_FILES_PER_CORE = 8
 _POLL_SECONDS = 0.2
 _STREAM_ID = "sql.streaming.queryId"
 
@@ -38,7 +39,8 @@ class StreamOptions:
     interval: the time between batches, such as ``"30 seconds"``. Every job has a default.
     until_caught_up: end once the backlog is done, instead of running until stopped.
     starting: where a job without a checkpoint begins, ``"earliest"`` or ``"latest"``.
-    limit: the most input per batch: messages of a Kafka topic, or files of a folder.
+    limit: the most input per batch: messages of a Kafka topic, or files of a folder. A job that
+        needs its messages in order takes that many whole segments of a folder instead.
     stop: set it, from any thread, to end the job after the batch in progress.
     after_batch: called when a batch is written, before the checkpoint records it.
     """
@@ -56,10 +58,14 @@ class StreamOptions:
             raise ValueError(f"starting must be 'earliest' or 'latest', not {self.starting!r}")
 
 
-def read_event_stream(topic: Topic, options: StreamOptions, in_order: bool = False) -> DataFrame:
-    """Subscribe to ``topic``. ``in_order`` insists that no batch overtakes another."""
-    if in_order and options.limit and not topic.limit_keeps_order:
-        raise ValueError("this job needs messages in order, which this topic's limit would break")
+def catch_up(spark: SparkSession, home: str) -> StreamOptions:
+    """Options to work off a folder's backlog in batches that each keep the whole cluster busy."""
+    limit = _FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    return StreamOptions(f"{home}/checkpoint", until_caught_up=True, limit=limit)
+
+
+def read_event_stream(topic: Topic, options: StreamOptions) -> DataFrame:
+    """Subscribe to ``topic``. With a limit, a batch may hold later messages than the next one."""
     return topic.subscribe(options.checkpoint, options.starting, options.limit)
 
 
@@ -85,13 +91,17 @@ def _await_end_of_batch(query: StreamingQuery) -> None:
             return
 
 
-def await_stream(query: StreamingQuery, options: StreamOptions) -> None:
+def await_stream(
+    query: StreamingQuery, options: StreamOptions, meanwhile: Callable[[], None] | None = None
+) -> None:
     """Wait until a query has caught up or is told to stop. Its failure is raised here."""
     try:
         while not query.awaitTermination(_POLL_SECONDS):
             if options.stop.is_set():
                 _await_end_of_batch(query)
                 return
+            if meanwhile:
+                meanwhile()
     finally:
         query.stop()
 
@@ -119,3 +129,11 @@ def run_batches(
     stream: DataFrame, handle: Handler, options: StreamOptions, interval: str = DEFAULT_INTERVAL
 ) -> None:
     run_stream(batch_writer(stream, handle, options), options, interval)
+
+
+def run_in_order(
+    topic: Topic, handle: Handler, options: StreamOptions, interval: str = DEFAULT_INTERVAL
+) -> None:
+    """Hand ``handle`` the topic's log entries in batches of which none overtakes another."""
+    stream, entries = topic.subscribe_in_order(options.checkpoint, options.starting, options.limit)
+    run_batches(stream, lambda rows, batch: handle(entries(rows), batch), options, interval)

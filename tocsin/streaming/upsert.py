@@ -15,7 +15,13 @@ from tocsin.sources.keyed_table import KeyedTable
 from tocsin.sources.search_engine import SearchEngineIndex
 from tocsin.sources.topic import Topic
 from tocsin.streaming.outputs import append_once
-from tocsin.streaming.runner import Batch, StreamOptions, read_event_stream, run_batches
+from tocsin.streaming.runner import (
+    Batch,
+    StreamOptions,
+    read_event_stream,
+    run_batches,
+    run_in_order,
+)
 
 UPSERT_INTERVAL = "30 seconds"
 
@@ -39,8 +45,7 @@ def upsert_incidents(topic: Topic, store: KeyedTable, rejects: str, options: Str
             store.upsert(documents, F.col("msg_seq"), feed=batch.stream_id)
             unusable = rows.where(~has_id).withColumn("reason", dead_letter_reason())
             append_once(unusable.select(*LOG_SCHEMA.names, "reason"), rejects, batch)
-        if store.compaction_is_due():
-            store.compact()
+        store.tidy()
 
     run_batches(messages, write, options, UPSERT_INTERVAL)
 
@@ -48,10 +53,9 @@ def upsert_incidents(topic: Topic, store: KeyedTable, rejects: str, options: Str
 def mirror_incidents(topic: Topic, index: SearchEngineIndex, options: StreamOptions) -> None:
     """Stream the topic into a search engine's index, with the same documents as the store gets."""
 
-    def write(rows: DataFrame, batch: Batch) -> None:
-        newest = latest_by_key(rows, ["eventid"], ["msg_seq"])
+    def write(entries: DataFrame, batch: Batch) -> None:
+        messages = decode_identified(entries, (*MESSAGE_FACTS, "timestamp"))
+        newest = latest_by_key(messages, ["eventid"], ["msg_seq"])
         index.put(enrich(conform_to_serving_schema(newest)))
 
-    stream = read_event_stream(topic, options, in_order=True)
-    messages = decode_identified(stream, (*MESSAGE_FACTS, "timestamp"))
-    run_batches(messages, write, options, UPSERT_INTERVAL)
+    run_in_order(topic, write, options, UPSERT_INTERVAL)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, TimestampType
 
+from tocsin.frames import no_rows
 from tocsin.functions.coercion import or_zero
 from tocsin.functions.timestamps import SENDER_FORMATS, micros, slot_start, to_instant
 from tocsin.operators.enrich import with_casualties, with_severity
@@ -13,7 +14,8 @@ from tocsin.operators.messages import decode_events, decode_identified
 from tocsin.operators.ranking import top_per_group
 from tocsin.operators.skew import lookup_join
 from tocsin.schemas import COUNTS, struct_of
-from tocsin.scratch import cached
+from tocsin.scratch import materialize
+from tocsin.sources import files
 from tocsin.sources.topic import Topic
 from tocsin.streaming.outputs import derived_table, maintain_windows, upsert_batch
 from tocsin.streaming.runner import Batch, StreamOptions, read_event_stream, run_batches
@@ -28,6 +30,7 @@ LEADERBOARD_SCHEMA = struct_of(
     country_txt=StringType(),
     incidents=LongType(),
 )
+_SIGHTING = struct_of(quarter=LongType(), country_txt=StringType(), eventid=StringType())
 
 # At this size a percentile's rank is off by less than 0.2%.
 _SKETCH_SIZE = 2048
@@ -122,15 +125,25 @@ def _in_windows(sightings: DataFrame) -> DataFrame:
     return sightings.withColumn("window", F.explode(windows))
 
 
-def _leaders(known: DataFrame, quarters: DataFrame, k: int) -> DataFrame:
-    """The first ``k`` countries, by the sightings ``known``, of the windows over ``quarters``."""
-    span = quarters.agg(F.collect_set("day"), F.min("quarter"), F.max("quarter"))
-    days, first, last = span.first()
-    margin = F.lit(_QUARTERS_PER_WINDOW - 1)
-    nearby = known.where(
-        F.col("day").isin(sorted({day + step for day in days for step in (-1, 0, 1)}))
-        & F.col("quarter").between(F.lit(first) - margin, F.lit(last) + margin)
-    )
+def _filed_near(filed: str, quarters: DataFrame) -> DataFrame:
+    """The filed sightings that may share a window with ``quarters``. Other days aren't listed."""
+    spark, margin = quarters.sparkSession, _QUARTERS_PER_WINDOW - 1
+    quarter = F.col("quarter")
+    ends = quarters.select(F.explode(F.array(quarter - margin, quarter + margin)).alias("quarter"))
+    days, first, last = ends.agg(F.collect_set(_day()), F.min(quarter), F.max(quarter)).first()
+    folders = [folder for day in days if files.exists(spark, folder := f"{filed}/day={day}")]
+    if not folders:
+        return no_rows(spark, _SIGHTING)
+    nearby = spark.read.schema(_SIGHTING).parquet(*map(files.literal_glob, folders))
+    return nearby.where(quarter.between(first, last))
+
+
+def _day() -> Column:
+    return F.floor(F.col("quarter") / _QUARTERS_PER_DAY)
+
+
+def _leaders(nearby: DataFrame, quarters: DataFrame, k: int) -> DataFrame:
+    """The first ``k`` countries, by the sightings ``nearby``, of the windows over ``quarters``."""
     touched = _in_windows(quarters).select("window")
     counts = (
         lookup_join(_in_windows(nearby), touched, ["window"], "left_semi")
@@ -147,9 +160,9 @@ def country_leaderboard(
 ) -> DataFrame:
     """Keep the ``k`` countries with the most distinct incidents per hour, sliding by quarters.
 
-    Exact distinct counts need every id. Instead of holding them in memory, the job files them by
-    day beside its checkpoint, and recounts only the windows that a batch touches. Ids that a
-    replayed batch files twice count once like any other.
+    Exact distinct counts need every id. Instead of holding them in memory, the job files each id
+    once per country and quarter, by day, beside its checkpoint. A batch reads only the days and
+    recounts only the windows that it touches.
     """
     spark = topic.spark
     board = derived_table(
@@ -162,15 +175,15 @@ def country_leaderboard(
         .dropna(subset="country_txt")
         .withColumn("quarter_start", slot_start("broker_ts", QUARTER_HOUR))
         .select(quarter.alias("quarter"), "country_txt", "eventid")
-        .withColumn("day", F.floor(F.col("quarter") / _QUARTERS_PER_DAY))
     )
 
     def recount(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
-            rows.write.mode("append").partitionBy("day").parquet(filed)
-            known = spark.read.schema(rows.schema).parquet(filed)
-            quarters = rows.select("quarter", "day").distinct()
-            upsert_batch(board, _leaders(known, quarters, k), batch)
+        seen = materialize(rows.distinct(), "sightings")
+        quarters = materialize(seen.select("quarter").distinct(), "quarters")
+        known = _filed_near(filed, quarters)
+        upsert_batch(board, _leaders(known.union(seen), quarters, k), batch)
+        new = seen.join(known, _SIGHTING.names, "left_anti").withColumn("day", _day())
+        new.write.mode("append").partitionBy("day").parquet(filed)
 
     run_batches(sightings, recount, options, LEADERBOARD_INTERVAL)
     return board.read()
