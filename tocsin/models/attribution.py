@@ -111,9 +111,8 @@ def _taste() -> Column:
 def _suggestions(profiles: DataFrame, contenders: DataFrame, habits: DataFrame) -> DataFrame:
     """The best group for each distinct profile, in the narrowest setting that has any."""
     settings = F.posexplode(F.array(*_settings(F.col("period")))).alias("breadth", "setting")
-    known = lookup_join(
-        profiles.select("*", settings), contenders.select("setting").distinct(), ["setting"]
-    )
+    contested = materialize(contenders.select("setting").distinct(), "settings")
+    known = lookup_join(profiles.select("*", settings), contested, ["setting"])
     # The profiles are few but each meets many groups, so they are spread over all tasks.
     spread = known.repartition(shuffle_partitions(profiles.sparkSession), *_PROFILE)
     narrowest = top_per_group(spread, _PROFILE, ["breadth"], 1)

@@ -185,8 +185,9 @@ def close_sites(
     if crowded.isEmpty():
         return summarise(_search_in_join(probes, others, reach))
     into_crowds = materialize(_within(probes, crowded), "probes")
+    sparse = materialize(_outside(others, crowded), "sparse-sites")
     matches = [
-        _search_in_join(_outside(probes, crowded), _outside(others, crowded), reach),
+        _search_in_join(_outside(probes, crowded), sparse, reach),
         *_search_crowds(into_crowds, _within(others, crowded), reach),
     ]
     return summarise(reduce(DataFrame.unionByName, map(summarise, matches)))

@@ -23,6 +23,7 @@ from tocsin.functions.dates import known_year, month_name
 from tocsin.functions.labels import is_named
 from tocsin.operators.ranking import top_per_group, top_rows
 from tocsin.schemas import FLAGS
+from tocsin.scratch import materialize
 
 PLACE_LEVELS = ("region_txt", "country_txt", "provstate", "city")
 
@@ -125,11 +126,14 @@ def terms_buckets(documents: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
 
     ``other_docs`` counts the documents with any other value, and ``total_docs`` all documents.
     """
-    counts = F.array(F.count("*"), *[F.count(field) for field in sizes])
-    totals = documents.agg(counts).scalar()
+    by_value = documents.groupingSets([[field] for field in sizes], *sizes)
+    counts = materialize(by_value.agg(F.count("*").alias("n")), "buckets")
+    # Every document is counted once for each field, under its value or under null.
+    with_value = [F.sum(F.when(F.isnotnull(field), F.col("n"))) for field in sizes]
+    totals = counts.agg(F.array(F.expr(f"sum(n) div {len(sizes)}"), *with_value)).scalar()
 
     def buckets(number: int, field: str) -> DataFrame:
-        top = top_rows(_counts_by(documents, field), [F.desc("n"), field], sizes[field])
+        top = top_rows(counts.where(F.isnotnull(field)), [F.desc("n"), field], sizes[field])
         return top.select(
             F.lit(field).alias("field"),
             F.col(field).cast("string").alias("bucket_key"),
