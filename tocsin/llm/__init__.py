@@ -3,10 +3,3 @@
 Operators that annotate documents keep all input columns and add their own. An input column that
 has the name of an added one is replaced; no other name is reserved.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with its job, so executors need only the third-party packages.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

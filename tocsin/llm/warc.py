@@ -12,7 +12,6 @@ from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,10 +27,13 @@ from tocsin.llm.warc_format import (
 )
 from tocsin.scratch import materialize
 from tocsin.sources import files
+from tocsin.sources.files import task_file_system
 
 _SUFFIX = ".warc.zst"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _UNSAFE_IN_FIELD = re.compile(r"[\x00-\x20\x7f]")
 # A dictionary helps with the start of a record; after that the record's own text serves.
 _TRAINING_BYTES_PER_RECORD = 16 << 10
@@ -48,11 +50,6 @@ _FIELD_COLUMNS = {
 }
 
 
-def _locate(location: str) -> tuple[fs.FileSystem, str]:
-    """A path as Hadoop spells it, in PyArrow's terms."""
-    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", location), safe="/:@"))
-
-
 def _target_uri(url: str | None) -> str:
     return _UNSAFE_IN_FIELD.sub(lambda unsafe: quote(unsafe[0]), url or "about:blank")
 
@@ -93,11 +90,11 @@ def _captures(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         F.length(payload).alias("size"),
         payload.alias("payload"),
     )
-    is_unnumbered = F.isnull("page_id").alias("is_unnumbered")
+    precedence = F.struct(F.isnull("page_id"), "page_id", "url")
     originals = (
         captures.where(F.col("size") >= min_revisit_bytes)
         .groupBy("digest")
-        .agg(F.min(F.struct(is_unnumbered, "page_id", "url")).alias("first"), F.count("*").alias("n"))
+        .agg(F.min(precedence).alias("first"), F.count("*").alias("n"))
         .where(F.col("n") > 1)
         .select("digest", "first.page_id", "first.url")
     )
@@ -155,7 +152,7 @@ def write_warc(
         if (first := next(rows, None)) is None:
             return
         # A file takes its name only when whole; a task that runs again replaces it with its like.
-        file_system, root = _locate(location)
+        file_system, root = task_file_system(location)
         name = f"part-{TaskContext.get().partitionId():06d}{_SUFFIX}"
         unfinished = f"{root}/_writing-{uuid.uuid4().hex}"
         compressor, n_records = record_compressor(dictionary, level), 0
@@ -180,7 +177,7 @@ def _record_row(fields: dict[str, str], block: bytes) -> dict:
 
 def _read_archive(location: str) -> Batches:
     schema = pa.schema({**dict.fromkeys(_FIELD_COLUMNS, pa.string()), "payload": pa.binary()})
-    file_system, path = _locate(location)
+    file_system, path = task_file_system(location)
     rows, size = [], 0
     with file_system.open_input_stream(path, compression=None) as file:
         for fields, block in read_records(BufferedReader(file)):

@@ -11,14 +11,15 @@ import zstandard
 
 _WORD_BYTES = 4
 _DICTIONARY_MAGIC = 0x184D2A5D.to_bytes(_WORD_BYTES, "little")
-_LINE_END = b"\r\n"
+_BLANK_LINE = b"\r\n\r\n"
+_READ_BYTES = 32 << 10
 
 
 def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """A whole record. Fields that are None are left out; none may hold a line break."""
     named = {**fields, "Content-Length": len(block)}
     head = "".join(f"{name}: {value}\r\n" for name, value in named.items() if value is not None)
-    return b"".join([f"WARC/1.1\r\n{head}\r\n".encode(), block, 2 * _LINE_END])
+    return b"".join([f"WARC/1.1\r\n{head}\r\n".encode(), block, _BLANK_LINE])
 
 
 def train_dictionary(records: list[bytes], size: int) -> bytes:
@@ -51,18 +52,41 @@ def _read_dictionary(file: BufferedReader) -> zstandard.ZstdCompressionDict | No
     return zstandard.ZstdCompressionDict(dictionary)
 
 
+def _frames(file: BufferedReader) -> Iterator[bytes]:
+    """The content of each frame. A stream reader would overlook a last one that is cut off."""
+    decompressor = zstandard.ZstdDecompressor(dict_data=_read_dictionary(file))
+    unused = b""
+    while data := unused or file.read(_READ_BYTES):
+        frame = decompressor.decompressobj()
+        parts = [frame.decompress(data)]
+        while not frame.eof:
+            if not (data := file.read(_READ_BYTES)):
+                raise ValueError("the archive's last frame is cut off")
+            parts.append(frame.decompress(data))
+        unused = frame.unused_data
+        yield b"".join(parts)
+
+
+def _fields(head: bytes) -> dict[str, str]:
+    version, *lines = head.decode(errors="replace").split("\r\n")
+    if not version.startswith("WARC/"):
+        raise ValueError(f"expected a WARC record, found {version[:40]!r}")
+    named = (line.partition(":") for line in lines)
+    return {name.lower(): value.strip(" \t") for name, _, value in named}
+
+
 def read_records(file: BufferedReader) -> Iterator[tuple[dict[str, str], bytes]]:
     """Stream a file's records: their fields, by lower-case name, and their block."""
-    decompressor = zstandard.ZstdDecompressor(dict_data=_read_dictionary(file))
-    records = BufferedReader(decompressor.stream_reader(file, read_across_frames=True))
-    while version := records.readline():
-        if not version.startswith(b"WARC/"):
-            raise ValueError(f"expected a WARC record, found {version[:40]!r}")
-        fields = {}
-        while line := records.readline().rstrip(_LINE_END):
-            name, _, value = line.decode(errors="replace").partition(":")
-            fields[name.lower()] = value.strip(" \t")
-        block = records.read(int(fields.get("content-length", 0)))
-        if records.read(2 * len(_LINE_END)) != 2 * _LINE_END:
-            raise ValueError(f"record {fields.get('warc-record-id')} is cut off")
-        yield fields, block
+    pending = bytearray()
+    for frame in _frames(file):
+        pending += frame
+        while (head_end := pending.find(_BLANK_LINE)) >= 0:
+            fields = _fields(pending[:head_end])
+            start = head_end + len(_BLANK_LINE)
+            end = start + int(fields["content-length"])
+            if len(pending) < end + len(_BLANK_LINE):
+                break
+            yield fields, bytes(pending[start:end])
+            del pending[: end + len(_BLANK_LINE)]
+    if pending:
+        raise ValueError("the archive's last record is cut off")
