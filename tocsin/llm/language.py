@@ -24,28 +24,31 @@ UNDETERMINED = "und"
 
 _MOST_LANGUAGES = 256
 _MOST_FOR_EXHAUSTIVE_CODE = 6
-_BUCKET_BITS = 16
-_BUCKETS = 1 << _BUCKET_BITS
-_LONGEST_GRAM = 4
+# Every pair of bytes has a bucket of its own, and the longer n-grams share as many again.
+_BYTE_PAIRS = 1 << 16
+_BUCKETS = 2 * _BYTE_PAIRS
 _BLOCK_BYTES = 1 << 16
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 # Each side's distribution gets this share of all languages' mean, which bounds an n-gram's vote.
 _SMOOTHING = 0.02
+# Overlapping n-grams are far from independent, so their votes are discounted.
+_EVIDENCE_PER_VOTE = 0.5
 _ASCII_NON_LETTERS_TO_SPACE = bytes(
     byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256)
 )
 
 
-def _gram_buckets(text: str) -> Iterator[np.ndarray]:
-    """The hashed 2- to 4-byte n-grams of a text's lower-case words, a block at a time."""
+def _gram_buckets(text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per block of a text's lower-case words: its byte pairs, and all 2- to 4-grams' buckets."""
     words = text.lower().encode().translate(_ASCII_NON_LETTERS_TO_SPACE).split()
     data = np.frombuffer(b" ".join([b"", *words, b""]), np.uint8)
     for start in range(0, len(data), _BLOCK_BYTES):
-        block = data[start : start + _BLOCK_BYTES + _LONGEST_GRAM - 1].astype(np.uint32)
-        grams = block
-        for last in range(1, _LONGEST_GRAM):
-            grams = (grams[:-1] << 8) | block[last:]
-            yield (grams[:_BLOCK_BYTES] * _HASH_MULTIPLIER) >> (32 - _BUCKET_BITS)
+        block = data[start : start + _BLOCK_BYTES + 3].astype(np.uint32)
+        pairs = block[:-1] << 8 | block[1:]
+        triples = pairs[:-1] << 8 | block[2:]
+        quadruples = triples[:-1] << 8 | block[3:]
+        longer = np.concatenate([triples[:_BLOCK_BYTES], quadruples]) * _HASH_MULTIPLIER >> 16
+        yield pairs[:_BLOCK_BYTES], np.concatenate([pairs[:_BLOCK_BYTES], _BYTE_PAIRS + longer])
 
 
 def _has_letter(text: str) -> bool:
@@ -75,15 +78,21 @@ class LanguageModel:
     languages: list[str]
     code: np.ndarray
     votes: np.ndarray
+    is_known_pair: np.ndarray
     bit_weights: np.ndarray
 
     def margins(self, text: str) -> np.ndarray:
-        """The log odds that each bit is +1. They grow with the root of the text's length."""
-        total, n_grams = np.zeros(self.code.shape[1]), 0
-        for buckets in _gram_buckets(text):
+        """The log odds that each bit is +1.
+
+        They grow with the root of the text's length, and shrink with its share of byte pairs that
+        no known language has, so a foreign script gives no evidence.
+        """
+        total, n_pairs, n_known = np.zeros(self.code.shape[1]), 0, 0
+        for pairs, buckets in _gram_buckets(text):
             total += np.ones(len(buckets), np.float32) @ self.votes.take(buckets, axis=0)
-            n_grams += len(buckets)
-        return total / np.sqrt(max(n_grams, 1))
+            n_pairs += len(pairs)
+            n_known += np.count_nonzero(self.is_known_pair.take(pairs))
+        return total * _EVIDENCE_PER_VOTE * n_known / max(n_pairs, 1) ** 1.5
 
     def decode(self, margins: np.ndarray) -> tuple[str, float, float]:
         """The language of the nearest codeword, its score, and its lead over the next one.
@@ -115,7 +124,7 @@ def _gram_counts(sample: DataFrame, n_languages: int) -> np.ndarray:
         counts = np.zeros((n_languages, _BUCKETS), np.int64)
         for batch in batches:
             for label, text in zip(batch["label"].to_pylist(), batch["text"].to_pylist()):
-                for buckets in _gram_buckets(text):
+                for _, buckets in _gram_buckets(text):
                     np.add.at(counts[label], buckets, 1)
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "n": counts.flat[cells]})
@@ -173,8 +182,14 @@ def fit_language_model(
     ).where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
     languages, sample = _training_sample(labelled, texts_per_language)
     code = codewords(len(languages))
-    votes = _votes(_gram_counts(sample, len(languages)), code)
-    unweighted = LanguageModel(languages, code, votes, bit_weights=np.ones(code.shape))
+    counts = _gram_counts(sample, len(languages))
+    unweighted = LanguageModel(
+        languages,
+        code,
+        votes=_votes(counts, code),
+        is_known_pair=counts[:, :_BYTE_PAIRS].any(axis=0),
+        bit_weights=np.ones(code.shape),
+    )
     return replace(unweighted, bit_weights=_bit_weights(sample, unweighted))
 
 
