@@ -144,18 +144,37 @@ def encode_pieces(docs: DataFrame, model: PieceModel, *, text_column: str = "tex
     return docs.withColumn("ids", ids)
 
 
-def _as_text(model: PieceModel, ids: np.ndarray, data: bytes) -> str:
-    """The joined surfaces of ``ids`` as text, without the space that encoding put in front."""
-    if model.adds_leading_space and data.startswith(b" "):
-        first = next(piece_id for piece_id in ids if model.surfaces[piece_id])
-        if first not in (model.unknown_id, model.byte_ids[ord(" ")]):
-            data = data[1:]
+def _as_text(data: bytes) -> str:
     try:
         return data.decode()
     except UnicodeDecodeError:
         return _ESCAPED_BYTE.sub("\N{REPLACEMENT CHARACTER}", data.decode(errors="surrogateescape"))
 
 
+class Decoder:
+    """Turns ids back into text."""
+
+    def __init__(self, model: PieceModel) -> None:
+        self._unknown_id = model.unknown_id
+        self._surfaces = pa.array(model.surfaces)
+        self._is_control = np.array([not surface for surface in model.surfaces])
+        self._may_hold_added_space = np.zeros(len(model.surfaces), bool)
+        self._may_hold_added_space[list(model.ids.values())] = model.adds_leading_space
+
+    def decode(self, given: np.ndarray) -> str:
+        """The text of some ids, without the space that encoding put in front."""
+        ids = np.where((given >= 0) & (given < len(self._surfaces)), given, self._unknown_id)
+        is_control = self._is_control[ids]
+        if is_control.all():
+            return ""
+        # The bytes of one character never lie on both sides of a control id.
+        run_lengths = np.diff([0, *np.flatnonzero(is_control), len(ids)])
+        runs = pc.binary_join(list_array(self._surfaces.take(ids), run_lengths), b"")
+        text = "".join(map(_as_text, runs.to_pylist()))
+        first = ids[is_control.argmin()]
+        return text.removeprefix(" ") if self._may_hold_added_space[first] else text
+
+
 def decode_pieces(rows: DataFrame, model: PieceModel, *, ids_column: str = "ids") -> DataFrame:
     """Add ``decoded``: the text that a list of ids stands for.
 
@@ -163,15 +182,12 @@ def decode_pieces(rows: DataFrame, model: PieceModel, *, ids_column: str = "ids"
     an empty text. Control ids give nothing; an id that is null or outside the vocabulary reads as
     the unknown piece, and each byte that is not part of a character as U+FFFD.
     """
-    surfaces = pa.array(model.surfaces)
+    decoder = Decoder(model)
 
     def decode(id_lists: pa.Array) -> pa.Array:
-        counts = id_lists.value_lengths().fill_null(0).to_numpy()
-        given = id_lists.flatten().fill_null(-1).to_numpy()
-        ids = np.where((given >= 0) & (given < len(surfaces)), given, model.unknown_id)
-        joined = pc.binary_join(list_array(surfaces.take(ids), counts), b"").to_pylist()
-        per_row = zip(np.split(ids, offsets_of(counts)[1:-1]), joined)
-        return pa.array([_as_text(model, *row) for row in per_row], pa.string())
+        ids = id_lists.flatten().fill_null(-1).to_numpy()
+        bounds = offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())
+        return pa.array([decoder.decode(ids[start:end]) for start, end in pairwise(bounds)])
 
     decoded = batch_udf(rows.sparkSession, decode, "string")(F.col(ids_column))
     return rows.withColumn("decoded", decoded)
