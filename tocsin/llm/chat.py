@@ -68,7 +68,9 @@ class ChatTemplate:
     def masked_texts(self, formatted: Column, spans: Column) -> Column:
         """The unescaped text under each span of a loss mask."""
         return F.transform(
-            spans, lambda span: self.unescape(F.substr(formatted, span["start"] + 1, span["length"]))
+            spans, lambda span: self.unescape(
+                F.substr(formatted, span["start"] + 1, span["length"])
+            )
         )
 
 
@@ -178,7 +180,9 @@ def audit_formatted(rendered: DataFrame, template: ChatTemplate = ChatTemplate()
     SHA-256 cannot be taken in parts, so each conversation must fit one value here.
     """
     formatted = F.col("formatted")
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform(
+        "turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
+    )
     parts = rendered.withColumn("turns", template.parse(formatted)).select(
         "conv_id",
         "part",

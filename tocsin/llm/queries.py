@@ -31,7 +31,7 @@ def tokenizer_path(file_name: str, folder: str | None = None) -> str:
 
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Archive all pages and describe each record as read back, following revisits to the payload."""
+    """Archive all pages and describe each record as read back, with a revisit's full payload."""
     folder = scratch_folder(spark, "warc")
     write_warc(load_table(spark, sf_dir, "pages"), folder)
     measures = {

@@ -36,7 +36,9 @@ def spanning_links(
     for left in range(n_left):
         own = slice(offsets[left], offsets[left + 1])
         left_weights[codes[own]] = weights[own]
-        shared = np.add.reduceat(np.minimum(left_weights[codes[right]], weights[right]), right_starts)
+        shared = np.add.reduceat(
+            np.minimum(left_weights[codes[right]], weights[right]), right_starts
+        )
         left_weights[codes[own]] = 0
         similarities = shared / (totals[left] + totals[n_left:] - shared)
         similar = n_left + np.flatnonzero(similarities >= threshold)
@@ -83,7 +85,9 @@ def link_similar(sides: DataFrame, texts: DataFrame, width: int, threshold: floa
             links = [
                 (start + left, start + right)
                 for start, end in zip(starts, [*starts[1:], len(batch)])
-                for left, right in spanning_links(sets[start:end], is_left[start:end].sum(), threshold)
+                for left, right in spanning_links(
+                    sets[start:end], is_left[start:end].sum(), threshold
+                )
             ]
             nodes, others = batch["node"].to_numpy()[np.array(links, np.int64).reshape(-1, 2).T]
             yield pa.record_batch({"node": nodes, "other": others})

@@ -117,34 +117,33 @@ def _commonest(piece_counts: DataFrame, most_bytes: int) -> tuple[pa.Table, Data
     return common.toArrow().combine_chunks(), rare
 
 
+def _frequencies(rows: np.ndarray, pre_tokens: pa.Array, n_rows: int) -> pa.ListArray:
+    """For each of ``n_rows`` rows, its distinct pre-tokens among those given, and their ``n``."""
+    occurrences = pa.table({"row": rows, "pre_token": pre_tokens})
+    grouped = occurrences.group_by(["row", "pre_token"], use_threads=False)
+    counted = grouped.aggregate(
+        [([], "count_all")]
+    ).rename_columns({"count_all": "n"}).sort_by("row")
+    names = ["pre_token", "n"]
+    entries = pa.StructArray.from_arrays([counted[name].combine_chunks() for name in names], names)
+    return list_array(entries, np.bincount(counted["row"].to_numpy(), minlength=n_rows))
+
+
 def _with_common_tokens(texts: DataFrame, splitter: PreTokenizer, common: pa.Table) -> DataFrame:
-    """Per row: the ``tokens`` of its common pre-tokens, and the frequencies of its ``rare`` ones."""
+    """Per row: the ``tokens`` of its common pre-tokens, and its ``rare`` ones' frequencies."""
 
     def join_common(batch: pa.Array) -> pa.Array:
         split = pa.array(map(splitter.split, batch.to_pylist()), pa.list_(pa.string()))
-        coded = split.flatten().dictionary_encode()
-        found_at = pc.index_in(coded.dictionary, common["pre_token"])
-        pieces = common["pieces"].take(found_at).fill_null(0).to_numpy()[coded.indices.to_numpy()]
-        rows = split.value_parent_indices().to_numpy()
-        occurrences = pa.table({"row": rows, "pre_token": split.flatten()}).filter(pieces == 0)
-        rare = occurrences.group_by(["row", "pre_token"], use_threads=False)
-        frequencies = rare.aggregate([([], "count_all")]).sort_by("row")
-        return pa.StructArray.from_arrays(
-            [
-                np.bincount(rows, pieces, len(batch)).astype(np.int64),
-                list_array(
-                    pa.StructArray.from_arrays(
-                        [frequencies[name].combine_chunks() for name in ("pre_token", "count_all")],
-                        ["pre_token", "n"],
-                    ),
-                    np.bincount(frequencies["row"].to_numpy(), minlength=len(batch)),
-                ),
-            ],
-            ["tokens", "rare"],
-        )
+        rows, pre_tokens = split.value_parent_indices().to_numpy(), split.flatten()
+        found_at = pc.index_in(pre_tokens, common["pre_token"])
+        pieces = common["pieces"].take(found_at).fill_null(0).to_numpy()
+        tokens = np.bincount(rows, pieces, len(batch)).astype(np.int64)
+        rare = _frequencies(rows[pieces == 0], pre_tokens.filter(pieces == 0), len(batch))
+        return pa.StructArray.from_arrays([tokens, rare], ["tokens", "rare"])
 
     fields = "tokens long, rare array<struct<pre_token: string, n: long>>"
-    counted = texts.withColumn("counted", batch_udf(texts.sparkSession, join_common, fields)("text"))
+    joined = batch_udf(texts.sparkSession, join_common, fields)
+    counted = texts.withColumn("counted", joined("text"))
     return counted.select(
         F.monotonically_increasing_id().alias("row"),
         "id",
