@@ -153,7 +153,8 @@ def write_awkward_folder(folder: Path, seed: int = 1, size: int = 400) -> str:
                 "year_to": make.pick(None, [2015, 2016]),
             }
             for number in range(20)
-        ],
+        ]
+        + [{"search_id": -1, "query_text": "the ALBA Bré unknown", "year_from": 2016}],
         watch_areas=[
             (make.location() or {})
             | {"area_id": number, "radius_km": make.pick(5.0, [0.5, 40.0, -1.0, 3e4, float("nan")])}

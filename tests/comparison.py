@@ -35,7 +35,8 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
 
 def _agree(found: object, expected: object) -> bool:
     if isinstance(found, float) and isinstance(expected, float):
-        return math.isclose(found, expected, rel_tol=1e-9, abs_tol=1e-9)
+        both_undefined = math.isnan(found) and math.isnan(expected)
+        return both_undefined or math.isclose(found, expected, rel_tol=1e-9, abs_tol=1e-9)
     return found == expected
 
 

@@ -73,8 +73,9 @@ class _Layout(NamedTuple):
 
 
 def _layout_of(folder: str, names: list[str]) -> _Layout:
-    *changes, base = names
-    numbers = (map(int, name.split("-")) for name in changes)
+    """Of the sorted ``names``, the first base counts, and each upsert's widest folder."""
+    base = next(name for name in names if name.startswith(_BASE))
+    numbers = (map(int, name.split("-")) for name in names if name < base)
     reach, spans, first = dict(numbers), [], 1
     while first in reach:
         spans.append((first, reach[first]))
@@ -92,7 +93,7 @@ def _winners(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's last row that its own feed had not overtaken, and whether it ``replaces`` one."""
     newest_first = Window.partitionBy(*keys).orderBy(F.desc("write_no"))
     earlier = newest_first.rowsBetween(1, Window.unboundedFollowing)
-    judged = versions.withColumns(
+    checked = versions.withColumns(
         {
             "earlier_marks": F.flatten(F.collect_list("write_marks").over(earlier)),
             "replaces": F.lead("write_no").over(newest_first).isNotNull(),
@@ -101,7 +102,7 @@ def _winners(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     is_stale = _is_outdone(F.get("write_marks", 0), F.col("earlier_marks"), or_matched=True)
     marks = F.array_union("write_marks", "earlier_marks")
     greatest = F.filter(marks, lambda mark: ~_is_outdone(mark, marks, or_matched=False))
-    winners = latest_by_key(judged.where(~is_stale), keys, ["write_no"])
+    winners = latest_by_key(checked.where(~is_stale), keys, ["write_no"])
     return winners.withColumn("write_marks", greatest).drop("earlier_marks")
 
 
@@ -249,8 +250,10 @@ class KeyedTable:
             base = layout._replace(folder=staging).base
             if layout.buckets:
                 buckets.write_bucketed(rows, base, self.keys, layout.buckets)
-            else:
-                rows.write.parquet(base)
+            if not files.child_names(self.spark, base):
+                # Empty buckets have no files, but the columns must be on record.
+                base = _Layout(staging, 0, []).base
+                rows.limit(0).write.parquet(base)
             if verify:
                 verify(self._scan([base]).select(*self.schema.names))
 
