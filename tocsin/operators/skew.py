@@ -22,7 +22,10 @@ def _size_terms(value: str, data_type: DataType) -> Iterator[str]:
             yield from _size_terms(f"{value}.`{field.name}`", field.dataType)
     elif isinstance(data_type, StringType | BinaryType):
         yield f"coalesce(octet_length({value}), 0)"
-    elif isinstance(data_type, ArrayType | MapType):
+    elif isinstance(data_type, ArrayType):
+        of_item = " + ".join(_size_terms("item", data_type.elementType))
+        yield f"coalesce(aggregate({value}, 0L, (total, item) -> total + {of_item}), 0)"
+    elif isinstance(data_type, MapType):
         yield f"coalesce({_WORD_BYTES}L * octet_length(to_json({value})), 0)"
 
 
