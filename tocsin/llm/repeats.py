@@ -10,7 +10,7 @@ before any text has moved. Tasks make the remaining passes on the bytes themselv
 decide where suffixes meet, never whether they are equal.
 
 A crowded bucket is sorted in shards. Each shard passes one window of every group on to another
-round, whose buckets take in more of the bytes around the anchor, and in the end all of them.
+level, whose buckets take in more of the bytes around the anchor, and in the end all of them.
 """
 
 import math
@@ -33,29 +33,31 @@ from tocsin.llm.suffix_sort import (
     compare_windows,
     find_stretches,
 )
-from tocsin.llm.texts import bytes_or_empty, digest, look_up
+from tocsin.llm.texts import bytes_or_empty, digest, first_copies, look_up
 from tocsin.operators.skew import lookup_join, salt
 from tocsin.scratch import materialize
 
 _BLOCK_WINDOWS = 1 << 18
 _SORTED_AT_ONCE = 512
-# Each round cuts the range of anchor places that a bucket spans into this many.
+# Each level cuts the range of anchor places that a bucket spans into this many.
 _FAN_OUT = 8
 
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _STRETCH = pa.struct(dict.fromkeys(Stretches._fields, pa.int64()))
 _SPANS_SQL = "array<struct<start: long, end: long>>"
 _STRETCH_SQL = "bucket long, start long, count long, lead long"
-# A round of sorting yields spans, which have an ``end``, and stretches, which have ``data``.
-_ROUND = pa.schema([("digest", pa.binary()), *_STRETCH, ("data", pa.binary()), ("end", pa.int64())])
-_ROUND_SQL = f"digest binary, {_STRETCH_SQL}, data binary, end long"
+# Sorting a level yields spans, which have an ``end``, and stretches, which have ``data``.
+_SORTED = pa.schema(
+    [("digest", pa.binary()), *_STRETCH, ("data", pa.binary()), ("end", pa.int64())]
+)
+_SORTED_SQL = f"digest binary, {_STRETCH_SQL}, data binary, end long"
 
 
 def _rows(*columns: np.ndarray) -> Iterator[tuple]:
     return zip(*(column.tolist() for column in columns))
 
 
-def _survey(text: bytes, depth: int) -> tuple[list[tuple], list[tuple]]:
+def _outline(text: bytes, depth: int) -> tuple[list[tuple], list[tuple]]:
     """A text's stretches, and the spans that it repeats within itself.
 
     Settling those here keeps a periodic text from sending a stretch for every period.
@@ -85,22 +87,22 @@ def _merged(spans: Iterator[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
-def _surveys(texts: DataFrame, depth: int) -> DataFrame:
+def _outlines(texts: DataFrame, depth: int) -> DataFrame:
     """A row per distinct text that holds a window: its ``stretches`` and own repeated ``spans``."""
 
-    def survey(batch: pa.Array) -> pa.Array:
+    def outline(batch: pa.Array) -> pa.Array:
         fields = pa.struct({"stretches": pa.list_(_STRETCH), "spans": pa.list_(_SPAN)})
-        return pa.array([_survey(text, depth) for text in batch.to_pylist()], fields)
+        return pa.array([_outline(text, depth) for text in batch.to_pylist()], fields)
 
     fields = f"stretches array<struct<{_STRETCH_SQL}>>, spans {_SPANS_SQL}"
     everything = F.array(F.struct(F.lit(0).alias("start"), F.col("size").alias("end")))
-    spans = F.when(F.col("copies") > 1, everything).otherwise(F.col("survey.spans"))
+    spans = F.when(F.col("copies") > 1, everything).otherwise(F.col("outline.spans"))
     return (
         texts.where(F.length("text") >= depth)
-        .withColumn("survey", batch_udf(texts.sparkSession, survey, fields)("text"))
-        .groupBy("digest", F.length("text").alias("size"), "survey")
+        .withColumn("outline", batch_udf(texts.sparkSession, outline, fields)("text"))
+        .groupBy("digest", F.length("text").alias("size"), "outline")
         .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
-        .select("digest", "first_id", "survey.stretches", spans.alias("spans"))
+        .select("digest", "first_id", "outline.stretches", spans.alias("spans"))
     )
 
 
@@ -129,13 +131,11 @@ def _with_data(stretches: DataFrame, texts: DataFrame, depth: int) -> DataFrame:
             rows = rows.append_column("digest", batch["digest"].take(owners))
             yield rows.append_column("data", pa.array(data, pa.binary()))
 
-    per_text = stretches.groupBy("digest", "first_id").agg(
-        F.collect_list(F.struct(*Stretches._fields, "shards")).alias("stretches")
-    )
-    found, match = look_up(texts, F.col("digest"), materialize(per_text, "stretches"), "inner")
-    firsts = found.where(F.col("id").eqNullSafe(F.col(match)["first_id"]))
+    listed = F.collect_list(F.struct(*Stretches._fields, "shards")).alias("stretches")
+    per_text = materialize(stretches.groupBy("digest", "first_id").agg(listed), "stretches")
+    needed = first_copies(texts, per_text.select("digest", "first_id"))
     fields = f"{_STRETCH_SQL}, shards long, digest binary, data binary"
-    return map_batches(firsts.select("digest", "text", f"{match}.stretches"), cut, fields)
+    return map_batches(needed.join(per_text.drop("first_id"), "digest"), cut, fields)
 
 
 def _narrowed(batch: pa.RecordBatch, windows: Windows, depth: int, places: int) -> Iterator[dict]:
@@ -148,7 +148,8 @@ def _narrowed(batch: pa.RecordBatch, windows: Windows, depth: int, places: int)
     stretch = windows.stretch[goes_on]
     least_leads = (batch["lead"].to_numpy()[stretch] - windows.place[goes_on]) // places * places
     is_new = run_starts(stretch * depth + least_leads)
-    for row, least_lead in zip(batch.take(stretch[is_new]).to_pylist(), least_leads[is_new].tolist()):
+    rows = batch.take(stretch[is_new]).to_pylist()
+    for row, least_lead in zip(rows, least_leads[is_new].tolist()):
         last = row["lead"] - least_lead
         first = row["lead"] - min(least_lead + places, anchor_places(depth)) + 1
         common = row["data"][last : first + depth]
@@ -163,8 +164,8 @@ def _narrowed(batch: pa.RecordBatch, windows: Windows, depth: int, places: int)
         }
 
 
-def _sort_round(stretches: DataFrame, depth: int, next_places: int) -> DataFrame:
-    """Sort each shard's suffixes. Gives the repeated spans, and the next round's stretches."""
+def _sort_level(stretches: DataFrame, depth: int, next_places: int) -> DataFrame:
+    """Sort each shard's suffixes. Gives the repeated spans, and the next level's stretches."""
 
     def sort(batches: Batches) -> Batches:
         for batch in whole_groups(batches, "shard", _SORTED_AT_ONCE):
@@ -173,43 +174,51 @@ def _sort_round(stretches: DataFrame, depth: int, next_places: int) -> DataFrame
             in_batch = in_texts._replace(start=offsets_of([len(each) for each in data])[:-1])
             windows = compare_windows(b"".join(data), in_batch, depth)
             stretch, first, end = windows.repeated_ranges(depth)
-            spans = {field.name: pa.nulls(len(stretch), field.type) for field in _ROUND} | {
+            spans = {field.name: pa.nulls(len(stretch), field.type) for field in _SORTED} | {
                 "digest": batch["digest"].take(stretch),
                 "start": in_texts.start[stretch] + first,
                 "end": in_texts.start[stretch] + end,
             }
             yield pa.record_batch(spans)
             narrowed = list(_narrowed(batch, windows, depth, next_places))
-            yield pa.RecordBatch.from_pylist(narrowed, _ROUND)
+            yield pa.RecordBatch.from_pylist(narrowed, _SORTED)
 
     shard = F.xxhash64("bucket", salt(["digest", "start", "shards"], F.col("shards")))
     dealt = stretches.withColumn("shard", shard).repartition("shard").sortWithinPartitions("shard")
-    return materialize(map_batches(dealt, sort, _ROUND_SQL), "sorted")
+    return materialize(map_batches(dealt, sort, _SORTED_SQL), "sorted")
 
 
 def _repeated_spans(texts: DataFrame, depth: int, shard_rows: int) -> DataFrame:
-    """Per ``digest``, the sorted ``spans`` that repeated windows cover. They may overlap."""
-    surveys = materialize(_surveys(texts, depth), "surveys")
-    spans = [surveys.select("digest", F.inline("spans"))]
-    anchored = surveys.select("digest", "first_id", F.inline("stretches"))
+    """Per ``digest``, the maximal ``spans`` that repeated windows cover, in order."""
+
+    def merge(span_lists: pa.Array) -> pa.Array:
+        merged = (_merged(span.values() for span in each) for each in span_lists.to_pylist())
+        return pa.array(merged, pa.list_(_SPAN))
+
+    outlines = materialize(_outlines(texts, depth), "outlines")
+    spans = [outlines.select("digest", F.inline("spans"))]
+    anchored = outlines.select("digest", "first_id", F.inline("stretches"))
     stretches = _with_data(_in_shared_buckets(anchored, shard_rows), texts, depth)
     places = anchor_places(depth)
     while True:
         places = math.ceil(places / _FAN_OUT)
-        outcome = _sort_round(stretches, depth, places)
+        outcome = _sort_level(stretches, depth, places)
         spans.append(outcome.where(F.isnotnull("end")).select("digest", "start", "end"))
         passed_on = outcome.where(F.isnull("end")).drop("end")
         if passed_on.isEmpty():
             break
         stretches = _in_shared_buckets(passed_on, shard_rows)
     in_order = F.sort_array(F.collect_set(F.struct("start", "end")))
-    return reduce(DataFrame.union, spans).groupBy("digest").agg(in_order.alias("spans"))
+    per_text = reduce(DataFrame.union, spans).groupBy("digest").agg(in_order.alias("spans"))
+    return per_text.withColumn("spans", batch_udf(texts.sparkSession, merge, _SPANS_SQL)("spans"))
 
 
-def _cut_out(text: bytes, spans: list[dict] | None) -> tuple[list[tuple], bytes]:
-    removed = _merged((span["start"], span["end"]) for span in spans or ())
-    edges = [0, *(edge for span in removed for edge in span), len(text)]
-    return removed, b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
+def _without_spans(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
+    kept = []
+    for text, spans in zip(texts.to_pylist(), span_lists.to_pylist()):
+        edges = [0, *(edge for span in spans for edge in span.values()), len(text)]
+        kept.append(b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])))
+    return pa.array(kept, pa.binary())
 
 
 def remove_repeats(
@@ -232,20 +241,12 @@ def remove_repeats(
     """
     if min_bytes < DIGIT_BYTES or shard_rows < 2:
         raise ValueError(f"min_bytes must be at least {DIGIT_BYTES}, and shard_rows at least 2")
-
-    def cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        fields = pa.struct({"removed": pa.list_(_SPAN), "kept": pa.binary()})
-        return pa.array(map(_cut_out, texts.to_pylist(), spans.to_pylist()), fields)
-
     text = bytes_or_empty(text_column)
     texts = docs.select(
         F.col(id_column).alias("id"), digest(text).alias("digest"), text.alias("text")
     )
     spans = materialize(_repeated_spans(texts, min_bytes, shard_rows), "spans")
-    joined, work = look_up(docs, digest(text), spans)
-    cut = batch_udf(docs.sparkSession, cut_out, f"removed {_SPANS_SQL}, kept binary")
-    return (
-        joined.withColumn(work, cut(text, F.col(work)["spans"]))
-        .withColumns({name: F.col(work)[name] for name in ("removed", "kept")})
-        .drop(work)
-    )
+    joined, match = look_up(docs, digest(text), spans)
+    removed = F.coalesce(F.col(match)["spans"], F.array())
+    kept = batch_udf(docs.sparkSession, _without_spans, "binary")(text, removed)
+    return joined.withColumns({"removed": removed, "kept": kept}).drop(match)

@@ -43,3 +43,14 @@ def look_up(
     keyed = rows.withColumn(key_name, key)
     joined = lookup_join(keyed, packed, [key_name], how, spread_by=[F.spark_partition_id()])
     return joined.drop(key_name), match
+
+
+def first_copies(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``wanted`` (``digest``, ``first_id``, ...) with their ``text``.
+
+    ``texts`` has ``id``, ``digest`` and ``text``. Of many copies, only those with the first id
+    go further than the join, and only one of them is returned.
+    """
+    found, match = look_up(texts, F.col("digest"), wanted, "inner")
+    firsts = found.where(F.col("id").eqNullSafe(F.col(match)["first_id"]))
+    return firsts.select("digest", f"{match}.*", "text").dropDuplicates(["digest"])
