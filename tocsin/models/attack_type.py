@@ -13,7 +13,7 @@ from tocsin.functions.text import tokens
 from tocsin.models.training import HELD_OUT_FROM, SUGGESTION_SCHEMA, split_by_year
 
 _HASHED_WORDS = 1 << 12
-_SMOOTHING = 0.2
+_SMOOTHING = 1.0
 
 
 def _with_words(documents: DataFrame) -> DataFrame:

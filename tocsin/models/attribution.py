@@ -32,7 +32,7 @@ _NEARBY_PERIODS = 4
 # A group's taste gets half its say at this many incidents, and never moves a score beyond this
 # factor per trait.
 _HALF_SAY_INCIDENTS = 30
-_STRONGEST_TASTE = 5.0
+_STRONGEST_TASTE = 8.0
 
 
 def _profiles(documents: DataFrame) -> DataFrame:
@@ -61,7 +61,8 @@ def _contenders(seen: DataFrame) -> DataFrame:
     """Per setting, the groups that can win there with weight and size, and all groups' weight.
 
     Tastes are bounded, so a group far enough behind the leader cannot overtake it on any
-    incident. Leaving such groups out changes no suggestion.
+    incident. Leaving such groups out changes no suggestion. In its ``confidence`` they count with
+    ordinary tastes, so that is approximate.
     """
 
     def credit(setting: Column, share: float) -> Column:

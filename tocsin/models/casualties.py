@@ -22,7 +22,7 @@ CIRCUMSTANCES = ("region_txt", "attacktype1_txt", "targtype1_txt", "weaptype1_tx
 
 _HASHED_TRAITS = 1 << 13
 # The pull of the coefficients towards 0. It is fixed, and so fades as the examples grow.
-_PRIOR_PRECISION = 5.0
+_PRIOR_PRECISION = 3.0
 _SOLVER_STEPS = 20
 
 

@@ -9,14 +9,14 @@ from tocsin.functions.coercion import or_zero
 from tocsin.operators.trends import MONTHS_PER_YEAR, monthly_counts
 
 # The weight that a year keeps with each year of age, for the level and for the trend.
-_LEVEL_MEMORY = 0.7
-_TREND_MEMORY = 0.8
+_LEVEL_MEMORY = 0.3
+_TREND_MEMORY = 0.5
 # The share of the recent trend that is expected to go on.
-_TREND_DAMPING = 0.5
+_TREND_DAMPING = 1.0
 # A season gets half its say at this many incidents.
-_HALF_SAY_INCIDENTS = 50
+_HALF_SAY_INCIDENTS = 10
 # A month counts for at most this many Poisson deviations above its year's median.
-_SURGE_DEVIATIONS = 4
+_SURGE_DEVIATIONS = 2
 
 
 def forecast_monthly_incidents(
