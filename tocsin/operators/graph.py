@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tocsin.operators.skew import lookup_join, with_group_totals
 from tocsin.scratch import materialize
+from tocsin.session import HOT_KEY_ROWS, limit_of
 
 # A task takes this many Arrow batches at a time: a million edges with Spark's default batch size.
 _BATCHES_AT_ONCE = 100
@@ -86,8 +87,12 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def _as_stars(edges: DataFrame) -> DataFrame:
+    """Tasks are filled with edges, since the more of them one sees, the fewer passes are needed."""
+    per_task = limit_of(edges.sparkSession, HOT_KEY_ROWS)
     while True:
-        stars = materialize(_without_loops(_connect_locally(edges)), "stars")
+        edges = materialize(edges, "edges")
+        filled = edges.coalesce(edges.count() // per_task + 1)
+        stars = materialize(_without_loops(_connect_locally(filled)), "stars")
         if _are_stars(stars):
             return stars
         edges = _small_star(_large_star(stars))
