@@ -99,16 +99,16 @@ def test_links_are_found_even_if_no_pivot_has_part_in_them(spark):
 
 
 def test_texts_that_only_share_a_passage_meet_no_one_but_pivots(spark, monkeypatch):
-    rounds = []
+    comparisons = []
 
     def counting(*arguments):
-        rounds.append(arguments)
+        comparisons.append(arguments)
         return similarity.link_similar(*arguments)
 
     monkeypatch.setattr(near_duplicates, "link_similar", counting)
     docs = corpus(spark, [f"{prose('shared', 140)} {prose(n, 60)}" for n in range(400)])
     assert column_by_id(classify_near_duplicates(docs), "class_id") == list(range(400))
-    assert len(rounds) == 1
+    assert len(comparisons) == 1
 
 
 def test_the_threshold_weights_and_very_long_texts(spark):

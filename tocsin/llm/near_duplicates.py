@@ -5,8 +5,8 @@ exact weighted Jaccard similarity reaches the threshold, and a class is a connec
 The classes are those that comparing all pairs of every bucket would give, but that is never done:
 
 1. Exact copies become one text.
-2. Every text is compared with one pivot per bucket. This settles a crowd of near copies, of any
-   size, in linear work.
+2. Every text is compared with each of its buckets' pivots, their most central members. This
+   settles a crowd of near copies, of any size, in linear work.
 3. In buckets that still hold several classes, a text is set aside if too little of it occurs in
    other classes for any link. This settles a crowd that merely shares a passage.
 4. What is left outside a bucket's largest class is compared with the whole bucket, in tiles.
@@ -17,16 +17,16 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tocsin.llm.arrays import list_array
 from tocsin.llm.batches import Batches, batch_udf, map_batches
 from tocsin.llm.darts import band_keys, shingle_set
 from tocsin.llm.similarity import link_similar
-from tocsin.llm.texts import digest, look_up, text_or_empty
+from tocsin.llm.texts import digest, first_copies, look_up, text_or_empty
 from tocsin.operators.graph import connected_components
-from tocsin.operators.skew import lookup_join
+from tocsin.operators.skew import lookup_join, with_group_totals
 from tocsin.scratch import materialize
 
 _SKETCHED_AT_ONCE = 256
@@ -68,22 +68,26 @@ def _sketches(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:
-    """The members of every ``bucket`` of two texts or more, with its ``pivot``."""
-    members = sketches.select(F.explode("buckets").alias("bucket"), "node", "size")
-    pivots = (
-        members.groupBy("bucket")
-        .agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
-        .where(F.col("n") > 1)
-        .drop("n")
+    """The members of every ``bucket`` of two texts or more, with its ``pivot``.
+
+    That is the member with the most company in all its buckets. Among edited copies it is the one
+    nearest to the original, which the others resemble more than they resemble each other.
+    """
+    everyone = sketches.select(F.explode("buckets").alias("bucket"), "node", "size")
+    shared = materialize(everyone.groupBy("bucket").count().where("count > 1"), "buckets")
+    company = F.sum("count").over(Window.partitionBy("node"))
+    members = materialize(
+        lookup_join(everyone, shared, ["bucket"]).withColumn("company", company), "members"
     )
-    return materialize(lookup_join(members, materialize(pivots, "pivots"), ["bucket"]), "members")
+    most_central = F.max_by("node", F.struct("company", -F.col("node"))).alias("pivot")
+    pivots = materialize(members.groupBy("bucket").agg(most_central), "pivots")
+    return lookup_join(members.select("bucket", "node", "size"), pivots, ["bucket"])
 
 
 def _member_texts(docs: DataFrame, sketches: DataFrame, members: DataFrame) -> DataFrame:
     wanted = sketches.join(members, "node", "left_semi").select("digest", "node", "first_id")
-    found, match = look_up(docs, F.col("digest"), materialize(wanted, "wanted"), "inner")
-    firsts = found.where(F.col("id").eqNullSafe(F.col(match)["first_id"]))
-    return materialize(firsts.select(f"{match}.node", "text").distinct(), "member-texts")
+    found = first_copies(docs, materialize(wanted, "wanted"))
+    return materialize(found.select("node", "text"), "member-texts")
 
 
 def _pivot_sides(members: DataFrame) -> DataFrame:
@@ -115,8 +119,8 @@ def _unsettled(members: DataFrame) -> DataFrame:
     return materialize(renamed.distinct(), "unsettled")
 
 
-def _linkable(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The members whose shingles occur in other components enough for a link to be possible."""
+def _contested_weights(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Per ``node``: its ``total`` weight, and the ``contested`` part that other components hold."""
 
     def explode_shingles(batches: Batches) -> Batches:
         for batch in batches:
@@ -142,13 +146,26 @@ def _linkable(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataF
         .where("is_contested")
         .select("shingle")
     )
-    nodes = (
+    return (
         lookup_join(shingles, materialize(contested, "contested"), ["shingle"], "left_semi")
-        .groupBy("node")
-        .agg((F.sum("weight") / F.max("total")).alias("share"))
-        .where(F.col("share") >= likeness.threshold)
+        .groupBy("node", "total")
+        .agg(F.sum("weight").alias("contested"))
     )
-    return materialize(members.join(nodes, "node", "left_semi"), "linkable")
+
+
+def _linkable(members: DataFrame, weights: DataFrame, threshold: float) -> DataFrame:
+    """The members that could reach the threshold with someone of another component.
+
+    Two such texts share at most the contested weight of either. And a partner adds at least its
+    uncontested weight to their union, as well as all by which it outweighs what they can share.
+    """
+    total, contested = F.col("total"), F.col("contested")
+    hopeful = weights.where(contested / total >= threshold).withColumn("own", total - contested)
+    least = {"least_total": (F.min, "total"), "least_own": (F.min, "own")}
+    weighed = with_group_totals(members.join(hopeful, "node"), ["bucket"], "node", least)
+    least_added = F.greatest("least_own", F.col("least_total") - contested)
+    linkable = weighed.where(contested / (total + least_added) >= threshold)
+    return materialize(linkable.select(members.columns), "linkable")
 
 
 def _outsider_sides(members: DataFrame) -> DataFrame:
@@ -173,7 +190,8 @@ def _components(docs: DataFrame, sketches: DataFrame, likeness: Likeness) -> Dat
     followers = members.where(F.col("node") != F.col("pivot")).drop("pivot")
     unsettled = _unsettled(materialize(_with_component(followers, components), "followers"))
     if not unsettled.isEmpty():
-        unsettled = _unsettled(_linkable(unsettled, texts, likeness))
+        weights = _contested_weights(unsettled, texts, likeness)
+        unsettled = _unsettled(_linkable(unsettled, weights, likeness.threshold))
     if unsettled.isEmpty():
         return components
     sides = _outsider_sides(unsettled)
@@ -182,7 +200,7 @@ def _components(docs: DataFrame, sketches: DataFrame, likeness: Likeness) -> Dat
 
 
 def _classes(docs: DataFrame, likeness: Likeness, id_column: str, text_column: str) -> DataFrame:
-    """For the ``digest`` of each text that has a duplicate: its ``class_id``, and if it ``leads``."""
+    """Per ``digest`` of a text that has a duplicate: its ``class_id``, and if it ``leads``."""
     named = docs.where(F.isnotnull(text_column)).select(
         F.col(id_column).alias("id"),
         digest(text_column).alias("digest"),
@@ -220,6 +238,9 @@ def classify_near_duplicates(
     occurs. A text too short for a shingle, even an empty one, is classed with its exact copies
     only. A null text is a class of its own. Every row comes back. Null ids come last, and rows
     that repeat the id and text of a class's first document are not marked as duplicates.
+
+    Texts of any length are taken whole, and no rows give no rows. Other columns stay as they are,
+    unless they have the name of an added one.
     """
     classes = _classes(docs, likeness, id_column, text_column)
     joined, match = look_up(docs, digest(text_column), classes)
