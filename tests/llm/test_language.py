@@ -85,9 +85,9 @@ def test_fewer_than_two_languages(spark, languages, expected):
 
 def test_held_out_documents_are_right_and_teach_nothing(spark, data_dir, tmp_path):
     docs, found = load_table(spark, data_dir, "documents"), document_languages(spark, data_dir)
-    judged = docs.join(found, "doc_id")
+    checked = docs.join(found, "doc_id")
     accuracy = F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))
-    assert judged.where("held_out").agg(accuracy).first()[0] >= 0.98
-    mislabelled = judged.withColumn("lang", F.expr("if(held_out, 'xx', lang)"))
+    assert checked.where("held_out").agg(accuracy).first()[0] >= 0.98
+    mislabelled = checked.withColumn("lang", F.expr("if(held_out, 'xx', lang)"))
     mislabelled.select(docs.columns).write.parquet(str(tmp_path / "documents.parquet"))
     assert tuples(document_languages(spark, str(tmp_path))) == tuples(found)

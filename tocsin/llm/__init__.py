@@ -1,5 +1,6 @@
 """Preparing text for language-model training: archives, cleaning, deduplication, tokens, search.
 
 Operators that annotate documents keep all input columns and add their own. An input column that
-has the name of an added one is replaced; no other name is reserved.
+has the name of an added one is replaced; no other name is reserved. Texts are always taken whole,
+and one text must fit a task's memory a few times over.
 """

@@ -133,7 +133,7 @@ def render_conversations(
 
     Every row is a turn, also a repeated one. Null turns come first in part 0, and ties go by role
     and then by text. A null role or text is empty, and the rows without ``conv_id`` form one
-    conversation. Other columns are ignored.
+    conversation. No text is cut, other columns are ignored, and no rows give no rows.
     """
     turns = messages.select(
         "conv_id",

@@ -156,8 +156,10 @@ def _bit_weights(sample: DataFrame, model: LanguageModel) -> np.ndarray:
         return list_array(is_right.nonzero()[1], is_right.sum(axis=1))
 
     bits = batch_udf(sample.sparkSession, right_bits, "array<long>")("label", "text")
-    judged = sample.select("label", bits.alias("bits"))
-    tallies = judged.select("label", F.explode("bits").alias("bit")).groupBy("label", "bit").count()
+    checked = sample.select("label", bits.alias("bits"))
+    tallies = checked.select(
+        "label", F.explode("bits").alias("bit")
+    ).groupBy("label", "bit").count()
     right = np.ones(model.code.shape)
     for label, bit, count in tallies.collect():
         right[label, bit] += count
@@ -199,9 +201,12 @@ def identify_language(
     """Add ``lang_pred``, its ``score`` from 0 to 1, and whether it is ``ambiguous``.
 
     A prediction is ambiguous if it leads the next language by less than ``min_lead``, as with very
-    short texts and unknown scripts. Ties go to the language that sorts first. Every row is judged
-    alone, on its whole text. A text that is null or has no letter is ``und`` with score 0, and
+    short texts and unknown scripts. Ties go to the language that sorts first. Every row is taken
+    alone, also a repeated one. A text that is null or has no letter is ``und`` with score 0, and
     ambiguous; so is every text if the model knows no language.
+
+    Texts of any length are taken whole, and no rows give no rows. Other columns stay as they are,
+    unless they have the name of an added one.
     """
 
     def predict(text: str) -> dict:

@@ -98,8 +98,8 @@ def top_inner_products(
     A query never finds rows with its own id, and gets fewer results if there are fewer others. Ties
     go to the smaller id. Rows with a null id, vector or component take no part. Repeated rows are
     separate candidates and separate queries, and shorter vectors count as padded with zeros.
-    Components so large that a score could overflow fail the job. The sizes bound a task's memory
-    and never change the result.
+    If either table is empty, so is the result. Components so large that a score could overflow
+    fail the job. The sizes bound a task's memory and never change the result.
     """
     points, askers = (_numbered(rows, id_column, vector_column) for rows in (vectors, queries))
     cores = vectors.sparkSession.sparkContext.defaultParallelism

@@ -130,8 +130,12 @@ class BacktrackingEncoder:
 def encode_pieces(docs: DataFrame, model: PieceModel, *, text_column: str = "text") -> DataFrame:
     """Add ``ids``: what SentencePiece gives for the whole text, without begin or end ids.
 
-    Every row is encoded alone and nothing is shuffled. A null or empty text has no ids. Control
-    strings such as ``</s>`` are ordinary text, and a character without a piece becomes its bytes.
+    Every row is encoded alone, also a repeated one, and nothing is shuffled. A null or empty text
+    has no ids. Of merges with equal scores the leftmost is made. Control strings such as ``</s>``
+    are ordinary text, and a character without a piece becomes its bytes.
+
+    Texts of any length are taken whole, and no rows give no rows. Other columns stay as they are,
+    unless they have the name of an added one.
     """
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

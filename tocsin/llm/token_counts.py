@@ -163,8 +163,9 @@ def count_tokens(
     """Each row's id, ``n_bytes`` of UTF-8 and ``n_tokens``; other columns are ignored.
 
     No begin or end token is added, nothing is truncated, and a special string in a text is one
-    token. A null text counts as empty. Rows with null or repeated ids each get their own result.
-    ``broadcast_bytes`` bounds the table of common pre-tokens and never changes a count.
+    token. A null text counts as empty. Rows with null or repeated ids each get their own result,
+    and no rows give no rows. ``broadcast_bytes`` bounds the table of common pre-tokens and never
+    changes a count.
     """
     texts = docs.select(F.col(id_column).alias("id"), text_or_empty(text_column).alias("text"))
     piece_counts = materialize(_piece_counts(texts, tokenizer), "pre-tokens")

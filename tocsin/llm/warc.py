@@ -134,7 +134,7 @@ def write_warc(
     response and the others revisit it. Null ids come last, and ties go to the least URL; rows equal
     in all three columns give equal records. A null ``html`` is an empty payload, a missing URL is
     ``about:blank``, and spaces and control characters in URLs are percent-encoded. Other columns
-    are ignored, and no rows give no files.
+    are ignored, a page of any length is one record, and no rows give no files.
     """
     spark = pages.sparkSession
     if files.child_names(spark, folder):
