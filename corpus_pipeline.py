@@ -19,9 +19,9 @@ from tocsin.llm.near_duplicates import drop_near_duplicates
 from tocsin.llm.piece_model import load_piece_model
 from tocsin.llm.pieces import decode_pieces, encode_pieces
 from tocsin.llm.queries import PIECE_MODEL_FILE, tokenizer_path
-from tocsin.scratch import materialize
+from tocsin.scratch import scratch_folder, short_lived_scratch
 from tocsin.session import get_session
-from tocsin.sources.tables import load_table
+from tocsin.sources.tables import load_table, save_table
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -95,9 +95,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, storing each result for the next to read."""
-    docs = load_table(spark, sf_dir, "documents")
+    docs, home = load_table(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        with short_lived_scratch():
+            docs = save_table(stage(spark, docs, sf_dir), f"{home}/{name}")
     return docs
 
 
