@@ -52,6 +52,13 @@ def test_only_what_is_measured_to_fit_is_broadcast(spark):
             assert not skew.fits_broadcast(spark.range(1).selectExpr(f"{wide} AS wide"))
 
 
+def test_an_array_is_measured_by_its_items(spark):
+    lists = spark.range(10).selectExpr("array_repeat(struct(id, 'abcd' AS text), 100) AS items")
+    for limit, fits in ((20_000, False), (60_000, True)):
+        with setting(spark, BROADCAST_BYTES, limit):
+            assert skew.fits_broadcast(lists) == fits
+
+
 def test_group_totals_equal_a_window(lopsided):
     found = skew.with_group_totals(lopsided, ["key"], "seq", {"total": (F.sum, "seq")})
     plain = lopsided.withColumn("total", F.sum("seq").over(Window.partitionBy("key")))

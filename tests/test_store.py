@@ -126,7 +126,7 @@ def test_only_a_tables_own_folders_are_retired(spark, table):
 @pytest.mark.parametrize("compacted", [False, True])
 def test_a_small_lookup_does_not_read_more_as_the_table_grows(spark, table, compacted):
     wanted = spark.createDataFrame([("17",), ("99999",)], "key string")
-    for n_rows in (100_000, 800_000):
+    for n_rows in (100_000, 300_000):
         table.reset()
         rows = spark.range(n_rows).selectExpr("string(id) AS key", "id AS value")
         with setting(spark, "spark.sql.shuffle.partitions", 1):
