@@ -87,8 +87,11 @@ def fill(table, n_rows):
 
 
 @pytest.mark.usefixtures("as_if_huge")
-def test_reading_moves_only_the_changes(table):
+@pytest.mark.parametrize("compacted", [False, True])
+def test_reading_moves_only_the_changes(table, compacted):
     fill(table, 50_000)
+    if compacted:
+        table.compact()
     upsert(table, ("7", -1, 1), ("new", -2, 2))
     current = table.read()
     tree = physical_plan(current).partition("\n\n")[0]
@@ -184,7 +187,7 @@ def test_merging_twice_changes_no_document(spark, store, tmp_path):
         ("e000", "replaced", 2),
         ("e001", "kept", None),
     ]
-    assert len(re.findall(r"(?m)^\(\d+\) Scan parquet spark_catalog", physical_plan(actions))) <= 1
+    assert len(re.findall(r"(?m)^\(\d+\) Scan parquet spark_catalog", physical_plan(actions))) == 1
     assert tuples(spark.read.parquet(str(tmp_path / "rejects")), "request_seq") == [(4,)]
     assert tuples(store.read(), "eventid", "city", "nkill") == merged
     again = jobs.merge_requests(store, requests, str(tmp_path / "rejects"))

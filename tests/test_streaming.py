@@ -19,7 +19,7 @@ from tocsin.plans.catalog import named_queries, result_sql
 from tocsin.sources import keyed_table
 from tocsin.sources.store import incident_store
 from tocsin.sources.tables import load_documents
-from tocsin.sources.topic import FolderTopic
+from tocsin.sources.topic import FolderTopic, KafkaTopic, OrderedStream, kafka_log
 from tocsin.streaming import corrections, enrichment, resends, windows
 from tocsin.streaming.runner import StreamOptions
 from tocsin.streaming.upsert import upsert_incidents
@@ -135,6 +135,36 @@ def test_a_merge_between_a_crash_and_the_restart_is_kept(spark, topic, output, t
     assert tuples(upsert_job(topic, output, catch_up(tmp_path)), "eventid", "nkill") == [("a", 9)]
 
 
+class KafkaStandIn(FolderTopic):
+    """A folder whose entries are numbered as those from Kafka are."""
+
+    schema = KafkaTopic.schema
+
+    def subscribe(self, *settings):
+        names = {"topic_partition": "partition", "topic_offset": "offset", "broker_ts": "timestamp"}
+        return kafka_log(super().subscribe(*settings).withColumnsRenamed(names))
+
+    def subscribe_in_order(self, *settings):
+        return OrderedStream(self.subscribe(*settings))
+
+
+@pytest.mark.parametrize(
+    "name, column, expected",
+    [
+        ("stream_upsert_to_store", "nkill", [(60,)]),
+        ("stream_live_region_totals", "casualties", [(60,)]),
+        ("stream_severity_escalations", "new_level", [("Critical",)]),
+        ("stream_drop_resends", "topic_offset", [(1,), (900,)]),
+    ],
+)
+def test_kafka_messages_count_in_order_of_time(spark, output, tmp_path, name, column, expected):
+    topic = KafkaStandIn(spark, str(tmp_path / "topic"))
+    facts = {"eventid": "a", "region_txt": "North", "nwound": 0}
+    later = message(1, minute=2, nkill=60, **facts) | {"topic_partition": 1}
+    arrive(topic, message(900, minute=1, nkill=0, **facts), later)
+    assert tuples(JOBS[name][0](topic, output, catch_up(tmp_path)), column) == expected
+
+
 def test_latest_skips_only_what_was_there_at_the_first_start(topic, output, tmp_path):
     for seq in (1, 2, 3):
         arrive(topic, message(seq))

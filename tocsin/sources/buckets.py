@@ -13,12 +13,15 @@ from pyspark.sql.types import StructType
 
 from tocsin.sources import files
 
-# Spark's own limit.
-MOST_BUCKETS = 100_000
 # The option that says whether a path is a pattern. Here it is always a plain name.
 _IS_GLOB = "__globPaths__"
 
 
+def within_limits(n_buckets: int) -> int:
+    """The nearest number that Spark allows, and at which it lines a shuffle up with the files."""
+    return min(max(n_buckets, 2), 100_000)
+
+
 @contextmanager
 def _passing_table(spark: SparkSession) -> Iterator[str]:
     name = f"tocsin_{uuid.uuid4().hex}"

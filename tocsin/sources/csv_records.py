@@ -188,7 +188,7 @@ def _blocks(listing: DataFrame, root: str) -> DataFrame:
 
 def _unquoted(cell: Column) -> Column:
     inside, after = (F.regexp_extract(cell, _QUOTED_CELL, group) for group in (1, 2))
-    is_empty = cell.isin("", '""')
+    is_empty = cell.isin("", '"', '""')
     text = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
     return F.when(is_empty, None).when(cell.startswith('"'), text).otherwise(cell)
 

@@ -74,7 +74,8 @@ class _Layout(NamedTuple):
 
 def _layout_of(folder: str, names: list[str]) -> _Layout:
     """Of the sorted ``names``, the first base counts, and each upsert's widest folder."""
-    base = next(name for name in names if name.startswith(_BASE))
+    if not (base := next((name for name in names if name.startswith(_BASE)), None)):
+        raise ValueError(f"{folder} holds something other than a keyed table")
     numbers = (map(int, name.split("-")) for name in names if name < base)
     reach, spans, first = dict(numbers), [], 1
     while first in reach:
@@ -204,9 +205,8 @@ class KeyedTable:
         first = layout.upserts - width + 1
         recent = [layout.path(*span) for span in layout.spans if span[0] >= first]
         if len(recent) > 1:
-            folded = _best_of_each_feed(
-                self._scan(recent).where(_ordered_before(before)), self.keys
-            )
+            changes = self._scan(recent).where(_ordered_before(before))
+            folded = _best_of_each_feed(changes, self.keys)
             self._own.write(folded, layout.path(first, layout.upserts))
 
     def superseded_folders(self) -> list[str]:
@@ -244,7 +244,7 @@ class KeyedTable:
     ) -> None:
         names = self._generations()
         folder = f"{self.location}/{int(names[-1]) + 1 if names else 1:010d}"
-        layout = _Layout(folder, min(n_buckets, buckets.MOST_BUCKETS), [])
+        layout = _Layout(folder, n_buckets and buckets.within_limits(n_buckets), [])
         rows = rows.withColumn("write_no", F.lit(0)).to(self._file_schema())
         with self._own.appearing(self.spark, folder) as staging:
             base = layout._replace(folder=staging).base
