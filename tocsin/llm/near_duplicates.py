@@ -9,7 +9,8 @@ The classes are those that comparing all pairs of every bucket would give, but t
    settles a crowd of near copies, of any size, in linear work.
 3. In buckets that still hold several classes, a text is set aside if too little of it occurs in
    other classes for any link. This settles a crowd that merely shares a passage.
-4. What is left outside a bucket's largest class is compared with the whole bucket, in tiles.
+4. What is left outside a bucket's largest class is compared, in tiles, with all the bucket's
+   texts whose weight allows a link.
 """
 
 from dataclasses import dataclass
@@ -26,10 +27,12 @@ from tocsin.llm.darts import band_keys, shingle_set
 from tocsin.llm.similarity import link_similar
 from tocsin.llm.texts import digest, first_copies, look_up, text_or_empty
 from tocsin.operators.graph import connected_components
-from tocsin.operators.skew import lookup_join, with_group_totals
+from tocsin.operators.skew import lookup_join
 from tocsin.scratch import materialize
 
 _SKETCHED_AT_ONCE = 256
+# Grades of weight are a little wider than needed, so that rounding cannot part a linked pair.
+_GRADE_MARGIN = 1.01
 
 
 @dataclass(frozen=True)
@@ -113,9 +116,8 @@ def _unsettled(members: DataFrame) -> DataFrame:
         )
         .where(F.col("components") > 1)
     )
-    renamed = lookup_join(members.drop("largest"), materialize(mixed, "mixed"), ["bucket"]).select(
-        F.col("name").alias("bucket"), "node", "size", "component", "largest"
-    )
+    joined = lookup_join(members, materialize(mixed, "mixed"), ["bucket"])
+    renamed = joined.withColumn("bucket", F.col("name")).select(*members.columns, "largest")
     return materialize(renamed.distinct(), "unsettled")
 
 
@@ -160,19 +162,33 @@ def _linkable(members: DataFrame, weights: DataFrame, threshold: float) -> DataF
     uncontested weight to their union, as well as all by which it outweighs what they can share.
     """
     total, contested = F.col("total"), F.col("contested")
-    hopeful = weights.where(contested / total >= threshold).withColumn("own", total - contested)
-    least = {"least_total": (F.min, "total"), "least_own": (F.min, "own")}
-    weighed = with_group_totals(members.join(hopeful, "node"), ["bucket"], "node", least)
+    promising = weights.where(contested / total >= threshold)
+    hopeful = materialize(members.join(promising, "node"), "hopeful")
+    least = hopeful.groupBy("bucket").agg(
+        F.min(total).alias("least_total"), F.min(total - contested).alias("least_own")
+    )
     least_added = F.greatest("least_own", F.col("least_total") - contested)
-    linkable = weighed.where(contested / (total + least_added) >= threshold)
-    return materialize(linkable.select(members.columns), "linkable")
+    return (
+        lookup_join(hopeful, materialize(least, "least-weights"), ["bucket"])
+        .where(contested / (total + least_added) >= threshold)
+        .select("bucket", "node", "size", "component", "total")
+    )
+
 
+def _outsider_sides(members: DataFrame, threshold: float) -> DataFrame:
+    """The members outside each bucket's largest component against its members of like weight.
 
-def _outsider_sides(members: DataFrame) -> DataFrame:
-    """The members outside each bucket's largest component against all of its members."""
+    The weights of linked texts differ by no more than the threshold, and so by one grade at most.
+    """
+    grade = F.floor(F.log(_GRADE_MARGIN / threshold, "total"))
+    places = [(False, 0), (True, -1), (True, 0), (True, 1)]
+    roles = [
+        F.struct(F.xxhash64("bucket", grade + step).alias("group"), F.lit(is_left).alias("is_left"))
+        for is_left, step in places
+    ]
     is_outsider = F.col("component") != F.col("largest")
-    roles = F.explode(F.array_distinct(F.array(is_outsider, F.lit(False))))
-    return members.select(F.col("bucket").alias("group"), roles.alias("is_left"), "node", "size")
+    taken = F.when(is_outsider, F.array(*roles)).otherwise(F.array(roles[0]))
+    return members.select(F.inline(taken), "node", "size")
 
 
 def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
@@ -194,7 +210,7 @@ def _components(docs: DataFrame, sketches: DataFrame, likeness: Likeness) -> Dat
         unsettled = _unsettled(_linkable(unsettled, weights, likeness.threshold))
     if unsettled.isEmpty():
         return components
-    sides = _outsider_sides(unsettled)
+    sides = _outsider_sides(unsettled, likeness.threshold)
     links = link_similar(sides, texts, likeness.shingle_words, likeness.threshold)
     return connected_components(links.union(components))
 

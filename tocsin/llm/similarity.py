@@ -8,7 +8,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tocsin.llm.arrays import offsets_of, run_starts
@@ -49,13 +49,16 @@ def spanning_links(
 
 def _tiles(sides: DataFrame) -> DataFrame:
     """Put each text into one block of its side, and that block against each of the other side."""
-    load = F.greatest(F.col("size") / _BLOCK_BYTES, F.lit(1 / _BLOCK_TEXTS))
+    load = F.least(F.greatest(F.col("size") / _BLOCK_BYTES, F.lit(1 / _BLOCK_TEXTS)), F.lit(1))
     is_left = F.col("is_left")
-    shapes = sides.groupBy("group").agg(
-        *[
-            F.ceil(F.sum(F.when(side, F.least(load, F.lit(1))))).cast("int").alias(name)
-            for name, side in (("left_blocks", is_left), ("right_blocks", ~is_left))
-        ]
+
+    def n_blocks(is_on_side: Column) -> Column:
+        return F.ceil(F.sum(F.when(is_on_side, load))).cast("int")
+
+    shapes = (
+        sides.groupBy("group")
+        .agg(n_blocks(is_left).alias("left_blocks"), n_blocks(~is_left).alias("right_blocks"))
+        .dropna()
     )
     n_own = F.when(is_left, F.col("left_blocks")).otherwise(F.col("right_blocks"))
     n_opposite = F.col("left_blocks") + F.col("right_blocks") - n_own
@@ -73,8 +76,8 @@ def _tiles(sides: DataFrame) -> DataFrame:
 def link_similar(sides: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
     """Links (``node``, ``other``) that connect the similar texts of each group's two sides.
 
-    ``sides`` has ``group``, ``is_left``, ``node`` and the text's ``size``; ``texts`` has each
-    ``node``'s ``text``, which must hold a shingle of ``width`` words.
+    ``sides`` has ``group``, ``is_left``, ``node`` and the text's ``size``, and is read twice.
+    ``texts`` has each ``node``'s ``text``, which must hold a shingle of ``width`` words.
     """
 
     def compare(batches: Batches) -> Batches:
@@ -92,6 +95,6 @@ def link_similar(sides: DataFrame, texts: DataFrame, width: int, threshold: floa
             nodes, others = batch["node"].to_numpy()[np.array(links, np.int64).reshape(-1, 2).T]
             yield pa.record_batch({"node": nodes, "other": others})
 
-    tiles = salted_join(_tiles(materialize(sides, "sides")), texts, ["node"])
+    tiles = salted_join(materialize(_tiles(sides), "tiles"), texts, ["node"])
     in_order = tiles.repartition("tile").sortWithinPartitions("tile", F.desc("is_left"))
     return materialize(map_batches(in_order, compare, "node long, other long"), "links")
