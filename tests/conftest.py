@@ -15,14 +15,14 @@ pytest.register_assert_rewrite("tests.comparison")
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     """A session in a time zone with an odd offset, since no result may depend on the zone."""
-    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    jvm_options = "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     session = (
         SparkSession.builder.master("local[*]")
         .config(map=SESSION_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", quick_start)
+        .config("spark.driver.extraJavaOptions", jvm_options)
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
