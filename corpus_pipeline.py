@@ -17,7 +17,7 @@ from tocsin.llm.decontamination import flag_contamination
 from tocsin.llm.language import fit_language_model, identify_language
 from tocsin.llm.near_duplicates import drop_near_duplicates
 from tocsin.llm.piece_model import load_piece_model
-from tocsin.llm.pieces import decode_pieces, encode_pieces
+from tocsin.llm.pieces import encode_and_decode
 from tocsin.llm.queries import PIECE_MODEL_FILE, tokenizer_path
 from tocsin.scratch import scratch_folder, short_lived_scratch
 from tocsin.session import get_session
@@ -74,7 +74,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     ``round_trips`` tells whether decoding the ids gives the text back.
     """
     model = load_piece_model(tokenizer_path(PIECE_MODEL_FILE))
-    return decode_pieces(encode_pieces(docs, model), model).select(
+    return encode_and_decode(docs, model).select(
         "doc_id",
         "lang",
         "source",

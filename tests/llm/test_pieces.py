@@ -20,7 +20,7 @@ from tests.llm.corpora import (
 )
 from tocsin.llm import pieces
 from tocsin.llm.piece_model import load_piece_model
-from tocsin.llm.pieces import BacktrackingEncoder, decode_pieces, encode_pieces
+from tocsin.llm.pieces import BacktrackingEncoder, decode_pieces, encode_and_decode, encode_pieces
 from tocsin.llm.queries import PIECE_MODEL_FILE, piece_round_trips, tokenizer_path
 
 
@@ -51,10 +51,15 @@ def test_random_runs_of_pieces_encode_as_in_the_library(model, library, monkeypa
         assert encoder.encode(text).tolist() == library.encode(text), repr(text)
 
 
-def test_odd_long_and_repeated_texts_encode_and_decode(spark, model, library):
+def in_two_steps(docs, model):
+    return decode_pieces(encode_pieces(docs, model), model)
+
+
+@pytest.mark.parametrize("there_and_back", [in_two_steps, encode_and_decode])
+def test_odd_long_and_repeated_texts_encode_and_decode(spark, model, library, there_and_back):
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(1, 100_000), "".join(prose(2, 20_000).split())]
     docs = with_clashing_columns(corpus(spark, texts))
-    result = decode_pieces(encode_pieces(docs.selectExpr("*", "0 AS ids"), model), model)
+    result = there_and_back(docs.selectExpr("*", "0 AS ids"), model)
     assert result.columns == [*docs.columns, "ids", "decoded"]
     expected = [library.encode(text or "") for text in texts]
     assert tuples(result, "doc_id", "ids", "decoded") == [

@@ -66,9 +66,10 @@ class BacktrackingEncoder:
         self._model = model
         self._words = re.compile(model.word_pattern)
         self._matcher = _piece_matcher(model.ids)
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Free what is remembered. It refers back to the encoder, and would linger otherwise."""
         self._word_ids = _Memo(self._encode_word)
         self._piece_ids = _Memo(self._encode_piece)
         self._may_follow = _Memo(lambda left: _Memo(partial(self._survive_merging, left)))
@@ -77,7 +78,7 @@ class BacktrackingEncoder:
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text's pieces."""
         if self._characters_remembered > _MOST_CHARACTERS_REMEMBERED:
-            self._forget()
+            self.forget()
         if text and self._model.adds_leading_space:
             text = f" {text}"
         words = self._words.findall(text.replace(SPACE_MARK, " "))
@@ -127,6 +128,14 @@ class BacktrackingEncoder:
         return array("i", ids).tobytes()
 
 
+def _encode_batches(model: PieceModel, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
+    encoder = BacktrackingEncoder(model)
+    for texts in batches:
+        encoded = [encoder.encode(text) for text in texts.to_pylist()]
+        yield list_array(np.concatenate(encoded), [len(ids) for ids in encoded])
+    encoder.forget()
+
+
 def encode_pieces(docs: DataFrame, model: PieceModel, *, text_column: str = "text") -> DataFrame:
     """Add ``ids``: what SentencePiece gives for the whole text, without begin or end ids.
 
@@ -139,10 +148,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, *, text_column: str = "tex
     """
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = BacktrackingEncoder(model)
-        for texts in batches:
-            encoded = [encoder.encode(text) for text in texts.to_pylist()]
-            yield list_array(np.concatenate(encoded), [len(ids) for ids in encoded])
+        return _encode_batches(model, batches)
 
     ids = batch_udf(docs.sparkSession, encode, "array<int>")(text_or_empty(text_column))
     return docs.withColumn("ids", ids)
@@ -178,6 +184,11 @@ class Decoder:
         first = ids[is_control.argmin()]
         return text.removeprefix(" ") if self._may_hold_added_space[first] else text
 
+    def decode_all(self, id_lists: pa.Array) -> pa.Array:
+        ids = id_lists.flatten().fill_null(-1).to_numpy()
+        bounds = offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())
+        return pa.array([self.decode(ids[start:end]) for start, end in pairwise(bounds)])
+
 
 def decode_pieces(rows: DataFrame, model: PieceModel, *, ids_column: str = "ids") -> DataFrame:
     """Add ``decoded``: the text that a list of ids stands for.
@@ -186,12 +197,21 @@ def decode_pieces(rows: DataFrame, model: PieceModel, *, ids_column: str = "ids"
     an empty text. Control ids give nothing; an id that is null or outside the vocabulary reads as
     the unknown piece, and each byte that is not part of a character as U+FFFD.
     """
-    decoder = Decoder(model)
+    decode = batch_udf(rows.sparkSession, Decoder(model).decode_all, "string")
+    return rows.withColumn("decoded", decode(ids_column))
 
-    def decode(id_lists: pa.Array) -> pa.Array:
-        ids = id_lists.flatten().fill_null(-1).to_numpy()
-        bounds = offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())
-        return pa.array([decoder.decode(ids[start:end]) for start, end in pairwise(bounds)])
 
-    decoded = batch_udf(rows.sparkSession, decode, "string")(F.col(ids_column))
-    return rows.withColumn("decoded", decoded)
+def encode_and_decode(
+    docs: DataFrame, model: PieceModel, *, text_column: str = "text"
+) -> DataFrame:
+    """``encode_pieces`` and then ``decode_pieces``, with one Python worker per task and not two."""
+
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decoder = Decoder(model)
+        for ids in _encode_batches(model, batches):
+            yield pa.StructArray.from_arrays([ids, decoder.decode_all(ids)], ["ids", "decoded"])
+
+    both = batch_udf(docs.sparkSession, there_and_back, "ids array<int>, decoded string")
+    return docs.withColumn("ids", both(text_or_empty(text_column))).withColumns(
+        {name: F.col("ids")[name] for name in ("ids", "decoded")}
+    )

@@ -11,7 +11,7 @@ from tocsin.llm.language import fit_language_model, identify_language
 from tocsin.llm.near_duplicates import classify_near_duplicates
 from tocsin.llm.neighbours import quantize, top_inner_products
 from tocsin.llm.piece_model import load_piece_model
-from tocsin.llm.pieces import decode_pieces, encode_pieces
+from tocsin.llm.pieces import encode_and_decode
 from tocsin.llm.repeats import remove_repeats
 from tocsin.llm.texts import bytes_or_empty, look_up
 from tocsin.llm.token_counts import count_tokens, load_tokenizer
@@ -83,8 +83,7 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def piece_round_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of every document's SentencePiece ids, and of the text that they decode to."""
     model = load_piece_model(tokenizer_path(PIECE_MODEL_FILE))
-    encoded = encode_pieces(load_table(spark, sf_dir, "documents"), model)
-    return decode_pieces(encoded, model).select(
+    return encode_and_decode(load_table(spark, sf_dir, "documents"), model).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
