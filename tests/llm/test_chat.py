@@ -67,6 +67,7 @@ def test_a_log_is_rendered_with_a_mask_on_the_answers(spark):
     text = r"<|start|>user<|message|>a\\b<|end|><|start|>assistant<|message|>🙂<\/s><|end|>"
     assert tuples(rendered) == [(7, 0, 2, text, [(text.index("🙂"), 6)])]
     assert "Python" not in physical_plan(audit_formatted(rendered))
+    assert physical_plan(rendered.select("*")).count("hashpartitioning") == 1
 
 
 def test_no_role_or_text_can_forge_a_turn(spark):

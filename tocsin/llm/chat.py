@@ -10,6 +10,9 @@ edit       The text was replaced.
 regenerate The text was thrown away; deltas with a new one follow.
 delete     The message was withdrawn.
 ========== ==========================================================================
+
+The log is shuffled once, by conversation. A very long conversation is cut into *parts* by its turn
+numbers, which different tasks fold and render; joined in order they are the whole conversation.
 """
 
 import re
@@ -24,6 +27,8 @@ from tocsin.scratch import materialize
 # Events with equal ``seq`` take effect in this order.
 EVENT_KINDS = ("start", "regenerate", "edit", "delta", "delete")
 _REVISIONS = ("regenerate", "edit", "delete")
+_MESSAGE = ("conv_id", "turn", "message_id")
+TURNS_PER_PART = 1000
 
 
 @dataclass(frozen=True)
@@ -31,13 +36,15 @@ class ChatTemplate:
     """A turn is ``turn_start``, the role, ``text_start``, the text and ``turn_end``.
 
     These markers and the ``reserved`` strings never stand in a role or text: a backslash is put
-    after their first character, and backslashes are doubled.
+    after their first character, and backslashes are doubled. The loss mask covers the texts of
+    ``trained_role``.
     """
 
     turn_start: str = "<|start|>"
     text_start: str = "<|message|>"
     turn_end: str = "<|end|>"
     reserved: tuple[str, ...] = ("<s>", "</s>", "<unk>", "[INST]", "[/INST]", "<|endoftext|>")
+    trained_role: str = "assistant"
 
     def __post_init__(self) -> None:
         if any(len(control) < 2 or "\\" in control for control in self.control_strings):
@@ -74,77 +81,58 @@ class ChatTemplate:
         )
 
 
-def _without_superseded(log: DataFrame) -> DataFrame:
-    """Drop what a later revision overrules, so that a message gathers little but its final text."""
-    last_revisions = (
-        log.where(F.col("kind").isin(*_REVISIONS)).groupBy("message").agg(F.max("seq").alias("seq"))
-    )
-    joined, revision = look_up(log, F.col("message"), materialize(last_revisions, "revisions"))
-    is_superseded = (F.col("seq") < F.col(revision)["seq"]) & (F.col("kind") != "start")
-    return joined.where(~F.coalesce(is_superseded, F.lit(False))).drop(revision)
-
+def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    part = F.greatest(F.expr(f"turn div {turns_per_part:d}"), F.lit(0))
+    return rows.withColumn("part", part).repartition("conv_id", "part")
 
-def fold_events(events: DataFrame) -> DataFrame:
-    """The final messages of a log: ``conv_id``, ``turn``, ``message_id``, ``role`` and ``text``.
 
-    A text is that of the message's last start, edit or regeneration, with the deltas after it.
-    A deleted message is left out unless it is revised again. An event that was delivered twice
-    counts once, and one of an unknown kind not at all. A null ``seq`` comes first, and ties go by
-    ``EVENT_KINDS`` and then by text. A null text is empty, and null is an id like any other. A
-    message without a start has no role. Other columns are ignored.
-    """
-    kind = F.col("kind")
+def _live_events(events: DataFrame) -> DataFrame:
+    """The events that no later revision overrules. A message so gathers little but its text."""
+    kind, message = F.col("kind"), F.struct(*_MESSAGE)
     log = events.where(kind.isin(*EVENT_KINDS)).select(
-        F.struct("conv_id", "turn", "message_id").alias("message"),
+        *_MESSAGE,
         "seq",
-        F.array_position(F.lit(list(EVENT_KINDS)), kind).alias("precedence"),
         "kind",
         F.coalesce(F.when(kind != "regenerate", F.col("text")), F.lit("")).alias("text"),
         F.when(kind == "start", F.col("role")).alias("role"),
     )
-    event = F.struct("seq", "precedence", "text", "kind")
-    histories = (
-        _without_superseded(log)
-        .groupBy("message")
-        .agg(F.min("role").alias("role"), F.sort_array(F.collect_set(event)).alias("events"))
-    )
+    revised = log.where(kind.isin(*_REVISIONS)).groupBy(message.alias("message"))
+    last_revisions = materialize(revised.agg(F.max("seq").alias("seq")), "revisions")
+    joined, revision = look_up(log, message, last_revisions)
+    is_superseded = (F.col("seq") < F.col(revision)["seq"]) & (kind != "start")
+    return joined.where(~is_superseded.eqNullSafe(True)).drop(revision)
+
+
+def _fold(events: DataFrame, turns_per_part: int) -> DataFrame:
+    precedence = F.array_position(F.lit(list(EVENT_KINDS)), F.col("kind"))
+    in_order = F.sort_array(F.collect_set(F.struct("seq", precedence, "text", "kind")))
     restarts = F.transform("events", lambda event, at: F.when(event["kind"] != "delta", at))
     in_effect = F.slice("events", F.zeroifnull(F.array_max(restarts)) + 1, F.size("events"))
     return (
-        histories.withColumn("events", in_effect)
+        _in_parts(_live_events(events), turns_per_part)
+        .groupBy(*_MESSAGE, "part")
+        .agg(F.min("role").alias("role"), in_order.alias("events"))
+        .withColumn("events", in_effect)
         .where(F.col("events")[0]["kind"] != "delete")
-        .select("message.*", "role", F.array_join("events.text", "").alias("text"))
+        .select(*_MESSAGE, "part", "role", F.array_join("events.text", "").alias("text"))
     )
 
 
-def render_conversations(
-    messages: DataFrame,
-    template: ChatTemplate = ChatTemplate(),
-    *,
-    trained_role: str = "assistant",
-    turns_per_part: int = 1000,
-) -> DataFrame:
-    """Render messages (``conv_id``, ``turn``, ``role``, ``text``) as training text.
-
-    Returns ``conv_id``, ``part``, ``n_turns``, ``formatted`` and ``loss_spans``: the ``start``
-    (from 0) and ``length``, in code points, of each text of ``trained_role``. A conversation is one
-    row, part 0, unless its turn numbers reach ``turns_per_part``. It then continues in further
-    parts, which other tasks render; joined in order they are the whole conversation.
+def fold_events(events: DataFrame) -> DataFrame:
+    """The final messages of a log: ``conv_id``, ``turn``, ``message_id``, ``role`` and ``text``.
 
-    Every row is a turn, also a repeated one. Null turns come first in part 0, and ties go by role
-    and then by text. A null role or text is empty, and the rows without ``conv_id`` form one
-    conversation. No text is cut, other columns are ignored, and no rows give no rows.
+    A text is that of the message's last start, edit or regeneration, with the deltas after it.
+    A deleted message is left out unless it is revised again. An event that was delivered twice
+    counts once, and one of an unknown kind not at all. A null ``seq`` comes first, and ties go by
+    ``EVENT_KINDS`` and then by text. A null text is empty, and null is an id like any other. A
+    message without a start has no role. Other columns are ignored.
     """
-    turns = messages.select(
-        "conv_id",
-        F.greatest(F.expr(f"turn div {turns_per_part:d}"), F.lit(0)).alias("part"),
-        "turn",
-        F.coalesce("role", F.lit("")).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"),
-    )
-    head = F.concat(
-        F.lit(template.turn_start), template.escape(F.col("role")), F.lit(template.text_start)
-    )
+    return _fold(events, TURNS_PER_PART).drop("part")
+
+
+def _render(messages: DataFrame, template: ChatTemplate) -> DataFrame:
+    role, text = template.escape(F.col("role")), template.escape(F.col("text"))
+    head = F.concat(F.lit(template.turn_start), role, F.lit(template.text_start))
     so_far = (
         Window.partitionBy("conv_id", "part")
         .orderBy("turn", "role", "text")
@@ -152,14 +140,14 @@ def render_conversations(
     )
     end_length = len(template.turn_end)
     placed = (
-        turns.repartition("conv_id", "part")
-        .withColumns({"head": head, "body": template.escape(F.col("text"))})
+        messages.fillna("", ["role", "text"])
+        .withColumns({"head": head, "body": text})
         .withColumn("length", F.length("body").cast("long"))
         .withColumn("end", F.sum(F.length("head") + F.col("length") + end_length).over(so_far))
         .withColumn("start", F.col("end") - end_length - F.col("length"))
     )
     rendered = F.struct("start", F.concat("head", "body", F.lit(template.turn_end)).alias("text"))
-    loss_span = F.when(F.col("role") == trained_role, F.struct("start", "length"))
+    loss_span = F.when(F.col("role") == template.trained_role, F.struct("start", "length"))
     return placed.groupBy("conv_id", "part").agg(
         F.count("*").alias("n_turns"),
         F.array_join(F.sort_array(F.collect_list(rendered))["text"], "").alias("formatted"),
@@ -167,41 +155,84 @@ def render_conversations(
     )
 
 
-def format_chat_logs(events: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Fold a log into its final messages and render them. An empty log gives no rows."""
-    return render_conversations(fold_events(events), template)
-
+def render_conversations(
+    messages: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    turns_per_part: int = TURNS_PER_PART,
+) -> DataFrame:
+    """Render messages (``conv_id``, ``turn``, ``role``, ``text``) as training text.
 
-def audit_formatted(rendered: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Read rendered conversations back, and give digests to compare with their source.
+    Returns ``conv_id``, ``part``, ``n_turns``, ``formatted`` and ``loss_spans``: the ``start``
+    (from 0) and ``length``, in code points, of each text of the trained role. A conversation is one
+    row, part 0, unless its turn numbers reach ``turns_per_part``.
 
-    Per ``conv_id``: ``n_turns``; ``turns_sha256`` of each role and text, both followed by a line
-    feed; ``loss_chars`` and ``loss_sha256`` of the text under the mask; and ``formatted_chars``.
-    SHA-256 cannot be taken in parts, so each conversation must fit one value here.
+    Every row is a turn, also a repeated one. Null turns come first in part 0, and ties go by role
+    and then by text. A null role or text is empty, and the rows without ``conv_id`` form one
+    conversation. No text is cut, other columns are ignored, and no rows give no rows.
     """
-    formatted = F.col("formatted")
-    lines = F.transform(
-        "turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
+    turns = messages.select("conv_id", "turn", "role", "text")
+    return _render(_in_parts(turns, turns_per_part), template)
+
+
+def format_chat_logs(
+    events: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """``fold_events`` and then ``render_conversations``, in one shuffle."""
+    return _render(_fold(events, turns_per_part), template)
+
+
+def _digests(transcript: Column, masked: Column) -> Column:
+    return F.struct(
+        F.sha2(transcript, 256).alias("turns_sha256"),
+        F.length(masked).cast("long").alias("loss_chars"),
+        F.sha2(masked, 256).alias("loss_sha256"),
     )
-    parts = rendered.withColumn("turns", template.parse(formatted)).select(
+
+
+def _read_back(rendered: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Per part, from its formatted text alone: its turns and the text under its mask."""
+
+    def as_lines(turn: Column) -> Column:
+        return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
+
+    formatted = F.col("formatted")
+    return rendered.withColumn("turns", template.parse(formatted)).select(
         "conv_id",
         "part",
         F.size("turns").alias("n_turns"),
-        F.array_join(lines, "").alias("transcript"),
+        F.array_join(F.transform("turns", as_lines), "").alias("transcript"),
         F.array_join(template.masked_texts(formatted, F.col("loss_spans")), "").alias("masked"),
         F.length(formatted).alias("formatted_chars"),
     )
-    whole = parts.groupBy("conv_id").agg(
-        F.sum("n_turns").alias("n_turns"),
-        F.sort_array(F.collect_list(F.struct("part", "transcript", "masked"))).alias("parts"),
-        F.sum("formatted_chars").alias("formatted_chars"),
+
+
+def audit_formatted(rendered: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Read rendered conversations back, and give digests to compare with their source.
+
+    Per ``conv_id``: ``n_turns``; ``turns_sha256`` of each role and text, both followed by a line
+    feed; ``loss_chars`` and ``loss_sha256`` of the text under the mask; and ``formatted_chars``.
+    A conversation of one part is digested where it lies. SHA-256 cannot be taken in parts, so the
+    texts of a longer one are brought together, and must fit one value.
+    """
+    conversation = F.struct("conv_id")
+    continued = rendered.where(F.col("part") > 0).groupBy(conversation.alias("key")).count()
+    parts, further_parts = look_up(
+        _read_back(rendered, template), conversation, materialize(continued, "long-conversations")
     )
-    masked = F.array_join("parts.masked", "")
-    return whole.select(
-        "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("parts.transcript", ""), 256).alias("turns_sha256"),
-        F.length(masked).cast("long").alias("loss_chars"),
-        F.sha2(masked, 256).alias("loss_sha256"),
-        "formatted_chars",
+    is_whole = F.isnull(further_parts)
+    own_digests = F.when(is_whole, _digests(F.col("transcript"), F.col("masked")))
+    texts = F.when(~is_whole, F.struct("part", "transcript", "masked"))
+    joined_digests = _digests(
+        F.array_join("parts.transcript", ""), F.array_join("parts.masked", "")
+    )
+    return (
+        parts.groupBy("conv_id")
+        .agg(
+            F.sum("n_turns").alias("n_turns"),
+            F.first(own_digests).alias("digests"),
+            F.sort_array(F.collect_list(texts)).alias("parts"),
+            F.sum("formatted_chars").alias("formatted_chars"),
+        )
+        .withColumn("digests", F.coalesce("digests", joined_digests))
+        .select("conv_id", "n_turns", "digests.*", "formatted_chars")
     )
