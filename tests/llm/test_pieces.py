@@ -39,7 +39,8 @@ def sha256(text):
 
 
 def test_random_runs_of_pieces_encode_as_in_the_library(model, library, monkeypatch):
-    monkeypatch.setattr(pieces, "_MOST_CHARACTERS_REMEMBERED", 50_000)
+    monkeypatch.setattr(pieces, "_MOST_REMEMBERED", 500)
+    monkeypatch.setattr(pieces, "_CHARACTERS_UNTIL_FORGETTING", 50_000)
     draw, encoder, known = random.Random(0), BacktrackingEncoder(model), list(model.ids)
     pools = [
         known,

@@ -25,21 +25,26 @@ from tocsin.llm.batches import batch_udf
 from tocsin.llm.piece_model import SPACE_MARK, PieceModel
 from tocsin.llm.texts import text_or_empty
 
-# Some 700,000 words of prose, which take about 150 MB.
-_MOST_CHARACTERS_REMEMBERED = 8_000_000
+# Common words turn up early, so a memory that is full takes no more. It starts afresh once this
+# many characters had to be encoded without it, in case the texts have changed.
+_MOST_REMEMBERED = 1 << 17
+_CHARACTERS_UNTIL_FORGETTING = 8_000_000
+_ENCODED_AT_ONCE = 256
 _NO_MERGE = float("-inf")
 # Python's surrogateescape gives one of these per invalid byte; SentencePiece gives one U+FFFD.
 _ESCAPED_BYTE = re.compile(r"[\udc80-\udcff]")
 
 
 class _Memo(dict):
-    """A dictionary that computes the values that it lacks."""
+    """A dictionary that computes the values that it lacks, and keeps a bounded number."""
 
     def __init__(self, compute: Callable) -> None:
         self._compute = compute
 
     def __missing__(self, key: str) -> object:
-        value = self[key] = self._compute(key)
+        value = self._compute(key)
+        if len(self) < _MOST_REMEMBERED:
+            self[key] = value
         return value
 
 
@@ -73,11 +78,11 @@ class BacktrackingEncoder:
         self._word_ids = _Memo(self._encode_word)
         self._piece_ids = _Memo(self._encode_piece)
         self._may_follow = _Memo(lambda left: _Memo(partial(self._survive_merging, left)))
-        self._characters_remembered = 0
+        self._characters_encoded = 0
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text's pieces."""
-        if self._characters_remembered > _MOST_CHARACTERS_REMEMBERED:
+        if self._characters_encoded > _CHARACTERS_UNTIL_FORGETTING:
             self.forget()
         if text and self._model.adds_leading_space:
             text = f" {text}"
@@ -101,7 +106,7 @@ class BacktrackingEncoder:
     def _encode_word(self, word: str) -> bytes:
         """Find the one way to cut a word into pieces of which all neighbours are compatible."""
         length = len(word)
-        self._characters_remembered += length
+        self._characters_encoded += length
         # Matches come in order of their ends, so the longest one from each position prevails.
         options = list(word)
         for last, (reach, found) in self._matcher.iter(word):
@@ -131,8 +136,10 @@ class BacktrackingEncoder:
 def _encode_batches(model: PieceModel, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
     encoder = BacktrackingEncoder(model)
     for texts in batches:
-        encoded = [encoder.encode(text) for text in texts.to_pylist()]
-        yield list_array(np.concatenate(encoded), [len(ids) for ids in encoded])
+        for start in range(0, len(texts), _ENCODED_AT_ONCE):
+            some = texts.slice(start, _ENCODED_AT_ONCE).to_pylist()
+            encoded = [encoder.encode(text) for text in some]
+            yield list_array(np.concatenate(encoded), [len(ids) for ids in encoded])
     encoder.forget()
 
 
