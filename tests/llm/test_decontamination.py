@@ -26,6 +26,10 @@ CASES = {
     "word for word": (QUESTION, COPY),
     "lower case": (QUESTION.lower(), COPY),
     "upper case": (QUESTION.upper(), COPY),
+    "title case": (QUESTION.title(), COPY),
+    "a short item with a stray capital": (SHORT.replace("quick", "Quick"), COPY),
+    "ten words that now open a sentence": (prose("item", 10).capitalize(), COPY),
+    "nine words in title case": (prose("item", 9).title(), CLEAN),
     "other punctuation": (QUESTION.replace(" ", " -\n"), COPY),
     "new values": (
         RIDE.format("Élise", 7.5, "miles", "Omar", "Élise", 7.5, "miles", "Élise"),

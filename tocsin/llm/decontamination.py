@@ -3,6 +3,7 @@
 Questions and documents are reduced to templates: "Tom ran 5 km" becomes "NAME ran NUMBER UNIT".
 Windows of the templates are hash-joined. The matches that line a document up with a question must
 then fill its slots consistently: if Tom became Ann in one place, Tom is Ann in every place.
+A window is also joined by its plain words, since a stray capital makes any word look like a name.
 
 Everything here is built-in Spark SQL. The whole corpus is only tested against the set of window
 hashes; the few texts that hit one are then aligned in full.
@@ -47,11 +48,10 @@ _NUMBER, _UNIT, _NAME = 1, 2, 3
 
 
 def _template_code(token: Column, word: Column) -> Column:
-    is_number = F.ascii(word).between(ord("0"), ord("9")) | word.isin(NUMBER_WORDS)
     is_name = (token != word) & ~word.isin(SENTENCE_OPENERS) & token.rlike(_CAPITALISED)
     return (
-        F.when(is_number, _NUMBER)
-        .when(word.isin(UNITS), _UNIT)
+        F.when(F.ascii(word).between(ord("0"), ord("9")), _NUMBER)
+        .when(word.isin(NUMBER_WORDS + UNITS), F.when(word.isin(UNITS), _UNIT).otherwise(_NUMBER))
         .when(is_name, _NAME)
         .otherwise(F.xxhash64(word))
     )
@@ -62,26 +62,31 @@ def _is_slot(code: Column) -> Column:
 
 
 def _with_template(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by its lower-case ``words`` and, word for word, its ``template``."""
+    """Replace ``text`` by its lower-case ``words``, their ``hashes`` and its ``template``."""
     tokens = F.regexp_extract_all("text", F.lit(_TOKEN), 0)
     return (
         texts.withColumn("tokens", tokens)
         .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
+        .withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
         .withColumn("template", F.zip_with("tokens", "words", _template_code))
         .drop("text", "tokens")
     )
 
 
-def _window_key(width: int) -> Column:
-    """The hash of the ``width`` tokens from ``start``; null if the text ends before.
+def _window_keys(width: int) -> list[Column]:
+    """Two hashes of the ``width`` tokens from ``start``: that of the words, and of the template.
 
-    A window that is mostly slots would match any table of figures, so it stands for its words.
+    The second is null if the window has no slot, or is mostly slots and so would match any table
+    of figures. Both are null if the text ends before.
     """
     start = F.col("start")
+    fits = start + width <= F.size("template")
     n_slots = sum(_is_slot(F.get("template", start + at)).cast("int") for at in range(width))
-    as_template, as_words = (F.slice(name, start + 1, width) for name in ("template", "words"))
-    key = F.when(2 * n_slots <= width, F.xxhash64(as_template)).otherwise(F.xxhash64(as_words))
-    return F.when(start + width <= F.size("template"), key)
+    has_few_slots = n_slots.isin(list(range(1, width // 2 + 1)))
+    return [
+        F.when(fits, F.xxhash64(F.slice("hashes", start + 1, width))),
+        F.when(fits & has_few_slots, F.xxhash64(F.slice("template", start + 1, width))),
+    ]
 
 
 def _with_starts(templates: DataFrame) -> DataFrame:
@@ -90,7 +95,7 @@ def _with_starts(templates: DataFrame) -> DataFrame:
 
 
 def _document_windows(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
-    keys = F.array(*[_window_key(width) for width in widths])
+    keys = F.array(*[key for width in widths for key in _window_keys(width)])
     return _with_starts(_with_template(texts)).withColumn("key", F.explode_outer(keys))
 
 
@@ -99,11 +104,12 @@ def _item_windows(benchmark: DataFrame, window: int, min_words: int) -> DataFram
     items = benchmark.select("item_id", F.explode(F.array("text", F.lower("text"))).alias("text"))
     templates = _with_template(items.withColumn("spelling", F.xxhash64("text")))
     width = F.least(F.size("template"), F.lit(window))
-    keys = [F.when(width == each, _window_key(each)) for each in range(min_words, window + 1)]
+    widths = range(min_words, window + 1)
+    keys = [F.when(width == each, F.array(*_window_keys(each))) for each in widths]
     return (
         _with_starts(templates)
         .select(
-            F.coalesce(*keys).alias("key"),
+            F.explode_outer(F.coalesce(*keys)).alias("key"),
             "item_id",
             "spelling",
             F.col("start").alias("item_start"),
@@ -148,7 +154,7 @@ def _leaks(suspects: DataFrame, items: DataFrame, widths: Sequence[int]) -> Data
         lookup_join(windows, items, ["key"], spread_by=["digest", "start"])
         .groupBy("digest", "item_id", "spelling", F.col("start") - F.col("item_start"))
         .agg(
-            F.count("*").alias("n_windows"),
+            F.size(F.collect_set("start")).alias("n_windows"),
             F.bool_or(words == F.col("item_words")).alias("has_verbatim_window"),
             F.bool_and(words == F.col("item_words")).alias("is_verbatim"),
             F.array_distinct(F.flatten(F.collect_list(fillers))).alias("fillers"),
@@ -180,8 +186,8 @@ def flag_contamination(
     """Mark the documents that hold a passage of ``benchmark`` (``item_id``, ``text``).
 
     A passage is ``window`` words of an item, or all of a shorter one; items of fewer than
-    ``min_words`` are too unspecific to look for. Punctuation and spacing don't matter, and copies
-    in upper or lower case are found too.
+    ``min_words`` are too unspecific to look for. Punctuation and spacing don't matter, and a
+    word-for-word copy is found however it is capitalised.
 
     Adds ``contaminated``, the ``item_ids`` found, ``n_windows`` of the longest match, and whether
     a match was ``reparameterised``. Every row comes back, and equal texts get equal findings. Null
