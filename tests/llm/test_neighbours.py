@@ -39,6 +39,15 @@ def test_results_equal_brute_force_with_many_ties_shards_and_blocks(spark, dimen
     assert tuples(found) == sorted(by_brute_force(rows, rows[::20], 7))
 
 
+@pytest.mark.parametrize("matrix_bytes", [16 * 700, 1 << 20])
+def test_thousands_of_queries_in_one_block_or_in_blocks_cut_by_bytes(spark, matrix_bytes):
+    vectors = np.random.default_rng(0).integers(-50, 50, (2500, 2))
+    rows = list(enumerate(vectors.tolist()))
+    candidates, queries = table(spark, VECTORS, rows[:60]), table(spark, VECTORS, rows)
+    found = top_inner_products(candidates, queries, k=2, matrix_bytes=matrix_bytes)
+    assert tuples(found) == sorted(by_brute_force(rows[:60], rows, 2))
+
+
 def test_boxes_and_a_propagated_score_prune_most_leaves():
     points = np.random.default_rng(0).normal(0, 1000, (8192, 3)).round()
     tree, query = build_tree(points, np.arange(len(points)), 16), points[:1]

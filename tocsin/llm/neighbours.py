@@ -4,6 +4,8 @@ Queries go in blocks. A block first searches one shard, which gives each query a
 That score travels with the query to all other shards, where it prunes branches and keeps hopeless
 hits out of the shuffle. The more dimensions the vectors really use, the less the boxes prune; the
 search then approaches a blocked matrix product, and stays exact.
+
+A shard is shuffled, and its tree built, once per block. So both are as large as memory allows.
 """
 
 import math
@@ -13,11 +15,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tocsin.llm.arrays import expand
-from tocsin.llm.kd_tree import NO_SCORE, BestLists, build_tree, exact_type, promising_leaves
+from tocsin.llm.kd_tree import NO_SCORE, BestLists, Node, build_tree, exact_type, promising_leaves
 from tocsin.operators.skew import salt
 from tocsin.scratch import materialize
 
+_COMPONENT_BYTES = 8
+_QUERIES_AT_ONCE = 2048
+_HITS = pa.schema(dict.fromkeys(["row", "query_id", "id", "score"], pa.int64()))
+
 
 def quantize(vector: Column, scale: int) -> Column:
     """``floor(scale * x)`` of each component; null if any is null or not finite."""
@@ -33,33 +38,36 @@ def _matrices(*tables: pa.Table) -> list[np.ndarray]:
     width = max(each.max(initial=1) for each in lengths)
     matrices = [np.zeros((len(each), width), np.int64) for each in vectors]
     for matrix, lists, counts in zip(matrices, vectors, lengths):
-        matrix[expand(counts)] = lists.flatten().to_numpy()
+        matrix[np.arange(width) < counts[:, None]] = lists.flatten().to_numpy()
     number_type = exact_type(*matrices)
     return [matrix.astype(number_type) for matrix in matrices]
 
 
+def _hits(
+    tree: Node, points: np.ndarray, ids: np.ndarray, queries: np.ndarray, askers: pa.Table, k: int
+) -> pa.Table:
+    """Take some queries through a shard's tree together. ``askers`` has their rows."""
+    query_ids, best = askers["id"].to_numpy(), BestLists(askers["floor"].to_numpy(), k)
+    for rows, active in promising_leaves(tree, queries, best.floors):
+        scores = (queries[active] @ points[rows].T).astype(np.int64)
+        scores[query_ids[active, None] == ids[rows]] = NO_SCORE
+        best.offer(active, ids[rows], scores)
+    is_hit = (best.scores > NO_SCORE) & (best.scores >= best.floors[:, None])
+    asker = askers.select(["row", "id"]).take(is_hit.nonzero()[0])
+    return pa.table([*asker.columns, best.ids[is_hit], best.scores[is_hit]], schema=_HITS)
+
+
 def _search(shards: DataFrame, blocks: DataFrame, k: int, leaf_rows: int) -> DataFrame:
     """For each (``shard``, ``block``), every query's best ``k`` hits that reach its ``floor``."""
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        ids, query_ids = shard["id"].to_numpy(), block["id"].to_numpy()
-        best = BestLists(block["floor"].to_numpy(), k)
-        if len(shard) and len(block):
-            points, queries = _matrices(shard, block)
-            tree = build_tree(points, np.arange(len(points)), leaf_rows)
-            for rows, active in promising_leaves(tree, queries, best.floors):
-                scores = (queries[active] @ points[rows].T).astype(np.int64)
-                scores[query_ids[active, None] == ids[rows]] = NO_SCORE
-                best.offer(active, ids[rows], scores)
-        is_hit = (best.scores > NO_SCORE) & (best.scores >= best.floors[:, None])
-        asker = is_hit.nonzero()[0]
-        return pa.table(
-            {
-                "row": block["row"].to_numpy()[asker],
-                "query_id": query_ids[asker],
-                "id": best.ids[is_hit],
-                "score": best.scores[is_hit],
-            }
+        if not len(shard) or not len(block):
+            return _HITS.empty_table()
+        points, queries = _matrices(shard, block)
+        tree, ids = build_tree(points, np.arange(len(points)), leaf_rows), shard["id"].to_numpy()
+        groups = (slice(at, at + _QUERIES_AT_ONCE) for at in range(0, len(block), _QUERIES_AT_ONCE))
+        return pa.concat_tables(
+            _hits(tree, points, ids, queries[group], block[group], k) for group in groups
         )
 
     tiles = shards.groupBy("shard", "block").cogroup(blocks.groupBy("shard", "block"))
@@ -77,6 +85,14 @@ def _numbered(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return materialize(typed.where(is_usable), "vectors")
 
 
+def _n_parts(tables: list[DataFrame], most_rows: list[int], most_bytes: int) -> list[int]:
+    """Into how many parts to cut each table, if all vectors are padded to the longest."""
+    shapes = [rows.agg(F.count("*"), F.max(F.size("vector"))).first() for rows in tables]
+    width = max(longest or 1 for _, longest in shapes)
+    fitting = max(most_bytes // (width * _COMPONENT_BYTES), 1)
+    return [max(math.ceil(n / min(most, fitting)), 1) for (n, _), most in zip(shapes, most_rows)]
+
+
 def _each_below(limit: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(limit - 1)))
 
@@ -86,8 +102,9 @@ def top_inner_products(
     queries: DataFrame,
     k: int = 10,
     *,
-    shard_rows: int = 16_384,
-    block_rows: int = 4096,
+    shard_rows: int = 262_144,
+    block_rows: int = 262_144,
+    matrix_bytes: int = 32 << 20,
     leaf_rows: int = 128,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
@@ -99,12 +116,14 @@ def top_inner_products(
     go to the smaller id. Rows with a null id, vector or component take no part. Repeated rows are
     separate candidates and separate queries, and shorter vectors count as padded with zeros.
     If either table is empty, so is the result. Components so large that a score could overflow
-    fail the job. The sizes bound a task's memory and never change the result.
+    fail the job.
+
+    A task holds one shard and one block, each of about ``matrix_bytes`` at most however long the
+    vectors are. No size changes the result.
     """
     points, askers = (_numbered(rows, id_column, vector_column) for rows in (vectors, queries))
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    n_shards = max(math.ceil(points.count() / shard_rows), cores)
-    n_blocks = max(math.ceil(askers.count() / block_rows), 1)
+    n_shards, n_blocks = _n_parts([points, askers], [shard_rows, block_rows], matrix_bytes)
+    n_shards = max(n_shards, vectors.sparkSession.sparkContext.defaultParallelism)
     shards = points.withColumn("shard", salt(["row"], F.lit(n_shards)))
     shards = shards.withColumn("block", _each_below(n_blocks))
     blocks = askers.withColumn("block", salt(["row"], F.lit(n_blocks)))
