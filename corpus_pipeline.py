@@ -4,7 +4,9 @@ Each stage takes (spark, docs, sf_dir) and works on everything that the one befo
 the last return the columns of ``documents``; other input columns are ignored, and no rows give no
 rows. To write the result of a whole run:
 
-    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
+    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER [--stages STAGE_FOLDER]
+
+With ``--stages``, each stage's result is kept there, and a run that was cut short can be continued.
 """
 
 import argparse
@@ -21,7 +23,8 @@ from tocsin.llm.pieces import encode_and_decode
 from tocsin.llm.queries import PIECE_MODEL_FILE, tokenizer_path
 from tocsin.scratch import scratch_folder, short_lived_scratch
 from tocsin.session import get_session
-from tocsin.sources.tables import load_table, save_table
+from tocsin.sources import files
+from tocsin.sources.tables import load_table
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -93,18 +96,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, storing each result for the next to read."""
-    docs, home = load_table(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
+def run_stages(spark: SparkSession, sf_dir: str, home: str) -> DataFrame:
+    """Run the stages that have no result in the folder ``home`` yet, and return the last result.
+
+    A result gets its stage's name only when it is whole, so a run that failed goes on with the
+    stage that it failed in. ``home`` stands for one input: give other documents another folder.
+    """
+    docs = load_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        with short_lived_scratch():
-            docs = save_table(stage(spark, docs, sf_dir), f"{home}/{name}")
+        path = f"{home}/{name}"
+        if not files.exists(spark, path):
+            with short_lived_scratch():
+                files.write_whole(stage(spark, docs, sf_dir), path)
+        docs = spark.read.parquet(files.literal_glob(path))
     return docs
 
 
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages to the folder's ``documents``, storing each result for the next to read."""
+    return run_stages(spark, sf_dir, scratch_folder(spark, "corpus"))
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Clean and tokenize a corpus.")
     parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the token ids")
+    parser.add_argument("--stages", help="folder that keeps each stage's result, to continue from")
     arguments = parser.parse_args()
-    run(get_session("corpus-pipeline"), arguments.data).write.parquet(arguments.output)
+    session = get_session("corpus-pipeline")
+    stages = arguments.stages or scratch_folder(session, "corpus")
+    run_stages(session, arguments.data, stages).write.parquet(arguments.output)

@@ -68,3 +68,26 @@ def test_without_labels_only_texts_without_a_letter_go(spark, folder):
 def test_an_empty_corpus_runs_through(spark, folder):
     table(spark, DOCUMENTS, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).isEmpty()
+
+
+def test_a_failed_run_goes_on_with_the_stage_that_failed(spark, folder, monkeypatch):
+    table(spark, DOCUMENTS, CLEAN).write.parquet(f"{folder}/documents.parquet")
+    started = []
+
+    def run_filters(*conditions):
+        def keeping(condition):
+            def stage(spark, docs, sf_dir):
+                started.append(condition)
+                return docs.where(condition)
+
+            return stage
+
+        stages = [(f"stage{n}", keeping(condition)) for n, condition in enumerate(conditions)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run_stages(spark, folder, f"{folder}/stages")
+
+    failing = "assert_true(doc_id != 3, 'cut short') IS NULL"
+    with pytest.raises(Exception, match="cut short"):
+        run_filters("doc_id < 5", failing)
+    assert column_by_id(run_filters("doc_id < 5", "doc_id > 1"), "doc_id") == [2, 3, 4]
+    assert started == ["doc_id < 5", failing, "doc_id > 1"]
