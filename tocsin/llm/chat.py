@@ -74,11 +74,11 @@ class ChatTemplate:
 
     def masked_texts(self, formatted: Column, spans: Column) -> Column:
         """The unescaped text under each span of a loss mask."""
-        return F.transform(
-            spans, lambda span: self.unescape(
-                F.substr(formatted, span["start"] + 1, span["length"])
-            )
-        )
+
+        def under(span: Column) -> Column:
+            return self.unescape(F.substr(formatted, span["start"] + 1, span["length"]))
+
+        return F.transform(spans, under)
 
 
 def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:

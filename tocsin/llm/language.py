@@ -157,9 +157,7 @@ def _bit_weights(sample: DataFrame, model: LanguageModel) -> np.ndarray:
 
     bits = batch_udf(sample.sparkSession, right_bits, "array<long>")("label", "text")
     checked = sample.select("label", bits.alias("bits"))
-    tallies = checked.select(
-        "label", F.explode("bits").alias("bit")
-    ).groupBy("label", "bit").count()
+    tallies = checked.withColumn("bit", F.explode("bits")).groupBy("label", "bit").count()
     right = np.ones(model.code.shape)
     for label, bit, count in tallies.collect():
         right[label, bit] += count
