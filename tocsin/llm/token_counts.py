@@ -8,28 +8,19 @@ The commonest pre-tokens, as many as fit a fixed size, are joined where the docu
 Only the rare ones are shuffled, so the shuffle is small and holds none of the hot keys.
 """
 
-import re
-import unicodedata
-from collections import Counter
-from itertools import chain
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tocsin.llm.arrays import list_array
 from tocsin.llm.batches import Batches, batch_udf, map_batches
+from tocsin.llm.pre_tokens import PreTokenizer
 from tocsin.llm.texts import text_or_empty
 from tocsin.scratch import materialize
 
-# The split pattern that all byte-level tokenizers of this kind share.
-_PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Below U+0378 Unicode has no unassigned code points.
-_POSSIBLY_NEW = re.compile(r"[^\x00-\u0377]")
 # What an entry of the table of common pre-tokens takes besides its text: an offset and a count.
 _ENTRY_BYTES = 8
 
@@ -55,40 +46,14 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
-class PreTokenizer:
-    """Cuts texts as a tokenizer does before it merges. A special string is one pre-token."""
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        longest_first = sorted(special, key=len, reverse=True)
-        self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-        self._fast = regex.compile(_PRE_TOKEN)
-        self._slow = tokenizer.pre_tokenizer
-
-    def split(self, text: str) -> list[str]:
-        """A text's pre-tokens, the special strings first."""
-        parts = self._special.split(text)
-        found = parts[1::2]
-        for part in parts[::2]:
-            found += self._split_ordinary(part)
-        return found
-
-    def _split_ordinary(self, text: str) -> list[str]:
-        # Regex engines disagree on Unicode's newest characters; there the tokenizer's own decides.
-        if "Cn" in map(unicodedata.category, set(_POSSIBLY_NEW.findall(text))):
-            return [text[start:end] for _, (start, end) in self._slow.pre_tokenize_str(text)]
-        return self._fast.findall(text, concurrent=False)
-
-
 def _piece_counts(texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Each distinct ``pre_token`` of all texts, its ``occurrences`` and its ``pieces``."""
     splitter = PreTokenizer(tokenizer)
 
     def tally(batches: Batches) -> Batches:
         for batch in batches:
-            seen = Counter(chain.from_iterable(map(splitter.split, batch["text"].to_pylist())))
-            if seen:
-                yield pa.record_batch({"pre_token": list(seen), "n": list(seen.values())})
+            seen = splitter.split(batch["text"]).flatten().value_counts()
+            yield pa.record_batch(seen.flatten(), names=["pre_token", "n"])
 
     def count_pieces(pre_tokens: pa.Array) -> pa.Array:
         encoded = (tokenizer.encode(t, add_special_tokens=False) for t in pre_tokens.to_pylist())
@@ -121,9 +86,8 @@ def _frequencies(rows: np.ndarray, pre_tokens: pa.Array, n_rows: int) -> pa.List
     """For each of ``n_rows`` rows, its distinct pre-tokens among those given, and their ``n``."""
     occurrences = pa.table({"row": rows, "pre_token": pre_tokens})
     grouped = occurrences.group_by(["row", "pre_token"], use_threads=False)
-    counted = grouped.aggregate(
-        [([], "count_all")]
-    ).rename_columns({"count_all": "n"}).sort_by("row")
+    tallies = grouped.aggregate([([], "count_all")])
+    counted = tallies.rename_columns({"count_all": "n"}).sort_by("row")
     names = ["pre_token", "n"]
     entries = pa.StructArray.from_arrays([counted[name].combine_chunks() for name in names], names)
     return list_array(entries, np.bincount(counted["row"].to_numpy(), minlength=n_rows))
@@ -133,7 +97,7 @@ def _with_common_tokens(texts: DataFrame, splitter: PreTokenizer, common: pa.Tab
     """Per row: the ``tokens`` of its common pre-tokens, and its ``rare`` ones' frequencies."""
 
     def join_common(batch: pa.Array) -> pa.Array:
-        split = pa.array(map(splitter.split, batch.to_pylist()), pa.list_(pa.string()))
+        split = splitter.split(batch)
         rows, pre_tokens = split.value_parent_indices().to_numpy(), split.flatten()
         found_at = pc.index_in(pre_tokens, common["pre_token"])
         pieces = common["pieces"].take(found_at).fill_null(0).to_numpy()
@@ -163,9 +127,9 @@ def count_tokens(
     """Each row's id, ``n_bytes`` of UTF-8 and ``n_tokens``; other columns are ignored.
 
     No begin or end token is added, nothing is truncated, and a special string in a text is one
-    token. A null text counts as empty. Rows with null or repeated ids each get their own result,
-    and no rows give no rows. ``broadcast_bytes`` bounds the table of common pre-tokens and never
-    changes a count.
+    token. A null text counts as empty, and one of any length is taken whole. Rows with null or
+    repeated ids each get their own result, and no rows give no rows. ``broadcast_bytes`` bounds
+    the table of common pre-tokens and never changes a count.
     """
     texts = docs.select(F.col(id_column).alias("id"), text_or_empty(text_column).alias("text"))
     piece_counts = materialize(_piece_counts(texts, tokenizer), "pre-tokens")
