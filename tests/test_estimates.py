@@ -5,6 +5,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.builders import documents, point, tuples
@@ -163,6 +164,17 @@ def test_estimates_stay_above_zero_when_nobody_was_ever_hurt(spark):
     assert 0 < estimate < 0.1
 
 
+@pytest.mark.parametrize(
+    "model", [casualties.predict_severe_incidents, casualties.estimate_missing_casualties]
+)
+def test_casualty_models_score_in_a_session_that_has_observed_metrics(spark, model):
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    stored = documents(session, *[{"iyear": 2000, "nkill": 1, "nwound": 2}] * 9, {})
+    [(eventid, actual, score)] = tuples(model(stored.repartition(2)))
+    assert (eventid, actual) == ("e009", None) and 0 < score < 3
+
+
 def test_the_forecast_beats_last_years_months(store, truth):
     found = forecast.forecast_monthly_incidents(store).toPandas()
     found = found.set_index(["region_txt", "imonth"])

@@ -5,10 +5,10 @@ therefore merged into one weighted example: the store is read once, and the solv
 run over a table that stops growing with it.
 """
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.frames import one_row
@@ -16,7 +16,7 @@ from tocsin.functions.casualties import MEDIUM_UP_TO, casualties
 from tocsin.functions.labels import folded
 from tocsin.models.training import HELD_OUT_FROM, split_by_year
 from tocsin.schemas import FLAGS
-from tocsin.scratch import materialize
+from tocsin.scratch import materialize, scratch_folder
 
 CIRCUMSTANCES = ("region_txt", "attacktype1_txt", "targtype1_txt", "weaptype1_txt", *FLAGS)
 
@@ -40,6 +40,18 @@ def _with_features(rows: DataFrame) -> DataFrame:
     return encoder.transform(rows.withColumn("traits", F.array(*traits)))
 
 
+def _without_summary(
+    spark: SparkSession, model: LogisticRegressionModel
+) -> LogisticRegressionModel:
+    """The model as saved and loaded again, which leaves its training summary behind.
+
+    The summary holds the session, which cannot be sent to tasks once it has observed any metrics.
+    """
+    path = f"{scratch_folder(spark, 'model')}/model"
+    model.write().session(spark).save(path)
+    return LogisticRegressionModel.read().session(spark).load(path)
+
+
 def _with_odds(examples: DataFrame, others: DataFrame, ayes: Column, noes: Column) -> DataFrame:
     """Add to ``others`` the ``odds`` between two aggregates, as learnt from ``examples``."""
     merged = examples.groupBy(*CIRCUMSTANCES).agg(ayes.alias("ayes"), noes.alias("noes"))
@@ -52,12 +64,13 @@ def _with_odds(examples: DataFrame, others: DataFrame, ayes: Column, noes: Colum
         "examples",
     )
     total_weight = weighted.agg(F.sum("weight")).first()[0]
-    model = LogisticRegression(
+    fitted = LogisticRegression(
         weightCol="weight",
         regParam=_PRIOR_PRECISION / total_weight,
         standardization=False,
         maxIter=_SOLVER_STEPS,
     ).fit(_with_features(weighted))
+    model = _without_summary(examples.sparkSession, fitted)
     log_odds = vector_to_array("rawPrediction")[1]
     return model.transform(_with_features(others)).withColumn("odds", F.exp(log_odds))
 
