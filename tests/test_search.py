@@ -1,11 +1,13 @@
 """Text analysis, the term index and searches."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import documents, frame, tuples
 from tests.comparison import physical_plan
 from tocsin.jobs.index import build_index, open_index
 from tocsin.operators import search, text_index
+from tocsin.session import INDEX_PART_BYTES, setting
 from tocsin.sources.live_index import LiveIndex
 
 STOP_WORDS = ["the", "of"]
@@ -82,3 +84,61 @@ def test_a_live_index_ignores_the_order_and_repeats_of_its_batches(spark, tmp_pa
         ("gname", "the", "e001", 1, [0]),
         ("summary", "fire", "e000", 2, [1, 3]),
     ]
+
+
+def assert_small_sorted_files(folder, postings, at_most):
+    files = [pq.read_table(path)["term"].to_pylist() for path in folder.rglob("*.parquet")]
+    assert sum(map(len, files)) == postings
+    assert max(map(len, files)) <= at_most
+    assert all(terms == sorted(terms) for terms in files)
+
+
+def test_a_live_index_is_built_in_parts_of_bounded_size(spark, tmp_path):
+    stored = summaries(spark, *[f"port w{n:04d}" for n in range(2000)]).coalesce(1)
+    with setting(spark, INDEX_PART_BYTES, 1000):
+        LiveIndex(spark, str(tmp_path), STOP_WORDS).build(stored)
+    assert_small_sorted_files(tmp_path / "segments", postings=4000, at_most=300)
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_live_index_reads_its_base_in_place(spark, tmp_path):
+    index = LiveIndex(spark, str(tmp_path), STOP_WORDS)
+    index.build(summaries(spark, "port", "fire"))
+    request = {"request_seq": 1, "eventid": "e001", "summary": "port"}
+    index.apply(frame(spark, "index_requests", [request]))
+    found = index.postings().where("term = 'port'")
+    steps = physical_plan(found).split("\n\n")
+    scans = [step for step in steps if "EqualTo(term,port)" in step]
+    assert sorted("Bucketed: true" in scan for scan in scans) == [False, True]
+    assert sum(") Exchange" in step and "term#" in step for step in steps) == 1
+    assert tuples(found, "eventid") == [("e000",), ("e001",)]
+
+
+@pytest.mark.parametrize("outgrown", [False, True])
+def test_changes_are_the_same_when_only_written_postings_are_paired(spark, tmp_path, outgrown):
+    index = LiveIndex(spark, str(tmp_path), STOP_WORDS)
+    index.build(summaries(spark, "port fire", "port", "calm"))
+    before = index.postings()
+    texts = {"e000": "port port night", "e002": None, "new": "fire"}
+    requests = [{"request_seq": 1, "eventid": key, "summary": texts[key]} for key in texts]
+    index.apply(frame(spark, "index_requests", requests))
+    with setting(spark, INDEX_PART_BYTES, 300 if outgrown else 1 << 20):
+        after, written = index.postings(), index.written_postings()
+    assert tuples(written, "term") == [("fire",), ("night",), ("port",)]
+    for paired in (written, None):
+        assert tuples(text_index.posting_changes(before, after, paired)) == [
+            ("summary", "calm", 1, 0, 0, 1, 0),
+            ("summary", "fire", 1, 1, 1, 1, 1),
+            ("summary", "night", 0, 1, 1, 0, 1),
+            ("summary", "port", 2, 2, 0, 0, 3),
+        ]
+
+
+def test_documents_that_share_an_id_share_their_postings(spark):
+    texts = [("a", "the port fire port"), ("a", "port"), (None, "fire"), (None, "fire")]
+    stored = documents(spark, *[{"eventid": key, "summary": text} for key, text in texts])
+    assert tuples(text_index.field_postings(stored, STOP_WORDS).drop("field")) == [
+        ("fire", None, 2, [0, 0]),
+        ("fire", "a", 1, [2]),
+        ("port", "a", 3, [0, 1, 3]),
+    ]

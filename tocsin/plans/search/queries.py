@@ -44,7 +44,7 @@ def maintain_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = load_table(spark, data_dir, "index_requests")
     for batch in in_instalments(requests, F.col("request_seq"), 1 / 3, 2 / 3):
         index.apply(batch)
-    return text_index.posting_changes(at_start, index.postings())
+    return text_index.posting_changes(at_start, index.postings(), index.written_postings())
 
 
 def significant_terms(spark: SparkSession, data_dir: str) -> DataFrame:

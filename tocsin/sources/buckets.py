@@ -33,8 +33,17 @@ def _passing_table(spark: SparkSession) -> Iterator[str]:
 
 def write_bucketed(rows: DataFrame, path: str, keys: Sequence[str], n_buckets: int) -> None:
     """Write a new folder with one sorted file per bucket."""
+    write_dealt(rows.repartition(n_buckets, *keys), path, keys, n_buckets, order=keys)
+
+
+def write_dealt(
+    rows: DataFrame, path: str, keys: Sequence[str], n_buckets: int, order: Sequence[str] = ()
+) -> None:
+    """Write rows that lie in their buckets already, without a shuffle. ``order`` sorts files."""
     spark = rows.sparkSession
-    writer = rows.repartition(n_buckets, *keys).write.bucketBy(n_buckets, *keys).sortBy(*keys)
+    writer = rows.write.bucketBy(n_buckets, *keys)
+    if order:
+        writer = writer.sortBy(*order)
     writer = writer.option(_IS_GLOB, False).option("path", files.qualified(spark, path))
     with _passing_table(spark) as name:
         writer.saveAsTable(name, format="parquet")

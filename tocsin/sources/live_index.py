@@ -3,24 +3,41 @@
 Each batch of writes adds a segment with the postings of its own documents, sorted by term. A keyed
 table says which segment holds each document's current version; postings elsewhere no longer count.
 A segment is written first, so a batch takes effect at once and whole, or not at all.
+
+The segment that an index is built from, its base, is bucketed by document. A reader moves the
+versions and the later segments to those buckets, and leaves the bulk of the postings where it is.
 """
 
+import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType
 
+from tocsin.frames import no_rows
 from tocsin.operators.serving import winning_requests
-from tocsin.operators.text_index import field_postings
+from tocsin.operators.text_index import field_postings, text_parts
 from tocsin.schemas import struct_of
 from tocsin.scratch import cached
-from tocsin.sources import files
+from tocsin.session import INDEX_PART_BYTES, limit_of
+from tocsin.sources import buckets, files
 from tocsin.sources.keyed_table import KeyedTable
 
 _VERSIONS = struct_of(eventid=StringType(), segment=StringType())
+_STORED = struct_of(
+    eventid=StringType(),
+    field=StringType(),
+    term=StringType(),
+    freq=LongType(),
+    positions=ArrayType(IntegerType()),
+    segment=StringType(),
+)
+# A base's folder is named by its segment, this mark and its number of buckets.
+_BASE = "-base-"
 
 
 @dataclass(frozen=True)
@@ -33,7 +50,7 @@ class LiveIndex:
 
     def build(self, documents: DataFrame) -> None:
         """Start the index afresh from documents with unique ids."""
-        self._versions().reset(self._add_segment(documents))
+        self._versions().reset(self._add_segment(documents, as_base=True))
 
     def apply(self, requests: DataFrame) -> None:
         """Follow a batch of whole-document writes. Per id the greatest ``request_seq`` wins.
@@ -48,16 +65,64 @@ class LiveIndex:
 
         A filter on ``term`` reaches the scan. The frame keeps showing this state of the index.
         """
-        segments = files.literal_glob(f"{self.location}/segments")
-        stored = self.spark.read.parquet(segments, recursiveFileLookup=True)
-        return stored.join(self._versions().read(), _VERSIONS.names, "left_semi").drop("segment")
+        return self._current(files.child_names(self.spark, self._segments()))
+
+    def written_postings(self) -> DataFrame:
+        """Those of the current postings that batches have brought since the index was built."""
+        names = files.child_names(self.spark, self._segments())
+        return self._current([name for name in names if _BASE not in name])
+
+    def _current(self, names: list[str]) -> DataFrame:
+        """The postings of the named segments that still count, dealt out by document."""
+        versions = self._versions().read().toDF("id", "current")
+        base, parts = self._layout()
+        pieces = [self._scan([n for n in names if n != base]).repartition(parts, "eventid")]
+        if base in names:
+            path = f"{self._segments()}/{base}"
+            pieces.append(buckets.read_bucketed(self.spark, path, _STORED, ["eventid"], parts))
+        # A union keeps its pieces' buckets only if their key is not qualified by a table's name.
+        stored = reduce(DataFrame.union, [it.withColumnRenamed("eventid", "key") for it in pieces])
+        current = versions.repartition(parts, "id").distinct().hint("shuffle_hash")
+        # Names are all of one length. An equality would become a join key, and undo the buckets.
+        counts = (F.col("key") == F.col("id")) & F.col("segment").startswith(F.col("current"))
+        live = stored.join(current, counts).drop("segment", *versions.columns)
+        return live.withColumnRenamed("key", "eventid")
+
+    def _layout(self) -> tuple[str | None, int]:
+        """The base that a reader can leave in its buckets, if any, and the number of parts."""
+        folder = self._segments()
+        names = [name for name in files.child_names(self.spark, folder) if _BASE in name]
+        bases = {name: int(name.partition(_BASE)[2]) for name in names}
+        # Stored postings are smaller than their text, until an index has outgrown its base.
+        size = files.total_bytes(self.spark, folder)
+        needed = math.ceil(size / limit_of(self.spark, INDEX_PART_BYTES))
+        base = max(bases, key=bases.get, default=None)
+        if base and needed <= 2 * bases[base]:
+            return base, bases[base]
+        return None, max(needed, self.spark.sparkContext.defaultParallelism)
+
+    def _segments(self) -> str:
+        return f"{self.location}/segments"
 
     def _versions(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.location}/versions", _VERSIONS, ["eventid"])
 
-    def _add_segment(self, documents: DataFrame) -> DataFrame:
+    def _scan(self, names: list[str]) -> DataFrame:
+        if not names:
+            return no_rows(self.spark, _STORED)
+        paths = [files.literal_glob(f"{self._segments()}/{name}") for name in names]
+        with files.quick_listing(self.spark):
+            return self.spark.read.schema(_STORED).parquet(*paths)
+
+    def _add_segment(self, documents: DataFrame, as_base: bool = False) -> DataFrame:
         """Store the documents' postings, and return the documents with their ``segment``."""
         name = uuid.uuid4().hex
-        postings = field_postings(documents, self.stop_words).withColumn("segment", F.lit(name))
-        files.write_whole(postings.sortWithinPartitions("term"), f"{self.location}/segments/{name}")
+        path = f"{self._segments()}/{name}"
+        parts = buckets.within_limits(text_parts(documents))
+        rows = field_postings(documents, self.stop_words, parts).withColumn("segment", F.lit(name))
+        if as_base:
+            with files.appearing_whole(self.spark, f"{path}{_BASE}{parts}") as staging:
+                buckets.write_dealt(rows, staging, ["eventid"], parts)
+        else:
+            files.write_whole(rows, path)
         return documents.withColumn("segment", F.lit(name))
