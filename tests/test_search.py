@@ -142,3 +142,10 @@ def test_documents_that_share_an_id_share_their_postings(spark):
         ("fire", "a", 1, [2]),
         ("port", "a", 3, [0, 1, 3]),
     ]
+
+
+def test_a_stored_index_is_sorted_in_parts_of_bounded_size(spark, tmp_path):
+    stored = summaries(spark, *[f"port w{n:04d}" for n in range(2000)]).coalesce(1)
+    with setting(spark, INDEX_PART_BYTES, 1000):
+        build_index(stored, STOP_WORDS, str(tmp_path))
+    assert_small_sorted_files(tmp_path / "postings", postings=4000, at_most=300)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tocsin.operators.text_index import TermIndex, index_size, summary_postings
+from tocsin.operators.text_index import TermIndex, index_size, summary_postings, text_parts
 from tocsin.sources.tables import save_table
 
 
@@ -12,9 +12,11 @@ def build_index(documents: DataFrame, stop_words: Sequence[str], location: str)
     """Write a new index of the summaries, and return it as read back.
 
     Files are split by document, so a very common term burdens none of them. Inside a file the
-    postings are sorted by term, so a lookup skips most of it by Parquet's statistics.
+    postings are sorted by term, so a lookup skips most of it by Parquet's statistics. A file
+    takes a bounded amount of text, so the memory that its sort needs does not grow with the store.
     """
-    by_term = summary_postings(documents, stop_words).sortWithinPartitions("term")
+    dealt = documents.repartition(text_parts(documents, ["summary"]), "eventid")
+    by_term = summary_postings(dealt, stop_words).sortWithinPartitions("term")
     postings = save_table(by_term, f"{location}/postings")
     return TermIndex(postings, save_table(index_size(postings), f"{location}/size"))
 
