@@ -39,6 +39,31 @@ def assert_like_brute_force(spark, texts, **options):
     assert [(list(map(tuple, runs)), kept) for _, runs, kept in found] == list(expected)
 
 
+def word_runs_by_brute_force(texts, depth):
+    """Per text: the runs of words that repeated windows cover."""
+    split = [tuple((text or "").encode().split()) for text in texts]
+
+    def windows(text):
+        return (text[at : at + depth] for at in range(len(text) - depth + 1))
+
+    counts = Counter(window for text in split for window in windows(text))
+    for text in split:
+        covered = np.zeros(len(text), bool)
+        for at, window in enumerate(windows(text)):
+            if counts[window] > 1:
+                covered[at : at + depth] = True
+        yield [run.span() for run in re.finditer(b"\x01+", covered.tobytes())]
+
+
+def assert_words_like_brute_force(spark, texts, depth, **options):
+    result = remove_repeats(corpus(spark, texts), report_words=depth, **options)
+    found = tuples(result, "doc_id", "repeated_words", "kept")
+    expected = zip(word_runs_by_brute_force(texts, depth), by_brute_force(texts, 400))
+    assert [(list(map(tuple, runs)), kept) for _, runs, kept in found] == [
+        (runs, kept) for runs, (_, kept) in expected
+    ]
+
+
 @pytest.mark.parametrize("depth", [8, 13, 40])
 def test_the_radix_sort_orders_suffixes_through_its_depth(depth):
     data = b"".join(random.Random(depth).choices([b"a" * 9, b"ab", b"\xff\x00"], k=600))
@@ -107,9 +132,41 @@ def test_no_documents_give_no_rows(spark):
     assert remove_repeats(corpus(spark, [])).isEmpty()
 
 
+def test_over_fifty_repeated_words_are_reported_even_if_too_short_to_remove(spark, tmp_path):
+    enough, too_few = (" ".join(f"{size}-{n}" for n in range(size)) for size in (51, 50))
+    rewrapped = enough.replace(" ", "\n\t", 5)
+    texts = [f"a {enough} b", f"c {enough}", rewrapped, f"d {too_few} e", too_few, too_few, None]
+    corpus(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    result = repeated_passages(spark, str(tmp_path))
+    assert tuples(result, "doc_id", "n_removed", "has_repeated_passage", "n_repeated_words") == [
+        *((doc_id, 0, True, 51) for doc_id in range(3)),
+        *((doc_id, 0, False, 0) for doc_id in range(3, 7)),
+    ]
+
+
+@pytest.mark.parametrize("depth", [4, 21])
+def test_texts_of_few_words_in_small_shards(spark, depth):
+    draw = random.Random(depth)
+    parts = ["a", "b\n", "é", "ab", "a b a b", "a a a a a a"]
+    texts = [" ".join(draw.choices(parts, k=draw.randint(0, 150))) for _ in range(150)]
+    assert_words_like_brute_force(spark, texts, depth, shard_rows=16)
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_repeated_words_in_odd_copied_and_very_long_texts(spark):
+    long = prose(1, 270_000)
+    excerpt = " ".join(long.split()[262_100:262_250])
+    texts = [*ODD_TEXTS, *ODD_TEXTS, long, excerpt, "ha " * 1000 + "end", *[prose(2, 51)] * 2]
+    assert_words_like_brute_force(spark, texts, 51)
+
+
 def test_the_stored_corpus(spark, data_dir):
     texts = stored_texts(data_dir)
+    sizes = map(len, map(str.encode, texts))
+    covered = (
+        sum(end - start for start, end in runs) for runs in word_runs_by_brute_force(texts, 51)
+    )
     assert [row[1:] for row in tuples(repeated_passages(spark, data_dir))] == [
-        (size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest())
-        for size, (runs, kept) in zip(map(len, map(str.encode, texts)), by_brute_force(texts, 400))
+        (size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest(), n_words > 0, n_words)
+        for size, (runs, kept), n_words in zip(sizes, by_brute_force(texts, 400), covered)
     ]

@@ -59,7 +59,7 @@ _COMMANDS: dict[str, tuple[Callable[..., DataFrame], dict[str, Callable], dict[s
         {"max_share": float, "min_pages": int, "host_column": str},
     ),
     "drop-near-duplicates": (_distinct, {}, {"threshold": float, "shingle_words": int}),
-    "remove-repeats": (remove_repeats, {}, {"min_bytes": int}),
+    "remove-repeats": (remove_repeats, {}, {"min_bytes": int, "report_words": int}),
     "flag-contamination": (flag_contamination, {"benchmark": _table}, {"window": int}),
     "format-chats": (format_chat_logs, {}, {"turns_per_part": int}),
     "encode": (encode_pieces, {"model": load_piece_model}, {}),

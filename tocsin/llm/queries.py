@@ -23,6 +23,7 @@ PIECE_MODEL_FILE = "piece_bpe_32k.model"
 BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
 VECTOR_SCALE = 1024
+PASSAGE_WORDS = 51
 
 
 def tokenizer_path(file_name: str, folder: str | None = None) -> str:
@@ -92,14 +93,23 @@ def piece_round_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What every document loses when all repeated strings of 400 bytes are removed."""
+    """What every document loses when all repeated strings of 400 bytes are removed.
+
+    The last two columns tell of its repeated passages of over 50 words, removed or not.
+    """
+    docs = load_table(spark, sf_dir, "documents")
     n_bytes = F.length(bytes_or_empty("text")).cast("long")
-    return remove_repeats(load_table(spark, sf_dir, "documents")).select(
+    n_words = F.aggregate(
+        "repeated_words", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"]
+    )
+    return remove_repeats(docs, report_words=PASSAGE_WORDS).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        (F.size("repeated_words") > 0).alias("has_repeated_passage"),
+        n_words.alias("n_repeated_words"),
     )
 
 

@@ -11,11 +11,14 @@ decide where suffixes meet, never whether they are equal.
 
 A crowded bucket is sorted in shards. Each shard passes one window of every group on to another
 level, whose buckets take in more of the bytes around the anchor, and in the end all of them.
+
+Passages that are measured in words are found by the same sort, over a 64-bit hash of each word.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +44,8 @@ _BLOCK_WINDOWS = 1 << 18
 _SORTED_AT_ONCE = 512
 # Each level cuts the range of anchor places that a bucket spans into this many.
 _FAN_OUT = 8
+# An anchor is a quarter of a window, and needs one word at least.
+_LEAST_WORDS = 4
 
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _STRETCH = pa.struct(dict.fromkeys(Stretches._fields, pa.int64()))
@@ -53,12 +58,31 @@ _SORTED = pa.schema(
 _SORTED_SQL = f"digest binary, {_STRETCH_SQL}, data binary, end long"
 
 
+class _Alphabet(NamedTuple):
+    """How a text is spelt in symbols, and their type."""
+
+    spell: Callable[[bytes], np.ndarray]
+    dtype: type
+
+
+def _byte_symbols(text: bytes) -> np.ndarray:
+    return np.frombuffer(text, np.uint8)
+
+
+def _word_symbols(text: bytes) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, text.split()), np.uint64)
+
+
+_BYTES = _Alphabet(_byte_symbols, np.uint8)
+_WORDS = _Alphabet(_word_symbols, np.uint64)
+
+
 def _rows(*columns: np.ndarray) -> Iterator[tuple]:
     return zip(*(column.tolist() for column in columns))
 
 
-def _outline(text: bytes, depth: int) -> tuple[list[tuple], list[tuple]]:
-    """A text's stretches, and the spans that it repeats within itself.
+def _outline(text: np.ndarray, depth: int) -> tuple[int, list[tuple], list[tuple]]:
+    """A text's size, its stretches, and the spans that it repeats within itself.
 
     Settling those here keeps a periodic text from sending a stretch for every period.
     """
@@ -73,7 +97,7 @@ def _outline(text: bytes, depth: int) -> tuple[list[tuple], list[tuple]]:
             spans += _merged(_rows(origin + first, origin + end))
             found = found.take(np.unique(windows.stretch[windows.is_first]))
         stretches += _rows(*found._replace(start=found.start + offset))
-    return stretches, spans
+    return len(text), stretches, spans
 
 
 def _merged(spans: Iterator[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -87,20 +111,22 @@ def _merged(spans: Iterator[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
-def _outlines(texts: DataFrame, depth: int) -> DataFrame:
+def _outlines(texts: DataFrame, alphabet: _Alphabet, depth: int) -> DataFrame:
     """A row per distinct text that holds a window: its ``stretches`` and own repeated ``spans``."""
 
     def outline(batch: pa.Array) -> pa.Array:
-        fields = pa.struct({"stretches": pa.list_(_STRETCH), "spans": pa.list_(_SPAN)})
-        return pa.array([_outline(text, depth) for text in batch.to_pylist()], fields)
+        fields = {"size": pa.int64(), "stretches": pa.list_(_STRETCH), "spans": pa.list_(_SPAN)}
+        outlines = [_outline(alphabet.spell(text), depth) for text in batch.to_pylist()]
+        return pa.array(outlines, pa.struct(fields))
 
-    fields = f"stretches array<struct<{_STRETCH_SQL}>>, spans {_SPANS_SQL}"
-    everything = F.array(F.struct(F.lit(0).alias("start"), F.col("size").alias("end")))
+    fields = f"size long, stretches array<struct<{_STRETCH_SQL}>>, spans {_SPANS_SQL}"
+    everything = F.array(F.struct(F.lit(0).alias("start"), F.col("outline.size").alias("end")))
     spans = F.when(F.col("copies") > 1, everything).otherwise(F.col("outline.spans"))
     return (
         texts.where(F.length("text") >= depth)
         .withColumn("outline", batch_udf(texts.sparkSession, outline, fields)("text"))
-        .groupBy("digest", F.length("text").alias("size"), "outline")
+        .where(F.col("outline.size") >= depth)
+        .groupBy("digest", "outline")
         .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
         .select("digest", "first_id", "outline.stretches", spans.alias("spans"))
     )
@@ -118,16 +144,19 @@ def _in_shared_buckets(stretches: DataFrame, shard_rows: int) -> DataFrame:
     return lookup_join(stretches, stored, ["bucket"], spread_by=["digest", "start"])
 
 
-def _with_data(stretches: DataFrame, texts: DataFrame, depth: int) -> DataFrame:
-    """Cut each stretch's bytes out of the first copy of its text."""
+def _with_data(
+    stretches: DataFrame, texts: DataFrame, alphabet: _Alphabet, depth: int
+) -> DataFrame:
+    """Cut each stretch's symbols out of the first copy of its text."""
 
     def cut(batches: Batches) -> Batches:
         for batch in batches:
             owners = batch["stretches"].value_parent_indices()
             rows = pa.RecordBatch.from_struct_array(batch["stretches"].flatten())
-            whole = batch["text"].to_pylist()
+            whole = [alphabet.spell(text) for text in batch["text"].to_pylist()]
             places = _rows(owners.to_numpy(), rows["start"].to_numpy(), rows["count"].to_numpy())
-            data = [whole[at][start : start + count + depth - 1] for at, start, count in places]
+            parts = (whole[at][start : start + count + depth - 1] for at, start, count in places)
+            data = [part.tobytes() for part in parts]
             rows = rows.append_column("digest", batch["digest"].take(owners))
             yield rows.append_column("data", pa.array(data, pa.binary()))
 
@@ -138,7 +167,9 @@ def _with_data(stretches: DataFrame, texts: DataFrame, depth: int) -> DataFrame:
     return map_batches(needed.join(per_text.drop("first_id"), "digest"), cut, fields)
 
 
-def _narrowed(batch: pa.RecordBatch, windows: Windows, depth: int, places: int) -> Iterator[dict]:
+def _narrowed(
+    batch: pa.RecordBatch, windows: Windows, dtype: type, depth: int, places: int
+) -> Iterator[dict]:
     """Cut the stretches of sharded buckets so that each spans at most ``places`` anchor places.
 
     A part's new bucket is a hash of the bytes that all windows of such a part hold. A part goes on
@@ -152,7 +183,8 @@ def _narrowed(batch: pa.RecordBatch, windows: Windows, depth: int, places: int)
     for row, least_lead in zip(rows, least_leads[is_new].tolist()):
         last = row["lead"] - least_lead
         first = row["lead"] - min(least_lead + places, anchor_places(depth)) + 1
-        common = row["data"][last : first + depth]
+        symbols = np.frombuffer(row["data"], dtype)
+        common = symbols[last : first + depth].tobytes()
         first, last = max(first, 0), min(last, row["count"] - 1)
         yield {
             "digest": row["digest"],
@@ -160,19 +192,19 @@ def _narrowed(batch: pa.RecordBatch, windows: Windows, depth: int, places: int)
             "start": row["start"] + first,
             "count": last - first + 1,
             "lead": row["lead"] - first,
-            "data": row["data"][first : last + depth],
+            "data": symbols[first : last + depth].tobytes(),
         }
 
 
-def _sort_level(stretches: DataFrame, depth: int, next_places: int) -> DataFrame:
+def _sort_level(stretches: DataFrame, dtype: type, depth: int, next_places: int) -> DataFrame:
     """Sort each shard's suffixes. Gives the repeated spans, and the next level's stretches."""
 
     def sort(batches: Batches) -> Batches:
         for batch in whole_groups(batches, "shard", _SORTED_AT_ONCE):
-            data = batch["data"].to_pylist()
+            data = [np.frombuffer(each, dtype) for each in batch["data"].to_pylist()]
             in_texts = Stretches(*(batch[name].to_numpy() for name in Stretches._fields))
             in_batch = in_texts._replace(start=offsets_of([len(each) for each in data])[:-1])
-            windows = compare_windows(b"".join(data), in_batch, depth)
+            windows = compare_windows(np.concatenate(data), in_batch, depth)
             stretch, first, end = windows.repeated_ranges(depth)
             spans = {field.name: pa.nulls(len(stretch), field.type) for field in _SORTED} | {
                 "digest": batch["digest"].take(stretch),
@@ -180,7 +212,7 @@ def _sort_level(stretches: DataFrame, depth: int, next_places: int) -> DataFrame
                 "end": in_texts.start[stretch] + end,
             }
             yield pa.record_batch(spans)
-            narrowed = list(_narrowed(batch, windows, depth, next_places))
+            narrowed = list(_narrowed(batch, windows, dtype, depth, next_places))
             yield pa.RecordBatch.from_pylist(narrowed, _SORTED)
 
     shard = F.xxhash64("bucket", salt(["digest", "start", "shards"], F.col("shards")))
@@ -188,21 +220,23 @@ def _sort_level(stretches: DataFrame, depth: int, next_places: int) -> DataFrame
     return materialize(map_batches(dealt, sort, _SORTED_SQL), "sorted")
 
 
-def _repeated_spans(texts: DataFrame, depth: int, shard_rows: int) -> DataFrame:
+def _repeated_spans(
+    texts: DataFrame, alphabet: _Alphabet, depth: int, shard_rows: int
+) -> DataFrame:
     """Per ``digest``, the maximal ``spans`` that repeated windows cover, in order."""
 
     def merge(span_lists: pa.Array) -> pa.Array:
         merged = (_merged(span.values() for span in each) for each in span_lists.to_pylist())
         return pa.array(merged, pa.list_(_SPAN))
 
-    outlines = materialize(_outlines(texts, depth), "outlines")
+    outlines = materialize(_outlines(texts, alphabet, depth), "outlines")
     spans = [outlines.select("digest", F.inline("spans"))]
     anchored = outlines.select("digest", "first_id", F.inline("stretches"))
-    stretches = _with_data(_in_shared_buckets(anchored, shard_rows), texts, depth)
+    stretches = _with_data(_in_shared_buckets(anchored, shard_rows), texts, alphabet, depth)
     places = anchor_places(depth)
     while True:
         places = math.ceil(places / _FAN_OUT)
-        outcome = _sort_level(stretches, depth, places)
+        outcome = _sort_level(stretches, alphabet.dtype, depth, places)
         spans.append(outcome.where(F.isnotnull("end")).select("digest", "start", "end"))
         passed_on = outcome.where(F.isnull("end")).drop("end")
         if passed_on.isEmpty():
@@ -225,6 +259,7 @@ def remove_repeats(
     docs: DataFrame,
     *,
     min_bytes: int = 400,
+    report_words: int | None = None,
     shard_rows: int = 256,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -235,6 +270,11 @@ def remove_repeats(
     documents. Adds ``removed``, the maximal runs (``start``, ``end``) of UTF-8 bytes that went, and
     ``kept``, the remaining bytes. A cut may fall inside a character, so they are binary.
 
+    A passage of many short words can stay under ``min_bytes``. ``report_words`` finds those too,
+    and adds ``repeated_words``: the maximal runs (``start``, ``end``, counted in words from 0)
+    within any sequence of that many words that also starts anywhere else. Words are parted by
+    ASCII white space of any kind and amount. This has no effect on what is removed.
+
     Every row comes back. A null text is empty, and a text shorter than ``min_bytes`` always stays.
     Repeated rows are copies of each other. Ids may be null or repeated. ``shard_rows`` is the most
     stretches of a bucket that are sorted together, and never changes the result.
@@ -244,12 +284,21 @@ def remove_repeats(
     """
     if min_bytes < DIGIT_BYTES or shard_rows < 2:
         raise ValueError(f"min_bytes must be at least {DIGIT_BYTES}, and shard_rows at least 2")
+    if report_words is not None and report_words < _LEAST_WORDS:
+        raise ValueError(f"report_words must be at least {_LEAST_WORDS}")
     text = bytes_or_empty(text_column)
     texts = docs.select(
         F.col(id_column).alias("id"), digest(text).alias("digest"), text.alias("text")
     )
-    spans = materialize(_repeated_spans(texts, min_bytes, shard_rows), "spans")
+    spans = materialize(_repeated_spans(texts, _BYTES, min_bytes, shard_rows), "spans")
+    if report_words:
+        words = materialize(_repeated_spans(texts, _WORDS, report_words, shard_rows), "spans")
+        both = spans.join(words.withColumnRenamed("spans", "words"), "digest", "full")
+        spans = materialize(both, "spans")
     joined, match = look_up(docs, digest(text), spans)
     removed = F.coalesce(F.col(match)["spans"], F.array())
     kept = batch_udf(docs.sparkSession, _without_spans, "binary")(text, removed)
-    return joined.withColumns({"removed": removed, "kept": kept}).drop(match)
+    added = {"removed": removed, "kept": kept}
+    if report_words:
+        added["repeated_words"] = F.coalesce(F.col(match)["words"], F.array())
+    return joined.withColumns(added).drop(match)

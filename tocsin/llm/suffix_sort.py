@@ -1,6 +1,7 @@
 """Sorting suffixes to a limited depth, and finding the anchors that decide where they meet.
 
-A *window* is the first ``depth`` bytes of a suffix. Its *anchor* is the quarter-window substring
+A text is an array of *symbols*, unsigned integers that stand for its bytes or for its words.
+A *window* is the first ``depth`` symbols of a suffix. Its *anchor* is the quarter-window substring
 with the least hash, the leftmost on a tie. Equal windows have the same anchor in the same place,
 and neighbouring windows mostly share theirs (Roberts et al., "Reducing storage requirements for
 biological sequence comparison", 2004). Neighbours with one anchor form a *stretch*.
@@ -19,9 +20,9 @@ _MULTIPLIERS = mix(np.arange(32, dtype=np.uint64)) | np.uint64(1)
 
 
 class Stretches(NamedTuple):
-    """Runs of ``count`` windows from byte ``start``.
+    """Runs of ``count`` windows from symbol ``start``.
 
-    The anchor lies ``lead`` bytes into the first window. Only stretches with the same ``bucket``
+    The anchor lies ``lead`` symbols into the first window. Only stretches with the same ``bucket``
     can have a window in common.
     """
 
@@ -44,9 +45,9 @@ def _doubling_steps(length: int) -> list[int]:
     return [min(1 << level, length - (1 << level)) for level in range((length - 1).bit_length())]
 
 
-def find_stretches(data: bytes, depth: int) -> Stretches:
-    """Group the windows of ``data``, which holds one at least and less than 16 MiB, by anchor."""
-    hashes = np.frombuffer(data, np.uint8).astype(np.uint64)
+def find_stretches(symbols: np.ndarray, depth: int) -> Stretches:
+    """Group by anchor the windows of at least ``depth`` and fewer than 2^24 ``symbols``."""
+    hashes = symbols.astype(np.uint64)
     for step, multiplier in zip(_doubling_steps(depth // 4), _MULTIPLIERS):
         hashes = hashes[:-step] * multiplier + hashes[step:]
     position_mask = np.uint64((1 << _POSITION_BITS) - 1)
@@ -98,19 +99,20 @@ class Windows(NamedTuple):
     is_first: np.ndarray
 
     def repeated_ranges(self, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The stretch of each run of repeated windows, and the bytes that the run covers in it."""
+        """The stretch of each run of repeated windows, and the symbols that it covers there."""
         follows = np.append(False, self.is_repeated[:-1]) & self.is_repeated & (self.place > 0)
         firsts = np.flatnonzero(self.is_repeated & ~follows)
         lasts = np.flatnonzero(self.is_repeated & ~np.append(follows[1:], False))
         return self.stretch[firsts], self.place[firsts], self.place[lasts] + depth
 
 
-def compare_windows(data: bytes, stretches: Stretches, depth: int) -> Windows:
-    """Sort all windows of some stretches of ``data``, and read the repeats off the equal groups."""
+def compare_windows(symbols: np.ndarray, stretches: Stretches, depth: int) -> Windows:
+    """Sort all windows of some stretches, and read the repeats off the equal groups."""
     stretch, place = expand(stretches.count)
     buckets = np.unique(stretches.bucket, return_inverse=True)[1]
     anchored = (buckets * depth + stretches.lead)[stretch] - place
-    order, begins = sort_suffixes(data, stretches.start[stretch] + place, anchored, depth)
+    starts = (stretches.start[stretch] + place) * symbols.itemsize
+    order, begins = sort_suffixes(symbols.tobytes(), starts, anchored, depth * symbols.itemsize)
     is_repeated, is_first = np.empty_like(begins), np.empty_like(begins)
     is_repeated[order] = ~(begins & np.append(begins[1:], True))
     is_first[order] = begins
